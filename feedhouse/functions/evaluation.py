@@ -19,3 +19,8 @@ def define_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """
     members = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
     return rows.selectExpr("*", f"inline(array(named_struct({members})))")
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and then ``body``, in which ``name`` stands for it."""
+    return f"transform(array({value}), {name} -> {body})[0]"

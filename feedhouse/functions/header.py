@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedhouse.functions.evaluation import define, define_once
+from feedhouse.functions.plain_rows import key_template, row_pattern
 from feedhouse.functions.records import HEADER_RECORDS, split_at
 from feedhouse.functions.types import resolve_types
 
@@ -51,7 +52,8 @@ def parse_headers(files: DataFrame) -> DataFrame:
     - ``export_mode``, upper-cased, and ``is_full``;
     - ``types``: the resolved type of each column;
     - ``key_positions``: where the key columns stand, from 0. They are ordered by name, so files
-      that list one key in different orders agree on it.
+      that list one key in different orders agree on it;
+    - ``row_pattern`` and ``key_template``: see :mod:`feedhouse.functions.plain_rows`.
     """
     declared = define(
         files,
@@ -62,8 +64,9 @@ def parse_headers(files: DataFrame) -> DataFrame:
     )
     resolved = define(declared, types=resolve_types("declared_types"))
     audited = define_once(resolved, faults=_faults(), is_full="export_mode = 'FULL'")
-    return define(
+    keyed = define(
         audited.drop("head", "is_utf8"),
         key_positions="""transform(sort_array(array_distinct(key_columns)),
                                    name -> int(array_position(column_names, name)) - 1)""",
     )
+    return define(keyed, row_pattern=row_pattern(), key_template=key_template())

@@ -11,6 +11,8 @@ from dataclasses import asdict, astuple, dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import let
+
 HEADER_RECORDS = 4
 
 
@@ -67,10 +69,8 @@ def records_of(text: str) -> str:
     """The records of a whole file. The rest after the last end counts unless it is empty."""
     lf_ends = rf"replace({text}, concat(record_end, '\r\n'), concat(record_end, '\n'))"
     bare_ends = rf"replace({lf_ends}, concat(record_end, '\n'), record_end)"
-    return f"""transform(
-        array({split_at(bare_ends, "record_end")}),
-        pieces -> slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))
-    )[0]"""
+    records = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
+    return let("pieces", split_at(bare_ends, "record_end"), records)
 
 
 def line_break_length(piece: str) -> str:
@@ -84,11 +84,20 @@ def is_data(record: str) -> str:
     return f"({record} != '' AND NOT startswith({record}, comment_mark))"
 
 
+def _uncommented(record: str, options: ReadOptions) -> str:
+    return f"substring_index({record}, comment_mark, 1)" if options.inline_comments else record
+
+
+def field_count(record: str, options: ReadOptions = ReadOptions()) -> str:
+    """The number of a record's fields, from its separators and without building them."""
+    text = _uncommented(record, options)
+    separator_bytes = f"octet_length({text}) - octet_length(replace({text}, separator))"
+    return f"(int(({separator_bytes}) div octet_length(separator)) + 1)"
+
+
 def fields_of(record: str, options: ReadOptions) -> str:
     """The fields of a record, as an array of text."""
-    if options.inline_comments:
-        record = f"substring_index({record}, comment_mark, 1)"
-    fields = split_at(record, "separator")
+    fields = split_at(_uncommented(record, options), "separator")
     if options.null_words:
         words = ", ".join(map(literal, options.null_words))
         fields = f"transform({fields}, word -> if(word IN ({words}), '', word))"

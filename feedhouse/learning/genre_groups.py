@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.catalog.affinity import sound_links
@@ -13,34 +13,25 @@ from feedhouse.operators.cooccurrence import top_cooccurring
 from feedhouse.operators.joins import join_summary
 from feedhouse.storage import materialize
 
-# The size of each genre's neighbourhood in the nearest-neighbour graph.
+# A genre's closest neighbour is sought among those with which it shares the most artists.
 NEIGHBOURS = 10
-# A single shared artist may be an accident or a wrong link.
-MIN_SHARED_ARTISTS = 2
-# A neighbour is close if it is at least this similar, relative to the genre's closest one.
-CLOSE_SHARE = 0.5
+# The G statistic that chance exceeds once in a thousand times.
+SIGNIFICANT = 10.83
 
 
 def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
     """One row per genre with its ``group_id``, the group's lowest id, and hints for curators.
 
-    Similarity is the cosine of two genres' artist sets, which keeps a catch-all genre from being
-    close to everything. A genre joins its closest neighbour, and any neighbour with which it is
-    mutually close; the groups are what that connects. No number of groups has to be chosen.
+    Each genre joins its closest neighbour, and the groups are what that connects. No number of
+    groups has to be chosen, and with one edge per genre, stray links cannot chain everything
+    together. ``affinity`` is the G statistic of the shared artists against the number expected by
+    chance, so a catch-all genre is close to nothing.
 
     ``repeats_name`` marks a genre whose name another in its group has too, a likely duplicate.
     ``is_misplaced`` marks one that has neither its parent, a child nor a sibling in its group.
     """
-    neighbours = materialize(_neighbours(genre, links))
-    edges = (
-        neighbours.where(f"similarity >= {CLOSE_SHARE} * best_similarity")
-        .groupBy(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-        .agg(F.expr("count(*) = 2 OR any(is_closest) AS holds"))
-        .where("holds")
-    )
-    closest = neighbours.where("is_closest").selectExpr(
-        "item AS genre_id", "other AS closest_genre_id", "similarity"
-    )
+    closest = materialize(_closest_genres(genre, links))
+    edges = closest.selectExpr("genre_id AS a", "closest_genre_id AS b")
     components = connected_components(edges).withColumnRenamed("node", "genre_id")
     grouped = define(
         genre.join(components, "genre_id", "left"),
@@ -54,26 +45,26 @@ def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
         "group_id",
         "group_size",
         "closest_genre_id",
-        "similarity",
+        "affinity",
         "shares_name IS TRUE AS repeats_name",
         "group_size > 1 AND shares_family IS NOT TRUE AS is_misplaced",
     )
 
 
-def _neighbours(genre: DataFrame, links: DataFrame) -> DataFrame:
+def _closest_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
     pairs = materialize(sound_links(links, genre)).toDF("owner", "item")
-    similar = define(
-        top_cooccurring(pairs, NEIGHBOURS).where(f"shared >= {MIN_SHARED_ARTISTS}"),
-        similarity="shared / sqrt(double(owners) * other_owners)",
+    artists = pairs.select("owner").distinct().count()
+    neighbours = define(
+        top_cooccurring(pairs, NEIGHBOURS), expected=f"owners / {artists} * other_owners"
     )
-    closest_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "other")
-    return similar.select(
-        "item",
-        "other",
-        "similarity",
-        F.first("similarity").over(closest_first).alias("best_similarity"),
-        (F.row_number().over(closest_first) == 1).alias("is_closest"),
+    scored = neighbours.where("shared > expected").selectExpr(
+        "item AS genre_id",
+        "other AS closest_genre_id",
+        "2 * (shared * ln(shared / expected) - shared + expected) AS affinity",
     )
+    significant = scored.where(f"affinity > {SIGNIFICANT}")
+    strongest_first = [F.desc("affinity"), "closest_genre_id"]
+    return top_per_group(significant, ["genre_id"], strongest_first, 1).drop("place")
 
 
 def _shared_traits(grouped: DataFrame) -> DataFrame:

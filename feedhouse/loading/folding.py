@@ -33,7 +33,7 @@ def fold_files(
 
     The result has one row per series and ``key``. ``cells`` holds the wanted columns' final text,
     empty where that is null and null where no file carried the column. ``first`` and ``last`` are
-    the ``file_id`` and ``record_id`` of the first and last record with the key.
+    the ``file_id`` and ``record_id`` of the first and the last record applied to the key.
     """
     files = define(
         feed.narrowed(chosen),
@@ -44,7 +44,8 @@ def fold_files(
         "series",
         f"{row_key('fields')} AS key",
         "turn",
-        "struct(file_id, record_id) AS origin",
+        "file_id",
+        "record_id",
         *(
             f"if(get(sources, {i}) >= 0, coalesce(get(fields, sources[{i}]), ''), NULL) AS {cell}"
             for i, cell in enumerate(cells)
@@ -60,8 +61,12 @@ def fold_files(
         rows.groupBy(F.xxhash64("key", "series").alias("sort_prefix"), "series", "key")
         .agg(
             F.expr(f"CAST(array({', '.join(winners)}) AS array<string>) AS cells"),
-            F.min_by("origin", "turn").alias("first"),
-            F.max_by("origin", "turn").alias("last"),
+            F.expr(f"{_origin('min_by')} AS first"),
+            F.expr(f"{_origin('min_by' if on_match == OnMatch.KEEP else 'max_by')} AS last"),
         )
         .drop("sort_prefix")
     )
+
+
+def _origin(pick: str) -> str:
+    return f"struct({pick}(file_id, turn) AS file_id, {pick}(record_id, turn) AS record_id)"

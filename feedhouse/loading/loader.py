@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,7 @@ from feedhouse.loading.routing import plan_load
 from feedhouse.loading.tables import TableBuilder
 from feedhouse.loading.validation import inspect
 from feedhouse.parallel import concurrently
-from feedhouse.sinks.database import Database
+from feedhouse.sinks.database import Database, TableRefusedError
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.feed import Feed, FeedOpener
 from feedhouse.sources.inbox import list_inbox, open_inbox
@@ -33,7 +34,8 @@ class LoadPolicy:
     - ``on_match``: whether increments update known keys or only add new ones.
     - ``refuse_stale``: fail a file if a newer delivery of its table has already finished.
     - ``processed_at``: SQL for the ledger's ``timestamp_ntz``; it may use manifest columns.
-    - ``database``: a relational database that receives every change too.
+    - ``database``: a relational database that receives every change too. If it refuses a table,
+      that table's files fail with ``write_error``.
     """
 
     on_match: OnMatch = OnMatch.UPDATE
@@ -54,17 +56,20 @@ def load(feed: Feed, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()) ->
     with Staging(spark) as staging, warehouse.transaction() as transaction:
         inspection = inspect(feed, staging)
         plan = staging.keep(_plan(feed, inspection.verdicts, ledger, staging, policy))
-        builder = TableBuilder(feed, plan, warehouse, staging, policy.on_match)
-        concurrently(spark, [
-            *(partial(builder.write, transaction, change) for change in builder.changes),
-            partial(transaction.append, REJECTS, inspection.rejects),
-            lambda: ledger.record(transaction, builder.outcomes(), F.expr(policy.processed_at)),
-        ])
-        if policy.database:
-            for change in builder.changes:
-                builder.mirror(transaction, change, policy.database)
-    changed = sorted(change.name for change in builder.changes)
-    log.info("committed version %d of %s, changing %s", warehouse.version, warehouse.root, changed)
+        builder = TableBuilder(feed, plan, warehouse, policy.on_match)
+        builder.fold(staging)
+        writes = [partial(builder.write, transaction, change) for change in builder.changes]
+        writes.append(partial(transaction.append, REJECTS, inspection.rejects))
+
+        def record(refused: Collection[str] = ()) -> None:
+            ledger.record(transaction, builder.outcomes(refused), F.expr(policy.processed_at))
+
+        if policy.database is None:
+            concurrently(spark, [record, *writes])
+        else:
+            concurrently(spark, writes)
+            record(refused=_mirror(builder, transaction, policy.database))
+    log.info("committed version %d of %s", warehouse.version, warehouse.root)
 
 
 def load_waiting(
@@ -119,8 +124,11 @@ def check_waiting(
     ledger = Ledger(warehouse, CHECK_LEDGER)
     waiting = ledger.waiting(manifest)
     if not waiting.isEmpty():
-        feed = open_feed(waiting)
-        with Staging(warehouse.spark) as staging, warehouse.transaction() as transaction:
+        with (
+            open_feed(waiting) as feed,
+            Staging(warehouse.spark) as staging,
+            warehouse.transaction() as transaction,
+        ):
             plan = _plan(feed, inspect(feed, staging).verdicts, ledger, staging, policy)
             outcomes = define(plan, rows_inserted="bigint(NULL)", rows_matched="bigint(NULL)")
             ledger.record(transaction, outcomes, F.expr(policy.processed_at))
@@ -134,11 +142,25 @@ def _plan(
     return plan_load(verdicts, feed.order, stored, policy.refuse_stale)
 
 
+def _mirror(builder: TableBuilder, transaction: Transaction, database: Database) -> list[str]:
+    """Repeat the changes in a database. Undo those that it refuses, and return their tables."""
+    refused = []
+    for change in builder.changes:
+        try:
+            builder.mirror(transaction, change, database)
+        except TableRefusedError as error:
+            log.error("the database refused table %s: %s", change.name, error)
+            transaction.revert(change.name)
+            refused.append(change.name)
+    return refused
+
+
 def _load_any(
     manifest: DataFrame, open_feed: FeedOpener, warehouse: Warehouse, policy: LoadPolicy
 ) -> bool:
     if manifest.isEmpty():
         log.info("no files to load into %s", warehouse.root)
         return False
-    load(open_feed(manifest), warehouse, policy)
+    with open_feed(manifest) as feed:
+        load(feed, warehouse, policy)
     return True

@@ -13,7 +13,8 @@ from feedhouse.layout import Layout
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.tables import empty_table
 
-_RECORD = "struct<file_id: bigint, record_id: bigint>"
+ORIGINS = """first struct<file_id: bigint, record_id: bigint>,
+             last struct<file_id: bigint, record_id: bigint>"""
 _DESCRIPTION = """table_name string, column_name string, ordinal int, spark_type string,
                   is_key boolean, row_count bigint, null_count bigint, distinct_count bigint"""
 
@@ -35,7 +36,7 @@ def read_columns(warehouse: Warehouse, name: str, schema: str, *traces: str) ->
         rows = read_traced(warehouse, name, layout)
         stored = {(c.name, c.spark_type): alias for c, alias in zip(layout.columns, layout.aliases)}
     else:
-        rows, stored = empty_table(warehouse.spark, f"first {_RECORD}, last {_RECORD}"), {}
+        rows, stored = empty_table(warehouse.spark, ORIGINS), {}
     wanted = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
     picked = [f"CAST({stored.get((c, kind), 'NULL')} AS {kind}) AS `{c}`" for c, kind in wanted]
     return rows.selectExpr(*picked, *traces)

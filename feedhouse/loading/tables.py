@@ -6,10 +6,11 @@ the first and the last record that held its key.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
@@ -17,13 +18,17 @@ from feedhouse.functions.records import field_at
 from feedhouse.functions.values import typed
 from feedhouse.layout import Layout
 from feedhouse.loading.folding import OnMatch, fold_files
-from feedhouse.loading.stored import read_traced
+from feedhouse.loading.stored import ORIGINS, read_traced
 from feedhouse.operators.merge import HINT, new_rows, upsert
 from feedhouse.sinks.database import Database
 from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.sources.feed import Feed
 from feedhouse.storage import Staging
 
+# A full export that nothing is merged into needs no shuffle, but it needs a scan of its own. That
+# pays if it holds at least this share of the rows being loaded.
+DIRECT_SHARE = 0.1
+
 # The folders that folded rows are staged in. Rows from before a table's last full export are
 # only counted, so they share one folder and carry no values.
 _REPLACEMENT = "replace-"
@@ -35,39 +40,52 @@ _SUPERSEDED = "superseded"
 class TableChange:
     """What one run does to one table.
 
-    ``new_layout`` is set if a full export replaces the table. ``stored_layout`` is set if
-    increments go into the table as it was stored before the run.
+    ``new_layout`` is set if a full export replaces the table, and ``direct_file`` if that export
+    is written as it is. ``stored_layout`` is set if increments go into the table as it was stored
+    before the run. ``needs_fold`` is false if nothing else happens to the table.
     """
 
     name: str
     new_layout: Layout | None
+    direct_file: int | None
     stored_layout: Layout | None
+    needs_fold: bool
+
+    @property
+    def width(self) -> int:
+        return max(len(each.columns) for each in (self.new_layout, self.stored_layout) if each)
 
 
 class TableBuilder:
     """Folds the finished files of a load plan once, then writes and counts table by table."""
 
-    def __init__(
-        self, feed: Feed, plan: DataFrame, warehouse: Warehouse, staging: Staging, on_match: OnMatch
-    ):
+    def __init__(self, feed: Feed, plan: DataFrame, warehouse: Warehouse, on_match: OnMatch):
+        self._feed = feed
         self._plan = plan
         self._warehouse = warehouse
         self._on_match = on_match
+        self._folder: str | None = None
+        self.changes = _table_changes(plan.where("reason IS NULL"))
+
+    def fold(self, staging: Staging) -> None:
+        """Stage one row per table and key. Call this before the other methods."""
+        widths = [change.width for change in self.changes if change.needs_fold]
+        if not widths:
+            return
+        direct = [change.direct_file for change in self.changes if change.direct_file is not None]
+        files = self._plan.where(F.isnull("reason") & ~F.col("file_id").isin(direct))
+        folded = fold_files(self._feed, _series(files), max(widths), self._on_match)
         self._folder = staging.new_path()
-        finished = plan.where("reason IS NULL")
-        self.changes = _table_changes(finished)
-        if self.changes:
-            layouts = [each for c in self.changes for each in (c.new_layout, c.stored_layout)]
-            width = max(len(layout.columns) for layout in layouts if layout)
-            folded = fold_files(feed, _series(finished), width, on_match)
-            self._schema = folded.select("cells", "first", "last").schema
-            staged = folded.select("series.target", "cells", "first", "last")
-            staged.write.partitionBy("target").parquet(self._folder)
+        staged = folded.select("series.target", "cells", "first", "last")
+        staged.write.partitionBy("target").parquet(self._folder)
 
     def write(self, transaction: Transaction, change: TableChange) -> None:
-        if change.new_layout:
-            rows = self._folded(_REPLACEMENT + change.name, change.new_layout)
-            transaction.replace(change.name, _packed(rows, change.new_layout), change.new_layout)
+        if layout := change.new_layout:
+            if change.direct_file is None:
+                rows = self._folded(_REPLACEMENT + change.name, layout)
+            else:
+                rows = self._exported(change.direct_file, layout)
+            transaction.replace(change.name, _packed(rows, layout), layout)
             return
         layout = change.stored_layout
         stored, increments = self._stored_and_increments(change)
@@ -81,23 +99,24 @@ class TableBuilder:
 
     def mirror(self, transaction: Transaction, change: TableChange, database: Database) -> None:
         """Repeat a written change in a database. Repeating it after a crash does no harm."""
-        if change.new_layout:
-            database.replace(change.name, transaction.read(change.name), change.new_layout)
-        elif not database.has_table(change.name):
-            database.replace(change.name, transaction.read(change.name), change.stored_layout)
+        layout = change.new_layout or change.stored_layout
+        rows = transaction.read(change.name).toDF(*layout.aliases)
+        if change.new_layout or not database.has_table(change.name):
+            database.replace(change.name, rows, layout)
         else:
-            layout = change.stored_layout
             increments = self._folded(_INCREMENTS + change.name, layout)
-            merged = transaction.read(change.name).toDF(*layout.aliases)
-            touched = merged.join(increments, layout.key_aliases, "left_semi")
+            touched = rows.join(increments, layout.key_aliases, "left_semi")
             database.merge(change.name, touched.select(*layout.aliases), layout)
 
-    def outcomes(self) -> DataFrame:
-        """The plan with each file's ``rows_inserted`` and ``rows_matched``."""
-        if self.changes:
+    def outcomes(self, refused: Collection[str]) -> DataFrame:
+        """The plan with ``rows_inserted`` and ``rows_matched``, failing the ``refused`` tables."""
+        if self._folder:
             counted = self._plan.join(self._new_keys(), "file_id", "left")
         else:
             counted = define(self._plan, new_keys="0L")
+        if refused:
+            write_error = F.when(F.col("file_name").isin(*refused), "write_error")
+            counted = counted.withColumn("reason", F.coalesce("reason", write_error))
         inserted = "if(is_full, rows_parsed, coalesce(new_keys, 0))"
         return define(
             counted,
@@ -107,8 +126,7 @@ class TableBuilder:
 
     def _new_keys(self) -> DataFrame:
         """Per file, the keys that it was the first to bring, less those already stored."""
-        everything = self._warehouse.spark.read.schema(self._schema).parquet(self._folder)
-        credits = [everything.selectExpr("first.file_id", "1 AS credit")]
+        credits = [self._staged(self._folder).selectExpr("first.file_id", "1 AS credit")]
         for change in self.changes:
             if change.stored_layout:
                 stored, increments = self._stored_and_increments(change)
@@ -124,32 +142,57 @@ class TableBuilder:
             self._folded(_INCREMENTS + change.name, change.stored_layout),
         )
 
+    def _exported(self, file_id: int, layout: Layout) -> DataFrame:
+        rows = self._feed.where(F.col("file_id") == file_id).rows()
+        origins = (f"struct(file_id, record_id) AS {end}" for end in ("first", "last"))
+        return rows.selectExpr(*_typed_columns("fields", layout), *origins)
+
     def _folded(self, target: str, layout: Layout) -> DataFrame:
         """Typed rows, with a flag per column that says whether any file carried it."""
-        reader = self._warehouse.spark.read.schema(self._schema)
         carried = ", ".join(f"cells[{i}] IS NOT NULL" for i in range(len(layout.columns)))
-        return reader.parquet(f"{self._folder}/target={target}").selectExpr(
+        return self._staged(f"{self._folder}/target={target}").selectExpr(
             *_typed_columns("cells", layout), "first", "last", f"array({carried}) AS {HINT}"
         )
 
+    def _staged(self, path: str) -> DataFrame:
+        return self._warehouse.spark.read.schema(f"cells array<string>, {ORIGINS}").parquet(path)
+
 
 def _table_changes(finished: DataFrame) -> list[TableChange]:
     tables = finished.groupBy("file_name").agg(
         F.expr("max_by(layout, if(is_full, turn, NULL)) AS new_layout"),
         F.expr("max_by(base_layout, if(base_id IS NULL, turn, NULL)) AS stored_layout"),
-    )
-    return [
-        TableChange(name, *(row and Layout.from_dict(row.asDict(True)) for row in layouts))
-        for name, *layouts in tables.collect()
-    ]
+        F.expr("max_by(if(is_full, file_id, NULL), turn) AS closing_export"),
+        F.expr("sum(if(superseded, 0, rows_parsed)) AS live_rows"),
+        F.expr("any(NOT is_full) AS has_increments"),
+    ).collect()
+    enough_rows = DIRECT_SHARE * sum(table.live_rows for table in tables)
+    changes = []
+    for table in tables:
+        direct_file = table.closing_export if table.live_rows >= enough_rows else None
+        needs_fold = table.has_increments or direct_file is None
+        new, stored = _layout(table.new_layout), _layout(table.stored_layout)
+        changes.append(TableChange(table.file_name, new, direct_file, stored, needs_fold))
+    return changes
+
+
+def _layout(row: Row | None) -> Layout | None:
+    return row and Layout.from_dict(row.asDict(recursive=True))
 
 
 def _series(finished: DataFrame) -> DataFrame:
-    """Group the files into series: a base, or the stored table, and the increments upon it."""
+    """Group the files into series: a base, or the stored table, and the increments upon it.
+
+    A superseded export without increments has no bearing on any table or count and is left out.
+    """
+    built_upon = finished.where("NOT is_full").selectExpr("base_id AS file_id", "true AS is_used")
+    needed = finished.join(built_upon.distinct(), "file_id", "left").where(
+        "NOT (is_full AND superseded) OR is_used"
+    )
     target = f"""CASE WHEN base_id IS NULL THEN concat('{_INCREMENTS}', file_name)
                       WHEN superseded THEN '{_SUPERSEDED}'
                       ELSE concat('{_REPLACEMENT}', file_name) END"""
-    return finished.selectExpr(
+    return needed.selectExpr(
         "file_id",
         "turn",
         f"struct({target} AS target, base_id) AS series",

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.evaluation import define, define_once
+from feedhouse.functions.evaluation import define, define_once, let
+from feedhouse.functions.plain_rows import is_plain_key, plain_key
 from feedhouse.functions.records import HEADER_RECORDS, field_at, fields_of, is_data, literal
 from feedhouse.functions.types import spark_type_name
 from feedhouse.functions.values import has_null_key, invalid_columns, is_valid, row_key, typed
@@ -62,31 +63,21 @@ def judge_uploads(feed: UploadFeed, *also: str) -> DataFrame:
 
     A file is judged within its own row. That takes no shuffle, and no state on a stream.
     """
-    fields = fields_of("text", feed.options)
-    split = define(
-        feed.files,
-        data=f"""filter(
-            transform(if(size(faults) = 0, body, array()), (text, n) -> named_struct(
-                'id', n + {HEADER_RECORDS + 1}L, 'text', text, 'fields', {fields})),
-            r -> {is_data("r.text")})""",
-    )
-    is_wide = "size(r.fields) > size(column_names)"
+    check = _check(f"n + {HEADER_RECORDS + 1}L", "text", "quick_key", feed)
     checked = define(
-        split,
-        keys=f"""transform(filter(data, r -> NOT {is_wide}),
-                           r -> if({has_null_key("r.fields")}, NULL, {row_key("r.fields")}))""",
-        rejects=f"""array_compact(zip_with(
-            data,
-            transform(data, r -> if({is_wide}, array(), {invalid_columns("r.fields")})),
-            (r, invalid) -> {_reject("r.id", "r.text", is_wide, "invalid")}))""",
+        feed.files,
+        checks=f"""array_compact(transform(
+            if(size(faults) = 0, body, array()),
+            (text, n) -> if({is_data("text")},
+                            {let("quick_key", plain_key("text", feed.options), check)}, NULL)))""",
     )
     tallied = define(
-        checked,
-        row_count="size(keys)",
+        define(checked, rejects="array_compact(checks.reject)"),
+        row_count="size(checks) - size(array_remove(rejects.reason, 'bad_value'))",
         reject_count="size(rejects)",
         has_bad_bytes="false",
         has_bad_values="array_contains(rejects.reason, 'bad_value')",
-        has_bad_key="size(array_distinct(array_compact(keys))) < size(keys)",
+        has_bad_key="size(array_distinct(array_compact(checks.key))) + size(rejects) < size(checks)",
     )
     return _verdicts(tallied, *also)
 
@@ -107,7 +98,8 @@ def typed_rows(feed: Feed, columns: Mapping[str, str], files: DataFrame | None =
     with another type. ``files`` is as for :meth:`Feed.records`.
     """
     rows = _checked_records(feed, _locate(feed, columns, files)).where("reject IS NULL")
-    return rows.selectExpr("record_id", "file_id", *_picked(columns))
+    split = define(rows, fields=fields_of("record_text", feed.options))
+    return split.selectExpr("record_id", "file_id", *_picked(columns))
 
 
 def trusted_rows(feed: Feed, columns: Mapping[str, str], files: DataFrame, *also: str) -> DataFrame:
@@ -138,22 +130,34 @@ def key_violations(feed: Feed) -> DataFrame:
     )
 
 
-def _reject(record_id: str, text: str, is_wide: str, invalid: str) -> str:
-    """SQL: a struct that says why a record is rejected, or null if it is not."""
-    return f"""if({is_wide} OR size({invalid}) > 0 OR NOT is_valid_utf8({text}), named_struct(
+def _check(record_id: str, text: str, quick_key: str, feed: Feed) -> str:
+    """SQL for a struct: a good row's non-null ``key``, or the ``reject`` entry of a bad record."""
+    is_wide = "size(fields) > size(column_names)"
+    reject = f"""named_struct(
         'record_id', {record_id},
         'reason', CASE WHEN NOT is_valid_utf8({text}) THEN 'bad_encoding'
                        WHEN {is_wide} THEN 'too_many_fields' ELSE 'bad_value' END,
-        'column_name', get({invalid}, 0),
-        'bad_columns', size({invalid}),
-        'record_text', make_valid_utf8({text})), NULL)"""
+        'column_name', get(invalid, 0),
+        'bad_columns', size(invalid),
+        'record_text', make_valid_utf8({text}))"""
+    key = f"if({has_null_key('fields')}, NULL, {row_key('fields')})"
+    outcome = f"""if({is_wide} OR size(invalid) > 0 OR NOT is_valid_utf8({text}),
+                     named_struct('key', NULL, 'reject', {reject}),
+                     named_struct('key', {key}, 'reject', NULL))"""
+    judged = let("invalid", f"if({is_wide}, array(), {invalid_columns('fields')})", outcome)
+    return f"""if({is_plain_key(quick_key)},
+                  named_struct('key', {quick_key}, 'reject', NULL),
+                  {let("fields", fields_of(text, feed.options), judged)})"""
 
 
 def _checked_records(feed: Feed, files: DataFrame | None = None) -> DataFrame:
-    records = define(
-        feed.split_records(files), invalid=f"if(is_wide, array(), {invalid_columns('fields')})"
+    """Data records with their ``reject``, and with a ``key`` if they are good and have one."""
+    records = feed.records(files).where(
+        f"{is_data('record_text')} OR NOT is_valid_utf8(record_text)"
     )
-    return define_once(records, reject=_reject("record_id", "record_text", "is_wide", "invalid"))
+    screened = define(records, plain_key=plain_key("record_text", feed.options))
+    checked = define_once(screened, check=_check("record_id", "record_text", "plain_key", feed))
+    return checked.select("*", "check.*")
 
 
 def _findings(feed: Feed) -> DataFrame:
@@ -162,12 +166,9 @@ def _findings(feed: Feed) -> DataFrame:
     Good rows are shuffled as their bare key and by that key, so a huge file is spread over all
     tasks and a key that it repeats is counted before the shuffle.
     """
-    keyed = define(
-        _checked_records(feed),
-        key=f"if(reject IS NOT NULL OR {has_null_key('fields')}, NULL, {row_key('fields')})",
-    )
     return (
-        keyed.groupBy("file_id", "key", "reject")
+        _checked_records(feed)
+        .groupBy("file_id", "key", "reject")
         .agg(F.count("*").alias("copies"))
         .groupBy("file_id", "reject")
         .agg(

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import join_summary
-from feedhouse.storage import Staging
+from feedhouse.storage import Staging, materialize
 
 
 def star_edges(ties: DataFrame) -> DataFrame:
@@ -24,32 +22,31 @@ def star_edges(ties: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges (``a``, ``b``) with its ``component`` and ``component_size``.
 
-    A component is named by its lowest node. In each step every node moves to its lowest
-    neighbour, or stays, and the edges are redrawn between the new places. Lowness is judged by a
-    hash that changes with the step, so even a long chain shrinks by a constant factor each time.
+    A component is named by its lowest node. In each step every node moves to the lowest of itself
+    and its neighbours, and the edges are redrawn between the new places, until none is left. Even
+    steps compare ids, which collapses stars at once. Odd steps compare a fresh hash, which
+    shortens a chain by a constant factor whatever its ids, so the steps are logarithmic in number.
     A node of huge degree costs one combined minimum and a join that adaptive execution can split.
     """
-    staging = Staging(edges.sparkSession)
-    edges = staging.keep(edges.select("a", "b"))
-    history = []
-    for step in count():
-        moves = staging.keep(_move_to_lowest_neighbour(edges, step))
-        history.append(moves)
-        edges, remaining = staging.keep_and_count(_redraw(edges, moves), F.lit(True))
-        if not remaining:
-            break
-    places = staging.keep(_follow(history))
+    with Staging(edges.sparkSession) as staging:
+        edges, history = staging.keep(edges.select("a", "b")), []
+        while not history or not edges.isEmpty():
+            history.append(staging.keep(_moves(edges, step=len(history))))
+            edges = staging.keep(_redraw(edges, history[-1]))
+        places = materialize(_follow(history))
     components = places.groupBy("place").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
     return join_summary(places, components, ["place"]).drop("place")
 
 
-def _move_to_lowest_neighbour(edges: DataFrame, step: int) -> DataFrame:
-    lower = f"if((xxhash64({step}, a), a) < (xxhash64({step}, b), b), a, b)"
+def _moves(edges: DataFrame, step: int) -> DataFrame:
+    def height(node: str) -> str:
+        return f"xxhash64({step}, {node})" if step % 2 else node
+
+    lower = f"if({height('a')} < {height('b')}, a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS place")
-    lowest = F.expr(f"min_by(place, xxhash64({step}, place)) AS place")
-    return offers.groupBy("node").agg(lowest)
+    return offers.groupBy("node").agg(F.expr(f"min_by(place, {height('place')}) AS place"))
 
 
 def _redraw(edges: DataFrame, moves: DataFrame) -> DataFrame:

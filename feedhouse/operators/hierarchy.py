@@ -1,8 +1,9 @@
 """Walking up a parent-child table of any depth, with missing parents and cycles.
 
 A walk starts at a node and follows parents. It ends at a null parent, at a parent that does not
-exist, or before a node it has already visited. Walks double in length with every step, so depth
-``d`` takes about ``log2(d)`` joins, where a recursive query would take ``d`` and stop at a limit.
+exist, or before a node it has already visited. Each pass extends the open walks with the walks
+found so far, which quadruples their length. A depth of 1,000 takes five passes, where a recursive
+query would take a thousand and stop at its limit.
 """
 
 from __future__ import annotations
@@ -16,9 +17,7 @@ from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import literal
 from feedhouse.storage import Staging
 
-_ENDING = """CASE WHEN next IS NULL THEN 'root'
-                  WHEN array_contains(path, next) THEN 'cycle'
-                  WHEN is_dangling THEN 'missing' END"""
+HOPS = 3
 
 
 def walk_up(nodes: DataFrame, id_column: str, parent: str, label: str | None = None) -> DataFrame:
@@ -31,20 +30,20 @@ def walk_up(nodes: DataFrame, id_column: str, parent: str, label: str | None = N
     same ancestor; both sides are plain tables, so adaptive execution splits those hot keys.
     """
     staging = Staging(nodes.sparkSession)
-    first_steps = nodes.selectExpr(
+    open_walks = nodes.selectExpr(
         f"{id_column} AS node",
         f"array({id_column}) AS path",
         f"CAST(array({label or ''}) AS array<string>) AS labels",
         f"{parent} AS next",
-        "false AS is_dangling",
+        "string(NULL) AS ending",
     )
-    walks, finished, unfinished = _with_ending(first_steps), [], True
-    while unfinished:
-        everything = reduce(DataFrame.union, finished, walks)
+    finished = []
+    while not finished or not open_walks.isEmpty():
+        everything = reduce(DataFrame.union, finished, open_walks)
+        walks = staging.keep(_continue_along(open_walks, everything))
         finished.append(walks.where("ending IS NOT NULL"))
-        longer = _continue_along(walks.where("ending IS NULL"), everything)
-        walks, unfinished = staging.keep_and_count(longer, F.isnull("ending"))
-    return reduce(DataFrame.union, finished, walks)
+        open_walks = walks.where("ending IS NULL")
+    return reduce(DataFrame.union, finished)
 
 
 def closure(walks: DataFrame) -> DataFrame:
@@ -96,22 +95,28 @@ def common_ancestors(members: DataFrame, walks: DataFrame, group: str) -> DataFr
 
 
 def _continue_along(walks: DataFrame, everything: DataFrame) -> DataFrame:
-    """Append to each walk the walk of the node it waits for, up to the first repeated id."""
-    onward = everything.selectExpr("node AS next", "struct(path, labels, next, ending) AS onward")
-    joined = define(
-        walks.join(onward, "next", "left"),
-        trail="concat(path, coalesce(onward.path, array()))",
-        labels="concat(labels, coalesce(onward.labels, array()))",
-    )
-    longer = define(joined, path="array_distinct(trail)").selectExpr(
+    """Append to each walk, ``HOPS`` times, the known walk of the node that it waits for.
+
+    Walks that reach a root on the way join under their own id, so that their null parents do not
+    pile up in one task. A walk that goes round a cycle is cut at its first repeated id.
+    """
+    known = everything.selectExpr("node AS start", "struct(path, labels, next) AS onward")
+    is_awaited = F.expr("coalesce(next, node) = start AND next IS NOT NULL")
+    for _ in range(HOPS):
+        walks = walks.join(known, is_awaited, "left").selectExpr(
+            "node",
+            "if(start IS NULL, path, concat(path, onward.path)) AS path",
+            "if(start IS NULL, labels, concat(labels, onward.labels)) AS labels",
+            "if(start IS NULL, next, onward.next) AS next",
+            "start IS NULL AS is_stuck",
+        )
+    cut = define(walks, visited="array_distinct(path)").selectExpr(
         "node",
-        "path",
-        "slice(labels, 1, size(path)) AS labels",
-        "if(onward IS NULL, next, coalesce(get(trail, size(path)), onward.next)) AS next",
-        "onward IS NULL OR onward.ending = 'missing' AS is_dangling",
+        "visited AS path",
+        "slice(labels, 1, size(visited)) AS labels",
+        "coalesce(get(path, size(visited)), next) AS next",
+        "is_stuck",
     )
-    return _with_ending(longer)
-
-
-def _with_ending(walks: DataFrame) -> DataFrame:
-    return define(walks, ending=_ENDING).drop("is_dangling")
+    ending = """CASE WHEN next IS NULL THEN 'root' WHEN is_stuck THEN 'missing'
+                     WHEN array_contains(path, next) THEN 'cycle' END"""
+    return define(cut, ending=ending).drop("is_stuck")

@@ -1,5 +1,5 @@
 WITH RECURSIVE ties AS (
-    SELECT artist_id, unnest(['name ' || strip_accents(lower(nullif(name, ''))),
+    SELECT artist_id, unnest(['name ' || strip_accents(upper(nullif(name, ''))),
                               'url ' || nullif(view_url, '')]) AS tie
     FROM artist WHERE is_actual_artist = 1
 ),

@@ -6,22 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
-from feedhouse.functions.records import HEADER_RECORDS, is_data
+from feedhouse.functions.records import HEADER_RECORDS, field_count, is_data
 from feedhouse.sources.feed import Feed
 
 
-def _field_count(text: str) -> str:
-    """Count fields by their separators, without building them."""
-    separator_bytes = f"octet_length({text}) - octet_length(replace({text}, separator))"
-    return f"int(({separator_bytes}) div octet_length(separator)) + 1"
-
-
 def record_counts(feed: Feed) -> DataFrame:
     """Account for every record of each file without a header fault. Short rows count as rows."""
     records = define(
         feed.records(),
         surplus=f"""if({is_data("record_text")},
-                       {_field_count("record_text")} - size(column_names), NULL)""",
+                       {field_count("record_text")} - size(column_names), NULL)""",
     )
     conditions = {
         "blank_count": "record_text = ''",
@@ -46,7 +40,7 @@ def data_records(feed: Feed) -> DataFrame:
     return feed.records().where(is_data("record_text")).selectExpr(
         "record_id",
         "file_id",
-        f"{_field_count('record_text')} AS field_count",
+        f"{field_count('record_text')} AS field_count",
         "size(column_names) AS column_count",
         "record_text",
     )
@@ -69,10 +63,10 @@ def inline_comment_cuts(feed: Feed) -> DataFrame:
         "contains(record_text, comment_mark) AND NOT startswith(record_text, comment_mark)"
     )
     cut = define(records, kept_text="substring_index(record_text, comment_mark, 1)")
-    return define(cut, fields_kept=_field_count("kept_text")).selectExpr(
+    return define(cut, fields_kept=field_count("kept_text")).selectExpr(
         "record_id",
         "file_id",
         "kept_text",
         "get(column_names, fields_kept - 1) AS column_name",
-        f"{_field_count('record_text')} - fields_kept AS fields_lost",
+        f"{field_count('record_text')} - fields_kept AS fields_lost",
     )

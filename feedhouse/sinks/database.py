@@ -14,7 +14,6 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedhouse.layout import Layout
 from feedhouse.sinks.sql_flavors import flavor_of
@@ -24,6 +23,13 @@ BATCH_SIZE = 1000
 MAX_CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
 
+# The SQL state classes of lost connections, refused logins and deadlocks.
+_PASSING_TROUBLE = ("08", "28", "40")
+
+
+class TableRefusedError(RuntimeError):
+    """The database is working but will not take this table's columns, key or values."""
+
 
 class Database:
     """A database at a JDBC ``url``. ``properties`` holds ``user``, ``password`` and the like.
@@ -53,18 +59,20 @@ class Database:
             f"{quote(column)} {sql_type}" + (" NOT NULL" if column in layout.key else "")
             for column, sql_type in self._column_types(layout).items()
         ]
-        with self._staged(rows, layout) as staged, self._temporary_table() as successor:
-            values = ", ".join(self._values(staged, layout).values())
+        key = ", ".join(map(quote, layout.key))
+        with self._temporary_table() as successor:
+            self._execute(f"CREATE TABLE {successor} ({', '.join(columns)})")
             if self.has_table(name):
                 swap = self._flavor.swap(quote(name), successor, quote(_temporary_name()))
             else:
                 swap = [f"RENAME TABLE {successor} TO {quote(name)}"]
-            self._execute(
-                f"CREATE TABLE {successor} ({', '.join(columns)})",
-                f"INSERT INTO {successor} SELECT {values} FROM {staged}",
-                f"ALTER TABLE {successor} ADD PRIMARY KEY ({', '.join(map(quote, layout.key))})",
-                *swap,
-            )
+            with self._staged(rows, layout) as staged:
+                values = ", ".join(self._values(staged, layout).values())
+                self._execute(
+                    f"INSERT INTO {successor} SELECT {values} FROM {staged}",
+                    f"ALTER TABLE {successor} ADD PRIMARY KEY ({key})",
+                    *swap,
+                )
 
     def merge(self, name: str, rows: DataFrame, layout: Layout, update: bool = True) -> None:
         """Insert the rows with new keys and, unless ``update`` is false, overwrite the others.
@@ -138,7 +146,8 @@ class Database:
         in the row count, and the table is then filled afresh.
         """
         with Staging(self._spark) as staging:
-            fixed, expected = staging.keep_and_count(rows.toDF(*layout.aliases), F.lit(True))
+            fixed = staging.keep(rows.toDF(*layout.aliases))
+            expected = fixed.count()
             for _ in range(STAGING_ATTEMPTS):
                 with self._temporary_table() as table:
                     self._send(fixed, table)
@@ -174,9 +183,11 @@ class Database:
                 for statement in statements:
                     connection.createStatement().execute(statement)
                 connection.commit()
-            except Exception:
+            except Py4JJavaError as error:
                 connection.rollback()
-                raise
+                if str(error.java_exception.getSQLState()).startswith(_PASSING_TROUBLE):
+                    raise
+                raise TableRefusedError(error.java_exception.getMessage()) from error
 
     def _number(self, query: str) -> int:
         with self._connection() as connection:

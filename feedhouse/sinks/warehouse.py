@@ -112,7 +112,8 @@ class Transaction:
     def __init__(self, warehouse: Warehouse, state: dict):
         self.state = {section: dict(entries) for section, entries in state.items()}
         self._warehouse = warehouse
-        self._written: list[str] = []
+        self._tables_before = state["tables"]
+        self._written: dict[str, list[str]] = {}
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace a table's rows, schema and layout."""
@@ -142,18 +143,29 @@ class Transaction:
         """A table as it will be after the commit."""
         return _read(self._warehouse, self.state["tables"][name], undeclared)
 
+    def revert(self, name: str) -> None:
+        """Leave one table as it was before the transaction."""
+        del self.state["tables"][name]
+        if name in self._tables_before:
+            self.state["tables"][name] = self._tables_before[name]
+        self._remove_folders(name)
+
     def record_batch(self, stream: str, batch_id: int) -> None:
         self.state["batches"][stream] = batch_id
 
     def discard(self) -> None:
         """Remove the folders that this transaction has made."""
-        for folder in self._written:
+        for name in list(self._written):
+            self._remove_folders(name)
+
+    def _remove_folders(self, name: str) -> None:
+        for folder in self._written.pop(name):
             file_system, location = resolve(self._warehouse.spark, folder)
             file_system.delete(location, True)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
-        self._written.append(f"{self._warehouse.root}/{folder}")
+        self._written.setdefault(name, []).append(f"{self._warehouse.root}/{folder}")
         rows.write.parquet(f"{self._warehouse.root}/{folder}")
         return folder
 

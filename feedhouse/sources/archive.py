@@ -12,7 +12,7 @@ from feedhouse.functions.header import parse_headers
 from feedhouse.functions.records import HEADER_RECORDS, STANDARD, Dialect, ReadOptions
 from feedhouse.sources.feed import DELIVERY_ORDER, Feed
 from feedhouse.sources.tables import spread
-from feedhouse.storage import materialize
+from feedhouse.storage import Staging
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -42,8 +42,10 @@ def open_archive(
         head="coalesce(head, array())",
         is_utf8="true",
     )
+    staging = Staging(manifest.sparkSession)
     return ArchiveFeed(
-        files=materialize(parse_headers(files)),
+        files=staging.keep(parse_headers(files)),
+        staging=staging,
         order=DELIVERY_ORDER,
         options=options,
         stored_records=spread(records, "record_id"),

@@ -10,9 +10,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.evaluation import define, define_once
-from feedhouse.functions.records import ReadOptions, field_at, fields_of, is_data
+from feedhouse.functions.evaluation import define
+from feedhouse.functions.records import ReadOptions, field_at, field_count, fields_of, is_data
 from feedhouse.operators.joins import fits_broadcast
+from feedhouse.storage import Staging
 
 # What every source knows about a file before opening it. A table of these is a manifest.
 MANIFEST_COLUMNS = ("file_id", "file_name", "path", "delivery_id", "arrived_at")
@@ -28,11 +29,22 @@ class Feed(ABC):
     ``files`` has one row per file: its manifest columns, its dialect and its parsed header (see
     :func:`~feedhouse.functions.header.parse_headers`). ``order`` names the manifest columns that
     give the order in which the files are applied.
+
+    A source may keep the parsed headers in ``staging``. Used in a ``with`` block, the feed removes
+    them at the end.
     """
 
     files: DataFrame
     order: tuple[str, ...]
     options: ReadOptions = ReadOptions()
+    staging: Staging | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        if self.staging:
+            self.staging.remove()
 
     @abstractmethod
     def _scan(self, files: DataFrame) -> DataFrame:
@@ -70,15 +82,14 @@ class Feed(ABC):
         """
         return self._scan(self.readable if files is None else files)
 
-    def split_records(self, files: DataFrame | None = None) -> DataFrame:
-        """The records that are neither blank nor comments, with ``fields`` and ``is_wide``."""
-        data = self.records(files).where(is_data("record_text"))
-        split = define_once(data, fields=fields_of("record_text", self.options))
-        return define(split, is_wide="size(fields) > size(column_names)")
-
     def rows(self, files: DataFrame | None = None) -> DataFrame:
-        """The records that hold a row: wide ones are skipped and short ones kept."""
-        return self.split_records(files).where("NOT is_wide")
+        """The records that hold a row, with their ``fields``.
+
+        Blank records, comments and records with too many fields are skipped. Short ones stay.
+        """
+        fits = f"{field_count('record_text', self.options)} <= size(column_names)"
+        rows = self.records(files).where(f"{is_data('record_text')} AND {fits}")
+        return define(rows, fields=fields_of("record_text", self.options))
 
     def cells(self, files: DataFrame | None = None) -> DataFrame:
         """One row per row and declared column: ``position``, ``column_name``, ``field_text``."""

@@ -28,7 +28,7 @@ from feedhouse.functions.records import (
     records_of,
 )
 from feedhouse.sources.feed import MANIFEST_COLUMNS, Feed
-from feedhouse.storage import materialize, resolve_raw
+from feedhouse.storage import Staging, resolve_raw
 
 HEADER_CHUNK_BYTES = 8 * 1024
 # A file whose header has not ended by here is in some other format and gets ``short_header``.
@@ -101,20 +101,24 @@ def open_inbox(
     file_system, folder = resolve_raw(spark, root)
     root = folder.toString()
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    entries = manifest.select(*MANIFEST_COLUMNS).toArrow()
+    manifest = manifest.select(*MANIFEST_COLUMNS)
+    entries = manifest.toArrow()
     locations = [hadoop_path(f"{root}/{path}") for path in entries["path"].to_pylist()]
     with ThreadPoolExecutor(HEADER_THREADS) as pool:
         headers = list(pool.map(lambda file: _header_bytes(file_system, file, dialect), locations))
     uris = [location.toUri().toString() for location in locations]
     entries = entries.append_column("uri", pa.array(uris, pa.string()))
     entries = entries.append_column("header", pa.array(headers, pa.binary()))
+    schema = manifest.selectExpr("*", "string(NULL) AS uri", "binary(NULL) AS header").schema
     files = define(
-        spark.createDataFrame(entries).withColumns(dialect.columns()),
+        spark.createDataFrame(entries, schema).withColumns(dialect.columns()),
         is_utf8="is_valid_utf8(string(header))",
         head=records_of("make_valid_utf8(string(header))"),
     )
+    staging = Staging(spark)
     return InboxFeed(
-        files=materialize(parse_headers(files.drop("header")).coalesce(1)),
+        files=staging.keep(parse_headers(files.drop("header")).hint("rebalance")),
+        staging=staging,
         order=("delivery_id", "path"),
         options=options,
         root=root,

@@ -12,8 +12,7 @@ import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject, is_instance_of
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -64,18 +63,15 @@ class Staging:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_and_count(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-        """Like :meth:`keep`, and count the rows that meet ``condition`` in the same pass."""
-        observation = Observation()
-        kept = self.keep(rows.observe(observation, F.count_if(condition).alias("matches")))
-        return kept, observation.get["matches"]
+    def remove(self) -> None:
+        file_system, root = resolve(self._spark, self._root)
+        file_system.delete(root, True)
 
     def __enter__(self) -> Staging:
         return self
 
     def __exit__(self, *exception) -> None:
-        file_system, root = resolve(self._spark, self._root)
-        file_system.delete(root, True)
+        self.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
