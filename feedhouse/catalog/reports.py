@@ -48,7 +48,7 @@ def artists_by_parent_genre(artist: DataFrame, links: DataFrame, genre: DataFram
         .join(acts, "artist_id")
         .join(placed, "genre_id")
         .select("parent_genre", "primary_genre", "artist_name", "url")
-        .orderBy("parent_genre", "primary_genre", "artist_name")
+        .orderBy("parent_genre", "primary_genre", "artist_name", "url")
     )
 
 
@@ -162,7 +162,7 @@ def genre_parentage(genre: DataFrame) -> DataFrame:
             "parentage",
             "ending = 'cycle' AS hits_cycle",
         )
-        .orderBy("genre_name")
+        .orderBy("genre_name", "genre_id")
     )
 
 

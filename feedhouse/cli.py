@@ -56,7 +56,7 @@ def _load(options: argparse.Namespace, warehouse: Warehouse) -> int:
     dialect = replace(DIALECTS[options.dialect], **{n: mark for n, mark in marks.items() if mark})
     reading = ReadOptions(COMMON_NULL_WORDS if options.null_words else (), options.inline_comments)
     open_feed = partial(open_inbox, root=inbox, dialect=dialect, options=reading)
-    login = {name: os.environ[source] for name, source in CREDENTIALS.items() if source in os.environ}
+    login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
     database = Database(spark, options.database, login) if options.database else None
     policy = LoadPolicy(options.on_match, options.refuse_stale, database=database)
 

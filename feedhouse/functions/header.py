@@ -21,25 +21,25 @@ def _after_colon(record: int) -> str:
 
 def _is_labelled(record: int, label: str) -> str:
     """One colon, with the label anywhere before it and in any case."""
-    return rf"head[{record}] RLIKE r'(?i)^[^:]*?{label}[^:]*+:[^:]*+\z'"
+    return rf"get(head, {record}) RLIKE r'(?i)^[^:]*?{label}[^:]*+:[^:]*+\z'"
 
 
 def _faults() -> str:
-    """Every fault that can be established. A broken outer layer hides the ones inside it."""
-    labelled = " AND ".join(_is_labelled(i, label) for i, label in enumerate(LABELS, start=1))
-    declarations = """array(
-        if(size(declared_types) != size(column_names), 'type_count_mismatch', NULL),
-        if(exists(types, t -> t.kind IS NULL), 'unknown_type', NULL),
-        if(size(array_except(key_columns, column_names)) > 0, 'unknown_key', NULL),
-        if(size(array_distinct(transform(column_names, c -> lower(c)))) < size(column_names),
-           'duplicate_column', NULL))"""
-    records = f"""array_append(
-        if({labelled}, {declarations}, array('bad_label')),
-        if(forall(head, r -> startswith(r, comment_mark)), NULL, 'missing_comment_char'))"""
-    file = rf"""array_append(
-        if(size(head) < {HEADER_RECORDS}, array('short_header'), {records}),
-        if(file_name RLIKE r'^{TABLE_NAME}\z', NULL, 'bad_table_name'))"""
-    return f"if(is_utf8, sort_array(array_compact({file})), array('bad_encoding'))"
+    """The faults that hold, in alphabetical order. A broken outer layer hides those inside it."""
+    marked = " AND ".join(f"startswith(head[{i}], comment_mark)" for i in range(HEADER_RECORDS))
+    lower_names = split_at("lower(array_join(column_names, separator))", "separator")
+    conditions = {
+        "bad_label": "is_complete AND NOT is_labelled",
+        "bad_table_name": rf"file_name NOT RLIKE r'^{TABLE_NAME}\z'",
+        "duplicate_column": f"is_labelled AND array_distinct({lower_names}) != {lower_names}",
+        "missing_comment_char": f"if(is_complete, NOT ({marked}), false)",
+        "short_header": "NOT is_complete",
+        "type_count_mismatch": "is_labelled AND size(declared_types) != size(column_names)",
+        "unknown_key": "is_labelled AND size(array_except(key_columns, column_names)) > 0",
+        "unknown_type": "is_labelled AND exists(types, t -> t.kind IS NULL)",
+    }
+    found = ", ".join(f"if({condition}, '{fault}', '')" for fault, condition in conditions.items())
+    return f"if(is_utf8, array_remove(array({found}), ''), array('bad_encoding'))"
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
@@ -55,8 +55,11 @@ def parse_headers(files: DataFrame) -> DataFrame:
       that list one key in different orders agree on it;
     - ``row_pattern`` and ``key_template``: see :mod:`feedhouse.functions.plain_rows`.
     """
+    labels = (_is_labelled(record, label) for record, label in enumerate(LABELS, start=1))
     declared = define(
         files,
+        is_complete=f"size(head) = {HEADER_RECORDS}",
+        is_labelled=" AND ".join(labels),
         column_names=split_at("btrim(get(head, 0), comment_mark)", "separator"),
         key_columns=split_at(_after_colon(1), "separator"),
         declared_types=split_at(_after_colon(2), "separator"),
@@ -65,7 +68,7 @@ def parse_headers(files: DataFrame) -> DataFrame:
     resolved = define(declared, types=resolve_types("declared_types"))
     audited = define_once(resolved, faults=_faults(), is_full="export_mode = 'FULL'")
     keyed = define(
-        audited.drop("head", "is_utf8"),
+        audited.drop("head", "is_utf8", "is_complete", "is_labelled"),
         key_positions="""transform(sort_array(array_distinct(key_columns)),
                                    name -> int(array_position(column_names, name)) - 1)""",
     )

@@ -11,19 +11,20 @@ from __future__ import annotations
 
 from feedhouse.functions.records import ReadOptions, literal
 
-_DAY = (
-    "[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
-    "|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])"
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
-_MOMENT = _DAY + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_FLOATING = r"-?[0-9]{1,20}(?:\.[0-9]+)?(?:[eE](?:-[0-9]+|\+?0?[0-9]))?"
+_DAY = rf"(?:[1-9]\d\d\d-(?:{_DAY_OF_ANY_YEAR})|{_LEAP_YEAR}-02-29)"
+_MOMENT = _DAY + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_FLOATING = r"-?\d{1,20}+(?:\.\d++)?(?:[eE](?:-\d++|\+?0?\d))?"
 
 # Spellings that are valid for certain, by kind. They stop short of each type's limits.
 _SURELY_VALID = {
-    "bigint": "-?[0-8]?[0-9]{1,18}",
-    "int": "-?[01]?[0-9]{1,9}",
-    "smallint": "-?[0-2]?[0-9]{1,4}",
-    "tinyint": "-?(?:1[01]|[0-9])?[0-9]",
+    "bigint": r"-?(?:\d{1,18}+|[0-8]\d{18})",
+    "int": r"-?(?:\d{1,9}+|1\d{9})",
+    "smallint": r"-?(?:\d{1,4}+|[12]\d{4})",
+    "tinyint": r"-?(?:\d{1,2}+|1[01]\d)",
     "float": _FLOATING,
     "double": _FLOATING,
     "boolean": "[01]",
@@ -38,7 +39,7 @@ _LONGEST_REPEAT = 2**31 - 1
 
 
 def row_pattern() -> str:
-    """SQL for a file's pattern, with one group per column. Any other record matches as a whole.
+    """SQL for a file's pattern, with one group per key column. Other records match as a whole.
 
     U+FFFD is what undecodable bytes look like to the matcher, so it is never plain.
     """
@@ -48,26 +49,28 @@ def row_pattern() -> str:
             '[^\\', separator, '\\uFFFD]{{0,',
             least(if(t.kind = 'string', t.size, NULL), {_LONGEST_REPEAT}), '}}+')
         WHEN t.kind = 'decimal' AND t.size > t.scale THEN concat(
-            '-?(?=[0-9])[0-8]?[0-9]{{0,', t.size - t.scale - 1, '}}(?:\\.[0-9]+)?')
+            '-?(?=\\d)[0-8]?+\\d{{0,', t.size - t.scale - 1, '}}+(?:\\.\\d++)?')
         ELSE coalesce(try_element_at(map({spellings}), t.kind), {_NOTHING})
     END"""
-    canonical_key = rf"""CASE
-        WHEN endswith(t.kind, 'int') THEN '(?!0[0-9]|-0)'
+    # Skip an integer's leading zeros; let other keys through if they need no escaping.
+    before_key = rf"""CASE
+        WHEN endswith(t.kind, 'int') THEN '(?!-0)(?:0(?=\\d))*+'
         WHEN t.kind IN ('decimal', 'float', 'double') THEN {_NOTHING}
         ELSE concat('(?=[^\\', separator, ',\\\\]++(?![^\\', separator, ']))')
     END"""
-    groups = f"""transform(types, (t, i) -> if(
+    fields = f"""transform(types, (t, i) -> if(
         array_contains(key_positions, i),
-        concat({canonical_key}, '(', {value}, ')'),
-        concat('(', {value}, ')?+')))"""
-    plain = rf"array_join({groups}, concat('\\', separator))"
+        concat({before_key}, '(', {value}, ')'),
+        concat('(?:', {value}, '|)')))"""
+    plain = rf"array_join({fields}, concat('\\', separator))"
     safe = f"if(contains({_AMBIGUOUS_SEPARATORS}, separator), {_NOTHING}, '')"
     return rf"concat('(?s)^(?:', {safe}, {plain}, '\\z|.*)')"
 
 
 def key_template() -> str:
     """SQL for the replacement that makes a row's key out of the pattern's groups."""
-    return "array_join(transform(key_positions, k -> concat('$', k + 1)), ',')"
+    group = "concat('$', array_position(sort_array(key_positions), k))"
+    return f"array_join(transform(key_positions, k -> {group}), ',')"
 
 
 def plain_key(record: str, options: ReadOptions) -> str:

@@ -1,6 +1,6 @@
 """Models that fill gaps in the catalog.
 
 Their parameters are counts per word, genre or pair of genres. They grow with the catalog, so they
-stay distributed tables that are fitted by grouping and applied by joining. Scores are summed as
-decimals, which makes them independent of how the rows are partitioned.
+stay distributed tables that are fitted by grouping and applied by joining. Scores are summed in
+fixed point, which makes them independent of how the rows are partitioned.
 """

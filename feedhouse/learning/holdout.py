@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.operators.ordering import scan_in_order, slice_number
+from feedhouse.operators.ordering import scan_in_order
 
 FOLDS = 5
 IS_HELD_OUT = f"artist_id % {FOLDS} = 0"
@@ -18,11 +18,7 @@ def without_held_out(rows: DataFrame, label: str) -> DataFrame:
 
 def mark_hidden_links(pairs: DataFrame) -> DataFrame:
     """Add ``is_hidden`` to distinct links: one for each held-out artist that has two or more."""
-    held_out = pairs.where(IS_HELD_OUT)
-    order = ["artist_id", "genre_id"]
-    numbered = scan_in_order(
-        held_out, ["artist_id"], order, F.col("genre_id"), slice_number(held_out, order)
-    )
+    numbered = scan_in_order(pairs.where(IS_HELD_OUT), ["artist_id"], ["artist_id", "genre_id"])
     is_hidden = f"group_size > 1 AND position - 1 = pmod(artist_id div {FOLDS}, group_size)"
     return numbered.selectExpr(*pairs.columns, f"{is_hidden} AS is_hidden").union(
         pairs.where(f"NOT {IS_HELD_OUT}").selectExpr("*", "false")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.cooccurrence import top_cooccurring
 from feedhouse.operators.joins import join_summary
-from feedhouse.operators.ordering import scan_in_order, slice_number, top_per_group
+from feedhouse.operators.ordering import scan_in_order, top_per_group
 from feedhouse.storage import materialize
 
 # The size of the model: how many nearest genres vote on behalf of each genre.
 NEIGHBOURS = 10
+# Votes are counted in millionths.
+VOTE_SCALE = 1_000_000
 
 
 def suggest_genres(pairs: DataFrame, genre: DataFrame, count: int = 5) -> DataFrame:
@@ -23,26 +25,27 @@ def suggest_genres(pairs: DataFrame, genre: DataFrame, count: int = 5) -> DataFr
     ``count`` only if no more exist.
     """
     neighbours = top_cooccurring(pairs.toDF("owner", "item"), NEIGHBOURS).selectExpr(
-        "item AS genre_id", "other", "CAST(shared / owners AS decimal(8, 7)) AS vote"
+        "item AS genre_id", "other", f"shared * {VOTE_SCALE} div owners AS score"
     )
-    voted = (
-        join_summary(pairs, neighbours, ["genre_id"])
-        .groupBy("artist_id", F.col("other").alias("genre_id"))
-        .agg(F.sum("vote").cast("double").alias("score"))
+    votes = join_summary(pairs, neighbours, ["genre_id"]).select("artist_id", "other", "score")
+    offers = (
+        pairs.selectExpr("artist_id", "genre_id", "NULL AS score")
+        .union(votes)
+        .groupBy("artist_id", "genre_id")
+        .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_linked"))
     )
-    learned = materialize(_best_unlinked(voted, pairs, count))
+    learned = materialize(_best(offers.where("NOT is_linked"), count))
     taken = pairs.union(learned.select(*pairs.columns))
-    fillers = _best_unlinked(_popular_offers(pairs, learned, genre, count), taken, count)
+    fillers = _popular_offers(pairs, learned, genre, count).join(taken, pairs.columns, "left_anti")
     return learned.select("artist_id", "place", "genre_id").union(
-        fillers.where(f"found + place <= {count}").selectExpr(
-            "artist_id", "int(found + place)", "genre_id"
-        )
+        _best(fillers, count)
+        .where(f"found + place <= {count}")
+        .selectExpr("artist_id", "int(found + place)", "genre_id")
     )
 
 
-def _best_unlinked(offers: DataFrame, taken: DataFrame, count: int) -> DataFrame:
-    allowed = offers.join(taken, ["artist_id", "genre_id"], "left_anti")
-    return top_per_group(allowed, ["artist_id"], [F.desc("score"), "genre_id"], count)
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    return top_per_group(offers, ["artist_id"], [F.desc("score"), "genre_id"], count)
 
 
 def _popular_offers(
@@ -61,8 +64,5 @@ def _popular_offers(
     popularity = genre.join(pairs.groupBy("genre_id").count(), "genre_id", "left").selectExpr(
         "genre_id", "-coalesce(count, 0) AS rarity", "'all' AS chart"
     )
-    order = ["rarity", "genre_id"]
-    chart = scan_in_order(
-        popularity, ["chart"], order, F.col("genre_id"), slice_number(popularity, order)
-    )
+    chart = scan_in_order(popularity, ["chart"], ["rarity", "genre_id"])
     return wanted.join(chart.selectExpr("position", "genre_id", "-position AS score"), "position")

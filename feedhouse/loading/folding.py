@@ -23,6 +23,11 @@ class OnMatch(StrEnum):
     KEEP = "keep"
 
 
+def with_sources(files: DataFrame) -> DataFrame:
+    """Add ``sources``: where each ``wanted`` column stands in the file, from 0, or -1."""
+    return define(files, sources="transform(wanted, c -> int(array_position(column_names, c)) - 1)")
+
+
 def fold_files(
     feed: Feed, chosen: DataFrame, width: int, on_match: OnMatch = OnMatch.UPDATE
 ) -> DataFrame:
@@ -35,10 +40,7 @@ def fold_files(
     empty where that is null and null where no file carried the column. ``first`` and ``last`` are
     the ``file_id`` and ``record_id`` of the first and the last record applied to the key.
     """
-    files = define(
-        feed.narrowed(chosen),
-        sources="transform(wanted, name -> int(array_position(column_names, name)) - 1)",
-    )
+    files = with_sources(feed.narrowed(chosen))
     cells = [f"cell_{i}" for i in range(width)]
     rows = feed.rows(files).selectExpr(
         "series",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
 from feedhouse.layout import DECLARED_LAYOUT, LAYOUT_TYPE, fits
-from feedhouse.operators.ordering import scan_in_order, slice_number
+from feedhouse.operators.ordering import scan_in_order
 from feedhouse.sources.feed import MANIFEST_COLUMNS, Feed
 from feedhouse.storage import materialize
 
@@ -27,7 +27,7 @@ def take_turns(files: DataFrame, order: Sequence[str], is_base: str) -> DataFram
     this turn.
     """
     base = F.expr(f"if({is_base}, struct(file_id, layout), NULL)")
-    scanned = scan_in_order(files, ["file_name"], order, base, slice_number(files, order))
+    scanned = scan_in_order(files, ["file_name"], order, base)
     return scanned.selectExpr(
         *files.columns,
         "position AS turn",

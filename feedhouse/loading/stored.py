@@ -52,9 +52,9 @@ def describe_tables(
 
 def _describe(name: str, layout: Layout, rows: DataFrame) -> DataFrame:
     columns = ", ".join(
-        f"""struct({literal(name)}, {literal(column)}, {ordinal}, '{stored_type}',
+        f"""struct({literal(name)}, {literal(column)}, {ordinal}, '{kind}',
                    {column in layout.key}, count(*), count(*) - count({alias}),
                    count(DISTINCT {alias}))"""
-        for ordinal, (alias, (column, stored_type)) in enumerate(zip(layout.aliases, rows.dtypes), 1)
+        for ordinal, (alias, (column, kind)) in enumerate(zip(layout.aliases, rows.dtypes), 1)
     )
     return rows.toDF(*layout.aliases).selectExpr(f"inline(array({columns}))")

@@ -71,13 +71,14 @@ def judge_uploads(feed: UploadFeed, *also: str) -> DataFrame:
             (text, n) -> if({is_data("text")},
                             {let("quick_key", plain_key("text", feed.options), check)}, NULL)))""",
     )
+    distinct_keys = "size(array_distinct(array_compact(checks.key)))"
     tallied = define(
         define(checked, rejects="array_compact(checks.reject)"),
         row_count="size(checks) - size(array_remove(rejects.reason, 'bad_value'))",
         reject_count="size(rejects)",
         has_bad_bytes="false",
         has_bad_values="array_contains(rejects.reason, 'bad_value')",
-        has_bad_key="size(array_distinct(array_compact(checks.key))) + size(rejects) < size(checks)",
+        has_bad_key=f"{distinct_keys} + size(rejects) < size(checks)",
     )
     return _verdicts(tallied, *also)
 
@@ -113,14 +114,21 @@ def key_violations(feed: Feed) -> DataFrame:
     Keys compare as typed values, so rows with an invalid value in their key are left out.
     """
     field = "get(fields, k)"
-    rows = feed.rows().where(
-        f"forall(key_positions, k -> if({field} != '', {is_valid(field, 'types[k]')}, true))"
+    valid = f"forall(key_positions, k -> if({field} != '', {is_valid(field, 'types[k]')}, true))"
+    exact = f"named_struct('key', {row_key('fields')}, 'is_null', {has_null_key('fields')})"
+    judged = f"if(size(fields) <= size(column_names) AND {valid}, {exact}, NULL)"
+    records = feed.records().where(is_data("record_text"))
+    keyed = define_once(
+        define(records, plain_key=plain_key("record_text", feed.options)),
+        found=f"""if({is_plain_key("plain_key")},
+                     named_struct('key', plain_key, 'is_null', false),
+                     {let("fields", fields_of("record_text", feed.options), judged)})""",
     )
-    keyed = define(rows, key=row_key("fields"), is_null=has_null_key("fields"))
     return (
-        keyed.groupBy("file_id", "key")
+        keyed.where("found IS NOT NULL")
+        .groupBy("file_id", "found.key")
         .agg(
-            F.expr("if(any(is_null), 'null_key', 'repeated_key') AS problem"),
+            F.expr("if(any(found.is_null), 'null_key', 'repeated_key') AS problem"),
             F.count("*").alias("row_count"),
             F.min("record_id").alias("first_record_id"),
             F.max("record_id").alias("last_record_id"),

@@ -18,9 +18,8 @@ def number_copies(
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """The rows in groups of two or more, with ``copy_no``, ``copies`` and the ``first_id``."""
-    slices = slice_number(rows, order, rows_per_slice)
-    scanned = scan_in_order(rows, group, order, F.col(id_column), slices).where("group_size > 1")
-    return scanned.selectExpr(
+    scanned = scan_in_order(rows, group, order, F.col(id_column), rows_per_slice)
+    return scanned.where("group_size > 1").selectExpr(
         *rows.columns, "position AS copy_no", "group_size AS copies", "first_mark AS first_id"
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from feedhouse.operators.joins import fits_broadcast
+from feedhouse.operators.sizes import fits_broadcast
 
 # A column of the changes by this name is there for ``only_if`` conditions and is never stored.
 HINT = "merge_hint"

@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.operators.sizes import input_bytes
+
 ROWS_PER_SLICE = 100_000
 MAX_CUTS = 20_000
+MIN_STORED_ROW_BYTES = 4
 
 
 def slice_number(
@@ -24,6 +27,8 @@ def slice_number(
     The cuts are a bounded sample of the order's values. They affect only how evenly work is
     shared, and once chosen they are constants, so a retried task finds the same slices.
     """
+    if input_bytes(rows) < rows_per_slice * MIN_STORED_ROW_BYTES:
+        return None
     place = F.struct(*order)
     sample = rows.select(place.alias("place")).sample(1 / rows_per_slice, seed=0)
     cuts = sample.orderBy(F.xxhash64("place")).limit(MAX_CUTS).select(F.to_json("place")).collect()
@@ -43,17 +48,17 @@ def scan_in_order(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    mark: Column,
-    slices: Column | None,
+    mark: Column | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add to each row its ``position`` in its group, from 1, and the ``group_size``.
 
     Of the group's non-null ``mark`` values in that order, it also gets the ``first_mark``, the
     ``prior_mark`` before itself, the ``latest_mark`` including itself, and the ``final_mark``.
-    ``order`` must be unique within a group, null is a group like any other, and ``slices`` comes
-    from :func:`slice_number` over the same order.
+    ``order`` must be unique within a group, and null is a group like any other.
     """
-    marked = rows.withColumn("mark", mark)
+    slices = slice_number(rows, order, rows_per_slice)
+    marked = rows.withColumn("mark", F.lit(0) if mark is None else mark)
     if slices is None:
         so_far, whole, before = _frames(group, order)
         return marked.withColumns({
@@ -65,17 +70,17 @@ def scan_in_order(
             "final_mark": F.last("mark", ignorenulls=True).over(whole),
         }).drop("mark")
 
-    cell = F.struct(F.struct(*group).alias("group"), slices.alias("slice"))
-    sliced = marked.withColumn("cell", cell)
-    marked_place = F.when(F.isnotnull("mark"), F.struct(*order))
-    summaries = sliced.groupBy("cell").agg(
+    sliced = marked.withColumn("slice", slices)
+    cell = F.struct(*group, "slice").alias("cell")
+    marked_place = F.when(F.isnotnull("mark"), F.struct(*order) if order[1:] else F.col(order[0]))
+    summaries = sliced.groupBy(*group, "slice").agg(
         F.count("*").alias("size"),
         F.min_by("mark", marked_place).alias("opening"),
         F.max_by("mark", marked_place).alias("closing"),
     )
-    _, whole, before = _frames(["cell.group"], ["cell.slice"])
+    _, whole, before = _frames(group, ["slice"])
     carried = summaries.select(
-        "cell",
+        cell,
         F.coalesce(F.sum("size").over(before), F.lit(0)).alias("rows_before"),
         F.last("closing", ignorenulls=True).over(before).alias("mark_before"),
         F.sum("size").over(whole).alias("group_size"),
@@ -83,11 +88,11 @@ def scan_in_order(
         F.last("closing", ignorenulls=True).over(whole).alias("final_mark"),
     )
     so_far, _, before = _frames(["cell"], order)
-    return sliced.join(carried, "cell").withColumns({
+    return sliced.select("*", cell).join(carried, "cell").withColumns({
         "position": F.col("rows_before") + F.count("*").over(so_far),
         "prior_mark": F.coalesce(F.last("mark", ignorenulls=True).over(before), "mark_before"),
         "latest_mark": F.coalesce(F.last("mark", ignorenulls=True).over(so_far), "mark_before"),
-    }).drop("mark", "cell", "rows_before", "mark_before")
+    }).drop("mark", "slice", "cell", "rows_before", "mark_before")
 
 
 def _frames(group: Sequence[str], order: Sequence[str]):

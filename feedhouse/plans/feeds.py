@@ -95,8 +95,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_field_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme field lengths, to size database columns."""
-    return columns.estimate_length_quantiles(archived_feed(spark, data_dir))
+    """Find typical and extreme field lengths, to size database columns."""
+    return columns.length_quantiles(archived_feed(spark, data_dir))
 
 
 def approx_heavy_values(spark: SparkSession, data_dir: str) -> DataFrame:

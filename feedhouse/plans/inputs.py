@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedhouse.operators.sizes import spread
 from feedhouse.sources.archive import open_archive
 from feedhouse.sources.feed import Feed, FeedOpener
-from feedhouse.sources.tables import read_table, spread
+from feedhouse.sources.tables import read_table
 from feedhouse.sources.uploads import UploadFeed, open_uploads
 
 

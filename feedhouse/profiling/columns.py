@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
@@ -22,8 +22,6 @@ EXACT_IN_DOUBLE = 2**53
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch of this size miscounts by under 0.2% of its pool.
 TRACKED_VALUES = 1000
 
@@ -47,8 +45,8 @@ def inferred_types(feed: Feed) -> DataFrame:
     narrowest = f"""CASE WHEN field_text IS NULL THEN NULL
                          WHEN {is_integer("field_text", "bigint")} THEN 1
                          WHEN {is_floating("field_text", "double")} THEN 2 ELSE 3 END"""
-    is_huge = f"""octet_length(field_text) >= {len(str(EXACT_IN_DOUBLE))} AND breadth = 1
-        AND try_cast(field_text AS bigint) NOT BETWEEN -{EXACT_IN_DOUBLE} AND {EXACT_IN_DOUBLE}"""
+    is_huge = f"""if(breadth = 1 AND octet_length(field_text) >= {len(str(EXACT_IN_DOUBLE))},
+                     abs(try_cast(field_text AS decimal(20))) > {EXACT_IN_DOUBLE}, false)"""
     columns = (
         define(_cells_and_columns(feed), breadth=narrowest)
         .groupBy("file_id", "column_name", "declared_type", "is_text")
@@ -91,17 +89,22 @@ def estimate_cardinality(feed: Feed) -> DataFrame:
     )
 
 
-def estimate_length_quantiles(feed: Feed, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per pool, the longest non-null field and estimated percentiles of their lengths."""
-    length = F.length("field_text")
-    shares = [percent / 100 for percent in percents]
-    pools = _values(feed).groupBy(*POOL).agg(
-        F.count("*").alias("value_count"),
-        F.max(length).alias("max_length"),
-        F.percentile_approx(length, shares, QUANTILE_ACCURACY).alias("quantiles"),
+def length_quantiles(feed: Feed, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per pool, the longest non-null field and percentiles of their lengths.
+
+    Fields have few different lengths. Their histogram is as small as a quantile sketch, cheaper
+    to build, and exact.
+    """
+    histogram = _values(feed).groupBy(*POOL, F.length("field_text").alias("length")).count()
+    pool = Window.partitionBy(*POOL)
+    ranked = histogram.withColumns({
+        "up_to": F.sum("count").over(pool.orderBy("length")),
+        "value_count": F.sum("count").over(pool),
+    })
+    quantiles = (f"min(if(100 * up_to >= {p} * value_count, length, NULL)) p{p}" for p in percents)
+    return ranked.groupBy(*POOL, "value_count").agg(
+        F.max("length").alias("max_length"), *map(F.expr, quantiles)
     )
-    named = {f"p{percent}": f"quantiles[{i}]" for i, percent in enumerate(percents)}
-    return define(pools, **named).drop("quantiles")
 
 
 def estimate_heavy_values(feed: Feed, min_share: float = 0.015) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import field_at
 from feedhouse.functions.values import canonical, row_key
-from feedhouse.loading.folding import fold_files
+from feedhouse.loading.folding import fold_files, with_sources
 from feedhouse.loading.routing import plan_load
 from feedhouse.loading.validation import inspect, trusted_rows
 from feedhouse.sources.feed import Feed
@@ -81,26 +81,23 @@ def export_drift(feed: Feed) -> DataFrame:
     history = finished.join(exports, "base_id").select("file_id", "turn", "series", "wanted")
     merged = fold_files(feed, history, width).select("series", "key", "cells")
 
-    files = define(
-        feed.narrowed(exports.selectExpr("series AS file_id", "wanted")),
-        sources="transform(wanted, name -> int(array_position(column_names, name)) - 1)",
-    )
+    files = with_sources(feed.narrowed(exports.selectExpr("series AS file_id", "wanted")))
     exported = feed.rows(files).selectExpr(
-        "file_id AS series",
+        "file_id",
         f"{row_key('fields')} AS key",
         "transform(sources, s -> coalesce(get(fields, s), '')) AS exported",
-        "transform(sources, s -> types[s]) AS types",
     )
+    pairs = merged.toDF("file_id", "key", "cells").join(exported, ["file_id", "key"], "full")
+    typed_pairs = feed.attach(define(files, types="transform(sources, s -> types[s])"), pairs)
     old, new = (canonical(field_at(side, "i"), "t") for side in ("cells", "exported"))
     is_equal = f"cells = exported OR size(filter(types, (t, i) -> NOT {old} <=> {new})) = 0"
-    outcomes = merged.join(exported, ["series", "key"], "full").selectExpr(
-        "series AS file_id",
-        f"""CASE WHEN exported IS NULL THEN 'only_in_table' WHEN cells IS NULL THEN 'only_in_file'
-                 WHEN {is_equal} THEN 'rows_equal' ELSE 'rows_different' END AS outcome""",
+    compared = define(typed_pairs, agree=f"if(cells IS NULL OR exported IS NULL, NULL, {is_equal})")
+    return compared.groupBy("file_id", "file_name").agg(
+        F.expr("count_if(exported IS NULL) AS only_in_table"),
+        F.expr("count_if(cells IS NULL) AS only_in_file"),
+        F.expr("count_if(NOT agree) AS rows_different"),
+        F.expr("count_if(agree) AS rows_equal"),
     )
-    kinds = ["only_in_table", "only_in_file", "rows_different", "rows_equal"]
-    counts = outcomes.groupBy("file_id").pivot("outcome", kinds).count().fillna(0)
-    return finished.select("file_id", "file_name").join(counts, "file_id")
 
 
 def _finished_files(feed: Feed) -> DataFrame:

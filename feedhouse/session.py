@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of hot join keys even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An inbox mixes huge and tiny files. Pack them into tasks by their real sizes.
+    "spark.sql.files.openCostInBytes": "256k",
     # De-duplicating streams remember every key they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

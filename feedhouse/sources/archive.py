@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.header import parse_headers
 from feedhouse.functions.records import HEADER_RECORDS, STANDARD, Dialect, ReadOptions
+from feedhouse.operators.ordering import top_per_group
+from feedhouse.operators.sizes import spread
 from feedhouse.sources.feed import DELIVERY_ORDER, Feed
-from feedhouse.sources.tables import spread
 from feedhouse.storage import Staging
 
 
@@ -20,7 +21,8 @@ class ArchiveFeed(Feed):
     stored_records: DataFrame
 
     def _scan(self, files: DataFrame) -> DataFrame:
-        return self._attach(files, self.stored_records, "file_id").where("record_id > header_end")
+        own = self.stored_records.join(self.files, "file_id", "left_semi")
+        return self.attach(files, spread(own, "record_id")).where("record_id > header_end")
 
 
 def open_archive(
@@ -48,7 +50,7 @@ def open_archive(
         staging=staging,
         order=DELIVERY_ORDER,
         options=options,
-        stored_records=spread(records, "record_id"),
+        stored_records=records,
     )
 
 
@@ -58,10 +60,8 @@ def _first_records(records: DataFrame) -> DataFrame:
     Spark applies the limit on the rank within every input partition before it shuffles, so a huge
     file sends only four records per partition to the task that finishes it.
     """
-    in_file = Window.partitionBy("file_id").orderBy("record_id")
     return (
-        records.withColumn("place", F.row_number().over(in_file))
-        .where(f"place <= {HEADER_RECORDS}")
+        top_per_group(records, ["file_id"], ["record_id"], HEADER_RECORDS)
         .groupBy("file_id")
         .agg(
             F.expr("sort_array(collect_list(struct(place, record_text))).record_text AS head"),

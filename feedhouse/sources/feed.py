@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import ReadOptions, field_at, field_count, fields_of, is_data
-from feedhouse.operators.joins import fits_broadcast
+from feedhouse.operators.sizes import fits_broadcast
 from feedhouse.storage import Staging
 
 # What every source knows about a file before opening it. A table of these is a manifest.
@@ -50,7 +50,7 @@ class Feed(ABC):
     def _scan(self, files: DataFrame) -> DataFrame:
         """Repeat each row of ``files`` with the ``record_id`` and ``record_text`` of its body."""
 
-    def _attach(self, files: DataFrame, records: DataFrame, on: str) -> DataFrame:
+    def attach(self, files: DataFrame, records: DataFrame, on: str = "file_id") -> DataFrame:
         """Join records to their files, without a shuffle as long as all headers are small.
 
         ``files`` has at most the rows of ``self.files``, whose size is known. Beyond the broadcast

@@ -27,10 +27,11 @@ from feedhouse.functions.records import (
     line_break_length,
     records_of,
 )
+from feedhouse.operators.sizes import spread
 from feedhouse.sources.feed import MANIFEST_COLUMNS, Feed
 from feedhouse.storage import Staging, resolve_raw
 
-HEADER_CHUNK_BYTES = 8 * 1024
+HEADER_CHUNK_BYTES = 512
 # A file whose header has not ended by here is in some other format and gets ``short_header``.
 MAX_HEADER_BYTES = 16 * 1024 * 1024
 HEADER_THREADS = 8
@@ -55,7 +56,7 @@ class InboxFeed(Feed):
             "_metadata.file_block_start AS record_id",
             f"string(substr(binary(value), 1 + {line_break_length('value')})) AS record_text",
         )
-        return self._attach(files, records, "uri")
+        return self.attach(files, spread(records, "record_text"), "uri")
 
 
 def list_inbox(spark: SparkSession, root: str) -> DataFrame:

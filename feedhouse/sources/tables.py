@@ -48,14 +48,3 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).simpleString()
     return spark.range(0).selectExpr(f"CAST(NULL AS {fields}) AS row").select("row.*").limit(0)
-
-
-def spread(table: DataFrame, unique_column: str) -> DataFrame:
-    """Deal out a table that has fewer splits than there are cores, ahead of costly parsing.
-
-    A table large enough to occupy the cluster is returned as it is, without a shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    return table.repartition(cores, unique_column)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.records import ReadOptions
 from feedhouse.loading.loader import LoadPolicy, load_waiting
 from feedhouse.loading.validation import judge_uploads
+from feedhouse.operators.sizes import spread
 from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.sources.feed import FeedOpener
 from feedhouse.sources.inbox import describe_files
@@ -70,7 +71,8 @@ def check_uploads(
     """
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        verdicts = judge_uploads(open_uploads(batch, options), "dialect", "content")
+        feed = open_uploads(spread(batch, "file_id"), options)
+        verdicts = judge_uploads(feed, "dialect", "content")
         with Staging(warehouse.spark) as staging:
             judged = staging.keep(
                 verdicts.selectExpr(

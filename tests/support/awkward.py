@@ -22,25 +22,28 @@ INTEGERS = [
     " 7", "7 ", "7\n", "7.0", "1e3", "٣", "-", "0x1F", "NA",
 ]
 FRACTIONS = [
-    "0", "-0", "0.0", "-0.0004", "1", "1.0", "1.5", "1.50", "-1.5", "2.5", "0.995", "0.994", "9.995",
-    "99.95", "99.94", "999999.9994", "999999.9995", "9999999999.5", "9" * 38, "-" + "9" * 38 + ".4",
-    "9" * 38 + ".5", "0." + "9" * 45, "0" * 45 + "1.25", "1.5e-07", "15E-8", "1e38", "1e39", "1e309",
-    "1e-400", "16777217", "16777216", ".5", "5.", "1,5", "NaN", "Infinity", "1.5d", "1.5 ", "+1.5",
+    "0", "-0", "0.0", "-0.0004", "1", "1.0", "1.5", "1.50", "-1.5", "+1.5", "2.5", "0.995", "0.994",
+    "9.995", "99.95", "99.94", "999999.9994", "999999.9995", "9999999999.5",
+    "9" * 38, "-" + "9" * 38 + ".4", "9" * 38 + ".5", "0." + "9" * 45, "0" * 45 + "1.25",
+    "1.5e-07", "15E-8", "1e38", "1e39", "1e309", "1e-400", "16777217", "16777216",
+    ".5", "5.", "1,5", "NaN", "Infinity", "1.5d", "1.5 ",
 ]
 TIMES = [
-    "2024-02-29", "2023-02-29", "1900-02-29", "2024-04-31", "2024-12-31", "0001-01-01", "0000-01-01",
-    "1582-10-10", "9999-12-31", "2024-1-2", "2024-13-01", "2024-03-10 02:30:00",
+    "2024-02-29", "2023-02-29", "1900-02-29", "2024-04-31", "2024-12-31", "0001-01-01",
+    "0000-01-01", "1582-10-10", "9999-12-31", "2024-1-2", "2024-13-01", "2024-03-10 02:30:00",
     "2024-11-03 01:30:00", "0001-01-01 00:00:00", "2024-02-29 23:59:59", "2024-01-01 24:00:00",
     "2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01 00:00:00.5", "2023-02-29 00:00:00",
 ]
+NOT_UTF8 = [b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe2"]
 TEXTS = [
     "a", "A", "a ", " ", "007", "7", "NA", "na", "null", "#N/A", "a,", ",a", ",", "\\", "\\,", "$1",
     "C#", "a%b", "a;b", '"q', "x\ny", "\r\n", "é😀ß", "😀😀😀😀", "abcd", "\ufffd", "\ufeffa", "0", "1",
 ]
 DECLARATIONS = [
     "TINYINT", "SMALLINT", "INT", "BigInteger", "DECIMAL", "NUMERIC(3,1)", "DECIMAL(2,2)",
-    "DECIMAL(38)", "DECIMAL(38,38)", "DECIMAL(09,03)", "FLOAT", "REAL", "BOOLEAN", "DATE", "DATETIME",
-    "TIMESTAMP", "CHAR", "VARCHAR(3)", "String(99999999999)", "TEXT", "BLOB", "VARBINARY(1)",
+    "DECIMAL(38)", "DECIMAL(38,38)", "DECIMAL(09,03)", "FLOAT", "REAL", "BOOLEAN", "DATE",
+    "DATETIME", "TIMESTAMP", "CHAR", "VARCHAR(3)", "String(99999999999)", "TEXT", "BLOB",
+    "VARBINARY(1)",
 ]
 UNKNOWN_DECLARATIONS = [
     "text", "", "INT(4)", "TEXT(5)", "DECIMAL(0)", "DECIMAL(39)", "DECIMAL(2,3)", "DECIMAL(9, 3)",
@@ -139,13 +142,14 @@ def _field(random: Random, name: str, declared: str) -> str:
     return random.choice(valid)
 
 
-def _records(random: Random, layout, marks: str) -> list[str]:
+def _records(random: Random, layout, marks: str, mode: str | None = None) -> list[str]:
     separator, _, mark = marks
-    mode = random.choice(["FULL", "full", "FULL ", "", *["INCREMENTAL"] * 5])
+    mode = mode or random.choice(["FULL", "full", "FULL ", "", *["INCREMENTAL"] * 5])
     types, key = _varied(random, *layout, is_full=mode.upper() == "FULL")
     rows = {}
     for _ in range(random.choice([0, *range(1, 16)])):
-        row = {c: _field(random, c, t) * (c in key or random.random() < 0.8) for c, t in types.items()}
+        row = {column: _field(random, column, declared) for column, declared in types.items()}
+        row |= {column: "" for column in row if column not in key and random.random() < 0.2}
         rows[tuple(parse_value(row[c], types[c]) for c in key)] = separator.join(row.values())
     body = [row.rstrip(separator) if random.random() < 0.3 else row for row in rows.values()]
     wild = separator.join(random.choice(["", *candidates(declared)]) for declared in types.values())
@@ -195,13 +199,12 @@ def _uploads(random: Random) -> list[tuple]:
             content = content.rstrip(b"\r\n").removesuffix(marks[1].encode())
         if random.random() < 0.05:
             cut = random.randint(0, len(content))
-            stray = random.choice([b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe2"])
-            content = content[:cut] + stray + content[cut:]
+            content = content[:cut] + random.choice(NOT_UTF8) + content[cut:]
         if random.random() < 0.04:
             name = random.choice([*BAD_FILE_NAMES, "t\n"])
         if rows and random.random() < 0.08:
             _, name, dialect, _, content = random.choice(rows[:9])
-        delay = timedelta(hours=random.randint(-30, 30), microseconds=random.choice([0, 0, 1, 2500]))
+        delay = timedelta(hours=random.randint(-30, 30), microseconds=random.choice([0, 1, 2500]))
         rows.append((upload_id, name, dialect, START + delay, content))
     return rows
 
@@ -216,7 +219,8 @@ def _deliveries(random: Random) -> dict[str, list[tuple]]:
             day = delivery - 15 + random.choice([0, 0, 0, 1, 3])
             files.append((file_id, delivery, name, START + timedelta(days=day)))
             layout = layouts.get(name.partition("_2024")[0], layouts["other"])
-            for number, text in enumerate(_records(random, layout, MARKS["standard"])):
+            mode = "FULL" if delivery in (6, 7, 12) else None
+            for number, text in enumerate(_records(random, layout, MARKS["standard"], mode)):
                 records.append(((number - 2) * 2**40 + file_id, file_id, text))
     return {"feed_files": files, "feed_records": records}
 
@@ -240,10 +244,8 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
     loners = [(-1, -1, "self"), (-2, -1, None), (-3, None, None), (-4, -3, None), (-5, 9999, None)]
     genres = [*map(genre, range(60)), *chain, *ring, *flat, *loners]
     ids = [row[0] for row in genres]
-    links = [
-        (random.choice([105, random.randrange(70), random.choice(ids)]), random.randint(-9, 230), flag())
-        for _ in range(900)
-    ]
+    linked = [105] * 300 + random.choices(range(70), k=300) + random.choices(ids, k=300)
+    links = [(genre_id, random.randint(-9, 230), flag()) for genre_id in linked]
     hubs = [(number, hub, 0) for hub in (500, 501) for number in random.sample(ids, 600)]
     artists = [*map(artist, range(-5, 220)), (500, "hub", 1, None), (501, "hub", 1, None)]
     return {

@@ -282,9 +282,8 @@ def delivered_files(data_dir: str) -> list[File]:
     for row in pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist():
         own = records.get(row["file_id"], [])
         content = "".join(record["record_text"] + "\x02\n" for record in own).encode()
-        file = File(row["file_id"], row["file_name"], content, row["arrived_at"], row["delivery_id"])
-        file.record_ids = [record["record_id"] for record in own]
-        files.append(file)
+        ids = [record["record_id"] for record in own]
+        files.append(File(name=row.pop("file_name"), content=content, record_ids=ids, **row))
     return sorted(files, key=lambda file: (file.delivery_id, file.file_id))
 
 

@@ -62,7 +62,9 @@ def test_rows_sent_twice_by_a_retried_task_are_staged_again(spark, database, mon
 def test_a_load_keeps_the_database_equal_to_the_warehouse(spark, tmp_path, warehouse, database):
     header = {
         "columns": "id|code|small|price|ratio|flag|day|at|instant|blob|note",
-        "types": "BIGINT|CHAR(3)|TINYINT|DECIMAL(9,3)|FLOAT|BOOLEAN|DATE|DATETIME|TIMESTAMP|BLOB|TEXT",
+        "types": (
+            "BIGINT|CHAR(3)|TINYINT|DECIMAL(9,3)|FLOAT|BOOLEAN|DATE|DATETIME|TIMESTAMP|BLOB|TEXT"
+        ),
         "key": "code|id",
     }
     moment = "2024-03-10 02:30:00"

@@ -53,7 +53,7 @@ def test_scan_in_order(spark, events, rows_per_slice):
         for position, event in enumerate(members, 1):
             prior, latest = latest, latest if event[3] is None else event[3]
             expected.append((event[2], position, len(members), marks[0], prior, latest, marks[-1]))
-    scanned = scan_in_order(rows, ["g"], ["t", "id"], F.col("m"), slices)
+    scanned = scan_in_order(rows, ["g"], ["t", "id"], F.col("m"), rows_per_slice)
     columns = "id position group_size first_mark prior_mark latest_mark final_mark"
     assert_rows(scanned.select(columns.split()), expected)
 

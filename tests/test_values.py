@@ -1,6 +1,5 @@
 """Every declared type against texts on both sides of what it allows."""
 
-from datetime import datetime
 from itertools import product
 
 import pyarrow as pa
@@ -32,11 +31,7 @@ def judged(spark):
         for declared, text in CASES
     ]
     uploads = spark.createDataFrame(pa.table({"file_id": range(len(CASES)), "content": contents}))
-    feed = open_uploads(
-        uploads.selectExpr(
-            "*", "'t' AS file_name", "'' AS dialect", f"TIMESTAMP_NTZ '{datetime.min}' AS arrived_at"
-        )
-    )
+    feed = open_uploads(uploads.selectExpr("*", "'t' AS file_name", "'standard' AS dialect"))
     shortcut = plain_key("record_text", ReadOptions())
     results = feed.rows().selectExpr(
         "file_id",
@@ -85,7 +80,7 @@ def test_declarations_resolve_to_spark_types(spark):
     assert names == [*map(spark_type, DECLARATIONS), *[None] * len(UNKNOWN_DECLARATIONS)]
 
 
-@pytest.mark.parametrize("marks", [("|", "|", "#"), ("ab", "~", "#"), ("", "~", "#"), ("x", "~", "#")])
+@pytest.mark.parametrize("marks", [("|", "|"), ("||",), ("",), ("x",)])
 def test_unusable_dialects_are_refused(marks):
     with pytest.raises(ValueError, match="dialect"):
         Dialect(*marks)
