@@ -16,8 +16,9 @@ from feedhouse.session import build_session
 from feedhouse.sinks.database import Database
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.archive import open_archive
-from feedhouse.sources.inbox import list_inbox, open_inbox
+from feedhouse.sources.inbox import list_inbox, open_inbox, read_small_files, watch_inbox
 from feedhouse.sources.uploads import open_uploads
+from feedhouse.streaming.files import load_arrivals
 
 __all__ = [
     "COMMON_NULL_WORDS",
@@ -36,9 +37,12 @@ __all__ = [
     "ingest_inbox",
     "list_inbox",
     "load",
+    "load_arrivals",
     "load_waiting",
     "open_archive",
     "open_inbox",
     "open_uploads",
+    "read_small_files",
     "refeed_failed",
+    "watch_inbox",
 ]

@@ -12,10 +12,10 @@ from feedhouse.storage import materialize
 
 def sound_links(links: DataFrame, genre: DataFrame, artist: DataFrame | None = None) -> DataFrame:
     """The distinct (artist_id, genre_id) with an existing genre and, if given, a real artist."""
-    pairs = links.join(genre, "genre_id", "left_semi")
+    pairs = links.select("artist_id", "genre_id").distinct().join(genre, "genre_id", "left_semi")
     if artist is not None:
         pairs = pairs.join(real_artists(artist), "artist_id", "left_semi")
-    return pairs.select("artist_id", "genre_id").distinct()
+    return pairs.select("artist_id", "genre_id")
 
 
 def related_genres(

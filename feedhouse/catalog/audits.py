@@ -38,12 +38,13 @@ def _unmatched(links: DataFrame, table: DataFrame, noun: str) -> DataFrame:
 def main_genre_problems(artist: DataFrame, links: DataFrame, genre: DataFrame) -> DataFrame:
     """The real artists that the parent-genre report omits or repeats, with the cause."""
     parents = genre.selectExpr("genre_id AS parent_id", "true AS has_parent")
-    placed = genre.join(parents, "parent_id").select("genre_id", "has_parent")
+    placed = genre.join(parents, "parent_id", "left").selectExpr(
+        "genre_id", "has_parent", "true AS is_known"
+    )
     mains = (
         main_links(links)
         .groupBy("artist_id", "genre_id")
         .count()
-        .join(genre.selectExpr("genre_id", "true AS is_known"), "genre_id", "left")
         .join(placed, "genre_id", "left")
         .groupBy("artist_id")
         .agg(

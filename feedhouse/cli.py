@@ -19,8 +19,9 @@ from feedhouse.loading.loader import LoadPolicy, load_waiting, refeed_failed
 from feedhouse.session import build_session
 from feedhouse.sinks.database import Database
 from feedhouse.sinks.warehouse import Warehouse
-from feedhouse.sources.inbox import list_inbox, open_inbox
-from feedhouse.streaming.files import load_arrivals, watch_inbox
+from feedhouse.sources.inbox import list_inbox, open_inbox, read_small_files, watch_inbox
+from feedhouse.sources.uploads import open_uploads
+from feedhouse.streaming.files import load_arrivals
 
 # Credentials come from the environment so that they stay out of process lists and job logs.
 CREDENTIALS = {"user": "FEEDHOUSE_DB_USER", "password": "FEEDHOUSE_DB_PASSWORD"}
@@ -60,10 +61,13 @@ def _load(options: argparse.Namespace, warehouse: Warehouse) -> int:
     database = Database(spark, options.database, login) if options.database else None
     policy = LoadPolicy(options.on_match, options.refuse_stale, database=database)
 
+    job = refeed_failed if options.command == "refeed" else load_waiting
     if options.command == "watch":
         load_arrivals(watch_inbox(spark, inbox), open_feed, warehouse, policy)
+    elif options.small_files:
+        open_whole = partial(open_uploads, dialect=dialect, options=reading)
+        job(read_small_files(spark, inbox), open_whole, warehouse, policy)
     else:
-        job = refeed_failed if options.command == "refeed" else load_waiting
         job(list_inbox(spark, inbox), open_feed, warehouse, policy)
 
     outcomes = Ledger(warehouse).entries().where(f"run > {version_before}")
@@ -78,6 +82,11 @@ def _report(options: argparse.Namespace, warehouse: Warehouse) -> int:
     return _deliver(report(*map(warehouse.read, tables)), options.output)
 
 
+def _sql(options: argparse.Namespace, warehouse: Warehouse) -> int:
+    warehouse.register_views()
+    return _deliver(warehouse.spark.sql(options.query), options.output)
+
+
 def _ledger(options: argparse.Namespace, warehouse: Warehouse) -> int:
     entries = Ledger(warehouse).entries().drop("layout")
     return _deliver(entries.orderBy(entries.run.desc(), "path"), options.output)
@@ -119,11 +128,17 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose in {
         "ingest": "load every file that is not in the ledger",
         "refeed": "try the failed files again",
-        "watch": "load the files that appeared since the last watch, as a stream",
     }.items():
-        command(name, parents=[loading], help=purpose).set_defaults(run=_load)
+        batch = command(name, parents=[loading], help=purpose)
+        batch.add_argument("--small-files", action="store_true", help="read many files per task")
+        batch.set_defaults(run=_load)
+    watch = command("watch", parents=[loading], help="load the files new since the last watch")
+    watch.set_defaults(run=_load)
     command("ledger", parents=[output], help="show each file's outcome").set_defaults(run=_ledger)
     report = command("report", parents=[output], help="run a report on the loaded catalog")
     report.add_argument("name", choices=REPORTS)
     report.set_defaults(run=_report)
+    sql = command("sql", parents=[output], help="run a Spark SQL query on the loaded tables")
+    sql.add_argument("query")
+    sql.set_defaults(run=_sql)
     return parser

@@ -35,7 +35,8 @@ def top_cooccurring(links: DataFrame, count: int, hub_items: int = HUB_ITEMS) ->
     hubs = [row.owner for row in degrees.orderBy(F.desc("count"), "owner").take(MASK_BITS)]
     bits = {hub: 1 << rank for rank, hub in enumerate(hubs)}
     items = _summarize_items(links, bits)
-    counted = _count_pairs(links.where(~F.col("owner").isin(hubs)))
+    ordinary = links.where(~F.col("owner").isin(hubs))
+    counted = _count_pairs(ordinary, degrees if len(hubs) == MASK_BITS else None, hub_items)
     if hubs:
         items = materialize(items)
         candidates = define(_candidates_through_hubs(items, len(hubs), count), ordinary="0L")
@@ -55,9 +56,24 @@ def _summarize_items(links: DataFrame, bits: dict[int, int]) -> DataFrame:
     return links.groupBy("item").agg(F.count("*").alias("owners"), F.expr(f"bit_or({bit}) AS mask"))
 
 
-def _count_pairs(links: DataFrame) -> DataFrame:
-    """Count through ordinary owners. Pairs are summed where they arise, before any shuffle."""
-    pairs = links.join(links.selectExpr("owner", "item AS other"), "owner").where("item < other")
+def _count_pairs(links: DataFrame, large_owners: DataFrame | None, tile_items: int) -> DataFrame:
+    """Count through the owners that are not hubs. Pairs are summed before any shuffle.
+
+    ``large_owners`` is given if they outnumber the mask's bits. Their items are then dealt into
+    blocks, and each pair of blocks is a join key of its own, so no key has more than about
+    ``tile_items`` items on either side.
+    """
+    left, right, on = links, links, ["owner"]
+    if large_owners is not None:
+        blocks = define(
+            join_summary(links, large_owners, ["owner"], "left"),
+            blocks=f"coalesce(count div {tile_items}, 0) + 1",
+        )
+        own, every = "pmod(xxhash64(item), blocks)", "explode(sequence(0, blocks - 1))"
+        left = blocks.selectExpr("owner", "item", f"{own} AS across", f"{every} AS down")
+        right = blocks.selectExpr("owner", "item", f"{every} AS across", f"{own} AS down")
+        on = ["owner", "across", "down"]
+    pairs = left.join(right.withColumnRenamed("item", "other"), on).where("item < other")
     counted = pairs.groupBy("item", "other").agg(F.count("*").alias("ordinary"))
     return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "ordinary")
 

@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.sizes import input_bytes
 
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 10_000
 MAX_CUTS = 20_000
 MIN_STORED_ROW_BYTES = 4
 
+# JSON keeps milliseconds by default, and a rounded cut could not fall between equal times.
+_MICROSECONDS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def slice_number(
     rows: DataFrame, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
@@ -31,7 +37,8 @@ def slice_number(
         return None
     place = F.struct(*order)
     sample = rows.select(place.alias("place")).sample(1 / rows_per_slice, seed=0)
-    cuts = sample.orderBy(F.xxhash64("place")).limit(MAX_CUTS).select(F.to_json("place")).collect()
+    chosen = sample.orderBy(F.xxhash64("place")).limit(MAX_CUTS)
+    cuts = chosen.select(F.to_json("place", _MICROSECONDS)).collect()
     if not cuts:
         return None
     as_json = F.lit(f"[{','.join(cut for (cut,) in cuts)}]")

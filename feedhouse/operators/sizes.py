@@ -14,10 +14,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the estimated bytes are within ``limit``, or the session's broadcast threshold."""
+    if limit is None:
+        limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def spread(rows: DataFrame, varied_column: str) -> DataFrame:

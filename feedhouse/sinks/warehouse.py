@@ -8,7 +8,7 @@ commit file then lists the folders that make up each table::
 
 Readers follow the highest commit. They never see a half-written table, and a run that dies
 before its commit has changed nothing. Superseded folders are left for readers that still use
-them; expiring them is up to the owner of the storage.
+them; :meth:`Warehouse.unused_folders` lists them for the owner of the storage to expire.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from feedhouse.layout import Layout
 from feedhouse.parallel import concurrently
-from feedhouse.storage import resolve, scratch_path
+from feedhouse.storage import list_names, resolve, scratch_path, unglobbed
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -37,15 +37,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        commits = list_names(spark, f"{self.root}/commits")
+        numbers = [int(name.removesuffix(".json")) for name in commits if name.endswith(".json")]
+        self.version = max(numbers, default=0)
         self._state = {"tables": {}, "batches": {}}
-        file_system, commits = resolve(spark, f"{self.root}/commits")
-        if file_system.exists(commits):
-            names = [status.getPath().getName() for status in file_system.listStatus(commits)]
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self.version = max(numbers, default=0)
         if self.version:
-            with closing(file_system.open(self._commit_file(self.version))) as stream:
+            file_system, latest = resolve(spark, self._commit_file(self.version))
+            with closing(file_system.open(latest)) as stream:
                 self._state = json.loads(stream.readAllBytes())
 
     @classmethod
@@ -68,6 +66,23 @@ class Warehouse:
         """A table's rows. ``undeclared`` adds the columns stored after those of its layout."""
         return _read(self, self._state["tables"][name], undeclared)
 
+    def register_views(self) -> None:
+        """Make every table a temporary view for ``spark.sql``, with ``_`` for ``-`` in its name."""
+        for name in self._state["tables"]:
+            if "-" not in name or name.replace("-", "_") not in self:
+                self.read(name).createOrReplaceTempView(name.replace("-", "_"))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded versions, of dead runs, and of any run still under way."""
+        tables = self._state["tables"].values()
+        in_use = {folder for table in tables for folder in table["folders"]}
+        found = (
+            f"tables/{table}/{version}"
+            for table in list_names(self.spark, f"{self.root}/tables")
+            for version in list_names(self.spark, f"{self.root}/tables/{table}")
+        )
+        return [f"{self.root}/{folder}" for folder in found if folder not in in_use]
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
         with self.transaction() as transaction:
@@ -90,14 +105,14 @@ class Warehouse:
         if transaction.state != self._state:
             self._commit(transaction)
 
-    def _commit_file(self, version: int):
-        return resolve(self.spark, f"{self.root}/commits/{version:010d}.json")[1]
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/commits/{version:010d}.json"
 
     def _commit(self, transaction: Transaction) -> None:
         file_system, draft = resolve(self.spark, f"{self.root}/commits/{uuid.uuid4().hex}.draft")
         with closing(file_system.create(draft, False)) as stream:
             stream.write(json.dumps(transaction.state).encode())
-        target = self._commit_file(self.version + 1)
+        _, target = resolve(self.spark, self._commit_file(self.version + 1))
         if file_system.exists(target) or not file_system.rename(draft, target):
             file_system.delete(draft, False)
             transaction.discard()
@@ -174,5 +189,5 @@ def _read(warehouse: Warehouse, table: dict, undeclared: bool) -> DataFrame:
     fields = StructType.fromJson(table["schema"]).fields
     if table["layout"] and not undeclared:
         fields = fields[: len(table["layout"]["columns"])]
-    paths = [f"{warehouse.root}/{folder}" for folder in table["folders"]]
+    paths = [unglobbed(f"{warehouse.root}/{folder}") for folder in table["folders"]]
     return warehouse.spark.read.schema(StructType(fields)).parquet(*paths)

@@ -11,8 +11,8 @@ from feedhouse.functions.evaluation import define
 from feedhouse.functions.header import parse_headers
 from feedhouse.functions.records import HEADER_RECORDS, STANDARD, Dialect, ReadOptions
 from feedhouse.operators.ordering import top_per_group
-from feedhouse.operators.sizes import spread
-from feedhouse.sources.feed import DELIVERY_ORDER, Feed
+from feedhouse.operators.sizes import fits_broadcast, spread
+from feedhouse.sources.feed import DELIVERY_ORDER, FILE_LIST_BROADCAST_BYTES, Feed
 from feedhouse.storage import Staging
 
 
@@ -21,7 +21,7 @@ class ArchiveFeed(Feed):
     stored_records: DataFrame
 
     def _scan(self, files: DataFrame) -> DataFrame:
-        own = self.stored_records.join(self.files, "file_id", "left_semi")
+        own = _prefiltered(self.stored_records, self.files)
         return self.attach(files, spread(own, "record_id")).where("record_id > header_end")
 
 
@@ -37,7 +37,7 @@ def open_archive(
     parsed headers are written out once. Spark then knows their size and, while it is small,
     brings them to the records instead of shuffling the records to them.
     """
-    heads = _first_records(records.join(manifest, "file_id", "left_semi"))
+    heads = _first_records(_prefiltered(records, manifest))
     files = define(
         manifest.join(heads, "file_id", "left").withColumns(dialect.columns()),
         path="concat(delivery_id, '/', file_name)",
@@ -54,6 +54,13 @@ def open_archive(
     )
 
 
+def _prefiltered(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Drop the records of other files early, if that can be done without a shuffle."""
+    if fits_broadcast(files, FILE_LIST_BROADCAST_BYTES):
+        return records.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
+    return records
+
+
 def _first_records(records: DataFrame) -> DataFrame:
     """Each file's header records and the id of the last of them.
 

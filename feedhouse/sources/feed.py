@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import ReadOptions, field_at, field_count, fields_of, is_data
+from feedhouse.operators.joins import join_summary
 from feedhouse.operators.sizes import fits_broadcast
 from feedhouse.storage import Staging
 
@@ -19,8 +20,12 @@ from feedhouse.storage import Staging
 MANIFEST_COLUMNS = ("file_id", "file_name", "path", "delivery_id", "arrived_at")
 
 DELIVERY_ORDER = ("delivery_id", "file_id")
+FOLDER_ORDER = ("delivery_id", "path")
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 
+# The largest list of files that is broadcast, as stored: some tens of thousands of files.
+FILE_LIST_BROADCAST_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True, kw_only=True)
 class Feed(ABC):
@@ -53,10 +58,12 @@ class Feed(ABC):
     def attach(self, files: DataFrame, records: DataFrame, on: str = "file_id") -> DataFrame:
         """Join records to their files, without a shuffle as long as all headers are small.
 
-        ``files`` has at most the rows of ``self.files``, whose size is known. Beyond the broadcast
-        threshold both sides are shuffled, and adaptive execution splits the large files.
+        ``files`` has at most the rows of ``self.files``, whose size is known. Beyond the limit
+        both sides are shuffled, and adaptive execution splits the large files.
         """
-        return records.join(F.broadcast(files) if fits_broadcast(self.files) else files, on)
+        if fits_broadcast(self.files, FILE_LIST_BROADCAST_BYTES):
+            return records.join(F.broadcast(files), on)
+        return join_summary(records, files, [on])
 
     def where(self, condition: Column | str) -> Self:
         """Keep the files that meet a condition on their manifest or header."""

@@ -2,12 +2,11 @@
 
 Listing the folder and fetching each file's header is metadata work, in proportion to the number
 of files like Spark's own file index. The bodies are read by Spark's text source, which splits a
-file of any size across tasks. For millions of small files use :mod:`feedhouse.sources.uploads`.
+file of any size across tasks. For millions of small files use :func:`read_small_files`.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -15,7 +14,8 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.header import parse_headers
@@ -28,8 +28,8 @@ from feedhouse.functions.records import (
     records_of,
 )
 from feedhouse.operators.sizes import spread
-from feedhouse.sources.feed import MANIFEST_COLUMNS, Feed
-from feedhouse.storage import Staging, resolve_raw
+from feedhouse.sources.feed import FOLDER_ORDER, MANIFEST_COLUMNS, Feed
+from feedhouse.storage import Staging, resolve, resolve_raw, unglobbed
 
 HEADER_CHUNK_BYTES = 512
 # A file whose header has not ended by here is in some other format and gets ``short_header``.
@@ -49,7 +49,7 @@ class InboxFeed(Feed):
     dialect: Dialect
 
     def _scan(self, files: DataFrame) -> DataFrame:
-        paths = [_unglobbed(f"{self.root}/{file.path}") for file in files.select("path").collect()]
+        paths = [unglobbed(f"{self.root}/{file.path}") for file in files.select("path").collect()]
         pieces = files.sparkSession.read.text(sorted(set(paths)), lineSep=self.dialect.record_end)
         records = pieces.selectExpr(
             "_metadata.file_path AS uri",
@@ -68,23 +68,24 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     file_system, folder = resolve_raw(spark, root)
     found = list(_walk(file_system, folder)) if file_system.exists(folder) else []
     schema = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64()})
-    return describe_files(spark.createDataFrame(pa.Table.from_pylist(found, schema)))
+    return _describe(spark.createDataFrame(pa.Table.from_pylist(found, schema)))
 
 
-def describe_files(listing: DataFrame) -> DataFrame:
-    """Make a manifest from relative ``path``, ``size_bytes`` and ``modified`` in epoch millis.
+def read_small_files(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of the files under ``root`` with their ``content``, for ``open_uploads``.
 
-    All three go into ``file_id``, so a file that is replaced in place counts as a new one. A file
-    outside a numbered folder has no ``delivery_id`` and is applied first.
+    Executors fetch the files, many to a task. Spark's file source overlooks empty and hidden ones.
     """
-    return listing.selectExpr(
-        "xxhash64(path, size_bytes, modified) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "path",
-        "try_cast(regexp_substr(path, '^-?[0-9]+(?=/)') AS bigint) AS delivery_id",
-        "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL '0.001' SECOND AS arrived_at",
-        "size_bytes",
-    )
+    return _whole_files(spark, spark.read, root)
+
+
+def watch_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of manifest rows for the files that appear under ``root``. No content is read.
+
+    Spark's file source takes each path once and overlooks empty and hidden files. Where those
+    matter, have the sender announce its files and stream the announcements instead.
+    """
+    return _whole_files(spark, spark.readStream, root).drop("content")
 
 
 def open_inbox(
@@ -120,13 +121,49 @@ def open_inbox(
     return InboxFeed(
         files=staging.keep(parse_headers(files.drop("header")).hint("rebalance")),
         staging=staging,
-        order=("delivery_id", "path"),
+        order=FOLDER_ORDER,
         options=options,
         root=root,
         dialect=dialect,
     )
 
 
+def _describe(listing: DataFrame, *also: str) -> DataFrame:
+    """Make a manifest from relative ``path``, ``size_bytes`` and ``modified`` in epoch millis.
+
+    All three go into ``file_id``, so a file that is replaced in place counts as a new one. A file
+    outside a numbered folder has no ``delivery_id`` and is applied first.
+    """
+    return listing.selectExpr(
+        "xxhash64(path, size_bytes, modified) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "path",
+        "try_cast(regexp_substr(path, '^-?[0-9]+(?=/)') AS bigint) AS delivery_id",
+        "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL '0.001' SECOND AS arrived_at",
+        "size_bytes",
+        *also,
+    )
+
+
+def _whole_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str
+) -> DataFrame:
+    files = (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", True)
+        .load(unglobbed(root))
+    )
+    _, folder = resolve(spark, root)
+    listing = files.selectExpr(
+        f"substr(path, {len(folder.toString()) + 2}) AS path",
+        "length AS size_bytes",
+        "unix_millis(modificationTime) AS modified",
+        "content",
+    )
+    return _describe(listing, "content")
+
+
 def _walk(file_system: JavaObject, folder: JavaObject, prefix: str = "") -> Iterator[dict]:
     for status in file_system.listStatus(folder):
         location = status.getPath()
@@ -154,7 +191,3 @@ def _header_bytes(file_system: JavaObject, location: JavaObject, dialect: Dialec
                 return data
             data += chunk
     return end.join(data.split(end, HEADER_RECORDS)[:HEADER_RECORDS]) + end
-
-
-def _unglobbed(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

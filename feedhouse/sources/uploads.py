@@ -6,7 +6,7 @@ each file may have its own dialect.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from feedhouse.functions.records import (
     DIALECTS,
     HEADER_RECORDS,
     STANDARD,
+    Dialect,
     ReadOptions,
     line_break_length,
+    literal,
     records_of,
     split_at,
 )
-from feedhouse.sources.feed import ARRIVAL_ORDER, Feed
+from feedhouse.sources.feed import ARRIVAL_ORDER, FOLDER_ORDER, Feed
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -39,28 +41,32 @@ class UploadFeed(Feed):
         return numbered.drop("body", "body_index", "content")
 
 
-def open_uploads(uploads: DataFrame, options: ReadOptions = ReadOptions()) -> UploadFeed:
-    """Open a table or stream of (file_id, file_name, dialect, arrived_at, content).
+def open_uploads(
+    uploads: DataFrame, dialect: Dialect | None = None, options: ReadOptions = ReadOptions()
+) -> UploadFeed:
+    """Open a table or stream of (file_id, file_name, arrived_at, content).
 
-    ``dialect`` names one of :data:`~feedhouse.functions.records.DIALECTS`; anything else, null
-    too, means the standard one.
+    Unless one ``dialect`` is given for all, each file's ``dialect`` column names one of
+    :data:`~feedhouse.functions.records.DIALECTS`; anything else, null too, means the standard one.
+    Files that have a ``delivery_id`` and a ``path`` are applied in that order, others by arrival.
     """
+    if "delivery_id" in uploads.columns:
+        order = FOLDER_ORDER
+    else:
+        order = ARRIVAL_ORDER
+        uploads = define(uploads, path="string(NULL)", delivery_id="bigint(NULL)")
     files = define(
-        _cut(uploads),
-        path="string(NULL)",
-        delivery_id="bigint(NULL)",
+        _cut(uploads.withColumns(dialect.columns()) if dialect else _with_dialect(uploads)),
         head=f"slice(records, 1, {HEADER_RECORDS})",
         body=f"slice(records, {HEADER_RECORDS + 1}, size(records))",
     )
-    return UploadFeed(
-        files=parse_headers(files.drop("records")), order=ARRIVAL_ORDER, options=options
-    )
+    return UploadFeed(files=parse_headers(files.drop("records")), order=order, options=options)
 
 
 def raw_records(uploads: DataFrame) -> DataFrame:
     """Every record of every upload that is UTF-8, header included, numbered from 1."""
     return (
-        _cut(uploads)
+        _cut(_with_dialect(uploads))
         .selectExpr("file_id", "posexplode_outer(records) AS (record_index, record_text)")
         .where("record_index IS NOT NULL")
         .selectExpr("file_id", "record_index + 1L AS record_no", "record_text")
@@ -98,17 +104,13 @@ def undecodable_records(uploads: DataFrame) -> DataFrame:
 
 
 def _with_dialect(uploads: DataFrame) -> DataFrame:
-    marks = STANDARD.columns()
-    for name, dialect in DIALECTS.items():
-        if dialect != STANDARD:
-            is_named = F.col("dialect") == name
-            marks = {
-                column: F.when(is_named, mark).otherwise(marks[column])
-                for column, mark in dialect.columns().items()
-            }
-    return uploads.withColumns(marks)
+    def by_name(mark: str) -> str:
+        cases = (f"WHEN '{name}' THEN {literal(getattr(d, mark))}" for name, d in DIALECTS.items())
+        return f"CASE dialect {' '.join(cases)} ELSE {literal(getattr(STANDARD, mark))} END"
+
+    return define(uploads, **{mark: by_name(mark) for mark in asdict(STANDARD)})
 
 
 def _cut(uploads: DataFrame) -> DataFrame:
-    checked = define(_with_dialect(uploads), is_utf8="is_valid_utf8(string(content))")
+    checked = define(uploads, is_utf8="is_valid_utf8(string(content))")
     return define(checked, records=f"if(is_utf8, {records_of('string(content)')}, array())")

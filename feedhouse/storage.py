@@ -8,6 +8,7 @@ Spark's planner whether they are small enough to broadcast.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,6 +32,19 @@ def resolve_raw(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return file_system, location
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, or none if it does not exist."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def unglobbed(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name a folder that nobody else uses in the cluster's shared checkpoint folder."""
     context = spark.sparkContext

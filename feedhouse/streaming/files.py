@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.records import ReadOptions
@@ -13,37 +13,14 @@ from feedhouse.loading.validation import judge_uploads
 from feedhouse.operators.sizes import spread
 from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.sources.feed import FeedOpener
-from feedhouse.sources.inbox import describe_files
 from feedhouse.sources.uploads import open_uploads
-from feedhouse.storage import Staging, resolve
+from feedhouse.storage import Staging
 from feedhouse.streaming.batches import added_to_totals, drain, drain_once
 
 UPLOAD_TOTALS = "upload-totals"
 UPLOAD_QUARANTINE = "upload-quarantine"
 
 
-def watch_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of manifest rows for the files that appear under ``root``. No content is read.
-
-    Spark's file source takes each path once and overlooks empty and hidden files. Where those
-    matter, have the sender announce its files and stream the announcements instead.
-    """
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        .load(root)
-    )
-    prefix = resolve(spark, root)[1].toString()
-    return describe_files(
-        listing.selectExpr(
-            f"substr(path, {len(prefix) + 2}) AS path",
-            "length AS size_bytes",
-            "unix_millis(modificationTime) AS modified",
-        )
-    )
-
-
 def load_arrivals(
     arrivals: DataFrame,
     open_feed: FeedOpener,
@@ -71,7 +48,7 @@ def check_uploads(
     """
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        feed = open_uploads(spread(batch, "file_id"), options)
+        feed = open_uploads(spread(batch, "file_id"), options=options)
         verdicts = judge_uploads(feed, "dialect", "content")
         with Staging(warehouse.spark) as staging:
             judged = staging.keep(

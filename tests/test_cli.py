@@ -18,11 +18,13 @@ def test_ingest_refeed_and_report(spark, tmp_path, capsys):
     inbox, root = deliver(tmp_path / "in", files), str(tmp_path / "warehouse")
     (tmp_path / "arguments").write_text(f"{inbox}\n{root}\n--dialect=pipe")
 
-    assert main(["ingest", f"@{tmp_path}/arguments"], spark) == 1
+    assert main(["ingest", f"@{tmp_path}/arguments", "--small-files"], spark) == 1
     assert "no_base_table" in capsys.readouterr().out
     assert main(["refeed", f"@{tmp_path}/arguments"], spark) == 0
     assert main(["ledger", root], spark) == 0
     assert "finished/genre_" in capsys.readouterr().out
+    main(["sql", root, "SELECT upper(name) FROM genre WHERE parent_id = 1"], spark)
+    assert "ROCK" in capsys.readouterr().out
 
     main(["report", root, "genre-parentage", "--output", f"{tmp_path}/report"], spark)
     report = spark.read.parquet(f"{tmp_path}/report")

@@ -59,7 +59,8 @@ def test_scan_in_order(spark, events, rows_per_slice):
 
 
 def test_slices_break_up_a_hot_group_with_equal_times(spark, events):
-    rows = frame(spark, "g t id m", events)
+    moment = F.expr("TIMESTAMP_NTZ '2024-03-10 02:30:00.123456'")
+    rows = frame(spark, "g t id m", events).withColumn("t", moment)
     sizes = rows.groupBy("g", slice_number(rows, ["t", "id"], 10)).count()
     assert max(size for *_, size in rows_of(sizes)) < len(events) / 10
 

@@ -7,11 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from feedhouse import Warehouse, open_inbox
+from feedhouse import Warehouse, open_inbox, watch_inbox
 from feedhouse.plans import sql, streams
 from feedhouse.sources.feed import ARRIVAL_ORDER
 from feedhouse.sources.tables import SCHEMAS
-from feedhouse.streaming.files import UPLOAD_QUARANTINE, load_arrivals, watch_inbox
+from feedhouse.streaming.files import UPLOAD_QUARANTINE, load_arrivals
 from feedhouse.streaming.tables import quarantine_of
 from tests.support import expected_uploads
 from tests.support.awkward import write_table

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from feedhouse import Warehouse
@@ -28,6 +26,8 @@ def test_writes_become_visible_together(spark, warehouse):
 def test_a_table_can_be_rebuilt_from_itself(spark, warehouse):
     stored = warehouse.publish("a", spark.range(2))
     assert_rows(warehouse.publish("a", stored.selectExpr("id + 1 AS next")), [(1,), (2,)])
+    (superseded,) = warehouse.unused_folders()
+    assert_rows(spark.read.parquet(superseded), [(0,), (1,)])
 
 
 def test_an_error_leaves_the_old_tables_and_nothing_else(spark, warehouse):
@@ -36,7 +36,7 @@ def test_an_error_leaves_the_old_tables_and_nothing_else(spark, warehouse):
         transaction.replace("a", spark.range(3))
         transaction.append("a", spark.range(1).toDF("other"))
     assert_rows(Warehouse(spark, warehouse.root).read("a"), [(0,)])
-    assert len(list(Path(warehouse.root, "tables", "a").iterdir())) == 1
+    assert warehouse.unused_folders() == []
 
 
 def test_the_slower_of_two_writers_fails(spark, warehouse):
