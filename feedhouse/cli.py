@@ -58,8 +58,12 @@ def _load(options: argparse.Namespace, warehouse: Warehouse) -> int:
     reading = ReadOptions(COMMON_NULL_WORDS if options.null_words else (), options.inline_comments)
     open_feed = partial(open_inbox, root=inbox, dialect=dialect, options=reading)
     login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-    database = Database(spark, options.database, login) if options.database else None
-    policy = LoadPolicy(options.on_match, options.refuse_stale, database=database)
+    policy = LoadPolicy(
+        on_match=options.on_match,
+        refuse_stale=options.refuse_stale,
+        database=Database(spark, options.database, login) if options.database else None,
+        deliveries_per_commit=options.deliveries_per_commit,
+    )
 
     job = refeed_failed if options.command == "refeed" else load_waiting
     if options.command == "watch":
@@ -113,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--inline-comments", action="store_true", help="let a comment start inside a record")
     option("--on-match", type=OnMatch, choices=list(OnMatch), default=OnMatch.UPDATE)
     option("--refuse-stale", action="store_true", help="fail files older than their table")
+    option("--deliveries-per-commit", type=int, metavar="N", help="commit a backlog in steps")
     option("--database", metavar="JDBC_URL", help="also keep the tables in this database")
 
     output = argparse.ArgumentParser(add_help=False)

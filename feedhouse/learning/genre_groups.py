@@ -18,26 +18,29 @@ from feedhouse.storage import materialize
 NEIGHBOURS = 10
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
+# Genres join into groups, and then groups into larger ones. A third level changes next to nothing.
+LEVELS = 2
 
 
 def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
     """One row per genre with its ``group_id``, the group's lowest id, and hints for curators.
 
-    Each genre joins its closest neighbour, and the groups are what that connects. No number of
-    groups has to be chosen, and with one edge per genre, stray links cannot chain everything
-    together. ``affinity`` is the G statistic of the shared artists against the number expected by
-    chance, so a catch-all genre is close to nothing.
+    ``affinity`` is the G statistic of two genres' shared artists against the number expected by
+    chance, so a catch-all genre is close to nothing. Every genre starts as a group of its own. A
+    group joins the one it has most affinity with, unless it has more with itself. The number of
+    groups need not be chosen, and stray links between scenes cannot chain them together.
 
     ``repeats_name`` marks a genre whose name another in its group has too, a likely duplicate.
     ``is_misplaced`` marks one that has neither its parent, a child nor a sibling in its group.
     """
-    closest = materialize(_closest_genres(genre, links))
-    edges = closest.selectExpr("genre_id AS a", "closest_genre_id AS b")
-    components = connected_components(edges).withColumnRenamed("node", "genre_id")
-    grouped = define(
-        genre.join(components, "genre_id", "left"),
-        group_id="coalesce(component, genre_id)",
-        group_size="coalesce(component_size, 1)",
+    affinities = materialize(_affinities(genre, links))
+    groups = genre.selectExpr("genre_id", "genre_id AS group_id")
+    for _ in range(LEVELS):
+        groups = materialize(_join_groups(groups, affinities))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    grouped = join_summary(groups, sizes, ["group_id"]).join(genre, "genre_id")
+    closest = top_per_group(affinities, ["item"], [F.desc("affinity"), "other"], 1).selectExpr(
+        "item AS genre_id", "other AS closest_genre_id", "double(affinity) AS affinity"
     )
     described = grouped.join(_shared_traits(grouped), "genre_id", "left")
     return described.join(closest, "genre_id", "left").selectExpr(
@@ -52,20 +55,31 @@ def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _closest_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
+def _affinities(genre: DataFrame, links: DataFrame) -> DataFrame:
     pairs = materialize(sound_links(links, genre)).toDF("owner", "item")
     artists = pairs.select("owner").distinct().count()
     neighbours = define(
         top_cooccurring(pairs, NEIGHBOURS), expected=f"owners / {artists} * other_owners"
     )
+    statistic = "2 * (shared * ln(shared / expected) - shared + expected)"
     scored = neighbours.where("shared > expected").selectExpr(
-        "item AS genre_id",
-        "other AS closest_genre_id",
-        "2 * (shared * ln(shared / expected) - shared + expected) AS affinity",
+        "item", "other", f"CAST({statistic} AS decimal(18, 3)) AS affinity"
+    )
+    return scored.where(f"affinity > {SIGNIFICANT}")
+
+
+def _join_groups(groups: DataFrame, affinities: DataFrame) -> DataFrame:
+    between = (
+        affinities.join(groups.toDF("item", "a"), "item")
+        .join(groups.toDF("other", "b"), "other")
+        .groupBy("a", "b")
+        .agg(F.sum("affinity").alias("affinity"))
+    )
+    edges = top_per_group(between, ["a"], [F.desc("affinity"), "b"], 1).where("a != b")
+    joined = connected_components(edges).withColumnRenamed("node", "group_id")
+    return groups.join(joined, "group_id", "left").selectExpr(
+        "genre_id", "coalesce(component, group_id) AS group_id"
     )
-    significant = scored.where(f"affinity > {SIGNIFICANT}")
-    strongest_first = [F.desc("affinity"), "closest_genre_id"]
-    return top_per_group(significant, ["genre_id"], strongest_first, 1).drop("place")
 
 
 def _shared_traits(grouped: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.names import stamped, unstamped
 from feedhouse.layout import LAYOUT_TYPE
+from feedhouse.operators.sizes import fits_broadcast
 from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.sources.tables import empty_table
+from feedhouse.storage import Staging
 
 # The hyphens keep these apart from any table that a feed file can name.
 LOAD_LEDGER = "load-ledger"
@@ -44,14 +46,28 @@ class Ledger:
             return empty_table(self.warehouse.spark, SCHEMA)
         return self.warehouse.read(self.table)
 
-    def waiting(self, manifest: DataFrame) -> DataFrame:
-        """The files of a manifest that have no entry yet."""
-        return manifest.join(self.entries(), "file_id", "left_anti") if self.exists else manifest
+    @property
+    def next_run(self) -> Column:
+        return F.lit(self.warehouse.version + 1).cast("bigint").alias("run")
+
+    def waiting(self, manifest: DataFrame, staging: Staging) -> DataFrame:
+        """The files of a manifest that have no entry yet.
 
-    def to_refeed(self, manifest: DataFrame) -> DataFrame:
+        Of a large manifest only the ids are compared. It may hold the contents of every file ever
+        received, and the few new ids can then be brought to those without shuffling them.
+        """
+        if not self.exists:
+            return manifest
+        unrecorded = manifest.join(self.entries(), "file_id", "left_anti")
+        if fits_broadcast(manifest):
+            return unrecorded
+        new_ids = staging.keep(unrecorded.select("file_id"))
+        return manifest.join(new_ids, "file_id", "left_semi")
+
+    def to_refeed(self, manifest: DataFrame, staging: Staging) -> DataFrame:
         """The files of a manifest that have only ever failed, named without a time stamp."""
         attempts = self.entries().groupBy("file_id").agg(F.expr("any(reason IS NULL) AS finished"))
-        failed = manifest.join(attempts.where("NOT finished"), "file_id", "left_semi")
+        failed = manifest.join(staging.keep(attempts.where("NOT finished")), "file_id", "left_semi")
         return failed.withColumn("file_name", unstamped("file_name"))
 
     def table_states(self) -> DataFrame:
@@ -82,7 +98,7 @@ class Ledger:
         """Append a load plan that has ``rows_inserted`` and ``rows_matched`` filled in."""
         status = F.expr("if(reason IS NULL, 'finished', 'failed')")
         entries = outcomes.select(
-            F.lit(self.warehouse.version + 1).cast("bigint").alias("run"),
+            self.next_run,
             "file_id", "file_name", "path", "delivery_id", "arrived_at", "turn", "is_full",
             status.alias("status"),
             "reason", "faults", "rows_parsed", "rows_rejected", "rows_inserted", "rows_matched",

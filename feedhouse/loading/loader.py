@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,12 +36,15 @@ class LoadPolicy:
     - ``processed_at``: SQL for the ledger's ``timestamp_ntz``; it may use manifest columns.
     - ``database``: a relational database that receives every change too. If it refuses a table,
       that table's files fail with ``write_error``.
+    - ``deliveries_per_commit``: work through a backlog in steps, oldest deliveries first, so that
+      a restart repeats only the step that was under way.
     """
 
     on_match: OnMatch = OnMatch.UPDATE
     refuse_stale: bool = False
     processed_at: str = "convert_timezone('UTC', localtimestamp())"
     database: Database | None = None
+    deliveries_per_commit: int | None = None
 
 
 def load(feed: Feed, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()) -> None:
@@ -59,7 +62,8 @@ def load(feed: Feed, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()) ->
         builder = TableBuilder(feed, plan, warehouse, policy.on_match)
         builder.fold(staging)
         writes = [partial(builder.write, transaction, change) for change in builder.changes]
-        writes.append(partial(transaction.append, REJECTS, inspection.rejects))
+        rejects = inspection.rejects.select(ledger.next_run, "*")
+        writes.append(partial(transaction.append, REJECTS, rejects))
 
         def record(refused: Collection[str] = ()) -> None:
             ledger.record(transaction, builder.outcomes(refused), F.expr(policy.processed_at))
@@ -79,7 +83,9 @@ def load_waiting(
     policy: LoadPolicy = LoadPolicy(),
 ) -> bool:
     """Load the files that the ledger has not recorded. Return whether there were any."""
-    return _load_any(Ledger(warehouse).waiting(manifest), open_feed, warehouse, policy)
+    with Staging(warehouse.spark) as staging:
+        waiting = Ledger(warehouse).waiting(manifest, staging)
+        return _load_any(waiting, open_feed, warehouse, policy)
 
 
 def refeed_failed(
@@ -92,7 +98,9 @@ def refeed_failed(
 
     The ledger keeps every attempt. Return whether there were any such files.
     """
-    return _load_any(Ledger(warehouse).to_refeed(manifest), open_feed, warehouse, policy)
+    with Staging(warehouse.spark) as staging:
+        failed = Ledger(warehouse).to_refeed(manifest, staging)
+        return _load_any(failed, open_feed, warehouse, policy)
 
 
 def ingest_inbox(
@@ -122,13 +130,11 @@ def check_waiting(
     The outcomes go to a ledger of their own, which later checks continue.
     """
     ledger = Ledger(warehouse, CHECK_LEDGER)
-    waiting = ledger.waiting(manifest)
-    if not waiting.isEmpty():
-        with (
-            open_feed(waiting) as feed,
-            Staging(warehouse.spark) as staging,
-            warehouse.transaction() as transaction,
-        ):
+    with Staging(warehouse.spark) as staging:
+        waiting = ledger.waiting(manifest, staging)
+        if waiting.isEmpty():
+            return ledger
+        with open_feed(waiting) as feed, warehouse.transaction() as transaction:
             plan = _plan(feed, inspect(feed, staging).verdicts, ledger, staging, policy)
             outcomes = define(plan, rows_inserted="bigint(NULL)", rows_matched="bigint(NULL)")
             ledger.record(transaction, outcomes, F.expr(policy.processed_at))
@@ -161,6 +167,19 @@ def _load_any(
     if manifest.isEmpty():
         log.info("no files to load into %s", warehouse.root)
         return False
-    with open_feed(manifest) as feed:
-        load(feed, warehouse, policy)
+    for step in _steps(manifest, policy.deliveries_per_commit):
+        with open_feed(step) as feed:
+            load(feed, warehouse, policy)
     return True
+
+
+def _steps(manifest: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """The manifest in parts of ``size`` deliveries. Files of no delivery count as the first."""
+    if size is None:
+        yield manifest
+        return
+    deliveries = manifest.select("delivery_id").distinct().orderBy("delivery_id").collect()
+    for start in range(0, len(deliveries), size):
+        chosen = [row.delivery_id for row in deliveries[start : start + size]]
+        unnumbered = F.isnull("delivery_id") & F.lit(None in chosen)
+        yield manifest.where(F.col("delivery_id").isin(chosen) | unnumbered)

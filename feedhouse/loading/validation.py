@@ -34,7 +34,7 @@ class Inspection:
 
     ``verdicts`` has one row per file: its manifest columns, ``faults``, ``is_full``, ``layout``,
     ``rows_parsed``, ``rows_rejected`` and ``reason``, which is null for a sound file. ``rejects``
-    has the columns of :func:`rejected_records`.
+    has the columns of :func:`rejected_records` and the number of ``copies`` that agree in all.
     """
 
     verdicts: DataFrame
@@ -45,7 +45,8 @@ def inspect(feed: Feed, staging: Staging) -> Inspection:
     """Validate all files and collect their rejected records, in one pass over the data."""
     if isinstance(feed, UploadFeed):
         judged = staging.keep(judge_uploads(feed, "rejects"))
-        return Inspection(judged.drop("rejects"), judged.selectExpr("file_id", "inline(rejects)"))
+        rejects = judged.selectExpr("file_id", "inline(rejects)", "1L AS copies")
+        return Inspection(judged.drop("rejects"), rejects)
     findings = staging.keep(_findings(feed))
     tallies = findings.groupBy("file_id").agg(
         F.expr("sum(if(reject IS NULL OR reject.reason = 'bad_value', records, 0)) AS row_count"),
@@ -54,7 +55,9 @@ def inspect(feed: Feed, staging: Staging) -> Inspection:
         F.expr("any(reject.reason = 'bad_value') AS has_bad_values"),
         F.expr("any(reject IS NULL AND has_bad_key) AS has_bad_key"),
     )
-    rejects = findings.where("reject IS NOT NULL").select("file_id", "reject.*")
+    rejects = findings.where("reject IS NOT NULL").selectExpr(
+        "file_id", "reject.*", "records AS copies"
+    )
     return Inspection(_verdicts(feed.files.join(tallies, "file_id", "left")), rejects)
 
 

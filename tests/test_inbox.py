@@ -171,6 +171,15 @@ def test_a_run_that_stops_before_its_ledger_entry_can_be_repeated(
     assert staged and not any(Path(path.removeprefix("file:")).exists() for path in staged)
 
 
+def test_a_backlog_can_be_committed_in_steps(spark, tmp_path, warehouse):
+    files = {"t": BASE, "9/t": increment("4|d"), "10/t": increment("4|D")}
+    policy = LoadPolicy(deliveries_per_commit=2)
+    ingest_inbox(spark, deliver(tmp_path / "in", files), warehouse, policy=policy)
+    runs = Ledger(warehouse).entries().select("path", "run")
+    assert_rows(runs, [("t", 1), ("9/t", 1), ("10/t", 2)])
+    assert_rows(warehouse.read("t"), [*BASE_ROWS, (4, "D")])
+
+
 def test_failed_files_can_be_fed_again(spark, tmp_path, warehouse):
     stamped = "3/t_20240310041500.250000"
     files = {"1/t": increment("3|old"), "2/t": BASE, stamped: increment("4|d"), "4/t": b""}

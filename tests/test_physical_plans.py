@@ -37,7 +37,9 @@ def lopsided(spark):
     """A catalog in which one genre has a third of the links and one artist another third."""
     ids = spark.range(30_000, numPartitions=8)
     return (
-        ids.selectExpr("id AS artist_id", "'a' AS name", "1 AS is_actual_artist", "'u' view_url"),
+        ids.selectExpr(
+            "id AS artist_id", "md5(string(id)) AS name", "1 AS is_actual_artist", "'' AS view_url"
+        ),
         ids.selectExpr(
             "if(id % 3 = 0, 0, id) AS genre_id", "if(id % 3 = 1, 1, id) artist_id", "1 is_primary"
         ),

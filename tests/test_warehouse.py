@@ -1,6 +1,7 @@
 import pytest
 
 from feedhouse import Warehouse
+from feedhouse.plans.staged import load_insert_new
 from feedhouse.plans.uploads import load_ledger
 from feedhouse.sinks.warehouse import ConcurrentWriteError
 from tests.support import expected_uploads
@@ -54,3 +55,10 @@ def test_the_ledger_of_uploads_continues_where_it_stopped(spark, tmp_path, wareh
     load_ledger(spark, awkward_data, warehouse)
     assert_rows(load_ledger(spark, awkward_data, warehouse), expected_uploads.load_ledger(files))
     assert warehouse.version == 2
+
+
+def test_inserting_the_same_deliveries_again_appends_nothing(spark, warehouse, awkward_data):
+    assert not load_insert_new(spark, awkward_data, warehouse).isEmpty()
+    size = warehouse.read("artist").count()
+    assert load_insert_new(spark, awkward_data, warehouse).isEmpty()
+    assert warehouse.read("artist").count() == size
