@@ -14,6 +14,8 @@ from feedhouse.storage import materialize
 NEIGHBOURS = 10
 # Votes are counted in millionths.
 VOTE_SCALE = 1_000_000
+# An artist with very many genres needs very many offers. They are made in blocks of this size.
+OFFERS_PER_BLOCK = 10_000
 
 
 def suggest_genres(pairs: DataFrame, genre: DataFrame, count: int = 5) -> DataFrame:
@@ -55,11 +57,15 @@ def _popular_offers(
     tallies = pairs.selectExpr("artist_id", "1 AS linked", "0 AS found").union(
         learned.selectExpr("artist_id", "0", "1")
     )
+    positions = f"sequence(block, least(block + {OFFERS_PER_BLOCK - 1}, depth))"
     wanted = (
         tallies.groupBy("artist_id")
         .agg(F.sum("linked").alias("linked"), F.sum("found").alias("found"))
         .where(f"found < {count}")
-        .selectExpr("artist_id", "found", f"explode(sequence(1L, linked + {count})) AS position")
+        .withColumn("depth", F.col("linked") + count)
+        .selectExpr("*", f"explode(sequence(1L, depth, {OFFERS_PER_BLOCK})) AS block")
+        .repartition("artist_id", "block")
+        .selectExpr("artist_id", "found", f"explode({positions}) AS position")
     )
     popularity = genre.join(pairs.groupBy("genre_id").count(), "genre_id", "left").selectExpr(
         "genre_id", "-coalesce(count, 0) AS rarity", "'all' AS chart"

@@ -98,7 +98,7 @@ def _continue_along(walks: DataFrame, everything: DataFrame) -> DataFrame:
     """Append to each walk, ``HOPS`` times, the known walk of the node that it waits for.
 
     Walks that reach a root on the way join under their own id, so that their null parents do not
-    pile up in one task. A walk that goes round a cycle is cut at its first repeated id.
+    pile up in one task. A walk that runs into a cycle is cut at its first repeated id.
     """
     known = everything.selectExpr("node AS start", "struct(path, labels, next) AS onward")
     is_awaited = F.expr("coalesce(next, node) = start AND next IS NOT NULL")

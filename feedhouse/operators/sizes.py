@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 # Below this many bytes of input per core, files and row groups are too few to share out evenly.
 SMALL_INPUT_PER_CORE = 32 * 1024 * 1024
+MIN_INPUT_PER_TASK = 32 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -23,7 +24,7 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
 
 def spread(rows: DataFrame, varied_column: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly parsing. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * SMALL_INPUT_PER_CORE:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if size >= cores * SMALL_INPUT_PER_CORE:
         return rows
-    return rows.repartition(cores, varied_column)
+    return rows.repartition(min(cores, 1 + size // MIN_INPUT_PER_TASK), varied_column)

@@ -7,17 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedhouse.functions.records import ReadOptions
 from feedhouse.operators.sizes import spread
 from feedhouse.sources.archive import open_archive
 from feedhouse.sources.feed import Feed, FeedOpener
-from feedhouse.sources.tables import read_table
+from feedhouse.sources.tables import read_table, read_tables
 from feedhouse.sources.uploads import UploadFeed, open_uploads
 
 
-def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeedOpener]:
+def archive(
+    spark: SparkSession, data_dir: str, options: ReadOptions = ReadOptions()
+) -> tuple[DataFrame, FeedOpener]:
     """The manifest of the large delivered files, and the way to open any part of it."""
-    records = read_table(spark, data_dir, "feed_records")
-    return read_table(spark, data_dir, "feed_files"), partial(open_archive, records=records)
+    manifest, records = read_tables(spark, data_dir, "feed_files", "feed_records")
+    return manifest, partial(open_archive, records=records, options=options)
 
 
 def archived_feed(spark: SparkSession, data_dir: str, table: str | None = None) -> Feed:

@@ -1,7 +1,9 @@
 WITH staged AS (
     SELECT 'artist' AS table_name, delivery_id, artist_id::TEXT AS row_key FROM artist_delta
-    UNION ALL SELECT 'genre', delivery_id, genre_id::TEXT FROM genre_delta
-    UNION ALL SELECT 'genre_artist', delivery_id, genre_id || ',' || artist_id FROM genre_artist_delta
+    UNION ALL
+    SELECT 'genre', delivery_id, genre_id::TEXT FROM genre_delta
+    UNION ALL
+    SELECT 'genre_artist', delivery_id, genre_id || ',' || artist_id FROM genre_artist_delta
 ),
 checks AS (
     SELECT table_name, delivery_id, count(DISTINCT row_key) = count(*) AS accepted
@@ -10,9 +12,12 @@ checks AS (
 known AS (
     SELECT table_name, row_key, delivery_id AS since
     FROM staged JOIN checks USING (table_name, delivery_id) WHERE accepted
-    UNION ALL SELECT 'artist', artist_id::TEXT, NULL FROM artist
-    UNION ALL SELECT 'genre', genre_id::TEXT, NULL FROM genre
-    UNION ALL SELECT 'genre_artist', genre_id || ',' || artist_id, NULL FROM genre_artist
+    UNION ALL
+    SELECT 'artist', artist_id::TEXT, NULL FROM artist
+    UNION ALL
+    SELECT 'genre', genre_id::TEXT, NULL FROM genre
+    UNION ALL
+    SELECT 'genre_artist', genre_id || ',' || artist_id, NULL FROM genre_artist
 ),
 judged AS (
     SELECT *, EXISTS (

@@ -5,7 +5,8 @@ WITH members AS (
     GROUP BY 1, 2
 )
 SELECT a.genre_id,
-       (row_number() OVER (PARTITION BY a.genre_id ORDER BY count(*) DESC, b.genre_id))::INT AS place,
+       (row_number() OVER (PARTITION BY a.genre_id ORDER BY count(*) DESC, b.genre_id))::INT
+           AS place,
        b.genre_id AS related_genre_id,
        count(*) AS shared_artists,
        count(*) / (a.artists + b.artists - count(*)) AS overlap

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.deliveries import latest_rows, value_columns
 from feedhouse.operators.joins import salted_join
-from feedhouse.operators.merge import upsert
+from feedhouse.operators.merge import new_rows, upsert
 from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.storage import Staging
 from feedhouse.streaming.batches import added_to_totals, drain_once
@@ -58,16 +58,20 @@ def append_unseen(
 ) -> None:
     """Append to ``table`` one row for each key of a stream that ``known`` does not have.
 
-    Repeats may lie any time apart, so the keys appended are remembered without a watermark. Rows
-    with a null key are skipped.
+    Repeats may lie any time apart, so the tables themselves are the memory of what has been seen.
+    Each batch is first reduced to its distinct keys, and a small one is then looked up without
+    shuffling the tables. Rows with a null key are skipped.
     """
-    unknown = rows.dropna(subset=list(key)).join(known.select(*key), list(key), "left_anti")
-    drain_once(
-        unknown.dropDuplicates(list(key)),
-        warehouse,
-        table,
-        lambda batch, transaction: transaction.append(table, batch),
-    )
+
+    def write(batch: DataFrame, transaction: Transaction) -> None:
+        seen = known.select(*key)
+        if table in warehouse:
+            seen = seen.union(warehouse.read(table).select(*key))
+        with Staging(warehouse.spark) as staging:
+            distinct = staging.keep(batch.dropna(subset=list(key)).dropDuplicates(list(key)))
+            transaction.append(table, new_rows(seen, distinct, key))
+
+    drain_once(rows, warehouse, table, write)
 
 
 def count_artists_per_genre(links: DataFrame, genre: DataFrame, warehouse: Warehouse) -> None:

@@ -181,6 +181,21 @@ def load_insert_only(files):
         yield *_pick(row.values, LINK), row.first[0]
 
 
+def _read_lossily(file):
+    def damaged(text):
+        fields = text.partition("#")[0].split("\x01")
+        # A record that is one null word would become blank, so it is given a separator.
+        return "\x01".join("" if f in COMMON_NULL_WORDS else f for f in fields) or "\x01"
+
+    records = [*file.records[:4], *(damaged(text) for _, text, _ in file.data)]
+    return replace(file, content="".join(f"{r}\x02\n" for r in records).encode(), record_ids=None)
+
+
+def load_legacy_rules(files):
+    for row in Loader(update=False).apply_all(map(_read_lossily, files)).rows("artist"):
+        yield _pick(row.values, ARTIST)
+
+
 def load_replay(files):
     loader = Loader().apply_all(files)
     names = ["release_id", "storefront_code", "retail_price", "is_preorder", "changed_at"]

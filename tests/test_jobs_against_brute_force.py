@@ -36,10 +36,10 @@ def large_files(data_dir):
         streams.stream_upload_checks,
     ],
 )
-def test_job_on_small_files(spark, data_dir, small_files, job):
+def test_job_on_small_files(result_of, data_dir, small_files, job):
     expected = list(getattr(expected_uploads, job.__name__)(small_files))
     assert expected, "the data gives this job nothing to find"
-    assert_rows(job(spark, data_dir), expected)
+    assert_rows(result_of(job, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -59,6 +59,7 @@ def test_job_on_small_files(spark, data_dir, small_files, job):
         feeds.feed_full_reconcile,
         loads.load_incremental_merge,
         loads.load_insert_only,
+        loads.load_legacy_rules,
         loads.load_replay,
         loads.load_table_as_of,
         loads.load_database_replace,
@@ -66,10 +67,10 @@ def test_job_on_small_files(spark, data_dir, small_files, job):
         loads.ingest_refeed_failed,
     ],
 )
-def test_job_on_large_files(spark, data_dir, large_files, job):
+def test_job_on_large_files(result_of, data_dir, large_files, job):
     expected = list(getattr(expected_deliveries, job.__name__)(large_files))
     assert expected, "the data gives this job nothing to find"
-    assert_rows(job(spark, data_dir), expected)
+    assert_rows(result_of(job, data_dir), expected)
 
 
 def test_all_tables_survive_a_database_round_trip(spark, sample_data):

@@ -9,10 +9,10 @@ MODULES = (cleaning, feeds, loads, reports, staged, streams, uploads)
 
 
 @pytest.mark.parametrize("name", sql.stated_jobs())
-def test_job_matches_its_statement(spark, data_dir, name):
+def test_job_matches_its_statement(result_of, data_dir, name):
     (job,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
     columns, expected = run_sql(data_dir, sql.statement(name))
-    result = job(spark, data_dir)
+    result = result_of(job, data_dir)
     assert expected, "the data gives this job nothing to find"
     assert result.columns == columns
     assert_rows(result, expected)
@@ -27,6 +27,6 @@ def test_job_matches_its_statement(spark, data_dir, name):
         (reports.report_genre_parentage, ["genre_name"]),
     ],
 )
-def test_reports_are_sorted_by_code_point_with_nulls_first(spark, awkward_data, job, order):
-    names = rows_of(job(spark, awkward_data).select(order))
+def test_reports_are_sorted_by_code_point_with_nulls_first(result_of, awkward_data, job, order):
+    names = rows_of(result_of(job, awkward_data).select(order))
     assert names == sorted(names, key=lambda row: [(name is not None, name) for name in row])
