@@ -70,5 +70,11 @@ def fold_files(
     )
 
 
+def first_files(feed: Feed, chosen: DataFrame) -> DataFrame:
+    """Per ``series`` and ``key``, just the ``file_id`` that brought it. No values are shuffled."""
+    rows = define(feed.rows(feed.narrowed(chosen)), key=row_key("fields"))
+    return rows.groupBy("series", "key").agg(F.min_by("file_id", "turn").alias("file_id"))
+
+
 def _origin(pick: str) -> str:
     return f"struct({pick}(file_id, turn) AS file_id, {pick}(record_id, turn) AS record_id)"

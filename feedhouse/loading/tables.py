@@ -6,7 +6,7 @@ the first and the last record that held its key.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,7 @@ from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import field_at
 from feedhouse.functions.values import typed
 from feedhouse.layout import Layout
-from feedhouse.loading.folding import OnMatch, fold_files
+from feedhouse.loading.folding import OnMatch, first_files, fold_files
 from feedhouse.loading.stored import ORIGINS, read_traced
 from feedhouse.operators.merge import HINT, new_rows, upsert
 from feedhouse.sinks.database import Database
@@ -29,31 +29,42 @@ from feedhouse.storage import Staging
 # pays if it holds at least this share of the rows being loaded.
 DIRECT_SHARE = 0.1
 
-# The folders that folded rows are staged in. Rows from before a table's last full export are
-# only counted, so they share one folder and carry no values.
-_REPLACEMENT = "replace-"
-_INCREMENTS = "merge-"
-_SUPERSEDED = "superseded"
+_SERIES_ID = "xxhash64(file_name, base_id IS NULL)"
+# An increment upon an export that a later export of the same run supersedes. It is only counted.
+_IS_HISTORY = "NOT is_full AND superseded AND base_id IS NOT NULL"
+
+
+@dataclass(frozen=True)
+class Series:
+    """Files of one table that are folded together, and the layout they share."""
+
+    id: int
+    layout: Layout
 
 
 @dataclass(frozen=True)
 class TableChange:
     """What one run does to one table.
 
-    ``new_layout`` is set if a full export replaces the table, and ``direct_file`` if that export
-    is written as it is. ``stored_layout`` is set if increments go into the table as it was stored
-    before the run. ``needs_fold`` is false if nothing else happens to the table.
+    ``increments`` go into the table as it was stored before the run. The ``replacement`` is the
+    run's last full export with the increments after it; ``direct_file`` is that export if it is
+    written as it is.
     """
 
     name: str
-    new_layout: Layout | None
+    increments: Series | None
+    replacement: Series | None
     direct_file: int | None
-    stored_layout: Layout | None
-    needs_fold: bool
+    has_history: bool
+
+    @property
+    def layout(self) -> Layout:
+        return (self.replacement or self.increments).layout
 
     @property
-    def width(self) -> int:
-        return max(len(each.columns) for each in (self.new_layout, self.stored_layout) if each)
+    def to_fold(self) -> list[Series]:
+        replacement = self.replacement if self.direct_file is None else None
+        return [series for series in (self.increments, replacement) if series]
 
 
 class TableBuilder:
@@ -62,56 +73,57 @@ class TableBuilder:
     def __init__(self, feed: Feed, plan: DataFrame, warehouse: Warehouse, on_match: OnMatch):
         self._feed = feed
         self._plan = plan
+        self._finished = plan.where("reason IS NULL")
         self._warehouse = warehouse
         self._on_match = on_match
         self._folder: str | None = None
-        self.changes = _table_changes(plan.where("reason IS NULL"))
+        self.changes = _table_changes(self._finished)
 
     def fold(self, staging: Staging) -> None:
-        """Stage one row per table and key. Call this before the other methods."""
-        widths = [change.width for change in self.changes if change.needs_fold]
+        """Stage one row per series and key. Call this before the other methods."""
+        widths = [len(series.layout.columns) for c in self.changes for series in c.to_fold]
         if not widths:
             return
         direct = [change.direct_file for change in self.changes if change.direct_file is not None]
-        files = self._plan.where(F.isnull("reason") & ~F.col("file_id").isin(direct))
-        folded = fold_files(self._feed, _series(files), max(widths), self._on_match)
+        files = self._finished.where("base_id IS NULL OR NOT superseded")
+        chosen = files.where(~F.col("file_id").isin(direct)).selectExpr(
+            "file_id", "turn", f"{_SERIES_ID} AS series", "base_layout.columns.name AS wanted"
+        )
         self._folder = staging.new_path()
-        staged = folded.select("series.target", "cells", "first", "last")
-        staged.write.partitionBy("target").parquet(self._folder)
+        folded = fold_files(self._feed, chosen, max(widths), self._on_match)
+        folded.drop("key").write.partitionBy("series").parquet(self._folder)
 
     def write(self, transaction: Transaction, change: TableChange) -> None:
-        if layout := change.new_layout:
-            if change.direct_file is None:
-                rows = self._folded(_REPLACEMENT + change.name, layout)
-            else:
-                rows = self._exported(change.direct_file, layout)
-            transaction.replace(change.name, _packed(rows, layout), layout)
-            return
-        layout = change.stored_layout
-        stored, increments = self._stored_and_increments(change)
-        if self._on_match == OnMatch.KEEP:
-            inserted = new_rows(stored, increments, layout.key_aliases)
-            transaction.append(change.name, _packed(inserted, layout))
-        else:
+        layout, key = change.layout, change.layout.key_aliases
+        if change.direct_file is not None:
+            rows = self._exported(change.direct_file, layout)
+        elif change.replacement:
+            rows = self._folded(change.replacement)
+        elif self._on_match == OnMatch.UPDATE:
             carried = {alias: f"{HINT}[{i}]" for i, alias in enumerate(layout.aliases)}
-            merged = upsert(stored, increments, layout.key_aliases, carried | {"first": "false"})
-            transaction.replace(change.name, _packed(merged, layout), layout)
+            rows = upsert(*self._stored_and_increments(change), key, carried | {"first": "false"})
+        else:
+            inserted = new_rows(*self._stored_and_increments(change), key)
+            transaction.append(change.name, _packed(inserted, layout))
+            return
+        transaction.replace(change.name, _packed(rows, layout), layout)
 
     def mirror(self, transaction: Transaction, change: TableChange, database: Database) -> None:
         """Repeat a written change in a database. Repeating it after a crash does no harm."""
-        layout = change.new_layout or change.stored_layout
+        layout = change.layout
         rows = transaction.read(change.name).toDF(*layout.aliases)
-        if change.new_layout or not database.has_table(change.name):
+        if change.replacement or not database.has_table(change.name):
             database.replace(change.name, rows, layout)
         else:
-            increments = self._folded(_INCREMENTS + change.name, layout)
-            touched = rows.join(increments, layout.key_aliases, "left_semi")
+            touched = rows.join(self._folded(change.increments), layout.key_aliases, "left_semi")
             database.merge(change.name, touched.select(*layout.aliases), layout)
 
     def outcomes(self, refused: Collection[str]) -> DataFrame:
         """The plan with ``rows_inserted`` and ``rows_matched``, failing the ``refused`` tables."""
-        if self._folder:
-            counted = self._plan.join(self._new_keys(), "file_id", "left")
+        if credits := list(self._credits()):
+            by_file = reduce(DataFrame.union, credits).groupBy("file_id")
+            new_keys = by_file.agg(F.sum("credit").alias("new_keys"))
+            counted = self._plan.join(new_keys, "file_id", "left")
         else:
             counted = define(self._plan, new_keys="0L")
         if refused:
@@ -124,34 +136,37 @@ class TableBuilder:
             rows_matched=f"if(reason IS NULL, rows_parsed - {inserted}, 0)",
         )
 
-    def _new_keys(self) -> DataFrame:
-        """Per file, the keys that it was the first to bring, less those already stored."""
-        credits = [self._staged(self._folder).selectExpr("first.file_id", "1 AS credit")]
+    def _credits(self) -> Iterator[DataFrame]:
+        """One for each key that a file was the first to bring, and minus one if it was stored."""
+        if self._folder:
+            yield self._staged(self._folder).selectExpr("first.file_id", "1 AS credit")
+        if any(change.has_history for change in self.changes):
+            with_bases = self._finished.where(_IS_HISTORY).selectExpr(
+                "base_id AS series", "stack(2, file_id, turn, base_id, 0L) AS (file_id, turn)"
+            )
+            firsts = first_files(self._feed, with_bases.distinct())
+            yield firsts.selectExpr("file_id", "1 AS credit")
         for change in self.changes:
-            if change.stored_layout:
+            if change.increments:
                 stored, increments = self._stored_and_increments(change)
-                key = change.stored_layout.key_aliases
+                key = change.increments.layout.key_aliases
                 known = stored.select(*key).join(increments, key)
-                credits.append(known.selectExpr("first.file_id", "-1 AS credit"))
-        by_file = reduce(DataFrame.union, credits).groupBy("file_id")
-        return by_file.agg(F.sum("credit").alias("new_keys"))
+                yield known.selectExpr("first.file_id", "-1 AS credit")
 
     def _stored_and_increments(self, change: TableChange) -> tuple[DataFrame, DataFrame]:
-        return (
-            read_traced(self._warehouse, change.name, change.stored_layout),
-            self._folded(_INCREMENTS + change.name, change.stored_layout),
-        )
+        stored = read_traced(self._warehouse, change.name, change.increments.layout)
+        return stored, self._folded(change.increments)
 
     def _exported(self, file_id: int, layout: Layout) -> DataFrame:
         rows = self._feed.where(F.col("file_id") == file_id).rows()
         origins = (f"struct(file_id, record_id) AS {end}" for end in ("first", "last"))
         return rows.selectExpr(*_typed_columns("fields", layout), *origins)
 
-    def _folded(self, target: str, layout: Layout) -> DataFrame:
+    def _folded(self, series: Series) -> DataFrame:
         """Typed rows, with a flag per column that says whether any file carried it."""
-        carried = ", ".join(f"cells[{i}] IS NOT NULL" for i in range(len(layout.columns)))
-        return self._staged(f"{self._folder}/target={target}").selectExpr(
-            *_typed_columns("cells", layout), "first", "last", f"array({carried}) AS {HINT}"
+        carried = ", ".join(f"cells[{i}] IS NOT NULL" for i in range(len(series.layout.columns)))
+        return self._staged(f"{self._folder}/series={series.id}").selectExpr(
+            *_typed_columns("cells", series.layout), "first", "last", f"array({carried}) AS {HINT}"
         )
 
     def _staged(self, path: str) -> DataFrame:
@@ -159,45 +174,29 @@ class TableBuilder:
 
 
 def _table_changes(finished: DataFrame) -> list[TableChange]:
+    series = f"struct({_SERIES_ID} AS id, base_layout AS layout)"
     tables = finished.groupBy("file_name").agg(
-        F.expr("max_by(layout, if(is_full, turn, NULL)) AS new_layout"),
-        F.expr("max_by(base_layout, if(base_id IS NULL, turn, NULL)) AS stored_layout"),
+        F.expr(f"max_by({series}, if(base_id IS NULL, turn, NULL)) AS increments"),
+        F.expr(f"max_by({series}, if(is_full, turn, NULL)) AS replacement"),
         F.expr("max_by(if(is_full, file_id, NULL), turn) AS closing_export"),
         F.expr("sum(if(superseded, 0, rows_parsed)) AS live_rows"),
-        F.expr("any(NOT is_full) AS has_increments"),
+        F.expr(f"any({_IS_HISTORY}) AS has_history"),
     ).collect()
     enough_rows = DIRECT_SHARE * sum(table.live_rows for table in tables)
-    changes = []
-    for table in tables:
-        direct_file = table.closing_export if table.live_rows >= enough_rows else None
-        needs_fold = table.has_increments or direct_file is None
-        new, stored = _layout(table.new_layout), _layout(table.stored_layout)
-        changes.append(TableChange(table.file_name, new, direct_file, stored, needs_fold))
-    return changes
-
-
-def _layout(row: Row | None) -> Layout | None:
-    return row and Layout.from_dict(row.asDict(recursive=True))
-
+    return [
+        TableChange(
+            name=table.file_name,
+            increments=_series(table.increments),
+            replacement=_series(table.replacement),
+            direct_file=table.closing_export if table.live_rows >= enough_rows else None,
+            has_history=table.has_history,
+        )
+        for table in tables
+    ]
 
-def _series(finished: DataFrame) -> DataFrame:
-    """Group the files into series: a base, or the stored table, and the increments upon it.
 
-    A superseded export without increments has no bearing on any table or count and is left out.
-    """
-    built_upon = finished.where("NOT is_full").selectExpr("base_id AS file_id", "true AS is_used")
-    needed = finished.join(built_upon.distinct(), "file_id", "left").where(
-        "NOT (is_full AND superseded) OR is_used"
-    )
-    target = f"""CASE WHEN base_id IS NULL THEN concat('{_INCREMENTS}', file_name)
-                      WHEN superseded THEN '{_SUPERSEDED}'
-                      ELSE concat('{_REPLACEMENT}', file_name) END"""
-    return needed.selectExpr(
-        "file_id",
-        "turn",
-        f"struct({target} AS target, base_id) AS series",
-        "if(superseded AND base_id IS NOT NULL, array(), base_layout.columns.name) AS wanted",
-    )
+def _series(row: Row | None) -> Series | None:
+    return row and Series(row.id, Layout.from_dict(row.layout.asDict(recursive=True)))
 
 
 def _typed_columns(fields: str, layout: Layout) -> list[str]:

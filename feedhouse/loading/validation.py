@@ -95,20 +95,20 @@ def rejected_records(feed: Feed) -> DataFrame:
     return _checked_records(feed).where("reject IS NOT NULL").select("file_id", "reject.*")
 
 
-def typed_rows(feed: Feed, columns: Mapping[str, str], files: DataFrame | None = None) -> DataFrame:
+def typed_rows(feed: Feed, columns: Mapping[str, str]) -> DataFrame:
     """The rows without an invalid value, as ``record_id``, ``file_id`` and typed ``columns``.
 
     ``columns`` maps names to Spark types. A column is null in files that lack it or declare it
-    with another type. ``files`` is as for :meth:`Feed.records`.
+    with another type.
     """
-    rows = _checked_records(feed, _locate(feed, columns, files)).where("reject IS NULL")
+    rows = _checked_records(feed, _locate(columns, feed.readable)).where("reject IS NULL")
     split = define(rows, fields=fields_of("record_text", feed.options))
     return split.selectExpr("record_id", "file_id", *_picked(columns))
 
 
 def trusted_rows(feed: Feed, columns: Mapping[str, str], files: DataFrame, *also: str) -> DataFrame:
     """Like :func:`typed_rows` for files known to be sound, with their columns ``also``."""
-    return feed.rows(_locate(feed, columns, files)).selectExpr(*also, *_picked(columns))
+    return feed.rows(_locate(columns, files)).selectExpr(*also, *_picked(columns))
 
 
 def key_violations(feed: Feed) -> DataFrame:
@@ -202,13 +202,12 @@ def _verdicts(tallied_files: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def _locate(feed: Feed, columns: Mapping[str, str], files: DataFrame | None) -> DataFrame:
+def _locate(columns: Mapping[str, str], files: DataFrame) -> DataFrame:
     """Add ``picks``: where each wanted column stands in the file, or -1."""
     declared = f"zip_with(column_names, types, (name, t) -> array(name, {spark_type_name('t')}))"
     wanted = ", ".join(f"array({literal(name)}, '{kind}')" for name, kind in columns.items())
     return define(
-        feed.readable if files is None else files,
-        picks=f"transform(array({wanted}), c -> int(array_position({declared}, c)) - 1)",
+        files, picks=f"transform(array({wanted}), c -> int(array_position({declared}, c)) - 1)"
     )
 
 

@@ -26,6 +26,8 @@ from feedhouse.layout import Layout
 from feedhouse.parallel import concurrently
 from feedhouse.storage import list_names, resolve, scratch_path, unglobbed
 
+MAX_FOLDER_NAME = 100
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run committed first. Nothing was changed; start again from the new state."""
@@ -179,7 +181,7 @@ class Transaction:
             file_system.delete(location, True)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        folder = f"tables/{name[:MAX_FOLDER_NAME]}/{uuid.uuid4().hex}"
         self._written.setdefault(name, []).append(f"{self._warehouse.root}/{folder}")
         rows.write.parquet(f"{self._warehouse.root}/{folder}")
         return folder

@@ -2,11 +2,12 @@ import pytest
 
 from feedhouse import Warehouse
 from feedhouse.plans.staged import load_insert_new
-from feedhouse.plans.uploads import load_ledger
+from feedhouse.plans.uploads import ingest_small_files, load_ledger
 from feedhouse.sinks.warehouse import ConcurrentWriteError
 from tests.support import expected_uploads
-from tests.support.awkward import write_tables
+from tests.support.awkward import START, write_tables
 from tests.support.checks import assert_rows
+from tests.support.feed_files import feed_text, increment
 from tests.support.sequential import uploaded_files
 
 
@@ -62,3 +63,12 @@ def test_inserting_the_same_deliveries_again_appends_nothing(spark, warehouse, a
     size = warehouse.read("artist").count()
     assert load_insert_new(spark, awkward_data, warehouse).isEmpty()
     assert warehouse.read("artist").count() == size
+
+
+def test_a_very_wide_table_with_a_very_long_name(spark, tmp_path, warehouse):
+    name, numbers = "t" * 300, [str(number) for number in range(200)]
+    header = {"columns": "|".join(numbers), "types": "|".join(["INT"] * 200), "key": "150"}
+    contents = [feed_text("|".join(numbers), **header), increment("|" * 150 + "0150", **header)]
+    uploads = [(number, name, None, START, content) for number, content in enumerate(contents)]
+    traced = ingest_small_files(spark, write_tables(tmp_path, upload_files=uploads), warehouse)
+    assert_rows(traced, [(name, 0, 5, 1, 5, 199)])
