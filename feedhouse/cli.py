@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.catalog import audits, reports
 from feedhouse.functions.records import COMMON_NULL_WORDS, DIALECTS, ReadOptions
 from feedhouse.loading.folding import OnMatch
-from feedhouse.loading.ledger import Ledger
-from feedhouse.loading.loader import LoadPolicy, load_waiting, refeed_failed
+from feedhouse.loading.ledger import CHECK_LEDGER, LOAD_LEDGER, Ledger
+from feedhouse.loading.loader import LoadPolicy, check_waiting, load_waiting, refeed_failed
 from feedhouse.session import build_session
 from feedhouse.sinks.database import Database
 from feedhouse.sinks.warehouse import Warehouse
@@ -65,16 +65,16 @@ def _load(options: argparse.Namespace, warehouse: Warehouse) -> int:
         deliveries_per_commit=options.deliveries_per_commit,
     )
 
-    job = refeed_failed if options.command == "refeed" else load_waiting
     if options.command == "watch":
         load_arrivals(watch_inbox(spark, inbox), open_feed, warehouse, policy)
     elif options.small_files:
         open_whole = partial(open_uploads, dialect=dialect, options=reading)
-        job(read_small_files(spark, inbox), open_whole, warehouse, policy)
+        options.job(read_small_files(spark, inbox), open_whole, warehouse, policy)
     else:
-        job(list_inbox(spark, inbox), open_feed, warehouse, policy)
+        options.job(list_inbox(spark, inbox), open_feed, warehouse, policy)
 
-    outcomes = Ledger(warehouse).entries().where(f"run > {version_before}")
+    ledger = Ledger(warehouse, CHECK_LEDGER if options.command == "check" else LOAD_LEDGER)
+    outcomes = ledger.entries().where(f"run > {version_before}")
     outcomes.groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
     return 0 if outcomes.where("reason IS NOT NULL").isEmpty() else 1
 
@@ -130,13 +130,14 @@ def _parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     command = parser.add_subparsers(dest="command", required=True).add_parser
-    for name, purpose in {
-        "ingest": "load every file that is not in the ledger",
-        "refeed": "try the failed files again",
-    }.items():
+    for name, job, purpose in (
+        ("ingest", load_waiting, "load every file that is not in the ledger"),
+        ("refeed", refeed_failed, "try the failed files again"),
+        ("check", check_waiting, "judge new files in a ledger of their own, and load nothing"),
+    ):
         batch = command(name, parents=[loading], help=purpose)
         batch.add_argument("--small-files", action="store_true", help="read many files per task")
-        batch.set_defaults(run=_load)
+        batch.set_defaults(run=_load, job=job)
     watch = command("watch", parents=[loading], help="load the files new since the last watch")
     watch.set_defaults(run=_load)
     command("ledger", parents=[output], help="show each file's outcome").set_defaults(run=_ledger)

@@ -67,10 +67,9 @@ def split_at(text: str, mark: str) -> str:
 
 def records_of(text: str) -> str:
     """The records of a whole file. The rest after the last end counts unless it is empty."""
-    lf_ends = rf"replace({text}, concat(record_end, '\r\n'), concat(record_end, '\n'))"
-    bare_ends = rf"replace({lf_ends}, concat(record_end, '\n'), record_end)"
+    pieces = rf"split({text}, concat('\\', record_end, '(?:\r?\n)?'), -1)"
     records = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
-    return let("pieces", split_at(bare_ends, "record_end"), records)
+    return let("pieces", pieces, records)
 
 
 def line_break_length(piece: str) -> str:

@@ -1,6 +1,6 @@
 import pytest
 
-from feedhouse import DIALECTS
+from feedhouse import DIALECTS, Warehouse
 from feedhouse.cli import main
 from tests.support.checks import assert_rows
 from tests.support.feed_files import deliver, feed_text, increment
@@ -18,6 +18,8 @@ def test_ingest_refeed_and_report(spark, tmp_path, capsys):
     inbox, root = deliver(tmp_path / "in", files), str(tmp_path / "warehouse")
     (tmp_path / "arguments").write_text(f"{inbox}\n{root}\n--dialect=pipe")
 
+    assert main(["check", f"@{tmp_path}/arguments"], spark) == 1
+    assert "genre" not in Warehouse(spark, root)
     assert main(["ingest", f"@{tmp_path}/arguments", "--small-files"], spark) == 1
     assert "no_base_table" in capsys.readouterr().out
     assert main(["refeed", f"@{tmp_path}/arguments"], spark) == 0
