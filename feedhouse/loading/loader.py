@@ -38,6 +38,8 @@ class LoadPolicy:
       that table's files fail with ``write_error``.
     - ``deliveries_per_commit``: work through a backlog in steps, oldest deliveries first, so that
       a restart repeats only the step that was under way.
+    - ``count_history``: also count what increments inserted and matched when a full export of the
+      same run supersedes them. Without it those counts are null and the files are read only once.
     """
 
     on_match: OnMatch = OnMatch.UPDATE
@@ -45,6 +47,11 @@ class LoadPolicy:
     processed_at: str = "convert_timezone('UTC', localtimestamp())"
     database: Database | None = None
     deliveries_per_commit: int | None = None
+    count_history: bool = True
+
+
+# For jobs that are after the final tables.
+TABLES_ONLY = LoadPolicy(count_history=False)
 
 
 def load(feed: Feed, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()) -> None:
@@ -66,7 +73,8 @@ def load(feed: Feed, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()) ->
         writes.append(partial(transaction.append, REJECTS, rejects))
 
         def record(refused: Collection[str] = ()) -> None:
-            ledger.record(transaction, builder.outcomes(refused), F.expr(policy.processed_at))
+            outcomes = builder.outcomes(refused, policy.count_history)
+            ledger.record(transaction, outcomes, F.expr(policy.processed_at))
 
         if policy.database is None:
             concurrently(spark, [record, *writes])

@@ -118,9 +118,9 @@ class TableBuilder:
             touched = rows.join(self._folded(change.increments), layout.key_aliases, "left_semi")
             database.merge(change.name, touched.select(*layout.aliases), layout)
 
-    def outcomes(self, refused: Collection[str]) -> DataFrame:
+    def outcomes(self, refused: Collection[str], count_history: bool) -> DataFrame:
         """The plan with ``rows_inserted`` and ``rows_matched``, failing the ``refused`` tables."""
-        if credits := list(self._credits()):
+        if credits := list(self._credits(count_history)):
             by_file = reduce(DataFrame.union, credits).groupBy("file_id")
             new_keys = by_file.agg(F.sum("credit").alias("new_keys"))
             counted = self._plan.join(new_keys, "file_id", "left")
@@ -130,17 +130,19 @@ class TableBuilder:
             write_error = F.when(F.col("file_name").isin(*refused), "write_error")
             counted = counted.withColumn("reason", F.coalesce("reason", write_error))
         inserted = "if(is_full, rows_parsed, coalesce(new_keys, 0))"
+        if not count_history:
+            inserted = f"if({_IS_HISTORY}, NULL, {inserted})"
         return define(
             counted,
             rows_inserted=f"if(reason IS NULL, {inserted}, 0)",
             rows_matched=f"if(reason IS NULL, rows_parsed - {inserted}, 0)",
         )
 
-    def _credits(self) -> Iterator[DataFrame]:
+    def _credits(self, count_history: bool) -> Iterator[DataFrame]:
         """One for each key that a file was the first to bring, and minus one if it was stored."""
         if self._folder:
             yield self._staged(self._folder).selectExpr("first.file_id", "1 AS credit")
-        if any(change.has_history for change in self.changes):
+        if count_history and any(change.has_history for change in self.changes):
             with_bases = self._finished.where(_IS_HISTORY).selectExpr(
                 "base_id AS series", "stack(2, file_id, turn, base_id, 0L) AS (file_id, turn)"
             )

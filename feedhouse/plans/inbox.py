@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.catalog.reports import artists_by_parent_genre
-from feedhouse.loading.loader import load_waiting
+from feedhouse.loading.loader import TABLES_ONLY, load_waiting
 from feedhouse.loading.stored import read_columns
 from feedhouse.plans.reports import CATALOG
 from feedhouse.sinks.warehouse import Warehouse
@@ -17,7 +17,7 @@ from feedhouse.sources.tables import SCHEMAS
 def parent_genre_report(spark: SparkSession, inbox: str, warehouse: Warehouse) -> DataFrame:
     """Load the three catalog tables from raw files, then list real artists by genre and parent."""
     manifest = list_inbox(spark, inbox).where(F.col("file_name").isin(*CATALOG))
-    load_waiting(manifest, lambda files: open_inbox(files, inbox), warehouse)
+    load_waiting(manifest, lambda files: open_inbox(files, inbox), warehouse, TABLES_ONLY)
     return artists_by_parent_genre(*(read_columns(warehouse, t, SCHEMAS[t]) for t in CATALOG))
 
 

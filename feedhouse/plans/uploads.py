@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.loading.loader import LoadPolicy, check_waiting, load_waiting
+from feedhouse.loading.loader import TABLES_ONLY, LoadPolicy, check_waiting, load_waiting
 from feedhouse.loading.routing import route_by_headers
 from feedhouse.loading.stored import read_traced
 from feedhouse.operators.duplicates import number_copies
@@ -15,6 +15,7 @@ from feedhouse.profiling import columns, headers
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.tables import empty_table, read_table
 from feedhouse.sources.uploads import open_uploads, raw_records, undecodable_records
+from feedhouse.storage import materialize
 
 
 def feed_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_id", "arrived_at", "file_name", "unhex(sha2(content, 256)) AS digest"
     )
     order = ["arrived_at", "upload_id"]
-    copies = number_copies(digests, ["digest", "file_name"], order, "upload_id")
+    copies = number_copies(materialize(digests), ["digest", "file_name"], order, "upload_id")
     return copies.where("copy_no > 1").selectExpr(
         "upload_id", "first_id AS first_upload_id", "copy_no"
     )
@@ -111,7 +112,7 @@ def ingest_small_files(
 ) -> DataFrame:
     """Load all new uploads, and trace each row of each table to the records that made it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_waiting(uploads(spark, data_dir), open_uploads, warehouse)
+    load_waiting(uploads(spark, data_dir), open_uploads, warehouse, TABLES_ONLY)
     traces = (
         read_traced(warehouse, name, layout).selectExpr(
             f"'{name}'",

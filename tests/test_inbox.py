@@ -180,6 +180,15 @@ def test_a_backlog_can_be_committed_in_steps(spark, tmp_path, warehouse):
     assert_rows(warehouse.read("t"), [*BASE_ROWS, (4, "D")])
 
 
+@pytest.mark.parametrize(("count_history", "counts"), [(True, (1, 1)), (False, (None, None))])
+def test_a_full_export_discards_what_came_before(spark, tmp_path, warehouse, count_history, counts):
+    files = {"1/t": BASE, "2/t": increment("3|C", "4|d"), "3/t": feed_text("9|z")}
+    policy = LoadPolicy(count_history=count_history)
+    ingest_inbox(spark, deliver(tmp_path / "in", files), warehouse, policy=policy)
+    assert outcomes(warehouse) == {"1/t": (None, 3, 0), "2/t": (None, *counts), "3/t": (None, 1, 0)}
+    assert_rows(warehouse.read("t"), [(9, "z")])
+
+
 def test_failed_files_can_be_fed_again(spark, tmp_path, warehouse):
     stamped = "3/t_20240310041500.250000"
     files = {"1/t": increment("3|old"), "2/t": BASE, stamped: increment("4|d"), "4/t": b""}
