@@ -12,6 +12,7 @@ from feedhouse.functions.names import fold_name
 from feedhouse.functions.records import COMMON_NULL_WORDS
 from feedhouse.operators.components import connected_components, star_edges
 from feedhouse.operators.joins import join_summary
+from feedhouse.operators.sizes import spread
 from feedhouse.storage import materialize
 
 # Names that say the name is not known. Records that share one are no likelier to be one act.
@@ -43,7 +44,7 @@ def merge_duplicates(artist: DataFrame, links: DataFrame) -> MergedCatalog:
     a placeholder bears it or it only says that the name is unknown. The most complete record is
     kept, and of equals the oldest id. A moved link is a main link if any of its copies was.
     """
-    spelled = artist.withColumn("spelling", _loose_spelling("name"))
+    spelled = spread(artist, "artist_id").withColumn("spelling", _loose_spelling("name"))
     generic = spelled.where("is_actual_artist = 0").selectExpr("spelling", "true AS is_generic")
     candidates = join_summary(
         spelled.where("NOT is_actual_artist <=> 0"), generic.distinct(), ["spelling"], "left"

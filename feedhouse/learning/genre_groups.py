@@ -31,28 +31,17 @@ def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
     groups need not be chosen, and stray links between scenes cannot chain them together.
 
     ``repeats_name`` marks a genre whose name another in its group has too, a likely duplicate.
-    ``is_misplaced`` marks one that has neither its parent, a child nor a sibling in its group.
+    ``suggested_parent_id`` is set if most of the group lies under a parent that this genre does
+    not, so it may be misplaced.
     """
     affinities = materialize(_affinities(genre, links))
     groups = genre.selectExpr("genre_id", "genre_id AS group_id")
     for _ in range(LEVELS):
         groups = materialize(_join_groups(groups, affinities))
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    grouped = join_summary(groups, sizes, ["group_id"]).join(genre, "genre_id")
     closest = top_per_group(affinities, ["item"], [F.desc("affinity"), "other"], 1).selectExpr(
         "item AS genre_id", "other AS closest_genre_id", "double(affinity) AS affinity"
     )
-    described = grouped.join(_shared_traits(grouped), "genre_id", "left")
-    return described.join(closest, "genre_id", "left").selectExpr(
-        "genre_id",
-        "name AS genre_name",
-        "group_id",
-        "group_size",
-        "closest_genre_id",
-        "affinity",
-        "shares_name IS TRUE AS repeats_name",
-        "group_size > 1 AND shares_family IS NOT TRUE AS is_misplaced",
-    )
+    return _with_hints(genre.join(groups, "genre_id")).join(closest, "genre_id", "left")
 
 
 def _affinities(genre: DataFrame, links: DataFrame) -> DataFrame:
@@ -82,24 +71,20 @@ def _join_groups(groups: DataFrame, affinities: DataFrame) -> DataFrame:
     )
 
 
-def _shared_traits(grouped: DataFrame) -> DataFrame:
-    """Whether a genre shares its name, or a family, with another in its group.
-
-    A family is a genre and its children, so each genre belongs to its own and to its parent's.
-    """
-    traits = (
-        grouped.where("group_size > 1")
-        .withColumn("spelling", F.trim(fold_name("name")))
-        .selectExpr(
-            "genre_id",
-            "group_id",
-            """stack(3, 'name', spelling, 'family', string(genre_id),
-                     'family', string(nullif(parent_id, genre_id))) AS (kind, trait)""",
-        )
-        .where("trait IS NOT NULL")
+def _with_hints(members: DataFrame) -> DataFrame:
+    members = members.withColumn("spelling", F.trim(fold_name("name")))
+    namesakes = members.groupBy("group_id", "spelling").agg(F.count("name").alias("namesakes"))
+    majority = "if(2 * max(count) > sum(count), max_by(parent_id, count), NULL)"
+    groups = members.groupBy("group_id", "parent_id").count().groupBy("group_id").agg(
+        F.sum("count").alias("group_size"), F.expr(f"{majority} AS usual_parent")
     )
-    on = ["group_id", "kind", "trait"]
-    shared = join_summary(traits, traits.groupBy(*on).count().where("count > 1"), on)
-    return shared.groupBy("genre_id").agg(
-        F.expr("any(kind = 'name') AS shares_name"), F.expr("any(kind = 'family') AS shares_family")
+    described = join_summary(members, namesakes, ["group_id", "spelling"])
+    is_elsewhere = "usual_parent != genre_id AND NOT usual_parent <=> parent_id"
+    return join_summary(described, groups, ["group_id"]).selectExpr(
+        "genre_id",
+        "name AS genre_name",
+        "group_id",
+        "group_size",
+        "namesakes > 1 AS repeats_name",
+        f"if({is_elsewhere}, usual_parent, NULL) AS suggested_parent_id",
     )

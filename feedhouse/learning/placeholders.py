@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.names import fold_name
 from feedhouse.operators.joins import join_summary
+from feedhouse.operators.sizes import spread
 
 # Each feature's placeholder rate starts from the overall rate, as if seen on this many artists.
 PRIOR_WEIGHT = 10
@@ -31,7 +32,7 @@ def placeholder_scores(artist: DataFrame, links: DataFrame) -> DataFrame:
     base_rate = (placeholders + 1) / (seen + 2)
     base_odds = math.log(base_rate / (1 - base_rate))
 
-    features = _features(labelled, links)
+    features = _features(spread(labelled, "artist_id"), links)
     counts = features.groupBy("feature").agg(*totals)
     rated = define(
         join_summary(features, counts, ["feature"]),

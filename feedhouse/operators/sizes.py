@@ -22,9 +22,9 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def spread(rows: DataFrame, varied_column: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly parsing. A large one is not shuffled."""
+def spread(rows: DataFrame, *varied_columns: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly work. A large one is not shuffled."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     if size >= cores * SMALL_INPUT_PER_CORE:
         return rows
-    return rows.repartition(min(cores, 1 + size // MIN_INPUT_PER_TASK), varied_column)
+    return rows.repartition(min(cores, 1 + size // MIN_INPUT_PER_TASK), *varied_columns)
