@@ -17,11 +17,14 @@ HINT = "merge_hint"
 
 
 def new_rows(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes whose key is not stored. Few changes are found without shuffling the table."""
+    """The changes whose key is not stored. Few changes are found without shuffling the table.
+
+    An anti join cannot split its right side, so a key that the table repeats is collapsed first.
+    """
     stored_keys = table.select(*key)
     if fits_broadcast(changes):
         stored_keys = stored_keys.join(changes, list(key), "left_semi")
-    return changes.join(stored_keys, list(key), "left_anti").select(*changes.columns)
+    return changes.join(stored_keys.distinct(), list(key), "left_anti").select(*changes.columns)
 
 
 def insert_new(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
