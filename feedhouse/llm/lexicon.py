@@ -60,13 +60,12 @@ class Lexicon:
         self._term_at[path[-1]] = term
 
     def _stem_of(self, word: str) -> str | None:
-        node = 0
+        node, longest = 0, None
         for char in word:
             if (node := self._children[node].get(char)) is None:
-                return None
-            if stem := self._term_at.get(self._children[node].get(STEM_MARK)):
-                return stem
-        return None
+                break
+            longest = self._term_at.get(self._children[node].get(STEM_MARK), longest)
+        return longest
 
     def _move(self, step: tuple[State, str]) -> State:
         (state, char), reached = step, {}

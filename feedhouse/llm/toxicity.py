@@ -42,11 +42,11 @@ ADDRESSING = frozenset("du eres toi tu u ur vous you your yourself".split())
 WINDOW = 4
 
 # The log odds that a hit is abuse, and how each finding in its window changes them.
-BARE, QUOTED, REPORTED, DENIED, ADDRESSED = 2.0, -3.0, -2.5, -2.0, 1.5
+BARE, QUOTED, REPORTED, DENIED, ADDRESSED = 2.0, -3.0, -2.5, -2.5, 1.5
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(4, 9)
 MIN_STEM_FORMS = 3
-MIN_PRECISION = 0.9
+MIN_PRECISION = 0.8
 NOMINEES = 3
 
 # These bound the size of the model, which is sent to every executor.
@@ -158,12 +158,13 @@ def _unquoted_words(data: bytes) -> list[str]:
 
 def _abuse(words: list[str], at: int, quoted: int) -> float:
     window = words[max(0, at - WINDOW) : at + WINDOW + 1]
+    denied = not DENYING.isdisjoint(words[max(0, at - 3) : at])
     log_odds = (
         BARE
         + QUOTED * quoted
         + REPORTED * (not REPORTING.isdisjoint(window))
-        + DENIED * (not DENYING.isdisjoint(words[max(0, at - 2) : at]))
-        + ADDRESSED * (not quoted and not ADDRESSING.isdisjoint(window))
+        + DENIED * denied
+        + ADDRESSED * (not (quoted or denied or ADDRESSING.isdisjoint(window)))
     )
     return 1 / (1 + math.exp(-log_odds))
 
