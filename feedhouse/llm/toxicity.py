@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from bisect import bisect
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import compress, count
@@ -55,6 +56,7 @@ MAX_HARMLESS = 200_000
 
 _WORD = re.compile(r"[^\W_]+(?:[@$*!][^\W_]+)*")
 _QUOTATION = re.compile(r'("[^"\n]{1,400}"|[“„][^“”\n]{1,400}[“”]|«[^»\n]{1,400}»|\n>[^\n]*)')
+_SENTENCE_END = re.compile(r"\n|[.!?] ")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
 
@@ -72,13 +74,14 @@ class ToxicityModel:
 
     def read(self, data: bytes) -> tuple[int, list[tuple]]:
         """The number of words in a text, and its hits."""
-        words, quoted = _words(data)
+        text = _lowered(data)
+        words = _WORD.findall(text)
         matches = list(map(self._matches.__getitem__, words))
-        hits = []
-        for at in compress(count(), matches):
+        hits, places = [], list(compress(count(), matches))
+        for at, abuse in zip(places, _abuse(text, words, places)):
             edits, term = matches[at]
             weight = self.terms[term] * WEIGHT_PER_EDIT**edits
-            hits.append((at, words[at], term, edits, weight, _abuse(words, at, quoted[at])))
+            hits.append((at, words[at], term, edits, weight, abuse))
         return len(words), hits
 
     def match(self, word: str) -> tuple[int, str] | None:
@@ -142,31 +145,32 @@ def fit_toxicity(
         return replace(model, curve=_fit_curve(examples, model))
 
 
-def _words(data: bytes) -> tuple[list[str], bytearray]:
-    """The words of a text in lower case, and for each whether it stands in a quotation."""
-    words, quoted = [], bytearray()
-    for number, part in enumerate(_QUOTATION.split("\n" + data.decode("utf-8", "replace").lower())):
-        words += _WORD.findall(part)
-        quoted += bytes([number % 2]) * (len(words) - len(quoted))
-    return words, quoted
+def _lowered(data: bytes) -> str:
+    return "\n" + data.decode("utf-8", "replace").lower()
 
 
 def _unquoted_words(data: bytes) -> list[str]:
-    text = _QUOTATION.sub(" ", "\n" + data.decode("utf-8", "replace").lower())
-    return list(dict.fromkeys(_WORD.findall(text)))
-
-
-def _abuse(words: list[str], at: int, quoted: int) -> float:
-    window = words[max(0, at - WINDOW) : at + WINDOW + 1]
-    denied = not DENYING.isdisjoint(words[max(0, at - 3) : at])
-    log_odds = (
-        BARE
-        + QUOTED * quoted
-        + REPORTED * (not REPORTING.isdisjoint(window))
-        + DENIED * denied
-        + ADDRESSED * (not (quoted or denied or ADDRESSING.isdisjoint(window)))
-    )
-    return 1 / (1 + math.exp(-log_odds))
+    return list(dict.fromkeys(_WORD.findall(_QUOTATION.sub(" ", _lowered(data)))))
+
+
+def _abuse(text: str, words: list[str], places: list[int]) -> Iterator[float]:
+    """For the word at each place, how likely it is abuse. A window stays within its sentence."""
+    starts = [match.start() for match in _WORD.finditer(text)]
+    quote_edges = [edge for match in _QUOTATION.finditer(text) for edge in match.span()]
+    breaks = [*(bisect(starts, end.start()) for end in _SENTENCE_END.finditer(text)), len(words)]
+    for at in places:
+        sentence = bisect(breaks, at)
+        before = words[max(breaks[sentence - 1], at - WINDOW) : at]
+        window = before + words[at : min(breaks[sentence], at + WINDOW + 1)]
+        quoted, denied = bisect(quote_edges, starts[at]) % 2, not DENYING.isdisjoint(before[-3:])
+        log_odds = (
+            BARE
+            + QUOTED * quoted
+            + REPORTED * (not REPORTING.isdisjoint(window))
+            + DENIED * denied
+            + ADDRESSED * (not (quoted or denied or ADDRESSING.isdisjoint(window)))
+        )
+        yield 1 / (1 + math.exp(-log_odds))
 
 
 def _read(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -54,9 +54,10 @@ def unigram_scores(rows, trains):
 
 def assert_close(result, expected):
     def in_order(rows):
-        return sorted(map(tuple, rows), key=lambda row: (str(row[0]), row[1:]))
+        return sorted((str(doc_id), values) for doc_id, *values in rows)
 
-    assert in_order(result.collect()) == [pytest.approx(row, rel=1e-9) for row in in_order(expected)]
+    wanted = [(doc_id, pytest.approx(values, rel=1e-9)) for doc_id, values in in_order(expected)]
+    assert in_order(result.collect()) == wanted
 
 
 @pytest.mark.parametrize(("depth", "broadcast_bytes"), [(4, 2000), (1, 0)])
