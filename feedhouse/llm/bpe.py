@@ -45,7 +45,8 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 
 # The byte-level pre-tokenizer's pattern. No token crosses the border between two of its pieces.
 _PIECE = regex.compile(
-    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_DIGIT}+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+"
+    r"(?V1)'s|'t|'re|'ve|'m|'ll|'d"
+    rf"| ?{_LETTER}+| ?{_DIGIT}+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+"
 )
 # A piece always ends where white space begins, and this cut is much cheaper to find.
 _CHUNK = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
@@ -149,7 +150,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of a batch of UTF-8 texts."""
-        rows = [self._encode_text(str(data or b"", "utf-8", "replace")) for data in texts.to_pylist()]
+        strings = (str(data or b"", "utf-8", "replace") for data in texts.to_pylist())
+        rows = list(map(self._encode_text, strings))
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(ends.astype("i4"), np.frombuffer(b"".join(rows), "<i4"))
 
@@ -172,7 +174,9 @@ class Vocabulary:
         data = piece.encode().decode("latin-1")
         last_token, compatible = [None] * len(data), self._pairs
         for end, (token, size) in self._automaton.iter(data):
-            if last_token[end] is None and (size > end or compatible[last_token[end - size], token]):
+            if last_token[end] is not None:
+                continue
+            if size > end or compatible[last_token[end - size], token]:
                 last_token[end] = token
         ids, end = [], len(data) - 1
         while end >= 0:

@@ -36,6 +36,7 @@ BORDER = b"\xff"
 _GRAMS_AT_ONCE = 2**21
 _GRAMS_PER_SHARD = 100_000
 _BITS = range(8)
+_PER_BIT = ("chance", "rest", "below")
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -93,12 +94,13 @@ def _gram_scores(staging: Staging, counts: DataFrame, depth: int) -> DataFrame:
     of a tier's shallower depth differ in two bytes, so no group exceeds 65,536 rows. Each tier
     hands on its grams less their two oldest bytes. On the way down, the tiers' shares are mixed.
     """
-    tiers, grams = [], counts.withColumns({f"below{bit}": F.lit(0.0) for bit in _BITS})
+    below = {f"below{bit}": F.lit(0.0) for bit in _BITS}
+    tiers, grams = [], counts.withColumns(below)
     for deepest in range(depth, -1, -2):
         tiers.append(staging.keep(_weigh_tier(grams, deepest, is_leaf=deepest == depth)))
-        sums = ["uses", "count", *(f"below{bit}" for bit in _BITS)]
-        grams = tiers[-1].groupBy(F.col("shorter").alias("item")).agg(*(F.sum(c).alias(c) for c in sums))
-        grams = staging.keep(grams) if deepest >= 2 else None
+        if deepest >= 2:
+            sums = (F.sum(name).alias(name) for name in ("uses", "count", *below))
+            grams = staging.keep(tiers[-1].groupBy(F.col("shorter").alias("item")).agg(*sums))
     mixed = tiers.pop()
     for tier in reversed(tiers):
         mixed = tier.alias("t").join(mixed.alias("up"), F.expr("t.shorter = up.item")).selectExpr(
@@ -121,13 +123,13 @@ def _weigh_tier(grams: DataFrame, deepest: int, is_leaf: bool) -> DataFrame:
         for bit in _BITS:
             below = None if is_leaf else shard[f"below{bit}"].to_numpy()
             results = _weigh_bit(items, counts, bit, depths, below)
-            columns |= zip((f"chance{bit}", f"rest{bit}", f"below{bit}"), results)
+            columns |= {f"{name}{bit}": result for name, result in zip(_PER_BIT, results)}
         return pa.table(columns)
 
     cores = grams.sparkSession.sparkContext.defaultParallelism
     shards = max(4 * cores, grams.count() // _GRAMS_PER_SHARD)
     context = F.shiftright("item", 8) % 256 ** depths[-1]
-    doubles = ", ".join(f"{name}{bit} double" for bit in _BITS for name in ("chance", "rest", "below"))
+    doubles = ", ".join(f"{name}{bit} double" for bit in _BITS for name in _PER_BIT)
     return (
         grams.withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shards)))
         .groupBy("shard")

@@ -65,7 +65,7 @@ def banded_distance(a: str, b: str, band: int) -> Column:
 
     This is Myers' bit-vector algorithm on a diagonal band, after Hyyrö (2003). Bit ``i`` stands
     for the diagonal ``i - band``. ``up`` and ``down`` mark where the table's column rises and
-    falls, ``level`` where a diagonal stays the same, and ``edits`` follows the last cell's diagonal.
+    falls, ``level`` where a diagonal stays the same. ``edits`` follows the last cell's diagonal.
     """
     everything, above_table = 2 ** (2 * band + 1) - 1, 2**band - 1
     matches = " | ".join(
@@ -95,7 +95,7 @@ def _sketch(line: Column) -> Column:
     return F.aggregate(
         let(F.split(line, ""), classes),
         F.lit(0).cast("long"),
-        lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair)),
+        lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), pair)),
     )
 
 
@@ -122,7 +122,8 @@ def _bucket_entries(staging: Staging, lines: DataFrame, max_edits: int, crowd: i
         if crowded.isEmpty():
             return reduce(DataFrame.union, settled, narrow)
         settled.append(narrow.join(crowded, "bucket", "left_anti"))
-        remains = entries.selectExpr("bucket", *carried, "overlay(rest, '', start + 1, size) AS rest")
+        without_segment = "overlay(rest, '', start + 1, size) AS rest"
+        remains = entries.selectExpr("bucket", *carried, without_segment)
         remains = staging.keep(remains.join(crowded, "bucket", "left_semi"))
         pending = staging.keep(_without_shared_ends(remains, carried).distinct())
 
@@ -137,7 +138,9 @@ def _without_shared_ends(remains: DataFrame, carried: list[str]) -> DataFrame:
 
     head = shared_start(F.col("rest"))
     tail = F.least(shared_start(F.reverse("rest")), F.min(F.length("rest")) - head)
-    ends = remains.groupBy("bucket").agg(head.cast("int").alias("head"), tail.cast("int").alias("tail"))
+    ends = remains.groupBy("bucket").agg(
+        head.cast("int").alias("head"), tail.cast("int").alias("tail")
+    )
     return join_summary(remains, ends, ["bucket"]).selectExpr(
         *carried,
         "bucket",

@@ -54,7 +54,8 @@ def count_items(docs: DataFrame, items: Items, training: Column) -> DataFrame:
 
     prepare_workers(docs.sparkSession)
     texts = docs.select(_text_bytes(), F.coalesce(training, F.lit(False)).alias("training"))
-    counts = texts.mapInArrow(count, f"item {items.data_type.simpleString()}, uses long, count long")
+    schema = f"item {items.data_type.simpleString()}, uses long, count long"
+    counts = texts.mapInArrow(count, schema)
     return counts.groupBy("item").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 

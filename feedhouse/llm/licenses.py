@@ -56,7 +56,8 @@ def scan_licenses(
 def _words(text: Column) -> Column:
     """The hashes of a text's normalised words."""
     spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.transform(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0), lambda w: F.xxhash64(w))
+    words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _bigrams(words: Column) -> Column:
@@ -67,10 +68,14 @@ def _bigrams(words: Column) -> Column:
 def _index(docs: DataFrame, templates: Iterable[tuple[str, str]]) -> DataFrame:
     """Each ``bigram`` of each ``template``, with the ``license`` and the ``template_size``."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    rows = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
+    one_row = docs.sparkSession.range(1, numPartitions=1)
+    rows = one_row.select(F.posexplode(listed).alias("template", "pair"))
     rows = rows.withColumn("bigrams", let(_words(F.col("pair")[1]), _bigrams))
     return rows.selectExpr(
-        "template", "pair[0] AS license", "size(bigrams) AS template_size", "explode(bigrams) AS bigram"
+        "template",
+        "pair[0] AS license",
+        "size(bigrams) AS template_size",
+        "explode(bigrams) AS bigram",
     )
 
 
@@ -87,9 +92,10 @@ def _passages(texts: DataFrame) -> DataFrame:
 
     def paragraphs_of(lines: Column) -> Column:
         """Lists of lines. Any line without a word, such as a bare comment mark, ends one."""
-        blanks = F.array_compact(F.transform(lines, lambda words, at: F.when(F.size(words) == 0, at)))
+        places = F.transform(lines, lambda words, at: F.when(F.size(words) == 0, at))
+        blanks = F.array_compact(places)
         starts, ends = F.array_prepend(blanks, -1), F.array_append(blanks, F.size(lines))
-        runs = F.zip_with(starts, ends, lambda blank, end: F.slice(lines, blank + 2, end - blank - 1))
+        runs = F.zip_with(starts, ends, lambda gap, end: F.slice(lines, gap + 2, end - gap - 1))
         return F.filter(runs, lambda run: F.size(run) > 0)
 
     def all_scopes(lines: Column) -> Column:
@@ -113,7 +119,9 @@ def _matches(texts: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
     size, template_size = F.col("size"), F.col("template_size")
     passages = _passages(texts).withColumn("bigrams", _bigrams(F.col("words")))
     place = ["document", "scope", "number"]
-    bigrams = passages.select(*place, F.size("bigrams").alias("size"), F.explode_outer("bigrams").alias("bigram"))
+    bigrams = passages.select(*place, F.size("bigrams").alias("size"), "bigrams").select(
+        *place, "size", F.explode_outer("bigrams").alias("bigram")
+    )
     shared = bigrams.join(
         F.broadcast(index) if fits_broadcast(index, MAX_BROADCAST_INDEX_BYTES) else index, "bigram"
     ).where((size <= template_size * ratio) & (template_size <= size * ratio))
@@ -121,8 +129,9 @@ def _matches(texts: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
         (2 * F.size(F.collect_set("bigram")) / (size + template_size)).alias("dice")
     )
     rank = F.struct((-F.col("dice")).alias("distance"), "license", "scope", "number")
-    nearest = scored.where(F.col("dice") >= min_dice).groupBy(*place).agg(F.min(rank).alias("match"))
+    close = scored.where(F.col("dice") >= min_dice)
+    nearest = close.groupBy(*place).agg(F.min(rank).alias("match"))
     return nearest.groupBy("document").agg(F.expr("""
         transform(sort_array(collect_list(match)), m -> named_struct(
-            'license', m.license, 'dice', -m.distance, 'scope', m.scope, 'number', m.number)) AS matches
-    """))
+            'license', m.license, 'dice', -m.distance, 'scope', m.scope, 'number', m.number))
+    """).alias("matches"))

@@ -50,7 +50,8 @@ def dedup_lines(
             "edits",
         )
         removals = materialize(
-            repeats.groupBy("place.document").agg(F.sort_array(F.collect_set(entry)).alias("removed"))
+            repeats.groupBy("place.document")
+            .agg(F.sort_array(F.collect_set(entry)).alias("removed"))
         )
     joined = rows.join(removals, "document", "left").withColumn("lines", F.split("row.text", "\n"))
     remaining = let(F.col("lines"), lambda lines: _without(lines, F.col("removed.line_no")))
@@ -81,7 +82,8 @@ def _repeats(
         F.when(F.col("length") >= min_length, keys).alias("keys"),
     ))
     distinct = staging.keep(
-        digests.groupBy("hash", "check").agg(F.min("place").alias("origin"), F.count("*").alias("n"))
+        digests.groupBy("hash", "check")
+        .agg(F.min("place").alias("origin"), F.count("*").alias("n"))
     )
     copies = digests.drop("keys").join(distinct.where("n > 1"), ["hash", "check"])
     exact = copies.where("place != origin").selectExpr("place", "origin", "0 AS edits")

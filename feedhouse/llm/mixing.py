@@ -38,7 +38,7 @@ def allot_copies(
     max_repeats: float = MAX_REPEATS,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each row's ``size``, its source's ``source_size``, ``target`` and ``rate``, and ``copies``.
+    """Add each row's ``size`` and ``copies``, and the ``source_size``, ``target`` and ``rate``.
 
     ``size`` counts a document's tokens, by default its words. ``share`` of all tokens is divided
     among the sources by ``weights`` (``source``, ``weight``). No target exceeds ``max_repeats``

@@ -24,12 +24,14 @@ BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # Each rule's conditions for voting bad and for voting good. In between it abstains.
 RULES = {
     "length": ("n_words < 50", "n_words >= 100"),
-    "word_length": ("word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars <= 7 * n_words"),
+    "word_length": (
+        "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars <= 7 * n_words"
+    ),
     "symbols": ("n_symbols > 0.1 * n_words", "n_symbols <= 0.02 * n_words"),
     "letters": ("n_letters < 0.75 * word_chars", "n_letters >= 0.9 * word_chars"),
     "capitals": ("n_capitals > 0.5 * n_letters", "n_capitals <= 0.15 * n_letters"),
     "exclamations": ("n_exclamations > 0.1 * n_words", "n_exclamations <= 0.02 * n_words"),
-    "repeated_lines": ("n_dup_lines > 0.3 * n_lines AND n_dup_lines > 1", "n_dup_lines <= 0.1 * n_lines"),
+    "repeated_lines": ("n_dup_lines > greatest(0.3 * n_lines, 1)", "n_dup_lines <= 0.1 * n_lines"),
     "repeated_phrases": ("n_repeat_words > 0.4 * n_words", "n_repeat_words <= 0.2 * n_words"),
     "stutters": ("n_stutters > 0.2 * n_words", "n_stutters <= 0.05 * n_words"),
     "finished_lines": ("n_finished_lines < 0.3 * n_lines", "n_finished_lines >= 0.7 * n_lines"),

@@ -43,7 +43,7 @@ BASE_DETECTORS = (
 
 # What these find is reported only if it looks live and no earlier detector has found it.
 FURTHER_DETECTORS = (
-    Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[^\s-])", 40),
+    Detector("private_key", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{40,}+)-----END"),
     Detector("vendor", r"((?:gh[opsur]_|glpat-|xox[abprs]-|sk_live_|AIza)[\w-]{20,})"),
     Detector("web_token", r"(eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,})"),
     Detector("bearer", r"Bearer +([\w.~+/=-]{20,})"),
@@ -107,14 +107,16 @@ def scan_secrets(
         finding = F.struct(
             "start", "detector", "end", "kind", "digest", "repositories", "owners", "verdict"
         )
-        in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda f: f.dropFields("detector"))
+        ordered = F.sort_array(F.collect_list(finding))
+        in_order = F.transform(ordered, lambda each: each.dropFields("detector"))
         findings = (
             judged.where(f"detector < {len(BASE_DETECTORS)} OR verdict = 'live'")
             .groupBy("row")
             .agg(in_order.alias("findings"))
         )
         joined = scanned.join(findings, "row", "left")
-        return materialize(joined.select("doc_id", F.coalesce("findings", F.array()).alias("findings")))
+        listed = F.coalesce("findings", F.array()).alias("findings")
+        return materialize(joined.select("doc_id", listed))
 
 
 def find_candidates(data: bytes) -> list[tuple]:
@@ -127,7 +129,8 @@ def find_candidates(data: bytes) -> list[tuple]:
             if detector in BASE_DETECTORS or (start, end) not in seen:
                 seen.add((start, end))
                 digest = hashlib.sha256(secret.encode()).hexdigest()
-                candidates.append((start, number, end, detector.kind, digest, _looks_random(secret)))
+                random = _looks_random(secret)
+                candidates.append((start, number, end, detector.kind, digest, random))
     return candidates
 
 

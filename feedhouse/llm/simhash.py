@@ -103,7 +103,7 @@ def covering_masks(radius: int) -> list[int]:
 def spanning_links(
     staging: Staging, fingerprints: DataFrame, radius: int, crowd: int = CROWD
 ) -> DataFrame:
-    """Edges (``a``, ``b``) that connect distinct fingerprints just as all pairs in ``radius`` do."""
+    """Edges (``a``, ``b``) that connect distinct fingerprints as all pairs in ``radius`` do."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(radius)))
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     entries = entries.selectExpr("*", "xxhash64(mask, fingerprint & mask) AS bucket")
@@ -130,7 +130,8 @@ def _meet_halfway(entries: DataFrame, radius: int) -> DataFrame:
     visits = entries.selectExpr("fingerprint", "mask", "fingerprint AS point", "-1 AS bit")
     for _ in range((radius + 1) // 2):
         # Bits are flipped in rising order. Bit 64 stands for flipping no more.
-        choices = "filter(sequence(least(bit + 1, 64), 64), i -> if(i < 64, getbit(mask, i), 0) = 0)"
+        hidden = "if(i < 64, getbit(mask, i), 0) = 0"
+        choices = f"filter(sequence(least(bit + 1, 64), 64), i -> {hidden})"
         visits = visits.withColumn("bit", F.explode(F.expr(choices)))
         visits = visits.withColumn("point", F.expr("point ^ if(bit < 64, shiftleft(1L, bit), 0L)"))
     hosts = visits.where(f"bit_count(point ^ fingerprint) <= {radius // 2}").groupBy("point")
@@ -141,7 +142,7 @@ def _meet_halfway(entries: DataFrame, radius: int) -> DataFrame:
 def _group(
     staging: Staging, members: DataFrame, shingle_words: int, radius: int, crowd: int
 ) -> DataFrame:
-    """Each ``member`` with its ``fingerprint``, its group's lowest as ``leader``, ``group_size``."""
+    """Each ``member`` with its ``fingerprint``, ``group_size`` and lowest fellow, ``leader``."""
     of_text = partial(simhash, shingle_words=shingle_words)
     fingerprint = per_text(members.sparkSession, of_text, "bigint", F.col("text"))
     printed = staging.keep(members.select("member", fingerprint.alias("fingerprint")))

@@ -36,7 +36,7 @@ WEIGHT_PER_EDIT = 0.75
 
 # Words near a hit that show it to be reported, denied or aimed at the reader.
 REPORTING = frozenset(
-    "called calling definition insult means phrase quote quoted said says slur term word wrote".split()
+    "called definition insult means phrase quote quoted said says slur term word wrote".split()
 )
 DENYING = frozenset("aren isn never no not wasn".split())
 ADDRESSING = frozenset("du eres toi tu u ur vous you your yourself".split())
@@ -68,7 +68,9 @@ class ToxicityModel:
     defaults make a model that needs no labels.
     """
 
-    terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, SEED_WEIGHT))
+    terms: Mapping[str, float] = field(
+        default_factory=lambda: dict.fromkeys(SEED_TERMS, SEED_WEIGHT)
+    )
     harmless: frozenset[str] = frozenset()
     curve: tuple[float, float, float] = (-3.5, 1.5, 2.5)
 
@@ -129,17 +131,12 @@ def fit_toxicity(
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with workspace(docs.sparkSession) as staging:
-        labelled = join_summary(docs.select("doc_id", "text").dropna(), known, ["doc_id"])
-        examples = staging.keep(staging.keep(labelled).groupBy("text").agg(F.max("toxic").alias("toxic")))
-        words = per_text(docs.sparkSession, _unquoted_words, "array<string>", F.col("text"))
-        uses = examples.select(F.xxhash64("text").alias("example"), "toxic", F.explode(words).alias("word"))
-        vocabulary = staging.keep(
-            uses.groupBy("word").agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic_uses"))
-        )
-        toxic_uses = examples.where("toxic = 1").select(
-            F.xxhash64("text").alias("example"), F.explode(words).alias("word")
-        )
-        learned = _learn_terms(staging, vocabulary, toxic_uses)
+        texts = docs.select("doc_id", "text").dropna()
+        labelled = staging.keep(join_summary(texts, known, ["doc_id"]))
+        examples = staging.keep(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        counts = F.count("*").alias("uses"), F.sum("toxic").alias("toxic_uses")
+        vocabulary = staging.keep(_word_uses(examples).groupBy("word").agg(*counts))
+        learned = _learn_terms(staging, vocabulary, _word_uses(examples.where("toxic = 1")))
         model = ToxicityModel(dict.fromkeys(seed_terms, SEED_WEIGHT) | learned)
         model = replace(model, harmless=_harmless_lookalikes(vocabulary, model))
         return replace(model, curve=_fit_curve(examples, model))
@@ -149,8 +146,17 @@ def _lowered(data: bytes) -> str:
     return "\n" + data.decode("utf-8", "replace").lower()
 
 
-def _unquoted_words(data: bytes) -> list[str]:
-    return list(dict.fromkeys(_WORD.findall(_QUOTATION.sub(" ", _lowered(data)))))
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Each ``example``, ``toxic`` or not, with each distinct ``word`` outside its quotations."""
+
+    def unquoted(data: bytes) -> list[str]:
+        return list(dict.fromkeys(_WORD.findall(_QUOTATION.sub(" ", _lowered(data)))))
+
+    words = per_text(examples.sparkSession, unquoted, "array<string>", F.col("text"))
+    example = F.xxhash64("text").alias("example")
+    return examples.select(example, "toxic", words.alias("words")).selectExpr(
+        "example", "toxic", "explode(words) AS word"
+    )
 
 
 def _abuse(text: str, words: list[str], places: list[int]) -> Iterator[float]:
@@ -189,7 +195,7 @@ def _features() -> list[Column]:
     return [F.log1p("evidence"), F.log1p(density)]
 
 
-def _learn_terms(staging: Staging, vocabulary: DataFrame, toxic_uses: DataFrame) -> dict[str, float]:
+def _learn_terms(staging: Staging, vocabulary: DataFrame, toxic_uses: DataFrame) -> dict:
     """The words and stems that mark toxic texts, weighted by the share of their uses in those.
 
     A candidate is nearly always toxic, and more often than chance explains in a vocabulary of this
@@ -199,7 +205,9 @@ def _learn_terms(staging: Staging, vocabulary: DataFrame, toxic_uses: DataFrame)
     size, uses, toxic = vocabulary.agg(F.count("*"), F.sum("uses"), F.sum("toxic_uses")).first()
     if not toxic or toxic == uses:
         return {}
-    stems = (f"if(length(word) > {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in STEM_LENGTHS)
+    stems = [
+        f"if(length(word) > {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in STEM_LENGTHS
+    ]
     forms = f"explode(array_compact(array(word, {', '.join(stems)}))) AS term"
     counts = vocabulary.selectExpr("*", forms).groupBy("term").agg(
         F.count("*").alias("forms"), F.sum("uses").alias("n"), F.sum("toxic_uses").alias("t")
@@ -211,9 +219,10 @@ def _learn_terms(staging: Staging, vocabulary: DataFrame, toxic_uses: DataFrame)
         .where(f"t >= {MIN_PRECISION} * n AND {evidence} > {math.log(size)}D")
         .selectExpr("term", "t / (n + 1) AS weight", f"{evidence} AS evidence")
     )
+    kept = candidates.columns
     explained = (
         toxic_uses.selectExpr("*", forms).join(candidates, "term").groupBy("example", "word")
-        .agg(F.max("evidence").alias("best"), F.collect_list(F.struct(*candidates.columns)).alias("terms"))
+        .agg(F.max("evidence").alias("best"), F.collect_list(F.struct(*kept)).alias("terms"))
     )
     nominated = top_per_group(explained, ["example"], [F.desc("best"), "word"], NOMINEES)
     terms = nominated.select(F.inline("terms")).distinct().orderBy(F.desc("evidence"), "term")
@@ -224,7 +233,9 @@ def _harmless_lookalikes(vocabulary: DataFrame, model: ToxicityModel) -> frozens
     """The words that match the lexicon although most texts that use them are not toxic."""
     spark = vocabulary.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    matches = per_text(spark, lambda data: bool(shared.value.match(data.decode())), "boolean", F.col("word"))
+    matches = per_text(
+        spark, lambda word: bool(shared.value.match(word.decode())), "boolean", F.col("word")
+    )
     alike = vocabulary.where("2 * toxic_uses < uses").where(matches).orderBy(F.desc("uses"), "word")
     return frozenset(row.word for row in alike.limit(MAX_HARMLESS).collect())
 

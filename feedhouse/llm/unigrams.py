@@ -34,7 +34,8 @@ def score_unigrams(
     tokens = Items(_tokens, BinaryType())
     with workspace(docs.sparkSession) as staging:
         counts = staging.keep(count_items(docs, tokens, training))
-        total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
+        totals = counts.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)")
+        total, distinct = totals.first()
         table = counts.withColumns({
             "n_tokens": F.lit(1.0),
             "n_known": (F.col("count") > 0).cast("double"),

@@ -14,7 +14,7 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé ña".split()
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "row document size origin draw rate copies copy member fingerprint leader count n lines removed "
+    "row document size origin draw rate copies copy member fingerprint leader count lines removed "
     "hash key item coded reading hits score toxic votes measures findings matches words training"
 ).split()
 

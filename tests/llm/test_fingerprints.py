@@ -26,7 +26,8 @@ def codes_of(fingerprint):
 def plain_difference(a, b):
     steps = [abs(int(a[i:j], 16) - int(b[i:j], 16)) for i, j in ((2, 4), (4, 5), (5, 6))]
     header = (a[:2] != b[:2]) + sum(step and 1 + 12 * (step - 1) for step in steps)
-    return min(300, header + sum((0, 1, 2, 6)[abs(x - y)] for x, y in zip(codes_of(a), codes_of(b))))
+    body = sum((0, 1, 2, 6)[abs(x - y)] for x, y in zip(codes_of(a), codes_of(b)))
+    return min(300, header + body)
 
 
 def test_digests_encode_the_quartiles_of_triplet_counts(monkeypatch):
@@ -53,9 +54,8 @@ def test_likeness_falls_as_more_is_edited(spark):
     text, other = prose(1, 600), prose(2, 600)
     edited = [text[: len(text) - cut] + other[:cut] for cut in (0, 100, 1200, len(text))]
     rows = spark.createDataFrame([(digest(each.encode()),) for each in edited], "b string")
-    same, slight, third, whole = (
-        value for (value,) in rows.select(likeness(F.lit(digest(text.encode())), F.col("b"))).collect()
-    )
+    compared = rows.select(likeness(F.lit(digest(text.encode())), F.col("b")))
+    same, slight, third, whole = (value for (value,) in compared.collect())
     assert 1 == same > slight > third > whole >= 0
 
 

@@ -64,7 +64,8 @@ def assert_close(result, expected):
 def test_scores_equal_the_textbook_recursion(spark, depth, broadcast_bytes):
     training = ["abab abab abab", "the cat, the hat", "the cat, the hat", "", "aaaaaaaaaaab é"]
     texts = [*training, "The bat", "zq😀", None]
-    scored = score_texts(documents(spark, enumerate(texts)), F.col("doc_id") < 5, depth, broadcast_bytes)
+    docs = documents(spark, enumerate(texts))
+    scored = score_texts(docs, F.col("doc_id") < 5, depth, broadcast_bytes)
     expected = [(len((text or "").encode()), tree_score(text, training, depth)) for text in texts]
     assert_close(
         scored,
@@ -87,7 +88,8 @@ def test_grams_do_not_depend_on_where_a_batch_is_cut(monkeypatch, depth):
 def test_odd_rows_cost_eight_bits_a_byte_without_training(odd_docs):
     scored = score_texts(odd_docs, F.lit(None).cast("boolean"), depth=1)
     assert_close(
-        scored.drop("score"), [(doc_id, len((text or "").encode()), 8) for doc_id, text, _ in ODD_ROWS]
+        scored.drop("score"),
+        [(doc_id, len((text or "").encode()), 8) for doc_id, text, _ in ODD_ROWS],
     )
 
 

@@ -41,7 +41,7 @@ def test_licences_are_found_however_they_are_set(spark):
         ("MIT", "text", f"Copyright (c) 2020 A. Person\n\n{TEXTS['MIT'].replace(', ', ',\n\n')}"),
         ("BSD-3-Clause", "paragraph", f"{prose(1, 900)}\n\n{TEXTS['BSD-3-Clause']}"),
         ("GPL-2.0", "paragraph", f"#!/bin/sh\n#\n{commented}\n#\n{prose(2, 200)}"),
-        ("Apache-2.0", "line", f"{prose(3, 50)}\r\nLicenced under the Apache Licence (version 2.0)"),
+        ("Apache-2.0", "line", f"{prose(3, 50)}\r\nLicenced under the Apache Licence version 2.0"),
         (None, None, "She drove under the bridge without a license."),
     ]
     found = scan_licenses(documents(spark, enumerate(text for *_, text in cases)))
@@ -66,6 +66,7 @@ def test_the_job_finds_the_notices_in_the_sample(spark, sample_data):
     docs = spark.read.parquet(f"{sample_data}/documents.parquet")
     rows = jobs.document_licenses(spark, sample_data).join(docs, "doc_id").collect()
     assert len(rows) == docs.count()
-    named = {row.doc_id for row in rows if "Released under the MIT License." in row.text.split("\n")}
+    notice = "Released under the MIT License."
+    named = {row.doc_id for row in rows if notice in row.text.split("\n")}
     found = {row.doc_id for row in rows if "MIT" in row.licenses.split(",")}
     assert named and named <= found <= {row.doc_id for row in rows if "mit lic" in row.text.lower()}

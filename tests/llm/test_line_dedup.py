@@ -27,16 +27,19 @@ def families(seed, lengths, members):
 
 def close_pairs(lines, max_edits):
     pairs = combinations(enumerate(lines), 2)
-    near = ((i, j, edit_distance(a, b)) for (i, a), (j, b) in pairs if abs(len(a) - len(b)) <= max_edits)
+    near = (
+        (i, j, edit_distance(a, b)) for (i, a), (j, b) in pairs if abs(len(a) - len(b)) <= max_edits
+    )
     return [pair for pair in near if pair[2] <= max_edits]
 
 
 @pytest.mark.parametrize("band", [0, 1, 2, 5, 30])
 def test_banded_distance_is_exact_within_its_band(spark, band):
     chance = random.Random(band)
-    texts = ["".join(chance.choices("ab😀", k=chance.randint(0, 90) // step)) for step in [1, 15] * 400]
+    texts = ["".join(chance.choices("ab😀", k=chance.randint(0, most))) for most in [6, 90] * 400]
     pairs = [(text, edited(chance, text, chance.randint(0, 2 * band + 2))) for text in texts]
-    found = spark.createDataFrame(pairs, "a string, b string").withColumn("d", banded_distance("a", "b", band))
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    found = rows.withColumn("d", banded_distance("a", "b", band))
     beyond = F.lit(band + 1)
     assert found.where(F.least("d", beyond) != F.least(F.levenshtein("a", "b"), beyond)).isEmpty()
 

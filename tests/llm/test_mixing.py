@@ -14,7 +14,7 @@ def weights_of(spark, **weights):
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_ceiling(spark):
-    source = "CASE WHEN id < 100 THEN 'a' WHEN id < 1400 THEN 'b' WHEN id < 9000 THEN 'c' ELSE 'd' END"
+    source = "if(id < 100, 'a', if(id < 1400, 'b', if(id < 9000, 'c', 'd')))"
     docs = spark.range(10_000).selectExpr("id AS doc_id", f"{source} AS source")
     weights = weights_of(spark, a=2, b=1, c=1)
     allotted = allot_copies(docs, weights, size=F.lit(1))

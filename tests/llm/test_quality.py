@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedhouse.llm import jobs
-from feedhouse.llm.documents import WORD
+from feedhouse.llm.documents import WORD, read_corpus
 from feedhouse.llm.quality import MEASURES, judge_quality, measure
 from feedhouse.llm.weak_supervision import fit_label_model
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -67,7 +67,8 @@ def test_odd_rows_are_judged(odd_docs, no_docs):
 
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample_data):
-    labels = spark.read.parquet(f"{sample_data}/labels.parquet").selectExpr("doc_id", "quality AS good")
-    judged = jobs.quality_verdicts(spark, sample_data).where("NOT base_failed").join(labels, "doc_id")
+    labels = read_corpus(spark, sample_data, "labels").selectExpr("doc_id", "quality AS good")
+    verdicts = jobs.quality_verdicts(spark, sample_data)
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.groupBy("good").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.25

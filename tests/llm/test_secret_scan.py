@@ -14,7 +14,7 @@ from tests.support.checks import assert_rows
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 FRAGMENTS = [
-    "Secret", "ſecret", "token", "API_KEY", "=", ":", " ", '"', "AKIA", "Q7R2M9XW", "0123abcd", "é😀\n"
+    "Secret", "ſecret", "token", "API_KEY", *'=: "', "AKIA", "Q7R2M9XW", "0123abcd", "é😀\n"
 ]
 
 
@@ -37,7 +37,7 @@ def test_base_candidates_equal_their_definition(text):
 
 def test_widely_copied_candidates_are_examples(spark):
     sample, own = "AKIA" + "Q7R2M9XW4T1B6ZKD", "AKIA" + "H3N8V5C0J2L7P4YS"
-    copied, leaked = ("ghp_" + tail for tail in ("k3Jd8Qm1Zx7Lp0Vb5Nc2Rt9", "Wy6Hs4Fg1Ua8Eo3Ik7Mq2Tz"))
+    copied, leaked = "ghp_" + "k3Jd8Qm1Zx7Lp0Vb5Nc2Rt9", "ghp_" + "Wy6Hs4Fg1Ua8Eo3Ik7Mq2Tz"
     rows = [
         *((number, f"{sample} {copied}", owner) for number, owner in enumerate(["a", "b", None])),
         *((number, f"😀 {own} {leaked}", "a") for number in range(10, 70)),

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedhouse.llm import jobs
-from feedhouse.llm.documents import is_held_out
+from feedhouse.llm.documents import is_held_out, read_corpus
 from feedhouse.llm.lexicon import Lexicon, allowed_edits
 from feedhouse.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, edit_distance, prose
@@ -44,7 +44,8 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     ]
     scored = scores(spark, ToxicityModel(), *abusive, *harmless)
     assert [row.toxic for row in scored] == [True] * len(abusive) + [False] * len(harmless)
-    assert [hit[:4] for hit in scored[1].hits] == [(1, "stuupid", "stupid", 1), (2, "idoot", "idiot", 1)]
+    found = [hit[:4] for hit in scored[1].hits]
+    assert found == [(1, "stuupid", "stupid", 1), (2, "idoot", "idiot", 1)]
 
 
 def test_terms_stems_and_harmless_words_are_learned(spark):
@@ -70,7 +71,7 @@ def test_odd_rows_are_scored_and_kept(spark, odd_docs, no_docs):
     (score,) = {row.score for row in score_toxicity(odd_docs, model).collect()}
     assert 0 < score < 0.5
     kept = drop_toxic(odd_docs, model)
-    assert_rows(kept.select("doc_id", "text", "source", "toxic"), [(*row, "mine") for row in ODD_ROWS])
+    assert_rows(kept["doc_id", "text", "source", "toxic"], [(*row, "mine") for row in ODD_ROWS])
     assert drop_toxic(no_docs, model).isEmpty()
 
 
@@ -78,7 +79,7 @@ def test_held_out_documents_are_judged_well_though_their_labels_lie(spark, sampl
     labels = spark.read.parquet(f"{sample_data}/labels.parquet")
     lying = F.when(is_held_out(jobs.TOXICITY_FOLDS), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", lying).write.parquet(f"{tmp_path}/labels.parquet")
-    spark.read.parquet(f"{sample_data}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    read_corpus(spark, sample_data).write.parquet(f"{tmp_path}/documents.parquet")
     scored = jobs.toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] >= 0.8 and flagged[0] == pytest.approx(0, abs=0.02)
