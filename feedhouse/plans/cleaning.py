@@ -9,8 +9,10 @@ from feedhouse.catalog.identity import identity_groups, merge_duplicates
 from feedhouse.operators.duplicates import collapse_duplicates, number_copies
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.tables import KEYS, read_table, read_tables
+from feedhouse.storage import tidy
 
 
+@tidy
 def dedup_genre_artist(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -20,6 +22,7 @@ def dedup_genre_artist(
     return (warehouse or Warehouse.scratch(spark)).publish("genre_artist", cleaned)
 
 
+@tidy
 def duplicate_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the artists that share a name, however common the name is."""
     artist = read_table(spark, data_dir, "artist").select("artist_id", "name")
@@ -32,11 +35,13 @@ def duplicate_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that may be one act because they share a name or an address."""
     return identity_groups(read_table(spark, data_dir, "artist"))
 
 
+@tidy
 def merge_duplicate_artists(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from feedhouse.loading.validation import key_violations, rejected_records, typed
 from feedhouse.plans.inputs import archived_feed
 from feedhouse.profiling import columns, exports, records
 from feedhouse.sinks.warehouse import Warehouse
+from feedhouse.storage import tidy
 
 QUARANTINE = "record-quarantine"
 PRICE_QUARANTINE = "release_price-quarantine"
@@ -27,31 +28,37 @@ PRICE_COLUMNS = {
 }
 
 
+@tidy
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every file: header, blank, comment, wide or row."""
     return records.record_counts(archived_feed(spark, data_dir))
 
 
+@tidy
 def feed_skip_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that carry data, with their number of fields and of declared columns."""
     return records.data_records(archived_feed(spark, data_dir))
 
 
+@tidy
 def feed_drop_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the data records that remain once those with too many fields are skipped."""
     return archived_feed(spark, data_dir).rows().select("record_id", "file_id", "record_text")
 
 
+@tidy
 def feed_pad_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that end early, and the columns in which they load as null."""
     return records.padded_rows(archived_feed(spark, data_dir))
 
 
+@tidy
 def feed_inline_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each record would lose if a comment mark inside it cut off the rest."""
     return records.inline_comment_cuts(archived_feed(spark, data_dir))
 
 
+@tidy
 def feed_null_tokens(
     spark: SparkSession, data_dir: str, null_words: Sequence[str] = COMMON_NULL_WORDS
 ) -> DataFrame:
@@ -59,6 +66,7 @@ def feed_null_tokens(
     return columns.null_word_losses(archived_feed(spark, data_dir), null_words)
 
 
+@tidy
 def feed_rejects(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -70,6 +78,7 @@ def feed_rejects(
     )
 
 
+@tidy
 def feed_typed_rows(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -79,31 +88,37 @@ def feed_typed_rows(
     return typed_rows(feed, PRICE_COLUMNS)
 
 
+@tidy
 def load_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the null and repeated keys that would fail a file, whatever key it declares."""
     return key_violations(archived_feed(spark, data_dir))
 
 
+@tidy
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every delivered column: nulls, invalid values, lengths and the commonest value."""
     return columns.column_profile(archived_feed(spark, data_dir))
 
 
+@tidy
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every delivered column."""
     return columns.estimate_cardinality(archived_feed(spark, data_dir))
 
 
+@tidy
 def approx_field_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find typical and extreme field lengths, to size database columns."""
     return columns.length_quantiles(archived_feed(spark, data_dir))
 
 
+@tidy
 def approx_heavy_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that dominate each delivered column: all above 2%, none below 1%."""
     return columns.estimate_heavy_values(archived_feed(spark, data_dir))
 
 
+@tidy
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the artists added, removed and changed between consecutive full exports."""
     return exports.export_differences(
@@ -113,6 +128,7 @@ def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def feed_full_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each merged table had drifted when its next full export came."""
     return exports.export_drift(archived_feed(spark, data_dir))

@@ -12,8 +12,10 @@ from feedhouse.plans.reports import CATALOG
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.inbox import list_inbox, open_inbox
 from feedhouse.sources.tables import SCHEMAS
+from feedhouse.storage import tidy
 
 
+@tidy
 def parent_genre_report(spark: SparkSession, inbox: str, warehouse: Warehouse) -> DataFrame:
     """Load the three catalog tables from raw files, then list real artists by genre and parent."""
     manifest = list_inbox(spark, inbox).where(F.col("file_name").isin(*CATALOG))
@@ -21,6 +23,7 @@ def parent_genre_report(spark: SparkSession, inbox: str, warehouse: Warehouse) -
     return artists_by_parent_genre(*(read_columns(warehouse, t, SCHEMAS[t]) for t in CATALOG))
 
 
+@tidy
 def replace_artists(spark: SparkSession, inbox: str, warehouse: Warehouse) -> DataFrame:
     """Load ``artist`` from its full exports alone, and return it with each row's ``file_id``."""
     manifest = list_inbox(spark, inbox).where("file_name = 'artist'")

@@ -11,9 +11,10 @@ from feedhouse.learning.main_genres import predict_main_genres
 from feedhouse.learning.placeholders import placeholder_scores
 from feedhouse.learning.suggestions import suggest_genres
 from feedhouse.sources.tables import read_table, read_tables
-from feedhouse.storage import materialize
+from feedhouse.storage import materialize, tidy
 
 
+@tidy
 def learn_placeholder_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each artist is a placeholder, to fill in and to question flags."""
     artist, links = read_tables(spark, data_dir, "artist", "genre_artist")
@@ -21,6 +22,7 @@ def learn_placeholder_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("artist_id", f"{IS_HELD_OUT} AS held_out", "placeholder_score")
 
 
+@tidy
 def learn_primary_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which of each artist's genres is the main one."""
     links = without_held_out(read_table(spark, data_dir, "genre_artist"), "is_primary")
@@ -29,6 +31,7 @@ def learn_primary_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def learn_genre_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five further genres for each real artist."""
     links, genre, artist = read_tables(spark, data_dir, "genre_artist", "genre", "artist")
@@ -36,6 +39,7 @@ def learn_genre_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_genres(materialize(pairs.where("NOT is_hidden").drop("is_hidden")), genre)
 
 
+@tidy
 def learn_genre_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster genres by their artists, and point out repeated and misplaced ones."""
     return group_genres(*read_tables(spark, data_dir, "genre", "genre_artist"))

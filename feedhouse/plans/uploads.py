@@ -15,39 +15,46 @@ from feedhouse.profiling import columns, headers
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.tables import empty_table, read_table
 from feedhouse.sources.uploads import open_uploads, raw_records, undecodable_records
-from feedhouse.storage import materialize
+from feedhouse.storage import materialize, tidy
 
 
+@tidy
 def feed_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each upload into records by its own dialect, keeping line breaks inside values."""
     return by_upload(raw_records(uploads(spark, data_dir)))
 
 
+@tidy
 def feed_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the records that keep an upload from being read as UTF-8."""
     return by_upload(undecodable_records(uploads(spark, data_dir)))
 
 
+@tidy
 def feed_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog the columns, key, types and export mode that each upload declares."""
     return by_upload(headers.header_catalog(uploaded_feed(spark, data_dir)))
 
 
+@tidy
 def feed_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name everything that is wrong with each upload's name and header."""
     return by_upload(headers.header_audit(uploaded_feed(spark, data_dir)))
 
 
+@tidy
 def feed_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each upload's columns with their declared types and the Spark types for them."""
     return by_upload(headers.column_catalog(uploaded_feed(spark, data_dir)))
 
 
+@tidy
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each upload's columns, types and key differ from its table's last full export."""
     return by_upload(headers.schema_drift(uploaded_feed(spark, data_dir)))
 
 
+@tidy
 def feed_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the rows of all uploads into named fields, padding short rows with nulls."""
     cells = uploaded_feed(spark, data_dir).cells()
@@ -56,11 +63,13 @@ def feed_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def feed_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess each column's type from its values, and flag where guessing would alter them."""
     return by_upload(columns.inferred_types(uploaded_feed(spark, data_dir)))
 
 
+@tidy
 def feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the uploads that repeat an earlier one. Contents are compared by SHA-256."""
     digests = read_table(spark, data_dir, "upload_files").selectExpr(
@@ -73,6 +82,7 @@ def feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def load_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a load from the headers alone: each upload's table, action, turn and base."""
     return route_by_headers(uploaded_feed(spark, data_dir)).selectExpr(
@@ -85,6 +95,7 @@ def load_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def load_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -107,6 +118,7 @@ def load_ledger(
     )
 
 
+@tidy
 def ingest_small_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

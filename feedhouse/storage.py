@@ -11,10 +11,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
-from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# The staging folders that the running job has made and not yet removed.
+_open_stagings: ContextVar[set[Staging] | None] = ContextVar("open_stagings", default=None)
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path`` and the fully qualified path in it."""
@@ -23,15 +29,6 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(location)
 
 
-def resolve_raw(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Resolve a path below the local checksum layer, which hides files named like its own."""
-    file_system, location = resolve(spark, path)
-    gateway = spark.sparkContext._gateway
-    if is_instance_of(gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
-        file_system = file_system.getRawFileSystem()
-    return file_system, location
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, or none if it does not exist."""
     file_system, location = resolve(spark, folder)
@@ -67,6 +64,9 @@ class Staging:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._root = scratch_path(spark, "staging")
+        self.name = self._root.rpartition("/")[2]
+        if (made := _open_stagings.get()) is not None:
+            made.add(self)
 
     def new_path(self) -> str:
         return f"{self._root}/{uuid.uuid4().hex}"
@@ -80,6 +80,8 @@ class Staging:
     def remove(self) -> None:
         file_system, root = resolve(self._spark, self._root)
         file_system.delete(root, True)
+        if made := _open_stagings.get():
+            made.discard(self)
 
     def __enter__(self) -> Staging:
         return self
@@ -91,3 +93,28 @@ class Staging:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for a result that outlives the call, as a checkpoint would."""
     return Staging(rows.sparkSession).keep(rows)
+
+
+def tidy(job: Callable) -> Callable:
+    """When ``job`` ends, remove the intermediate tables it made, but for those its result reads.
+
+    A job that another one calls leaves this to the outer one.
+    """
+
+    @wraps(job)
+    def run(*arguments, **options):
+        if _open_stagings.get() is not None:
+            return job(*arguments, **options)
+        made, result = set(), None
+        outside = _open_stagings.set(made)
+        try:
+            return (result := job(*arguments, **options))
+        finally:
+            _open_stagings.reset(outside)
+            files = result.inputFiles() if made and isinstance(result, DataFrame) else []
+            needed = {folder for file in files for folder in file.split("/")}
+            for staging in made:
+                if staging.name not in needed:
+                    staging.remove()
+
+    return run
