@@ -37,6 +37,9 @@ _NOTHING = "'(?!)'"
 _AMBIGUOUS_SEPARATORS = "'-+.: '"
 _LONGEST_REPEAT = 2**31 - 1
 
+# Java's matcher recurses for every field. The rows of a wider file are checked field by field.
+_HAS_SHORTCUT = "size(types) <= 64"
+
 
 def row_pattern() -> str:
     """SQL for a file's pattern, with one group per key column. Other records match as a whole.
@@ -64,13 +67,13 @@ def row_pattern() -> str:
         concat('(?:', {value}, '|)')))"""
     plain = rf"array_join({fields}, concat('\\', separator))"
     safe = f"if(contains({_AMBIGUOUS_SEPARATORS}, separator), {_NOTHING}, '')"
-    return rf"concat('(?s)^(?:', {safe}, {plain}, '\\z|.*)')"
+    return rf"concat('(?s)^(?:', {safe}, if({_HAS_SHORTCUT}, {plain}, {_NOTHING}), '\\z|.*)')"
 
 
 def key_template() -> str:
     """SQL for the replacement that makes a row's key out of the pattern's groups."""
     group = "concat('$', array_position(sort_array(key_positions), k))"
-    return f"array_join(transform(key_positions, k -> {group}), ',')"
+    return f"if({_HAS_SHORTCUT}, array_join(transform(key_positions, k -> {group}), ','), '')"
 
 
 def plain_key(record: str, options: ReadOptions) -> str:
