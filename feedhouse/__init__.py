@@ -16,7 +16,7 @@ from feedhouse.session import build_session
 from feedhouse.sinks.database import Database
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.archive import open_archive
-from feedhouse.sources.inbox import list_inbox, open_inbox, read_small_files, watch_inbox
+from feedhouse.sources.inbox import list_inbox, open_inbox, open_small_files, watch_inbox
 from feedhouse.sources.uploads import open_uploads
 from feedhouse.streaming.files import load_arrivals
 
@@ -41,8 +41,8 @@ __all__ = [
     "load_waiting",
     "open_archive",
     "open_inbox",
+    "open_small_files",
     "open_uploads",
-    "read_small_files",
     "refeed_failed",
     "watch_inbox",
 ]

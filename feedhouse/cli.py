@@ -19,8 +19,8 @@ from feedhouse.loading.loader import LoadPolicy, check_waiting, load_waiting, re
 from feedhouse.session import build_session
 from feedhouse.sinks.database import Database
 from feedhouse.sinks.warehouse import Warehouse
-from feedhouse.sources.inbox import list_inbox, open_inbox, read_small_files, watch_inbox
-from feedhouse.sources.uploads import open_uploads
+from feedhouse.sources.inbox import list_inbox, open_inbox, open_small_files, watch_inbox
+from feedhouse.storage import tidy
 from feedhouse.streaming.files import load_arrivals
 
 # Credentials come from the environment so that they stay out of process lists and job logs.
@@ -51,25 +51,25 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return options.run(options, Warehouse(spark or build_session(), options.warehouse))
 
 
+@tidy
 def _load(options: argparse.Namespace, warehouse: Warehouse) -> int:
     spark, inbox, version_before = warehouse.spark, options.inbox, warehouse.version
     marks = {name: getattr(options, name) for name in ("separator", "record_end", "comment_mark")}
     dialect = replace(DIALECTS[options.dialect], **{n: mark for n, mark in marks.items() if mark})
     reading = ReadOptions(COMMON_NULL_WORDS if options.null_words else (), options.inline_comments)
-    open_feed = partial(open_inbox, root=inbox, dialect=dialect, options=reading)
+    opener = open_small_files if options.small_files else open_inbox
+    open_feed = partial(opener, root=inbox, dialect=dialect, options=reading)
     login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
     policy = LoadPolicy(
         on_match=options.on_match,
-        refuse_stale=options.refuse_stale,
+        refuse_stale=not options.accept_stale,
         database=Database(spark, options.database, login) if options.database else None,
         deliveries_per_commit=options.deliveries_per_commit,
     )
 
     if options.command == "watch":
-        load_arrivals(watch_inbox(spark, inbox), open_feed, warehouse, policy)
-    elif options.small_files:
-        open_whole = partial(open_uploads, dialect=dialect, options=reading)
-        options.job(read_small_files(spark, inbox), open_whole, warehouse, policy)
+        arrivals = watch_inbox(spark, inbox, f"{warehouse.root}/notices")
+        load_arrivals(arrivals, open_feed, warehouse, policy)
     else:
         options.job(list_inbox(spark, inbox), open_feed, warehouse, policy)
 
@@ -92,7 +92,7 @@ def _sql(options: argparse.Namespace, warehouse: Warehouse) -> int:
 
 
 def _ledger(options: argparse.Namespace, warehouse: Warehouse) -> int:
-    entries = Ledger(warehouse).entries().drop("layout")
+    entries = Ledger(warehouse).entries().drop("layout", "checksum")
     return _deliver(entries.orderBy(entries.run.desc(), "path"), options.output)
 
 
@@ -116,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--null-words", action="store_true", help="read NA, null, NaN and the like as null")
     option("--inline-comments", action="store_true", help="let a comment start inside a record")
     option("--on-match", type=OnMatch, choices=list(OnMatch), default=OnMatch.UPDATE)
-    option("--refuse-stale", action="store_true", help="fail files older than their table")
+    option("--accept-stale", action="store_true", help="apply files older than their table too")
+    option("--small-files", action="store_true", help="read many whole files per task")
     option("--deliveries-per-commit", type=int, metavar="N", help="commit a backlog in steps")
     option("--database", metavar="JDBC_URL", help="also keep the tables in this database")
 
@@ -135,9 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         ("refeed", refeed_failed, "try the failed files again"),
         ("check", check_waiting, "judge new files in a ledger of their own, and load nothing"),
     ):
-        batch = command(name, parents=[loading], help=purpose)
-        batch.add_argument("--small-files", action="store_true", help="read many files per task")
-        batch.set_defaults(run=_load, job=job)
+        command(name, parents=[loading], help=purpose).set_defaults(run=_load, job=job)
     watch = command("watch", parents=[loading], help="load the files new since the last watch")
     watch.set_defaults(run=_load)
     command("ledger", parents=[output], help="show each file's outcome").set_defaults(run=_ledger)

@@ -39,14 +39,17 @@ def _faults() -> str:
         "unknown_type": "is_labelled AND exists(types, t -> t.kind IS NULL)",
     }
     found = ", ".join(f"if({condition}, '{fault}', '')" for fault, condition in conditions.items())
-    return f"if(is_utf8, array_remove(array({found}), ''), array('bad_encoding'))"
+    return f"""CASE WHEN read_error IS NOT NULL THEN array('unreadable')
+                    WHEN is_utf8 THEN array_remove(array({found}), '')
+                    ELSE array('bad_encoding') END"""
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
     """Add to each file what its header declares and what is wrong with it.
 
     ``files`` needs ``file_name``, the dialect columns, ``is_utf8`` and ``head``, the array of its
-    first four records. The added columns mean something only where ``faults`` is empty:
+    first four records. A source that reads from storage also gives each file's ``read_error`` and
+    ``checksum``, which are null otherwise. The rest mean something only where ``faults`` is empty:
 
     - ``column_names``, ``key_columns`` and ``declared_types``: the three lists as written;
     - ``export_mode``, upper-cased, and ``is_full``;
@@ -56,6 +59,8 @@ def parse_headers(files: DataFrame) -> DataFrame:
     - ``row_pattern`` and ``key_template``: see :mod:`feedhouse.functions.plain_rows`.
     """
     labels = (_is_labelled(record, label) for record, label in enumerate(LABELS, start=1))
+    if "read_error" not in files.columns:
+        files = define(files, read_error="string(NULL)", checksum="bigint(NULL)")
     declared = define(
         files,
         is_complete=f"size(head) = {HEADER_RECORDS}",

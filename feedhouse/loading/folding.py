@@ -28,45 +28,52 @@ def with_sources(files: DataFrame) -> DataFrame:
     return define(files, sources="transform(wanted, c -> int(array_position(column_names, c)) - 1)")
 
 
-def fold_files(
-    feed: Feed, chosen: DataFrame, width: int, on_match: OnMatch = OnMatch.UPDATE
-) -> DataFrame:
+def fold_files(feed: Feed, chosen: DataFrame, on_match: OnMatch = OnMatch.UPDATE) -> DataFrame:
     """Apply sound files on top of one another, separately for each ``series``.
 
     ``chosen`` has ``file_id``, ``series``, the file's ``turn`` in it, and ``wanted``: the names of
-    at most ``width`` columns, the same throughout a series.
+    some columns, the same throughout a series. A row costs as much as its own series is wide.
 
     The result has one row per series and ``key``. ``cells`` holds the wanted columns' final text,
     empty where that is null and null where no file carried the column. ``first`` and ``last`` are
     the ``file_id`` and ``record_id`` of the first and the last record applied to the key.
     """
-    files = with_sources(feed.narrowed(chosen))
-    cells = [f"cell_{i}" for i in range(width)]
+    files = define(
+        with_sources(feed.narrowed(chosen)),
+        shape="array_join(transform(sources, s -> int(s >= 0)), '')",
+        is_aligned="wanted = column_names",
+    )
+    cells = """if(is_aligned AND size(fields) = size(sources), fields,
+                  transform(sources, s -> if(s >= 0, coalesce(get(fields, s), ''), NULL)))"""
     rows = feed.rows(files).selectExpr(
         "series",
         f"{row_key('fields')} AS key",
-        "turn",
-        "file_id",
-        "record_id",
-        *(
-            f"if(get(sources, {i}) >= 0, coalesce(get(fields, sources[{i}]), ''), NULL) AS {cell}"
-            for i, cell in enumerate(cells)
-        ),
+        "shape",
+        "struct(turn, file_id, record_id) AS first",
+        f"struct(turn, file_id, record_id, {cells} AS cells) AS version",
     )
-    if on_match == OnMatch.KEEP:
-        winners = [f"min_by({cell}, turn)" for cell in cells]
-    else:
-        winners = [f"max_by({cell}, if({cell} IS NULL, NULL, turn))" for cell in cells]
     # Aggregates of text work on sorted rows. A leading hash settles nearly every comparison of
     # that sort with one number.
-    return (
-        rows.groupBy(F.xxhash64("key", "series").alias("sort_prefix"), "series", "key")
-        .agg(
-            F.expr(f"CAST(array({', '.join(winners)}) AS array<string>) AS cells"),
-            F.expr(f"{_origin('min_by')} AS first"),
-            F.expr(f"{_origin('min_by' if on_match == OnMatch.KEEP else 'max_by')} AS last"),
-        )
-        .drop("sort_prefix")
+    key = [F.xxhash64("key", "series").alias("sort_prefix"), "series", "key"]
+    if on_match == OnMatch.KEEP:
+        versions = F.array(F.min("version"))
+    else:
+        # A key has at most one version per file. Of files with the same columns only the last
+        # matters, so if files are many, that is picked first, and a hot key is combined early.
+        if not feed.has_few_files:
+            rows = rows.groupBy(*key, "shape").agg(
+                F.min("first").alias("first"), F.max("version").alias("version")
+            )
+        versions = F.sort_array(F.collect_list("version"), asc=False)
+    folded = rows.groupBy(*key).agg(F.min("first").alias("first"), versions.alias("versions"))
+    return folded.selectExpr(
+        "series",
+        "key",
+        """if(size(versions) = 1, versions[0].cells, aggregate(
+            versions, versions[0].cells,
+            (cells, older) -> zip_with(cells, older.cells, (a, b) -> coalesce(a, b)))) AS cells""",
+        "struct(first.file_id AS file_id, first.record_id AS record_id) AS first",
+        "struct(versions[0].file_id AS file_id, versions[0].record_id AS record_id) AS last",
     )
 
 
@@ -74,7 +81,3 @@ def first_files(feed: Feed, chosen: DataFrame) -> DataFrame:
     """Per ``series`` and ``key``, just the ``file_id`` that brought it. No values are shuffled."""
     rows = define(feed.rows(feed.narrowed(chosen)), key=row_key("fields"))
     return rows.groupBy("series", "key").agg(F.min_by("file_id", "turn").alias("file_id"))
-
-
-def _origin(pick: str) -> str:
-    return f"struct({pick}(file_id, turn) AS file_id, {pick}(record_id, turn) AS record_id)"

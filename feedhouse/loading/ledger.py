@@ -1,19 +1,22 @@
 """The record of every attempt to load a file.
 
-Files are never moved or deleted. A file is waiting as long as the ledger has no entry for it.
+Files are never moved or deleted. A file is waiting as long as the ledger has no entry for it. One
+that has only been touched, so that it has a new id but the same bytes, is not a new file.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import define
 from feedhouse.functions.names import stamped, unstamped
 from feedhouse.layout import LAYOUT_TYPE
 from feedhouse.operators.sizes import fits_broadcast
 from feedhouse.sinks.warehouse import Transaction, Warehouse
+from feedhouse.sources.feed import Feed
 from feedhouse.sources.tables import empty_table
 from feedhouse.storage import Staging
 
@@ -28,7 +31,20 @@ SCHEMA = f"""
     run bigint, file_id bigint, file_name string, path string, delivery_id bigint,
     arrived_at timestamp_ntz, turn bigint, is_full boolean, status string, reason string,
     faults array<string>, rows_parsed bigint, rows_rejected bigint, rows_inserted bigint,
-    rows_matched bigint, processed_at timestamp_ntz, archive_path string, layout {LAYOUT_TYPE}"""
+    rows_matched bigint, processed_at timestamp_ntz, archive_path string, layout {LAYOUT_TYPE},
+    detail string, checksum bigint"""
+
+# The cause of a failure in words, where the storage or the database has not given one.
+_DETAIL = f"""coalesce(detail, CASE reason
+    WHEN 'bad_encoding' THEN 'the file is not UTF-8'
+    WHEN 'bad_header' THEN 'the name or header is unusable: ' || array_join(faults, ', ')
+    WHEN 'bad_values' THEN 'values do not fit their types; see {REJECTS}'
+    WHEN 'no_records' THEN 'the file has no rows'
+    WHEN 'bad_key' THEN 'a key is null or repeated'
+    WHEN 'stale_delivery' THEN 'a newer delivery of the table has been applied'
+    WHEN 'no_base_table' THEN 'the table has had no full export'
+    WHEN 'schema_mismatch' THEN 'the key, a column or a type differs from those of the table'
+END) AS detail"""
 
 
 @dataclass(frozen=True)
@@ -42,9 +58,15 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """One row per attempt. ``run`` is the warehouse version that recorded it."""
+        none = empty_table(self.warehouse.spark, SCHEMA)
         if not self.exists:
-            return empty_table(self.warehouse.spark, SCHEMA)
-        return self.warehouse.read(self.table)
+            return none
+        return none.unionByName(self.warehouse.read(self.table), allowMissingColumns=True)
+
+    @property
+    def touched(self) -> str:
+        """The table of new ``file_id`` values for files that have an entry as ``recorded_id``."""
+        return f"{self.table}-touched"
 
     @property
     def next_run(self) -> Column:
@@ -58,14 +80,41 @@ class Ledger:
         """
         if not self.exists:
             return manifest
-        unrecorded = manifest.join(self.entries(), "file_id", "left_anti")
+        known = self.entries().select("file_id")
+        if self.touched in self.warehouse:
+            known = known.union(self.warehouse.read(self.touched).select("file_id"))
+        unrecorded = manifest.join(known, "file_id", "left_anti")
         if fits_broadcast(manifest):
             return unrecorded
         new_ids = staging.keep(unrecorded.select("file_id"))
         return manifest.join(new_ids, "file_id", "left_semi")
 
+    def without_touched(self, feed: Feed, staging: Staging) -> Feed | None:
+        """Leave out the files whose bytes are those last recorded at their path. None if all are.
+
+        Their new ids are noted in a commit of their own, so that they are not read again.
+        """
+        if not self.exists:
+            return feed
+        read = feed.files.where("read_error IS NULL").select("file_id", "path", "checksum")
+        last = self.entries().groupBy("path").agg(
+            F.expr("max_by(struct(file_id, checksum), run) AS entry")
+        )
+        recorded = last.selectExpr("path", "entry.checksum", "entry.file_id AS recorded_id")
+        same = read.join(recorded, ["path", "checksum"]).where("file_id != recorded_id")
+        touched = staging.keep(same.select("file_id", "recorded_id"))
+        if touched.isEmpty():
+            return feed
+        with self.warehouse.transaction() as transaction:
+            transaction.append(self.touched, touched)
+        others = staging.keep(feed.files.join(touched, "file_id", "left_anti"))
+        return None if others.isEmpty() else replace(feed, files=others)
+
     def to_refeed(self, manifest: DataFrame, staging: Staging) -> DataFrame:
         """The files of a manifest that have only ever failed, named without a time stamp."""
+        if self.touched in self.warehouse:
+            known = manifest.join(self.warehouse.read(self.touched), "file_id", "left")
+            manifest = define(known, file_id="coalesce(recorded_id, file_id)").drop("recorded_id")
         attempts = self.entries().groupBy("file_id").agg(F.expr("any(reason IS NULL) AS finished"))
         failed = manifest.join(staging.keep(attempts.where("NOT finished")), "file_id", "left_semi")
         return failed.withColumn("file_name", unstamped("file_name"))
@@ -105,5 +154,7 @@ class Ledger:
             processed_at.alias("processed_at"),
             F.concat_ws("/", status, stamped("file_name", processed_at)).alias("archive_path"),
             F.expr("if(reason IS NULL AND is_full, layout, NULL) AS layout"),
+            F.expr(_DETAIL),
+            "checksum",
         )
         transaction.append(self.table, entries)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from feedhouse.sinks.database import Database, TableRefusedError
 from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.sources.feed import Feed, FeedOpener
 from feedhouse.sources.inbox import list_inbox, open_inbox
-from feedhouse.storage import Staging
+from feedhouse.storage import Staging, tidy
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ class LoadPolicy:
     - ``refuse_stale``: fail a file if a newer delivery of its table has already finished.
     - ``processed_at``: SQL for the ledger's ``timestamp_ntz``; it may use manifest columns.
     - ``database``: a relational database that receives every change too. If it refuses a table,
-      that table's files fail with ``write_error``.
+      that table's files fail with ``write_error``, and its message is their ``detail``.
     - ``deliveries_per_commit``: work through a backlog in steps, oldest deliveries first, so that
       a restart repeats only the step that was under way.
     - ``count_history``: also count what increments inserted and matched when a full export of the
@@ -43,7 +43,7 @@ class LoadPolicy:
     """
 
     on_match: OnMatch = OnMatch.UPDATE
-    refuse_stale: bool = False
+    refuse_stale: bool = True
     processed_at: str = "convert_timezone('UTC', localtimestamp())"
     database: Database | None = None
     deliveries_per_commit: int | None = None
@@ -72,12 +72,12 @@ def load(feed: Feed, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()) ->
         rejects = inspection.rejects.select(ledger.next_run, "*")
         writes.append(partial(transaction.append, REJECTS, rejects))
 
-        def record(refused: Collection[str] = ()) -> None:
+        def record(refused: Mapping[str, str]) -> None:
             outcomes = builder.outcomes(refused, policy.count_history)
             ledger.record(transaction, outcomes, F.expr(policy.processed_at))
 
         if policy.database is None:
-            concurrently(spark, [record, *writes])
+            concurrently(spark, [partial(record, refused={}), *writes])
         else:
             concurrently(spark, writes)
             record(refused=_mirror(builder, transaction, policy.database))
@@ -104,13 +104,14 @@ def refeed_failed(
 ) -> bool:
     """Try the failed files again, without a time stamp in their names, on the present tables.
 
-    The ledger keeps every attempt. Return whether there were any such files.
+    Age is no obstacle. The ledger keeps every attempt. Return whether there were any such files.
     """
     with Staging(warehouse.spark) as staging:
         failed = Ledger(warehouse).to_refeed(manifest, staging)
-        return _load_any(failed, open_feed, warehouse, policy)
+        return _load_any(failed, open_feed, warehouse, replace(policy, refuse_stale=False))
 
 
+@tidy
 def ingest_inbox(
     spark: SparkSession,
     inbox: str,
@@ -142,10 +143,12 @@ def check_waiting(
         waiting = ledger.waiting(manifest, staging)
         if waiting.isEmpty():
             return ledger
-        with open_feed(waiting) as feed, warehouse.transaction() as transaction:
-            plan = _plan(feed, inspect(feed, staging).verdicts, ledger, staging, policy)
-            outcomes = define(plan, rows_inserted="bigint(NULL)", rows_matched="bigint(NULL)")
-            ledger.record(transaction, outcomes, F.expr(policy.processed_at))
+        with open_feed(waiting) as opened:
+            if feed := ledger.without_touched(opened, staging):
+                plan = _plan(feed, inspect(feed, staging).verdicts, ledger, staging, policy)
+                outcomes = define(plan, rows_inserted="bigint(NULL)", rows_matched="bigint(NULL)")
+                with warehouse.transaction() as transaction:
+                    ledger.record(transaction, outcomes, F.expr(policy.processed_at))
     return ledger
 
 
@@ -153,19 +156,19 @@ def _plan(
     feed: Feed, verdicts: DataFrame, ledger: Ledger, staging: Staging, policy: LoadPolicy
 ) -> DataFrame:
     stored = staging.keep(ledger.table_states()) if ledger.exists else None
-    return plan_load(verdicts, feed.order, stored, policy.refuse_stale)
+    return plan_load(verdicts, feed.order, stored, policy.refuse_stale and feed.has_deliveries)
 
 
-def _mirror(builder: TableBuilder, transaction: Transaction, database: Database) -> list[str]:
-    """Repeat the changes in a database. Undo those that it refuses, and return their tables."""
-    refused = []
+def _mirror(builder: TableBuilder, transaction: Transaction, database: Database) -> dict[str, str]:
+    """Repeat the changes in a database. Undo those that it refuses, and return why, by table."""
+    refused = {}
     for change in builder.changes:
         try:
             builder.mirror(transaction, change, database)
         except TableRefusedError as error:
             log.error("the database refused table %s: %s", change.name, error)
             transaction.revert(change.name)
-            refused.append(change.name)
+            refused[change.name] = str(error)
     return refused
 
 
@@ -176,8 +179,9 @@ def _load_any(
         log.info("no files to load into %s", warehouse.root)
         return False
     for step in _steps(manifest, policy.deliveries_per_commit):
-        with open_feed(step) as feed:
-            load(feed, warehouse, policy)
+        with open_feed(step) as opened, Staging(warehouse.spark) as staging:
+            if feed := Ledger(warehouse).without_touched(opened, staging):
+                load(feed, warehouse, policy)
     return True
 
 

@@ -64,7 +64,10 @@ def plan_load(
         )
     else:
         files = verdicts.join(stored, "file_name", "left")
-    if refuse_stale:
+    if refuse_stale and order[0] == "delivery_id":
+        stale = "if(delivery_id < stored_delivery, 'stale_delivery', NULL)"
+        files = define(files, reason=f"coalesce(reason, {stale})")
+    elif refuse_stale:
         files = _refuse_stale(files, order)
     routed = define(
         take_turns(files, order, "reason IS NULL AND is_full"),
@@ -79,7 +82,7 @@ def plan_load(
 
 
 def _refuse_stale(files: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Fail the sound files that come after a finished file of a newer delivery.
+    """In an order other than by delivery, fail the files that follow a newer finished one.
 
     Which files finish depends in turn on which were stale, so this is a fold rather than a scan.
     It covers the headers of one table, of which each delivery has at most one.

@@ -6,7 +6,7 @@ the first and the last record that held its key.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -81,8 +81,7 @@ class TableBuilder:
 
     def fold(self, staging: Staging) -> None:
         """Stage one row per series and key. Call this before the other methods."""
-        widths = [len(series.layout.columns) for c in self.changes for series in c.to_fold]
-        if not widths:
+        if not any(change.to_fold for change in self.changes):
             return
         direct = [change.direct_file for change in self.changes if change.direct_file is not None]
         files = self._finished.where("base_id IS NULL OR NOT superseded")
@@ -90,7 +89,7 @@ class TableBuilder:
             "file_id", "turn", f"{_SERIES_ID} AS series", "base_layout.columns.name AS wanted"
         )
         self._folder = staging.new_path()
-        folded = fold_files(self._feed, chosen, max(widths), self._on_match)
+        folded = fold_files(self._feed, chosen, self._on_match)
         folded.drop("key").write.partitionBy("series").parquet(self._folder)
 
     def write(self, transaction: Transaction, change: TableChange) -> None:
@@ -118,8 +117,11 @@ class TableBuilder:
             touched = rows.join(self._folded(change.increments), layout.key_aliases, "left_semi")
             database.merge(change.name, touched.select(*layout.aliases), layout)
 
-    def outcomes(self, refused: Collection[str], count_history: bool) -> DataFrame:
-        """The plan with ``rows_inserted`` and ``rows_matched``, failing the ``refused`` tables."""
+    def outcomes(self, refused: Mapping[str, str], count_history: bool) -> DataFrame:
+        """The plan with ``rows_inserted`` and ``rows_matched``.
+
+        The files of the tables in ``refused`` fail, each with its table's cause.
+        """
         if credits := list(self._credits(count_history)):
             by_file = reduce(DataFrame.union, credits).groupBy("file_id")
             new_keys = by_file.agg(F.sum("credit").alias("new_keys"))
@@ -127,8 +129,12 @@ class TableBuilder:
         else:
             counted = define(self._plan, new_keys="0L")
         if refused:
-            write_error = F.when(F.col("file_name").isin(*refused), "write_error")
-            counted = counted.withColumn("reason", F.coalesce("reason", write_error))
+            causes = F.map_from_arrays(F.lit(list(refused)), F.lit(list(refused.values())))
+            cause = F.when(F.isnull("reason"), F.try_element_at(causes, "file_name"))
+            counted = counted.withColumns({
+                "reason": F.when(cause.isNotNull(), "write_error").otherwise(F.col("reason")),
+                "detail": F.coalesce(cause, "detail"),
+            })
         inserted = "if(is_full, rows_parsed, coalesce(new_keys, 0))"
         if not count_history:
             inserted = f"if({_IS_HISTORY}, NULL, {inserted})"

@@ -20,6 +20,7 @@ from feedhouse.storage import Staging
 
 # Why a file is not sound. The first reason that holds is given.
 _REASON = """CASE
+    WHEN read_error IS NOT NULL THEN 'unreadable'
     WHEN array_contains(faults, 'bad_encoding') OR has_bad_bytes THEN 'bad_encoding'
     WHEN size(faults) > 0 THEN 'bad_header'
     WHEN has_bad_values THEN 'bad_values'
@@ -193,6 +194,8 @@ def _verdicts(tallied_files: DataFrame, *also: str) -> DataFrame:
     return tallied_files.selectExpr(
         *MANIFEST_COLUMNS,
         "faults",
+        "read_error AS detail",
+        "if(read_error IS NULL, checksum, NULL) AS checksum",
         "is_full",
         f"if(size(faults) = 0, {DECLARED_LAYOUT}, NULL) AS layout",
         "coalesce(row_count, 0L) AS rows_parsed",

@@ -77,9 +77,8 @@ def export_drift(feed: Feed) -> DataFrame:
         "prior_id AS base_id",
         "array_intersect(layout.columns, prior_layout.columns).name AS wanted",
     )
-    width = exports.agg(F.max(F.size("wanted"))).first()[0] or 0
     history = finished.join(exports, "base_id").select("file_id", "turn", "series", "wanted")
-    merged = fold_files(feed, history, width).select("series", "key", "cells")
+    merged = fold_files(feed, history).select("series", "key", "cells")
 
     files = with_sources(feed.narrowed(exports.selectExpr("series AS file_id", "wanted")))
     exported = feed.rows(files).selectExpr(

@@ -33,7 +33,8 @@ class Feed(ABC):
 
     ``files`` has one row per file: its manifest columns, its dialect and its parsed header (see
     :func:`~feedhouse.functions.header.parse_headers`). ``order`` names the manifest columns that
-    give the order in which the files are applied.
+    give the order in which the files are applied. ``has_deliveries`` is false if no file can have
+    a ``delivery_id``.
 
     A source may keep the parsed headers in ``staging``. Used in a ``with`` block, the feed removes
     them at the end.
@@ -43,6 +44,7 @@ class Feed(ABC):
     order: tuple[str, ...]
     options: ReadOptions = ReadOptions()
     staging: Staging | None = None
+    has_deliveries: bool = True
 
     def __enter__(self) -> Self:
         return self
@@ -55,13 +57,17 @@ class Feed(ABC):
     def _scan(self, files: DataFrame) -> DataFrame:
         """Repeat each row of ``files`` with the ``record_id`` and ``record_text`` of its body."""
 
+    @property
+    def has_few_files(self) -> bool:
+        return fits_broadcast(self.files, FILE_LIST_BROADCAST_BYTES)
+
     def attach(self, files: DataFrame, records: DataFrame, on: str = "file_id") -> DataFrame:
         """Join records to their files, without a shuffle as long as all headers are small.
 
         ``files`` has at most the rows of ``self.files``, whose size is known. Beyond the limit
         both sides are shuffled, and adaptive execution splits the large files.
         """
-        if fits_broadcast(self.files, FILE_LIST_BROADCAST_BYTES):
+        if self.has_few_files:
             return records.join(F.broadcast(files), on)
         return join_summary(records, files, [on])
 

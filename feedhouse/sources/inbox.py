@@ -1,22 +1,19 @@
-"""Large feed files in an inbox folder, at ``<delivery_id>/<table name>``.
+"""Feed files in an inbox folder, at ``<delivery_id>/<table name>``.
 
-Listing the folder and fetching each file's header is metadata work, in proportion to the number
-of files like Spark's own file index. The bodies are read by Spark's text source, which splits a
-file of any size across tasks. For millions of small files use :func:`read_small_files`.
+There is one complete listing, :func:`list_inbox`, and two ways to open what it found:
+:func:`open_inbox` splits files of any size across tasks, and :func:`open_small_files` reads many
+whole files in each task. Either way a file is read once, into a staged table. What is validated is
+therefore what is loaded, and a file that cannot be read fails alone, as ``unreadable``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from feedhouse.functions import checksums
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.header import parse_headers
 from feedhouse.functions.records import (
@@ -25,67 +22,67 @@ from feedhouse.functions.records import (
     Dialect,
     ReadOptions,
     line_break_length,
-    records_of,
 )
 from feedhouse.operators.sizes import spread
 from feedhouse.sources.feed import FOLDER_ORDER, MANIFEST_COLUMNS, Feed
-from feedhouse.storage import Staging, resolve, resolve_raw, unglobbed
+from feedhouse.sources.folders import list_files, read_contents, read_records
+from feedhouse.sources.uploads import UploadFeed, open_uploads
+from feedhouse.storage import Staging, list_names, materialize, unglobbed
 
-HEADER_CHUNK_BYTES = 512
-# A file whose header has not ended by here is in some other format and gets ``short_header``.
-MAX_HEADER_BYTES = 16 * 1024 * 1024
-HEADER_THREADS = 8
+_RECORD_TEXT = f"""string(substr(
+    bytes, 1 + if(split = 0 AND number = 1, 0, {line_break_length("string(bytes)")})))"""
 
 
 @dataclass(frozen=True, kw_only=True)
 class InboxFeed(Feed):
-    """A split does not know how many records precede it, which has two effects.
+    """``files`` also has ``records_before``, the number of records before each of a file's splits.
 
-    A ``record_id`` is the byte offset of the split in which the record starts, and the header
-    records appear among the comments.
+    A ``record_id`` is the record's number in its file, from 1 and counting the header.
     """
 
-    root: str
-    dialect: Dialect
+    pieces: DataFrame
 
     def _scan(self, files: DataFrame) -> DataFrame:
-        paths = [unglobbed(f"{self.root}/{file.path}") for file in files.select("path").collect()]
-        pieces = files.sparkSession.read.text(sorted(set(paths)), lineSep=self.dialect.record_end)
-        records = pieces.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS record_id",
-            f"string(substr(binary(value), 1 + {line_break_length('value')})) AS record_text",
-        )
-        return self.attach(files, spread(records, "record_text"), "uri")
+        text = f"{_RECORD_TEXT} AS record_text"
+        records = self.pieces.selectExpr("file_id", "split", "number", text)
+        attached = self.attach(files, spread(records, "file_id", "number"))
+        numbered = define(attached, record_id="records_before[split] + number")
+        body = numbered.where(f"record_id > {HEADER_RECORDS}")
+        return body.drop("split", "number", "records_before")
 
 
 def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     """The manifest of all files under ``root``, with ``size_bytes``.
 
-    Unlike Spark's file sources it includes empty files and names that start with a dot or an
-    underscore, so that these too get a ledger entry. A missing folder is an empty inbox.
-    """
-    file_system, folder = resolve_raw(spark, root)
-    found = list(_walk(file_system, folder)) if file_system.exists(folder) else []
-    schema = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64()})
-    return _describe(spark.createDataFrame(pa.Table.from_pylist(found, schema)))
-
+    It includes empty files and names that start with a dot or an underscore, so that these too get
+    a ledger entry. A missing folder is an empty inbox. A file outside a numbered folder has no
+    ``delivery_id`` and is applied first.
 
-def read_small_files(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of the files under ``root`` with their ``content``, for ``open_uploads``.
-
-    Executors fetch the files, many to a task. Spark's file source overlooks empty and hidden ones.
+    ``file_id`` changes with a file's size or time. Whether it is then really another file, the
+    ledger decides by its content.
     """
-    return _whole_files(spark, spark.read, root)
+    with Staging(spark) as staging:
+        return materialize(list_files(spark, root, staging).selectExpr(
+            "xxhash64(path, size_bytes, modified) AS file_id",
+            "substring_index(path, '/', -1) AS file_name",
+            "path",
+            "try_cast(regexp_substr(path, '^-?[0-9]+(?=/)') AS bigint) AS delivery_id",
+            "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL '0.001' SECOND AS arrived_at",
+            "size_bytes",
+        ))
 
 
-def watch_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of manifest rows for the files that appear under ``root``. No content is read.
+def watch_inbox(spark: SparkSession, root: str, notices: str) -> DataFrame:
+    """Announce the files that are new under ``root``, and return the stream of all announcements.
 
-    Spark's file source takes each path once and overlooks empty and hidden files. Where those
-    matter, have the sender announce its files and stream the announcements instead.
+    ``notices`` is a folder of manifest rows that must last as long as the stream's checkpoint.
     """
-    return _whole_files(spark, spark.readStream, root).drop("content")
+    new = list_inbox(spark, root)
+    if list_names(spark, notices):
+        announced = spark.read.schema(new.schema).parquet(unglobbed(notices))
+        new = new.join(announced, "file_id", "left_anti")
+    new.write.mode("append").parquet(notices)
+    return spark.readStream.schema(new.schema).parquet(unglobbed(notices))
 
 
 def open_inbox(
@@ -94,100 +91,59 @@ def open_inbox(
     dialect: Dialect = STANDARD,
     options: ReadOptions = ReadOptions(),
 ) -> InboxFeed:
-    """Open the files of ``manifest``, whose paths are relative to ``root``.
-
-    Headers are fetched as raw bytes. The text source would read every split of a file to find
-    them, and it would hide a byte order mark.
-    """
-    spark = manifest.sparkSession
-    file_system, folder = resolve_raw(spark, root)
-    root = folder.toString()
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    manifest = manifest.select(*MANIFEST_COLUMNS)
-    entries = manifest.toArrow()
-    locations = [hadoop_path(f"{root}/{path}") for path in entries["path"].to_pylist()]
-    with ThreadPoolExecutor(HEADER_THREADS) as pool:
-        headers = list(pool.map(lambda file: _header_bytes(file_system, file, dialect), locations))
-    uris = [location.toUri().toString() for location in locations]
-    entries = entries.append_column("uri", pa.array(uris, pa.string()))
-    entries = entries.append_column("header", pa.array(headers, pa.binary()))
-    schema = manifest.selectExpr("*", "string(NULL) AS uri", "binary(NULL) AS header").schema
-    files = define(
-        spark.createDataFrame(entries, schema).withColumns(dialect.columns()),
-        is_utf8="is_valid_utf8(string(header))",
-        head=records_of("make_valid_utf8(string(header))"),
+    """Open the files of ``manifest``, whose paths are relative to ``root``."""
+    staging = Staging(manifest.sparkSession)
+    read = staging.keep(read_records(manifest, root, dialect.record_end))
+    pieces = read.where("splits IS NULL")
+    earlier = Window.partitionBy("file_id").orderBy("split")
+    splits = read.where("splits IS NOT NULL").withColumn(
+        "before", F.sum("number").over(earlier) - F.col("number")
+    )
+    files = (
+        manifest.select(*MANIFEST_COLUMNS)
+        .join(_summaries(splits), "file_id")
+        .join(_headers(pieces, splits), "file_id", "left")
+        .withColumns(dialect.columns())
     )
-    staging = Staging(spark)
     return InboxFeed(
-        files=staging.keep(parse_headers(files.drop("header")).hint("rebalance")),
+        files=staging.keep(parse_headers(define(files, head="coalesce(head, array())"))),
+        pieces=pieces,
         staging=staging,
         order=FOLDER_ORDER,
         options=options,
-        root=root,
-        dialect=dialect,
     )
 
 
-def _describe(listing: DataFrame, *also: str) -> DataFrame:
-    """Make a manifest from relative ``path``, ``size_bytes`` and ``modified`` in epoch millis.
-
-    All three go into ``file_id``, so a file that is replaced in place counts as a new one. A file
-    outside a numbered folder has no ``delivery_id`` and is applied first.
-    """
-    return listing.selectExpr(
-        "xxhash64(path, size_bytes, modified) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "path",
-        "try_cast(regexp_substr(path, '^-?[0-9]+(?=/)') AS bigint) AS delivery_id",
-        "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL '0.001' SECOND AS arrived_at",
-        "size_bytes",
-        *also,
+def open_small_files(
+    manifest: DataFrame,
+    root: str,
+    dialect: Dialect = STANDARD,
+    options: ReadOptions = ReadOptions(),
+) -> UploadFeed:
+    """Like :func:`open_inbox`, for files so small that each is best checked within one row."""
+    staging = Staging(manifest.sparkSession)
+    contents = staging.keep(read_contents(manifest.select(*MANIFEST_COLUMNS), root))
+    return replace(open_uploads(contents, dialect, options), staging=staging)
+
+
+def _summaries(splits: DataFrame) -> DataFrame:
+    """A split can only be missing if a retried task found the file changed."""
+    incomplete = "if(count(*) = max(splits), NULL, 'OSError: the file changed while it was read')"
+    return splits.groupBy("file_id").agg(
+        F.expr("sort_array(collect_list(before)) AS records_before"),
+        F.expr("every(is_utf8) AS is_utf8"),
+        F.expr(f"coalesce(min(error), {incomplete}) AS read_error"),
+        F.expr(f"{checksums.COMBINED} AS checksum"),
     )
 
 
-def _whole_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str
-) -> DataFrame:
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        .load(unglobbed(root))
+def _headers(pieces: DataFrame, splits: DataFrame) -> DataFrame:
+    leading = pieces.where(f"number <= {HEADER_RECORDS}").join(
+        splits.select("file_id", "split", "before"), ["file_id", "split"]
     )
-    _, folder = resolve(spark, root)
-    listing = files.selectExpr(
-        f"substr(path, {len(folder.toString()) + 2}) AS path",
-        "length AS size_bytes",
-        "unix_millis(modificationTime) AS modified",
-        "content",
+    record = f"struct(split, number, make_valid_utf8({_RECORD_TEXT}) AS text)"
+    return (
+        leading.where(f"before + number <= {HEADER_RECORDS}")
+        .groupBy("file_id")
+        .agg(F.expr(f"sort_array(collect_list({record})).text AS head"))
     )
-    return _describe(listing, "content")
-
-
-def _walk(file_system: JavaObject, folder: JavaObject, prefix: str = "") -> Iterator[dict]:
-    for status in file_system.listStatus(folder):
-        location = status.getPath()
-        path = prefix + location.getName()
-        if status.isDirectory():
-            yield from _walk(file_system, location, f"{path}/")
-        else:
-            yield {
-                "path": path,
-                "size_bytes": status.getLen(),
-                "modified": status.getModificationTime(),
-            }
-
-
-def _header_bytes(file_system: JavaObject, location: JavaObject, dialect: Dialect) -> bytes:
-    """A file's bytes up to its fourth record end, or all of them if it ends sooner."""
-    end = dialect.record_end.encode()
-    data = b""
-    with closing(file_system.open(location)) as stream:
-        while data.count(end) < HEADER_RECORDS:
-            if len(data) >= MAX_HEADER_BYTES:
-                return b""
-            chunk = stream.readNBytes(max(HEADER_CHUNK_BYTES, len(data)))
-            if not chunk:
-                return data
-            data += chunk
-    return end.join(data.split(end, HEADER_RECORDS)[:HEADER_RECORDS]) + end

@@ -60,7 +60,12 @@ def open_uploads(
         head=f"slice(records, 1, {HEADER_RECORDS})",
         body=f"slice(records, {HEADER_RECORDS + 1}, size(records))",
     )
-    return UploadFeed(files=parse_headers(files.drop("records")), order=order, options=options)
+    return UploadFeed(
+        files=parse_headers(files.drop("records")),
+        order=order,
+        options=options,
+        has_deliveries=order == FOLDER_ORDER,
+    )
 
 
 def raw_records(uploads: DataFrame) -> DataFrame:

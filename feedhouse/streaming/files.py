@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +25,10 @@ def load_arrivals(
     warehouse: Warehouse,
     policy: LoadPolicy = LoadPolicy(),
 ) -> None:
-    """Load the files of a stream of manifest rows, refusing deliveries that are out of date.
+    """Load the files of a stream of manifest rows.
 
     A replayed batch finds its files in the ledger and changes nothing.
     """
-    policy = replace(policy, refuse_stale=True)
 
     def handle(manifest: DataFrame, _: int) -> None:
         load_waiting(manifest, open_feed, warehouse, policy)
