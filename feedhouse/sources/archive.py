@@ -15,6 +15,8 @@ from feedhouse.operators.sizes import fits_broadcast, spread
 from feedhouse.sources.feed import DELIVERY_ORDER, FILE_LIST_BROADCAST_BYTES, Feed
 from feedhouse.storage import Staging
 
+MAX_PUSHED_IDS = 1000
+
 
 @dataclass(frozen=True, kw_only=True)
 class ArchiveFeed(Feed):
@@ -37,7 +39,8 @@ def open_archive(
     parsed headers are written out once. Spark then knows their size and, while it is small,
     brings them to the records instead of shuffling the records to them.
     """
-    heads = _first_records(_prefiltered(records, manifest))
+    records = _pruned(records, manifest)
+    heads = _first_records(records, manifest)
     files = define(
         manifest.join(heads, "file_id", "left").withColumns(dialect.columns()),
         path="concat(delivery_id, '/', file_name)",
@@ -61,17 +64,29 @@ def _prefiltered(records: DataFrame, files: DataFrame) -> DataFrame:
     return records
 
 
-def _first_records(records: DataFrame) -> DataFrame:
+def _pruned(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Tell the scan the files' ids, or their range if they are many, so that it skips others."""
+    ids = [file.file_id for file in manifest.select("file_id").take(MAX_PUSHED_IDS + 1)]
+    if len(ids) <= MAX_PUSHED_IDS:
+        return records.where(F.col("file_id").isin(ids))
+    lowest, highest = manifest.agg(F.min("file_id"), F.max("file_id")).first()
+    return _prefiltered(records.where(F.col("file_id").between(lowest, highest)), manifest)
+
+
+def _first_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each file's header records and the id of the last of them.
 
     Spark applies the limit on the rank within every input partition before it shuffles, so a huge
-    file sends only four records per partition to the task that finishes it.
+    file sends only four records per partition to the task that finishes it. If the files are few
+    enough to broadcast, only ids are ranked and the four texts are fetched afterwards.
     """
-    return (
-        top_per_group(records, ["file_id"], ["record_id"], HEADER_RECORDS)
-        .groupBy("file_id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(place, record_text))).record_text AS head"),
-            F.max("record_id").alias("header_end"),
-        )
+    ids = ["file_id", "record_id"]
+    if fits_broadcast(manifest, FILE_LIST_BROADCAST_BYTES):
+        places = top_per_group(records.select(ids), ["file_id"], ["record_id"], HEADER_RECORDS)
+        headers = records.join(F.broadcast(places), ids)
+    else:
+        headers = top_per_group(records, ["file_id"], ["record_id"], HEADER_RECORDS)
+    return headers.groupBy("file_id").agg(
+        F.expr("sort_array(collect_list(struct(place, record_text))).record_text AS head"),
+        F.max("record_id").alias("header_end"),
     )

@@ -1,17 +1,21 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from feedhouse.catalog import affinity, audits, reports
+from feedhouse.loading.folding import fold_files
 from feedhouse.loading.validation import judge_uploads, rejected_records
 from feedhouse.operators import sizes
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.merge import upsert
 from feedhouse.operators.ordering import top_per_group
-from feedhouse.plans import feeds
+from feedhouse.plans import feeds, loads
 from feedhouse.plans.inputs import archived_feed, uploaded_feed
 from feedhouse.plans.reports import related_genres, report_placeholder_artists
-from feedhouse.sources import feed
+from feedhouse.sources import archive, feed
+from feedhouse.sources.tables import read_tables
 from feedhouse.storage import materialize
 from tests.support import expected_deliveries
 from tests.support.checks import NO_BROADCAST, assert_rows, final_plan, settings
@@ -73,6 +77,14 @@ def test_a_long_list_of_files_is_not_broadcast(spark, awkward_data, monkeypatch)
         assert_rows(result, expected_deliveries.load_key_audit(delivered_files(awkward_data)))
 
 
+def test_a_load_of_very_many_files_gives_the_same_table(spark, awkward_data, monkeypatch):
+    for module in (feed, archive):
+        monkeypatch.setattr(module, "FILE_LIST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(archive, "MAX_PUSHED_IDS", 1)
+    expected = expected_deliveries.load_replay(delivered_files(awkward_data))
+    assert_rows(loads.load_replay(spark, awkward_data), expected)
+
+
 def test_few_changes_are_merged_without_shuffling_the_table(spark):
     table = materialize(spark.range(100_000).selectExpr("id", "string(id) AS v"))
     changes = materialize(spark.range(-1, 1, numPartitions=1).selectExpr("id", "'new' AS v"))
@@ -106,3 +118,27 @@ def test_hub_artists_bring_in_no_cross_join(spark, awkward_data):
     plan = final_plan(related_genres(spark, awkward_data))
     assert "bit_count" in plan
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_a_one_table_load_tells_the_scan_its_files(spark, sample_data):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = final_plan(archived_feed(spark, sample_data, "artist").records())
+    assert re.search(r"PushedFilters: \[In\(file_id.*record_text", plan)
+
+
+def test_headers_are_found_without_sorting_texts(spark, sample_data):
+    records, manifest = read_tables(spark, sample_data, "feed_records", "feed_files")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = final_plan(archive._first_records(records, manifest))
+    assert "WindowGroupLimit" in plan and "record_text" not in plan.partition("Window ")[2]
+
+
+def test_a_fold_has_the_same_aggregates_for_tables_of_any_width(spark, sample_data):
+    def aggregates(width):
+        wanted = f"concat(column_names, array_repeat('other', {width})) AS wanted"
+        chosen = opened.readable.selectExpr("file_id", "file_id AS series", "1 AS turn", wanted)
+        plan = fold_files(opened, chosen)._jdf.queryExecution().executedPlan().toString()
+        return re.findall(r"partial_\w+", plan)
+
+    opened = archived_feed(spark, sample_data, "genre")
+    assert aggregates(0) == aggregates(600) == ["partial_min", "partial_collect_list"]
