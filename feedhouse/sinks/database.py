@@ -1,17 +1,17 @@
 """Keyed tables in a relational database, over JDBC.
 
-Executors write the rows in parallel batches to a staging table. One transaction inside the
-database then swaps or merges them in, so readers never see half a load and a failed load leaves
-the old table as it was.
+Executors write the rows in parallel batches to a new table. One transaction inside the database
+then swaps it in or merges it, so readers never see half a load and a failed load leaves the old
+table as it was.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,19 +60,23 @@ class Database:
             for column, sql_type in self._column_types(layout).items()
         ]
         key = ", ".join(map(quote, layout.key))
-        with self._temporary_table() as successor:
-            self._execute(f"CREATE TABLE {successor} ({', '.join(columns)})")
-            if self.has_table(name):
-                swap = self._flavor.swap(quote(name), successor, quote(_temporary_name()))
+        definition = f"({', '.join(columns)})"
+        with ExitStack() as stack:
+            has_plain_names = all(map(str.isidentifier, layout.names))
+            if has_plain_names and self._flavor.takes_rows_directly(layout):
+                successor = stack.enter_context(self._staged(rows, layout.names, definition))
+                statements = []
             else:
-                swap = [f"RENAME TABLE {successor} TO {quote(name)}"]
-            with self._staged(rows, layout) as staged:
+                successor = stack.enter_context(self._temporary_table(definition))
+                staged = stack.enter_context(self._staged(rows, layout.aliases))
                 values = ", ".join(self._values(staged, layout).values())
-                self._execute(
-                    f"INSERT INTO {successor} SELECT {values} FROM {staged}",
-                    f"ALTER TABLE {successor} ADD PRIMARY KEY ({key})",
-                    *swap,
-                )
+                statements = [f"INSERT INTO {successor} SELECT {values} FROM {staged}"]
+            statements.append(f"ALTER TABLE {successor} ADD PRIMARY KEY ({key})")
+            if self.has_table(name):
+                statements += self._flavor.swap(quote(name), successor, quote(_temporary_name()))
+            else:
+                statements.append(f"RENAME TABLE {successor} TO {quote(name)}")
+            self._execute(*statements)
 
     def merge(self, name: str, rows: DataFrame, layout: Layout, update: bool = True) -> None:
         """Insert the rows with new keys and, unless ``update`` is false, overwrite the others.
@@ -81,7 +85,7 @@ class Database:
         """
         quote = self._flavor.quote
         key = [quote(column) for column in layout.key]
-        with self._staged(rows, layout) as staged:
+        with self._staged(rows, layout.aliases) as staged:
             values = self._values(staged, layout)
             self._execute(self._flavor.merge(quote(name), staged, values, key, update))
 
@@ -129,7 +133,7 @@ class Database:
         return [column for _, column in sorted(parts)]
 
     def _column_types(self, layout: Layout) -> dict[str, str]:
-        return {c.name: self._flavor.column_type(c, c.name in layout.key) for c in layout.columns}
+        return {c.name: self._flavor.column_type(c, layout) for c in layout.columns}
 
     def _values(self, staged: str, layout: Layout) -> dict[str, str]:
         quote = self._flavor.quote
@@ -139,17 +143,17 @@ class Database:
         }
 
     @contextmanager
-    def _staged(self, rows: DataFrame, layout: Layout) -> Iterator[str]:
-        """A temporary table that holds each row exactly once.
+    def _staged(self, rows: DataFrame, names: list[str], definition: str = "") -> Iterator[str]:
+        """A temporary table that holds each row exactly once, in columns called ``names``.
 
         An executor that is lost just after its commit has its task run again. The surplus shows
         in the row count, and the table is then filled afresh.
         """
         with Staging(self._spark) as staging:
-            fixed = staging.keep(rows.toDF(*layout.aliases))
+            fixed = staging.keep(rows.toDF(*names))
             expected = fixed.count()
             for _ in range(STAGING_ATTEMPTS):
-                with self._temporary_table() as table:
+                with self._temporary_table(definition) as table:
                     self._send(fixed, table)
                     if self._number(f"SELECT COUNT(*) FROM {table}") == expected:
                         yield table
@@ -158,12 +162,28 @@ class Database:
 
     def _send(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(batchsize=self._batch_size, numPartitions=self._max_connections)
-        writer.jdbc(self._url, table, "append", self._properties)
+        with self._noticing_refusal():
+            writer.jdbc(self._url, table, "append", self._properties)
 
     @contextmanager
-    def _temporary_table(self) -> Iterator[str]:
+    def _noticing_refusal(self) -> Iterator[None]:
+        """Tell an error that this table causes from one that would meet any table."""
+        try:
+            yield
+        except Py4JJavaError as error:
+            gateway, cause = self._spark.sparkContext._gateway, error.java_exception
+            while cause is not None and not is_instance_of(gateway, cause, "java.sql.SQLException"):
+                cause = cause.getCause()
+            if cause is None or str(cause.getSQLState()).startswith(_PASSING_TROUBLE):
+                raise
+            raise TableRefusedError(cause.getMessage()) from error
+
+    @contextmanager
+    def _temporary_table(self, definition: str = "") -> Iterator[str]:
         name = _temporary_name()
         try:
+            if definition:
+                self._execute(f"CREATE TABLE {self._flavor.quote(name)} {definition}")
             yield self._flavor.quote(name)
         finally:
             if self.has_table(name):
@@ -177,17 +197,15 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self._url, properties))
 
     def _execute(self, *statements: str) -> None:
-        with self._connection() as connection:
+        with self._connection() as connection, self._noticing_refusal():
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
                     connection.createStatement().execute(statement)
                 connection.commit()
-            except Py4JJavaError as error:
+            except Py4JJavaError:
                 connection.rollback()
-                if str(error.java_exception.getSQLState()).startswith(_PASSING_TROUBLE):
-                    raise
-                raise TableRefusedError(error.java_exception.getMessage()) from error
+                raise
 
     def _number(self, query: str) -> int:
         with self._connection() as connection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from feedhouse.layout import TableColumn
+from feedhouse.layout import Layout, TableColumn
 
 
 class SqlFlavor:
@@ -13,7 +13,6 @@ class SqlFlavor:
     quote_mark = '"'
     long_text = "CLOB"
     longest_varchar = 32672
-    key_varchar = 32672
     # Derby measures text in UTF-16 units, of which a character takes up to two.
     units_per_character = 2
     column_types = {
@@ -27,13 +26,18 @@ class SqlFlavor:
         mark = self.quote_mark
         return mark + name.replace(mark, mark * 2) + mark
 
-    def column_type(self, column: TableColumn, is_key: bool) -> str:
+    def column_type(self, column: TableColumn, layout: Layout) -> str:
         if column.spark_type != "string":
             return self.column_types.get(column.spark_type, column.spark_type.upper())
         length = (column.max_length or 0) * self.units_per_character
         if 0 < length <= self.longest_varchar:
             return f"VARCHAR({length})"
-        return f"VARCHAR({self.key_varchar})" if is_key else self.long_text
+        return f"VARCHAR({self.longest_varchar})" if column.name in layout.key else self.long_text
+
+    def takes_rows_directly(self, layout: Layout) -> bool:
+        """Spark sends Derby a null text as a CLOB, which a VARCHAR column does not accept."""
+        nullable = (column for column in layout.columns if column.name not in layout.key)
+        return not any(self.column_type(c, layout).startswith("VARCHAR") for c in nullable)
 
     def convert(self, value: str, column_type: str) -> str:
         """Bring a staged value to its column's type."""
@@ -57,21 +61,45 @@ class SqlFlavor:
 
 
 class MySqlFlavor(SqlFlavor):
-    """MySQL and MariaDB."""
+    """MySQL 8 with InnoDB."""
 
     quote_mark = "`"
     long_text = "LONGTEXT"
     longest_varchar = 4000
-    key_varchar = 768
     units_per_character = 1
     column_types = {"timestamp_ntz": "DATETIME", "binary": "LONGBLOB"}
+    key_bytes = 3072
+    # The most that any number, date or time takes, which is as a DECIMAL of 38 digits.
+    fixed_key_bytes = 18
+    bytes_per_unit = {"string": 4, "binary": 1}
+    # Binary and NO PAD, so that 'NA', 'na' and 'NA ' are three keys.
+    key_collation = "utf8mb4_0900_bin"
+
+    def column_type(self, column: TableColumn, layout: Layout) -> str:
+        is_text = column.spark_type == "string"
+        if (length := self._key_lengths(layout).get(column.name)) is None:
+            declared = super().column_type(column, layout)
+            return f"{declared} CHARACTER SET utf8mb4" if is_text else declared
+        if is_text:
+            return f"VARCHAR({length}) CHARACTER SET utf8mb4 COLLATE {self.key_collation}"
+        return f"VARBINARY({length})"
+
+    def _key_lengths(self, layout: Layout) -> dict[str, int]:
+        """Share a key's bytes among its texts. What a short one does not need goes to the rest."""
+        key = [column for column in layout.columns if column.name in layout.key]
+        wishes = sorted(
+            ((column.max_length or self.key_bytes) * unit, unit, column.name)
+            for column in key
+            if (unit := self.bytes_per_unit.get(column.spark_type))
+        )
+        lengths, left = {}, self.key_bytes - self.fixed_key_bytes * (len(key) - len(wishes))
+        for wish, unit, name in wishes:
+            lengths[name] = min(wish, left // (len(wishes) - len(lengths))) // unit
+            left -= lengths[name] * unit
+        return lengths
 
-    def column_type(self, column: TableColumn, is_key: bool) -> str:
-        declared = super().column_type(column, is_key)
-        if column.spark_type != "string":
-            return declared
-        # The default collation would make one key of 'NA' and 'na'.
-        return f"{declared} CHARACTER SET utf8mb4" + (" COLLATE utf8mb4_bin" if is_key else "")
+    def takes_rows_directly(self, layout: Layout) -> bool:
+        return True
 
     def convert(self, value: str, column_type: str) -> str:
         return value
@@ -93,7 +121,11 @@ class MySqlFlavor(SqlFlavor):
         )
 
 
-FLAVORS = {"derby": SqlFlavor, "mysql": MySqlFlavor, "mariadb": MySqlFlavor}
+class MariaDbFlavor(MySqlFlavor):
+    key_collation = "utf8mb4_nopad_bin"
+
+
+FLAVORS = {"derby": SqlFlavor, "mysql": MySqlFlavor, "mariadb": MariaDbFlavor}
 
 
 def flavor_of(url: str) -> SqlFlavor:

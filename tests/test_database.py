@@ -1,10 +1,13 @@
 """The database sink, on an embedded database inside the session's own JVM."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from feedhouse import Database, Layout, LoadPolicy, TableColumn, ingest_inbox
+from feedhouse import Database, Layout, Ledger, LoadPolicy, TableColumn, ingest_inbox
+from feedhouse.plans import loads
 from feedhouse.sinks.database import TableRefusedError, embedded_database
 from feedhouse.sinks.sql_flavors import flavor_of
+from tests.support.awkward import START, write_tables
 from tests.support.checks import assert_rows, rows_of
 from tests.support.feed_files import deliver, feed_text, increment, outcomes
 
@@ -87,10 +90,68 @@ def test_a_load_keeps_the_database_equal_to_the_warehouse(spark, tmp_path, wareh
     assert_rows(database.read("t", warehouse.layouts()["t"]), rows_of(warehouse.read("t")))
 
 
+def test_rows_are_sent_once_in_batches_of_a_thousand(spark, database, monkeypatch):
+    options, execute, batch_sizes, statements = DataFrameWriter.options, Database._execute, [], []
+
+    def noting_options(writer, **given):
+        batch_sizes.append(given["batchsize"])
+        return options(writer, **given)
+
+    monkeypatch.setattr(DataFrameWriter, "options", noting_options)
+    monkeypatch.setattr(Database, "_execute", lambda *a: statements.extend(a[1:]) or execute(*a))
+    database.replace("t", spark.range(2500), Layout((ID,), ("id",)))
+    assert batch_sizes == [1000]
+    assert not any(statement.startswith("INSERT") for statement in statements)
+    assert database.read("t", Layout((ID,), ("id",))).count() == 2500
+
+
+def test_a_failed_write_fails_only_its_table(spark, tmp_path, warehouse, database, monkeypatch):
+    send = Database._send
+
+    def send_a_null_key(self, rows, name):
+        nulled = rows.withColumn("id", rows.id + None)
+        send(self, nulled if "cursed" in rows.columns else rows, name)
+
+    monkeypatch.setattr(Database, "_send", send_a_null_key)
+    files = {"1/t": feed_text("1|a"), "1/u": feed_text("1|1", columns="id|cursed", types="INT|INT")}
+    inbox = deliver(tmp_path / "in", files)
+    ingest_inbox(spark, inbox, warehouse, policy=LoadPolicy(database=database))
+    assert outcomes(warehouse) == {"1/t": (None, 1, 0), "1/u": ("write_error", 0, 0)}
+    assert "NULL" in Ledger(warehouse).entries().where("file_name = 'u'").first().detail
+    assert database.tables() == ["t"]
+
+
+def test_the_jobs_report_a_refused_table(spark, tmp_path):
+    header = {"columns": "genre_id|artist_id|is_primary", "key": "genre_id|artist_id"}
+    text = feed_text("1|2|1", types="BIGINT|BIGINT|DECIMAL(38)", **header).decode()
+    folder = write_tables(
+        tmp_path,
+        feed_files=[(1, 1, "genre_artist", START)],
+        feed_records=[(number, 1, record) for number, record in enumerate(text.split("\x02\n"))],
+    )
+    with pytest.raises(TableRefusedError, match="DECIMAL"):
+        loads.load_database_replace(spark, folder)
+    (row,) = loads.load_jdbc_sink(spark, folder).collect()
+    assert (row.table_name, row.status) == ("genre_artist", "refused") and "DECIMAL" in row.detail
+
+
+def test_mysql_keys_share_the_index_and_keep_trailing_blanks():
+    a, b = (TableColumn(name, "TEXT", "string") for name in "ab")
+    layout = Layout((ID, TEXT, a, b), ("id", TEXT.name, "a", "b"))
+    mysql, mariadb = flavor_of("jdbc:mysql:catalog"), flavor_of("jdbc:mariadb:catalog")
+    assert [mysql.column_type(column, layout) for column in layout.columns] == [
+        "BIGINT",
+        *(f"VARCHAR({n}) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin" for n in (3, 380, 380)),
+    ]
+    assert mariadb.column_type(a, Layout((a, b), ("a",))) == (
+        "VARCHAR(768) CHARACTER SET utf8mb4 COLLATE utf8mb4_nopad_bin"
+    )
+
+
 def test_mysql_statements():
     mysql = flavor_of("jdbc:mysql://db.example/catalog")
     assert mysql.quote("a`b") == "`a``b`"
-    assert mysql.column_type(TEXT, is_key=False) == "VARCHAR(3) CHARACTER SET utf8mb4"
+    assert mysql.column_type(TEXT, LAYOUT) == "VARCHAR(3) CHARACTER SET utf8mb4"
     assert mysql.swap("t", "new", "old") == ["RENAME TABLE t TO old, new TO t", "DROP TABLE old"]
     assert mysql.merge("t", "s", {"id": "s.c0", "v": "s.c1"}, ["id"], update=True) == (
         "INSERT INTO t (id, v) SELECT s.c0, s.c1 FROM s "

@@ -75,4 +75,5 @@ def test_job_on_large_files(result_of, data_dir, large_files, job):
 
 def test_all_tables_survive_a_database_round_trip(spark, sample_data):
     expected = expected_deliveries.ingest_inbox_tables(delivered_files(sample_data))
-    assert_rows(loads.load_jdbc_sink(spark, sample_data), expected)
+    described = loads.load_jdbc_sink(spark, sample_data)
+    assert_rows(described, ((*row, "loaded", None) for row in expected))
