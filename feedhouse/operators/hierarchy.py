@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import literal
-from feedhouse.storage import Staging
+from feedhouse.operators.components import connected_components
+from feedhouse.storage import Staging, materialize
 
 HOPS = 3
 
+_IS_AWAITED = "coalesce(next, node) = start AND next IS NOT NULL"
+
 
 def walk_up(nodes: DataFrame, id_column: str, parent: str, label: str | None = None) -> DataFrame:
     """The whole walk from each ``node``; ids must be unique and not null.
@@ -58,20 +61,35 @@ def with_parentage(walks: DataFrame, separator: str = " --> ") -> DataFrame:
     return define(walks, parentage=f"if(array_max(labels) IS NULL, NULL, {joined})")
 
 
-def anchorage(walks: DataFrame) -> DataFrame:
-    """Each ``node``'s ``status``, ``depth`` and ``top_id``.
+def anchorage(nodes: DataFrame, id_column: str, parent: str) -> DataFrame:
+    """Each ``node``'s ``status``, ``top_id`` and ``depth``, the length of its walk.
 
-    The top is the root, the missing parent, or the lowest id on the cycle.
+    The top is the root, the missing parent, or the lowest id on the cycle. No paths are built, so
+    a row costs the same at any depth. Walks into a cycle are taken again as far as its edge.
     """
-    cycle = "slice(path, int(array_position(path, next)), size(path))"
-    return walks.selectExpr(
-        "node",
-        """CASE WHEN ending = 'root' THEN 'rooted' WHEN ending = 'missing' THEN 'dangling'
-                WHEN next = node THEN 'on_cycle' ELSE 'below_cycle' END AS status""",
-        f"""CASE ending WHEN 'root' THEN element_at(path, -1) WHEN 'missing' THEN next
-                        ELSE array_min({cycle}) END AS top_id""",
-        "size(path) AS depth",
-    )
+    edges = nodes.selectExpr(f"{id_column} AS node", f"{parent} AS next")
+    with Staging(nodes.sparkSession) as staging:
+        ended, circling = _climb(staging, edges)
+        anchored = ended.selectExpr(
+            "node",
+            "if(next IS NULL, 'rooted', 'dangling') AS status",
+            "coalesce(next, last) AS top_id",
+            "int(depth) AS depth",
+        )
+        if circling.isEmpty():
+            return materialize(anchored)
+        reached = circling.selectExpr("next AS node").distinct()
+        cycles = connected_components(edges.join(reached, "node", "left_semi").toDF("a", "b"))
+        tails = edges.join(circling, "node", "left_semi").join(cycles, "node", "left")
+        cut_open = tails.selectExpr("node", "if(component IS NULL, next, NULL) AS next")
+        entered, _ = _climb(staging, cut_open)
+        looped = entered.join(cycles.withColumnRenamed("node", "last"), "last").selectExpr(
+            "node",
+            "if(node = last, 'on_cycle', 'below_cycle')",
+            "component",
+            "int(depth - 1 + component_size)",
+        )
+        return materialize(anchored.union(looped))
 
 
 def common_ancestors(members: DataFrame, walks: DataFrame, group: str) -> DataFrame:
@@ -94,6 +112,32 @@ def common_ancestors(members: DataFrame, walks: DataFrame, group: str) -> DataFr
     )
 
 
+def _climb(staging: Staging, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The walks that end, with their ``last`` node, ``depth`` and ``next``, and those that do not.
+
+    The set of nodes that open walks wait for shrinks with every pass, until it is exactly the
+    nodes on cycles. Depths are doubles, since on a cycle they grow without end.
+    """
+    open_walks = edges.selectExpr("node", "node AS last", "1D AS depth", "next")
+    finished, awaited, awaited_before = [], None, -1
+    while awaited not in (0, awaited_before):
+        everything = reduce(DataFrame.union, finished, open_walks)
+        known = everything.selectExpr("node AS start", "struct(last, depth, next) AS onward")
+        for _ in range(HOPS):
+            open_walks = open_walks.join(known, F.expr(_IS_AWAITED), "left").selectExpr(
+                "node",
+                "coalesce(onward.last, last) AS last",
+                "depth + coalesce(onward.depth, 0) AS depth",
+                "if(start IS NULL, next, onward.next) AS next",
+                "onward.next IS NULL AS has_ended",
+            )
+        walks = staging.keep(open_walks)
+        finished.append(walks.where("has_ended").drop("has_ended"))
+        open_walks = walks.where("NOT has_ended").drop("has_ended")
+        awaited_before, awaited = awaited, open_walks.select("next").distinct().count()
+    return reduce(DataFrame.union, finished), open_walks
+
+
 def _continue_along(walks: DataFrame, everything: DataFrame) -> DataFrame:
     """Append to each walk, ``HOPS`` times, the known walk of the node that it waits for.
 
@@ -101,9 +145,8 @@ def _continue_along(walks: DataFrame, everything: DataFrame) -> DataFrame:
     pile up in one task. A walk that runs into a cycle is cut at its first repeated id.
     """
     known = everything.selectExpr("node AS start", "struct(path, labels, next) AS onward")
-    is_awaited = F.expr("coalesce(next, node) = start AND next IS NOT NULL")
     for _ in range(HOPS):
-        walks = walks.join(known, is_awaited, "left").selectExpr(
+        walks = walks.join(known, F.expr(_IS_AWAITED), "left").selectExpr(
             "node",
             "if(start IS NULL, path, concat(path, onward.path)) AS path",
             "if(start IS NULL, labels, concat(labels, onward.labels)) AS labels",

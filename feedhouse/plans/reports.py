@@ -7,99 +7,118 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.catalog import affinity, audits, reports
 from feedhouse.operators.hierarchy import anchorage, closure
 from feedhouse.sources.tables import read_table, read_tables
+from feedhouse.storage import tidy
 
 CATALOG = ("artist", "genre_artist", "genre")
 ARTISTS = ("artist", "genre_artist")
 GENRES = ("genre", "genre_artist")
 
 
+@tidy
 def report_placeholder_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artists that are placeholders rather than real acts."""
     return reports.placeholder_artists(read_table(spark, data_dir, "artist"))
 
 
+@tidy
 def report_artists_by_parent_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """List real artists with their main genre and that genre's parent."""
     return reports.artists_by_parent_genre(*read_tables(spark, data_dir, *CATALOG))
 
 
+@tidy
 def report_artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct artists of each genre name that has any."""
     return reports.artists_per_genre(*read_tables(spark, data_dir, *GENRES))
 
 
+@tidy
 def report_artists_per_genre_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct artists per genre name, ignoring case and accents."""
     return reports.artists_per_folded_genre(*read_tables(spark, data_dir, *GENRES))
 
 
+@tidy
 def report_artists_per_genre_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct artists per fully qualified genre."""
     return reports.artists_per_genre_path(*read_tables(spark, data_dir, *GENRES))
 
 
+@tidy
 def approx_artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct artists of each genre name and of the whole catalog."""
     return reports.estimate_artists_per_genre(*read_tables(spark, data_dir, *GENRES))
 
 
+@tidy
 def report_avg_genres_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean number of genre links among the artists that have any."""
     return reports.average_genres_per_artist(*read_tables(spark, data_dir, *ARTISTS))
 
 
+@tidy
 def genres_per_artist_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many genres artists have, for real acts and placeholders separately."""
     return reports.genres_per_artist_histogram(*read_tables(spark, data_dir, *ARTISTS))
 
 
+@tidy
 def report_duplicate_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the genre names that stand under more than one id."""
     return reports.duplicate_genre_names(read_table(spark, data_dir, "genre"))
 
 
+@tidy
 def report_duplicate_genre_names_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the genre names that repeat once case and accents are ignored."""
     return reports.duplicate_folded_genre_names(read_table(spark, data_dir, "genre"))
 
 
+@tidy
 def report_genre_parentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each genre's whole line of parents."""
     return reports.genre_parentage(read_table(spark, data_dir, "genre"))
 
 
+@tidy
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the genre tree into one row per genre and ancestor."""
     walks = reports.genre_walks(read_table(spark, data_dir, "genre"))
     return closure(walks).toDF("genre_id", "ancestor_id", "lvl")
 
 
+@tidy
 def hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each genre its top and depth, and flag those under a missing parent or a cycle."""
-    walks = reports.genre_walks(read_table(spark, data_dir, "genre"))
-    return anchorage(walks).withColumnRenamed("node", "genre_id")
+    genre = read_table(spark, data_dir, "genre")
+    return anchorage(genre, "genre_id", "parent_id").withColumnRenamed("node", "genre_id")
 
 
+@tidy
 def genre_subtree_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct artists of each genre together with everything below it."""
     return reports.subtree_artists(*read_tables(spark, data_dir, *GENRES))
 
 
+@tidy
 def artist_common_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each artist the most specific genre that covers all of its genres."""
     return affinity.common_genres(*read_tables(spark, data_dir, *GENRES))
 
 
+@tidy
 def related_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each genre the five that share the most real artists with it."""
     return affinity.related_genres(*read_tables(spark, data_dir, *CATALOG))
 
 
+@tidy
 def catalog_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the references between the three tables."""
     return audits.orphans(*read_tables(spark, data_dir, *CATALOG))
 
 
+@tidy
 def primary_genre_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why real artists are missing from the parent-genre report or repeat in it."""
     return audits.main_genre_problems(*read_tables(spark, data_dir, *CATALOG))

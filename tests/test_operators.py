@@ -112,7 +112,15 @@ def test_walks_have_no_depth_limit(spark):
         (node, "on_cycle" if node < 300 else "below_cycle", 0, max(node + 1, 300))
         for node in range(1200)
     ]
-    assert_rows(anchorage(walk_up(chain, "id", "parent")), expected)
+    assert_rows(anchorage(chain, "id", "parent"), expected)
+    walks = walk_up(chain, "id", "parent").selectExpr("node", "ending", "size(path)")
+    assert_rows(walks, [(node, "cycle", depth) for node, *_, depth in expected])
+
+
+def test_a_chain_too_long_for_paths_is_audited(spark):
+    chain = spark.range(100_000).selectExpr("id", "id - 1 AS parent")
+    expected = ((node, "dangling", -1, node + 1) for node in range(100_000))
+    assert_rows(anchorage(chain, "id", "parent"), expected)
 
 
 def test_components_of_long_chains_and_stars(spark):
