@@ -18,6 +18,13 @@ from feedhouse.storage import materialize
 # Names that say the name is not known. Records that share one are no likelier to be one act.
 UNKNOWN_NAMES = sorted({"none", "unknown", *map(str.lower, COMMON_NULL_WORDS)})
 
+# A name that more records bear than this is no evidence by itself.
+RARE_NAME_RECORDS = 5
+# A genre ties namesakes if fewer pairs of them than this would share it by chance.
+MAX_CHANCE_PAIRS = 0.05
+# A genre's share of a smaller catalog says too little, and is taken as of one this large.
+MIN_CATALOG_ARTISTS = 1000
+
 
 @dataclass(frozen=True)
 class MergedCatalog:
@@ -33,15 +40,19 @@ def identity_groups(artist: DataFrame) -> DataFrame:
 
     Names are compared regardless of case and accents. ``group_id`` is the group's lowest id.
     """
-    return _tied(real_artists(artist).withColumn("spelling", fold_name("name")))
+    spelled = real_artists(artist).withColumn("spelling", fold_name("name"))
+    return _tied(_ties(spelled, "spelling", "view_url"))
 
 
 def merge_duplicates(artist: DataFrame, links: DataFrame) -> MergedCatalog:
     """Keep one record per act and move the other records' genre links to it.
 
-    Records are one act if they share an address, or a name regardless of case, accents and
-    blanks. Merging is destructive, so placeholders are left alone, and a name is no evidence if
-    a placeholder bears it or it only says that the name is unknown. The most complete record is
+    Records are one act if they share an address. Those that share a name, regardless of case,
+    accents and blanks, are one act if the name is rare and they have no two addresses, or if they
+    share a genre too small for so many namesakes to meet in it by chance.
+
+    Merging is destructive, so placeholders are left alone, and a name is no evidence if a
+    placeholder bears it or it only says that the name is unknown. The most complete record is
     kept, and of equals the oldest id. A moved link is a main link if any of its copies was.
     """
     spelled = spread(artist, "artist_id").withColumn("spelling", _loose_spelling("name"))
@@ -49,7 +60,8 @@ def merge_duplicates(artist: DataFrame, links: DataFrame) -> MergedCatalog:
     candidates = join_summary(
         spelled.where("NOT is_actual_artist <=> 0"), generic.distinct(), ["spelling"], "left"
     ).withColumn("spelling", F.expr("if(is_generic, NULL, spelling)"))
-    members = _tied(candidates).join(artist, "artist_id")
+    evidence = _evidence(materialize(candidates.select("artist_id", "spelling", "view_url")), links)
+    members = _tied(materialize(evidence)).join(artist, "artist_id")
     shortcomings = "struct(name IS NULL, NOT is_actual_artist <=> 1, view_url IS NULL, artist_id)"
     keepers = members.groupBy("group_id").agg(
         F.expr(f"min_by(artist_id, {shortcomings}) AS kept_artist_id")
@@ -72,10 +84,32 @@ def _loose_spelling(name: str) -> Column:
     return F.when(~spelling.isin(UNKNOWN_NAMES), spelling)
 
 
-def _tied(artists: DataFrame) -> DataFrame:
-    ties = (
-        artists.selectExpr("artist_id", "posexplode(array(spelling, view_url)) AS (kind, text)")
+def _evidence(records: DataFrame, links: DataFrame) -> DataFrame:
+    """The ties between ``records`` that are strong enough to merge them."""
+    names = records.where("spelling != ''").groupBy("spelling").agg(
+        F.count("*").alias("bearers"), F.expr("min(view_url) <=> max(view_url) AS one_address")
+    )
+    named = join_summary(records, names.where("bearers > 1"), ["spelling"], "left")
+    rare_name = f"if(bearers <= {RARE_NAME_RECORDS} AND one_address, spelling, NULL)"
+
+    pairs = links.select("artist_id", "genre_id").distinct()
+    namesakes = named.where("bearers > 1").join(pairs, "artist_id")
+    in_genres = join_summary(namesakes, pairs.groupBy("genre_id").count(), ["genre_id"])
+    artists = max(records.count(), MIN_CATALOG_ARTISTS)
+    chance_pairs = f"count / {artists} * bearers * (bearers - 1) / 2"
+    by_genre = in_genres.where(f"{chance_pairs} < {MAX_CHANCE_PAIRS}").selectExpr(
+        "artist_id", "concat('genre ', genre_id, ' ', spelling)"
+    )
+    return _ties(named, rare_name, "view_url").union(by_genre)
+
+
+def _ties(artists: DataFrame, *texts: str) -> DataFrame:
+    return (
+        artists.selectExpr("artist_id", f"posexplode(array({', '.join(texts)})) AS (kind, text)")
         .where("text != ''")
         .selectExpr("artist_id AS node", "concat(kind, text) AS tie")
     )
+
+
+def _tied(ties: DataFrame) -> DataFrame:
     return connected_components(star_edges(ties)).toDF("artist_id", "group_id", "group_size")

@@ -9,17 +9,13 @@ from feedhouse.catalog.affinity import sound_links
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.names import fold_name
 from feedhouse.operators.components import connected_components
-from feedhouse.operators.cooccurrence import top_cooccurring
+from feedhouse.operators.cooccurrence import cooccurring
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordering import top_per_group
 from feedhouse.storage import materialize
 
-# A genre's closest neighbour is sought among those with which it shares the most artists.
-NEIGHBOURS = 10
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
-# Genres join into groups, and then groups into larger ones. A third level changes next to nothing.
-LEVELS = 2
 
 
 def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
@@ -27,8 +23,9 @@ def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
 
     ``affinity`` is the G statistic of two genres' shared artists against the number expected by
     chance, so a catch-all genre is close to nothing. Every genre starts as a group of its own. A
-    group joins the one it has most affinity with, unless it has more with itself. The number of
-    groups need not be chosen, and stray links between scenes cannot chain them together.
+    group joins the one it has most affinity with, unless it has more with itself, and this repeats
+    until no group moves. The number of groups need not be chosen, and stray links between scenes
+    cannot chain them together. Artists with hundreds of genres cannot tie two of them alone.
 
     ``repeats_name`` marks a genre whose name another in its group has too, a likely duplicate.
     ``suggested_parent_id`` is set if most of the group lies under a parent that this genre does
@@ -36,8 +33,12 @@ def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
     """
     affinities = materialize(_affinities(genre, links))
     groups = genre.selectExpr("genre_id", "genre_id AS group_id")
-    for _ in range(LEVELS):
-        groups = materialize(_join_groups(groups, affinities))
+    while not (moves := materialize(_moves(groups, affinities))).isEmpty():
+        joined = connected_components(moves).withColumnRenamed("node", "group_id")
+        regrouped = groups.join(joined, "group_id", "left")
+        groups = materialize(
+            regrouped.selectExpr("genre_id", "coalesce(component, group_id) AS group_id")
+        )
     closest = top_per_group(affinities, ["item"], [F.desc("affinity"), "other"], 1).selectExpr(
         "item AS genre_id", "other AS closest_genre_id", "double(affinity) AS affinity"
     )
@@ -47,9 +48,7 @@ def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
 def _affinities(genre: DataFrame, links: DataFrame) -> DataFrame:
     pairs = materialize(sound_links(links, genre)).toDF("owner", "item")
     artists = pairs.select("owner").distinct().count()
-    neighbours = define(
-        top_cooccurring(pairs, NEIGHBOURS), expected=f"owners / {artists} * other_owners"
-    )
+    neighbours = define(cooccurring(pairs), expected=f"owners / {artists} * other_owners")
     statistic = "2 * (shared * ln(shared / expected) - shared + expected)"
     scored = neighbours.where("shared > expected").selectExpr(
         "item", "other", f"CAST({statistic} AS decimal(18, 3)) AS affinity"
@@ -57,18 +56,14 @@ def _affinities(genre: DataFrame, links: DataFrame) -> DataFrame:
     return scored.where(f"affinity > {SIGNIFICANT}")
 
 
-def _join_groups(groups: DataFrame, affinities: DataFrame) -> DataFrame:
+def _moves(groups: DataFrame, affinities: DataFrame) -> DataFrame:
     between = (
         affinities.join(groups.toDF("item", "a"), "item")
         .join(groups.toDF("other", "b"), "other")
         .groupBy("a", "b")
         .agg(F.sum("affinity").alias("affinity"))
     )
-    edges = top_per_group(between, ["a"], [F.desc("affinity"), "b"], 1).where("a != b")
-    joined = connected_components(edges).withColumnRenamed("node", "group_id")
-    return groups.join(joined, "group_id", "left").selectExpr(
-        "genre_id", "coalesce(component, group_id) AS group_id"
-    )
+    return top_per_group(between, ["a"], [F.desc("affinity"), "b"], 1).where("a != b")
 
 
 def _with_hints(members: DataFrame) -> DataFrame:

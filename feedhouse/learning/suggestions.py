@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordering import scan_in_order, top_per_group
 from feedhouse.storage import materialize
 
-# The size of the model: how many nearest genres vote on behalf of each genre.
+# How far into a genre's list of neighbours the votes go at first, and how much further each time.
 NEIGHBOURS = 10
+DEEPER = 8
 # Votes are counted in millionths.
 VOTE_SCALE = 1_000_000
 # An artist with very many genres needs very many offers. They are made in blocks of this size.
@@ -23,20 +26,11 @@ def suggest_genres(pairs: DataFrame, genre: DataFrame, count: int = 5) -> DataFr
 
     ``pairs`` holds distinct, materialized (artist_id, genre_id) of existing genres. Each of an
     artist's genres votes for its neighbours with the share of its artists that have them too.
-    Where that gives too few, the most linked genres follow, so an artist gets fewer than
-    ``count`` only if no more exist.
+    The nearest neighbours come first, and for an artist that runs short the lists are read to their
+    end. Only then do the most linked genres follow, so an artist gets fewer than ``count`` only if
+    no more exist.
     """
-    neighbours = top_cooccurring(pairs.toDF("owner", "item"), NEIGHBOURS).selectExpr(
-        "item AS genre_id", "other", f"shared * {VOTE_SCALE} div owners AS score"
-    )
-    votes = join_summary(pairs, neighbours, ["genre_id"]).select("artist_id", "other", "score")
-    offers = (
-        pairs.selectExpr("artist_id", "genre_id", "NULL AS score")
-        .union(votes)
-        .groupBy("artist_id", "genre_id")
-        .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_linked"))
-    )
-    learned = materialize(_best(offers.where("NOT is_linked"), count))
+    learned = _learned(pairs, count)
     taken = pairs.union(learned.select(*pairs.columns))
     fillers = _popular_offers(pairs, learned, genre, count).join(taken, pairs.columns, "left_anti")
     return learned.select("artist_id", "place", "genre_id").union(
@@ -46,6 +40,32 @@ def suggest_genres(pairs: DataFrame, genre: DataFrame, count: int = 5) -> DataFr
     )
 
 
+def _learned(pairs: DataFrame, count: int) -> DataFrame:
+    """Each artist's best genres by votes, from lists read deep enough to give it ``count``."""
+    settled, asking, depth = [], pairs, NEIGHBOURS
+    while True:
+        neighbours = materialize(top_cooccurring(pairs.toDF("owner", "item"), depth).selectExpr(
+            "item AS genre_id", "other", "place", f"shared * {VOTE_SCALE} div owners AS score"
+        ))
+        votes = asking.join(neighbours, "genre_id").select("artist_id", "other", "score")
+        offers = (
+            asking.selectExpr("artist_id", "genre_id", "NULL AS score")
+            .union(votes)
+            .groupBy("artist_id", "genre_id")
+            .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_linked"))
+        )
+        best = materialize(_best(offers.where("NOT is_linked"), count))
+        with_more = asking.join(neighbours.where(f"place = {depth}"), "genre_id", "left_semi")
+        served = best.where(f"place = {count}")
+        short = materialize(
+            with_more.select("artist_id").distinct().join(served, "artist_id", "left_anti")
+        )
+        if short.isEmpty():
+            return reduce(DataFrame.unionByName, settled, best)
+        settled.append(best.join(short, "artist_id", "left_anti"))
+        asking, depth = pairs.join(short, "artist_id", "left_semi"), depth * DEEPER
+
+
 def _best(offers: DataFrame, count: int) -> DataFrame:
     return top_per_group(offers, ["artist_id"], [F.desc("score"), "genre_id"], count)
 

@@ -23,6 +23,11 @@ from feedhouse.storage import materialize
 HUB_ITEMS = 512
 MASK_BITS = 63
 
+# How many of a hub's richest masks set the score that the others have to reach.
+CHAMPIONS = 32
+
+_SHARED = "ordinary + bit_count(mask & other_mask)"
+
 
 def top_cooccurring(links: DataFrame, count: int, hub_items: int = HUB_ITEMS) -> DataFrame:
     """Rank, for each ``item`` of the distinct ``links`` (owner, item), the ``other`` items.
@@ -31,25 +36,39 @@ def top_cooccurring(links: DataFrame, count: int, hub_items: int = HUB_ITEMS) ->
     and both items' own numbers, ``owners`` and ``other_owners``. Ties go to the lower id.
     ``links`` is read several times and should be materialized.
     """
-    degrees = links.groupBy("owner").count().where(f"count > {hub_items}")
-    hubs = [row.owner for row in degrees.orderBy(F.desc("count"), "owner").take(MASK_BITS)]
-    bits = {hub: 1 << rank for rank, hub in enumerate(hubs)}
-    items = _summarize_items(links, bits)
-    ordinary = links.where(~F.col("owner").isin(hubs))
-    counted = _count_pairs(ordinary, degrees if len(hubs) == MASK_BITS else None, hub_items)
+    hubs, items, counted = _count_ordinary(links, hub_items)
     if hubs:
         items = materialize(items)
-        candidates = define(_candidates_through_hubs(items, len(hubs), count), ordinary="0L")
+        candidates = define(_candidates_through_hubs(items, hubs, count, hub_items), ordinary="0L")
         counted = counted.union(candidates).groupBy("item", "other").agg(
             F.max("ordinary").alias("ordinary")
         )
-        scored = define(_describe(counted, items), shared="ordinary + bit_count(mask & other_mask)")
-        ranked = _rank(scored, count)
+        ranked = _rank(define(_describe(counted, items), shared=_SHARED), count)
     else:
         ranked = _describe(_rank(define(counted, shared="ordinary"), count), items)
     return ranked.select("item", "place", "other", "shared", "owners", "other_owners")
 
 
+def cooccurring(links: DataFrame, hub_items: int = HUB_ITEMS) -> DataFrame:
+    """Like :func:`top_cooccurring`, but unranked: all pairs that share an owner other than a hub.
+
+    ``shared`` counts their hubs too.
+    """
+    _, items, counted = _count_ordinary(links, hub_items)
+    pairs = define(_describe(counted, items), shared=_SHARED)
+    return pairs.select("item", "other", "shared", "owners", "other_owners")
+
+
+def _count_ordinary(links: DataFrame, hub_items: int) -> tuple[int, DataFrame, DataFrame]:
+    """The number of hubs, the items with their masks, and the pairs counted through the rest."""
+    degrees = links.groupBy("owner").count().where(f"count > {hub_items}")
+    hubs = [row.owner for row in degrees.orderBy(F.desc("count"), "owner").take(MASK_BITS)]
+    items = _summarize_items(links, {hub: 1 << rank for rank, hub in enumerate(hubs)})
+    ordinary = links.where(~F.col("owner").isin(hubs))
+    large_owners = degrees if len(hubs) == MASK_BITS else None
+    return len(hubs), items, _count_pairs(ordinary, large_owners, hub_items)
+
+
 def _summarize_items(links: DataFrame, bits: dict[int, int]) -> DataFrame:
     cases = " ".join(f"WHEN {hub} THEN {bit}L" for hub, bit in bits.items())
     bit = f"CASE owner {cases} ELSE 0L END" if bits else "0L"
@@ -78,7 +97,7 @@ def _count_pairs(links: DataFrame, large_owners: DataFrame | None, tile_items: i
     return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "ordinary")
 
 
-def _candidates_through_hubs(items: DataFrame, hub_count: int, count: int) -> DataFrame:
+def _candidates_through_hubs(items: DataFrame, hub_count: int, count: int, tile: int) -> DataFrame:
     """Pairs (item, other) that include each item's top list by shared hubs alone.
 
     Bits are numbered from the largest hub. Within a hub, masks are cut off after that hub's own
@@ -93,17 +112,48 @@ def _candidates_through_hubs(items: DataFrame, hub_count: int, count: int) -> Da
     )
     # One more than asked for, since an item finds itself among the best of its own mask.
     delegates = materialize(top_per_group(members, ["hub", "prefix"], ["item"], count + 1))
-    prefixes = delegates.where("place = 1").select("hub", "prefix")
-    offers = prefixes.join(
-        delegates.selectExpr("hub", "prefix AS other_prefix", "item AS other"), "hub"
-    )
-    by_score = [F.expr("-bit_count(prefix & other_prefix)"), "other"]
-    best = top_per_group(offers, ["hub", "prefix"], by_score, count + 1)
+    best = _best_delegates(delegates, count + 1, tile)
     lists = best.groupBy("hub", "prefix").agg(F.collect_list("other").alias("others"))
     found = join_summary(members, lists, ["hub", "prefix"])
     return found.selectExpr("item", "explode(others) AS other").where("item != other")
 
 
+def _best_delegates(delegates: DataFrame, count: int, tile: int) -> DataFrame:
+    """For each ``hub`` and ``prefix``, the ``count`` delegates, as ``other``, sharing most bits.
+
+    A few champions give each prefix a ``floor`` for its last place. Delegates with fewer bits than
+    that are never looked at. The rest are met in tiles of about ``tile`` rows on either side.
+    Champions and grid are bounded by the mask's bits, so they can be broadcast.
+    """
+    prefixes = delegates.where("place = 1").select("hub", "prefix")
+    others = delegates.selectExpr(
+        "hub", "prefix AS other_prefix", "item AS other", "bit_count(prefix) AS bits"
+    )
+    score = F.expr("bit_count(prefix & other_prefix)")
+    champions = top_per_group(others, ["hub"], [F.desc("bits"), "other"], CHAMPIONS)
+    last_place = F.get(F.sort_array(F.collect_list(score), asc=False), count - 1)
+    floors = prefixes.join(F.broadcast(champions), "hub").groupBy("hub", "prefix").agg(
+        F.coalesce(last_place, F.lit(0)).alias("floor")
+    )
+    blocks = F.expr(f"count(*) div {tile} + 1")
+    grid = F.broadcast(
+        others.groupBy("hub", "bits").agg(blocks.alias("rows"))
+        .join(prefixes.groupBy("hub").agg(blocks.alias("columns")), "hub")
+    )
+    left = floors.join(grid, "hub").where("bits >= floor").selectExpr(
+        "*", "pmod(xxhash64(prefix), columns) AS across", "explode(sequence(0, rows - 1)) AS down"
+    )
+    right = others.join(grid, ["hub", "bits"]).selectExpr(
+        "*", "explode(sequence(0, columns - 1)) AS across", "pmod(xxhash64(other), rows) AS down"
+    )
+    # The inputs are tiny beside their pairs, so adaptive execution must not merge their tasks.
+    tasks = delegates.sparkSession.sparkContext.defaultParallelism
+    on = ["hub", "bits", "across", "down"]
+    offers = left.repartition(tasks, *on).join(right.repartition(tasks, *on), on)
+    contenders = offers.where(score >= F.col("floor"))
+    return top_per_group(contenders, ["hub", "prefix"], [-score, "other"], count)
+
+
 def _describe(pairs: DataFrame, items: DataFrame) -> DataFrame:
     others = items.toDF("other", "other_owners", "other_mask")
     return join_summary(join_summary(pairs, items, ["item"]), others, ["other"])
