@@ -92,15 +92,15 @@ def artists_per_genre_path(genre: DataFrame, links: DataFrame) -> DataFrame:
 def estimate_artists_per_genre(genre: DataFrame, links: DataFrame) -> DataFrame:
     """Estimated distinct artists per genre name and, in a row with ``is_total``, overall.
 
-    Each task sends one small sketch per name instead of its distinct artists.
+    Each task sends one small sketch per name instead of its distinct artists. The total is the
+    union of the names' sketches.
     """
     named = links.join(genre.selectExpr("genre_id", "name AS genre_name"), "genre_id")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("artist_id", HLL_PRECISION))
-    per_name = named.groupBy("genre_name").agg(estimate.alias("artist_estimate"))
-    total = named.agg(estimate.alias("artist_estimate"))
-    return per_name.selectExpr("false AS is_total", "*").union(
-        total.selectExpr("true", "NULL", "artist_estimate")
-    )
+    sketch = F.hll_sketch_agg("artist_id", HLL_PRECISION).alias("sketch")
+    sketches = named.groupBy("genre_name").agg(sketch)
+    return sketches.selectExpr(
+        "false AS is_total", "genre_name", "hll_sketch_estimate(sketch) AS artist_estimate"
+    ).union(sketches.selectExpr("true", "NULL", "hll_sketch_estimate(hll_union_agg(sketch))"))
 
 
 def average_genres_per_artist(artist: DataFrame, links: DataFrame) -> DataFrame:
