@@ -6,6 +6,9 @@ commit file then lists the folders that make up each table::
     tables/<name>/<unique id>/*.parquet
     commits/0000000007.json
 
+A table may be kept in buckets of its key, each a folder of its own. A change then rewrites only
+the buckets that it touches.
+
 Readers follow the highest commit. They never see a half-written table, and a run that dies
 before its commit has changed nothing. Superseded folders are left for readers that still use
 them; :meth:`Warehouse.unused_folders` lists them for the owner of the storage to expire.
@@ -15,11 +18,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedhouse.layout import Layout
@@ -68,6 +72,15 @@ class Warehouse:
         """A table's rows. ``undeclared`` adds the columns stored after those of its layout."""
         return _read(self, self._state["tables"][name], undeclared)
 
+    def bucket_count(self, name: str) -> int:
+        """The number of a table's buckets, or 0 if it is not kept in buckets or does not exist."""
+        return self._state["tables"].get(name, {}).get("buckets", 0)
+
+    def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
+        table = self._state["tables"][name]
+        folders = [folder for folder in table["folders"] if _bucket_at(folder) in buckets]
+        return _read(self, {**table, "folders": folders}, undeclared=False)
+
     def register_views(self) -> None:
         """Make every table a temporary view for ``spark.sql``, with ``_`` for ``-`` in its name."""
         for name in self._state["tables"]:
@@ -77,7 +90,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of superseded versions, of dead runs, and of any run still under way."""
         tables = self._state["tables"].values()
-        in_use = {folder for table in tables for folder in table["folders"]}
+        in_use = {folder.partition("/bucket=")[0] for t in tables for folder in t["folders"]}
         found = (
             f"tables/{table}/{version}"
             for table in list_names(self.spark, f"{self.root}/tables")
@@ -140,6 +153,24 @@ class Transaction:
             "layout": layout and layout.to_dict(),
         }
 
+    def replace_buckets(self, name: str, rows: DataFrame, key: Sequence[str], count: int) -> None:
+        """Replace those of ``count`` buckets in which ``rows`` fall. The others stay as they are.
+
+        If the table did not have this number of buckets, ``rows`` replace all of it.
+        """
+        bucketed = rows.withColumn("bucket", bucket_of(key, count)).hint("rebalance", "bucket")
+        version = self._write(name, bucketed, "bucket")
+        names = list_names(self._warehouse.spark, f"{self._warehouse.root}/{version}")
+        table = self.state["tables"].get(name, {})
+        folders = table["folders"] if table.get("buckets") == count else []
+        folders = [*folders, *(f"{version}/{part}" for part in names if part.startswith("bucket="))]
+        self.state["tables"][name] = {
+            "folders": list({_bucket_at(folder): folder for folder in folders}.values()),
+            "schema": rows.schema.jsonValue(),
+            "layout": None,
+            "buckets": count,
+        }
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
@@ -180,16 +211,25 @@ class Transaction:
             file_system, location = resolve(self._warehouse.spark, folder)
             file_system.delete(location, True)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"tables/{name[:MAX_FOLDER_NAME]}/{uuid.uuid4().hex}"
         self._written.setdefault(name, []).append(f"{self._warehouse.root}/{folder}")
-        rows.write.parquet(f"{self._warehouse.root}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._warehouse.root}/{folder}")
         return folder
 
 
+def bucket_of(key: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(count))
+
+
+def _bucket_at(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _read(warehouse: Warehouse, table: dict, undeclared: bool) -> DataFrame:
     fields = StructType.fromJson(table["schema"]).fields
     if table["layout"] and not undeclared:
         fields = fields[: len(table["layout"]["columns"])]
     paths = [unglobbed(f"{warehouse.root}/{folder}") for folder in table["folders"]]
-    return warehouse.spark.read.schema(StructType(fields)).parquet(*paths)
+    reader = warehouse.spark.read.schema(StructType(fields))
+    return reader.parquet(*paths, recursiveFileLookup="buckets" in table)

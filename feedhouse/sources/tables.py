@@ -25,6 +25,9 @@ SCHEMAS = {
     },
 }
 
+# A backlog is worked off in batches of about this much input, each committed by itself.
+BATCH_BYTES = 64 * 1024**3
+
 KEYS = {
     "artist": ["artist_id"],
     "genre": ["genre_id"],
@@ -40,9 +43,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Follow a table as files are added to it. As a glob, the path may also be a single file."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

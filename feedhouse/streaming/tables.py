@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.deliveries import latest_rows, value_columns
-from feedhouse.operators.joins import salted_join
 from feedhouse.operators.merge import new_rows, upsert
-from feedhouse.sinks.warehouse import Transaction, Warehouse
-from feedhouse.storage import Staging
-from feedhouse.streaming.batches import added_to_totals, drain_once
+from feedhouse.operators.sizes import input_bytes
+from feedhouse.sinks.warehouse import Transaction, Warehouse, bucket_of
+from feedhouse.storage import Staging, list_names, unglobbed
+from feedhouse.streaming.batches import added_to_totals, drain, drain_once
 
 ARTISTS_PER_GENRE = "artists-per-genre"
 
+BUCKET_BYTES = 128 * 1024 * 1024
+MIN_BUCKETS = 8
+
 
 def quarantine_of(table: str) -> str:
     return f"{table}-quarantine"
@@ -33,6 +36,9 @@ def upsert_stream(
 
     The ``version`` columns are stored with each row and a change wins only if its version is
     higher, so late and repeated changes do no harm. Changes with a null key are quarantined.
+
+    The table is kept in buckets of its key, and a batch reads and writes only those it touches.
+    The whole table is rewritten just when it has outgrown its buckets twice over.
     """
     columns = [*value_columns(start, key), *version]
     unversioned = start.withColumns(
@@ -47,7 +53,14 @@ def upsert_stream(
         latest = latest_rows(batch.where(f"NOT ({lacks_key})"), key, columns, version)
         with Staging(warehouse.spark) as staging:
             winners = staging.keep(latest.drop("times_delivered"))
-            transaction.replace(table, upsert(stored, winners, key, only_if=is_newer))
+            buckets = warehouse.bucket_count(table)
+            if (needed := max(MIN_BUCKETS, input_bytes(stored) // BUCKET_BYTES)) > 2 * buckets:
+                buckets = needed
+            else:
+                touched = winners.select(bucket_of(key, buckets)).distinct().collect()
+                stored = warehouse.read_buckets(table, {bucket for (bucket,) in touched})
+            merged = upsert(stored, winners, key, only_if=is_newer)
+            transaction.replace_buckets(table, merged, key, buckets)
         transaction.append(quarantine_of(table), batch.where(lacks_key))
 
     drain_once(changes, warehouse, table, write)
@@ -77,15 +90,19 @@ def append_unseen(
 def count_artists_per_genre(links: DataFrame, genre: DataFrame, warehouse: Warehouse) -> None:
     """Keep the exact numbers of distinct artists, and of main ones, per genre name.
 
-    The state has one entry per name, artist and role, so even a huge genre is spread over all
-    tasks. Only first sightings leave it, and they are added to the stored counts.
+    A first stream reduces each batch to its distinct links and names their genres, in a batch join
+    that adaptive execution can split. A second has one state entry per name, artist and role, so
+    even a huge genre is spread over all tasks, and a batch that the first repeats does no harm.
+    Only first sightings leave it, and they are added to the stored counts.
     """
     names = genre.selectExpr("genre_id", "name AS genre_name")
-    sightings = salted_join(links, names, "genre_id", spread_by="artist_id").selectExpr(
-        "genre_name",
-        "artist_id",
-        "explode(if(is_primary = 1, array(false, true), array(false))) AS as_main",
-    )
+    roles = "explode(if(is_primary = 1, array(false, true), array(false))) AS as_main"
+    spark, folder = warehouse.spark, f"{warehouse.root}/sightings"
+
+    def name_genres(batch: DataFrame, _: int) -> None:
+        with Staging(spark) as staging:
+            distinct = staging.keep(batch.selectExpr("genre_id", "artist_id", roles).distinct())
+            distinct.join(names, "genre_id").drop("genre_id").write.mode("append").parquet(folder)
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         amounts = batch.selectExpr(
@@ -94,4 +111,8 @@ def count_artists_per_genre(links: DataFrame, genre: DataFrame, warehouse: Wareh
         totals = added_to_totals(warehouse, ARTISTS_PER_GENRE, amounts, ["genre_name"])
         transaction.replace(ARTISTS_PER_GENRE, totals)
 
-    drain_once(sightings.dropDuplicates(), warehouse, ARTISTS_PER_GENRE, write)
+    drain(links, warehouse, "sightings", name_genres)
+    if list_names(spark, folder):
+        schema = "genre_name string, artist_id bigint, as_main boolean"
+        sightings = spark.readStream.schema(schema).parquet(unglobbed(folder))
+        drain_once(sightings.dropDuplicates(), warehouse, ARTISTS_PER_GENRE, write)

@@ -12,7 +12,7 @@ from feedhouse.plans import sql, streams
 from feedhouse.sources.feed import ARRIVAL_ORDER
 from feedhouse.sources.tables import SCHEMAS
 from feedhouse.streaming.files import UPLOAD_QUARANTINE, load_arrivals
-from feedhouse.streaming.tables import quarantine_of
+from feedhouse.streaming.tables import MIN_BUCKETS, quarantine_of, upsert_stream
 from tests.support import expected_uploads
 from tests.support.awkward import write_table
 from tests.support.checks import assert_rows, rows_of, run_sql
@@ -22,10 +22,11 @@ from tests.support.sequential import Loader, delivered_files, in_arrival_order,
 
 def forget_last_batch(warehouse: Warehouse) -> None:
     """Make it look as if the stream died after its last batch's writes, before its checkpoint."""
-    (commits,) = Path(warehouse.root).glob("checkpoints/*/commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    assert (streams_run := list(Path(warehouse.root).glob("checkpoints/*/commits")))
+    for commits in streams_run:
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.fixture
@@ -56,6 +57,20 @@ def test_artist_upsert(run_in_parts, awkward_data):
     assert_rows(warehouse.read(quarantine_of("artist")), keyless)
 
 
+def test_a_batch_of_one_key_rewrites_one_bucket(spark, tmp_path, warehouse):
+    start, files = spark.range(200).selectExpr("id", "'old' AS v"), []
+    for version in (1, 2):
+        change = spark.sql(f"SELECT {version}L AS id, 'new' AS v, {version} AS version")
+        change.write.mode("append").parquet(f"{tmp_path}/changes")
+        changes = spark.readStream.schema(change.schema).parquet(f"{tmp_path}/changes")
+        upsert_stream(changes, start, warehouse, "t", ["id"], ["version"])
+        files.append(set(warehouse.read("t").inputFiles()))
+    assert len(files[1]) == MIN_BUCKETS and len(files[1] - files[0]) == 1
+    expected = [(key, "new", key) if key in (1, 2) else (key, "old", None) for key in range(200)]
+    assert_rows(warehouse.read("t"), expected)
+    assert warehouse.unused_folders() == []
+
+
 def test_artists_per_genre(run_in_parts, awkward_data):
     _, final, _ = run_in_parts(streams.stream_artists_per_genre, "genre_artist")
     assert_rows(final, run_sql(awkward_data, sql.statement("stream_artists_per_genre"))[1])
@@ -112,6 +127,7 @@ def test_watching_a_folder(spark, tmp_path, warehouse):
         {"1/t": feed_text("9|stale"), "3/t": increment("2|b")},
     ):
         inbox = deliver(tmp_path / "in box", files)
-        load_arrivals(watch_inbox(spark, inbox), partial(open_inbox, root=inbox), warehouse)
+        arrivals = watch_inbox(spark, inbox, str(tmp_path / "notices"))
+        load_arrivals(arrivals, partial(open_inbox, root=inbox), warehouse)
     assert outcomes(warehouse)["1/t"] == ("stale_delivery", 0, 0)
     assert_rows(warehouse.read("t"), [(1, "a"), (2, "b")])
