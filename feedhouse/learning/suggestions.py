@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.cooccurrence import top_cooccurring
-from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordering import scan_in_order, top_per_group
 from feedhouse.storage import materialize
 
