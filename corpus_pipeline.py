@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from feedhouse import build_session
 from feedhouse.llm import bpe, jobs, line_dedup, mixing, simhash, toxicity
 from feedhouse.llm.documents import pack, read_corpus, unpack
-from feedhouse.storage import Staging
+from feedhouse.storage import Staging, tidy
 
 
+@tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's labels finds toxic. Null and empty texts stay."""
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
+@tidy
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat earlier ones, and count ``n_chars`` anew.
 
@@ -35,11 +37,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return unpack(cleaned, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
 
 
+@tidy
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that with the lowest id. Texts without words are one."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
+@tidy
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row zero to three times, so that the sources weigh 1, 2, 3 in turn, null last.
 
@@ -50,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpack(mixing.mix_sources(rows, weights), {})
 
 
+@tidy
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether they decode to its text. A null text has no tokens."""
     return bpe.round_trip(docs.select("doc_id", "lang", "source", "text")).selectExpr(
@@ -66,6 +71,7 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
