@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from feedhouse.llm.batches import Memo, per_text
 from feedhouse.llm.documents import pack, unpack, workspace
 from feedhouse.llm.lexicon import STEM_MARK, Lexicon
-from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordering import top_per_group
+from feedhouse.operators.sizes import fits_broadcast
 from feedhouse.storage import Staging
 
 # Plain English insults to start from. Labels add to them, and overrule those used harmlessly.
@@ -54,6 +54,9 @@ NOMINEES = 3
 MAX_TERMS = 20_000
 MAX_HARMLESS = 200_000
 
+# Up to a few million labels go to the texts. For more, the texts are shuffled to the labels.
+MAX_BROADCAST_LABEL_BYTES = 16 * 1024 * 1024
+
 _WORD = re.compile(r"[^\W_]+(?:[@$*!][^\W_]+)*")
 _QUOTATION = re.compile(r'("[^"\n]{1,400}"|[“„][^“”\n]{1,400}[“”]|«[^»\n]{1,400}»|\n>[^\n]*)')
 _SENTENCE_END = re.compile(r"\n|[.!?] ")
@@ -132,7 +135,10 @@ def fit_toxicity(
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with workspace(docs.sparkSession) as staging:
         texts = docs.select("doc_id", "text").dropna()
-        labelled = staging.keep(join_summary(texts, known, ["doc_id"]))
+        known = staging.keep(known)
+        if fits_broadcast(known, MAX_BROADCAST_LABEL_BYTES):
+            known = F.broadcast(known)
+        labelled = staging.keep(texts.join(known, "doc_id"))
         examples = staging.keep(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         counts = F.count("*").alias("uses"), F.sum("toxic").alias("toxic_uses")
         vocabulary = staging.keep(_word_uses(examples).groupBy("word").agg(*counts))
