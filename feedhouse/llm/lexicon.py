@@ -2,92 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cached_property
-
-from feedhouse.llm.batches import Memo
+from array import array
+from collections.abc import Callable, Iterable
+from functools import reduce
+from itertools import chain
+from operator import getitem
 
 STEM_MARK = "-"
 
-# The trie's nodes that a word so far could have reached, each with the fewest edits that takes.
-State = frozenset[tuple[int, int]]
+# The automaton is forgotten and built anew when it has grown to about this size.
+MAX_AUTOMATON_BYTES = 64 * 1024 * 1024
+_STATE_BYTES, _MOVE_BYTES = 400, 50
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms must match exactly, since one edit would turn them into ordinary words."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    """Stems and short terms must match exactly: one edit would turn them into ordinary words."""
+    return 0 if len(term) < 5 or term.endswith(STEM_MARK) else 1 if len(term) < 9 else 2
+
+
+class _State(dict):
+    """The next state by character, filled in on demand.
+
+    ``places`` packs the trie's nodes that the word so far reaches, each with the fewest edits.
+    """
+
+    __slots__ = ("places", "match", "move")
+
+    def __init__(self, places: bytes, match: tuple[int, str] | None, move: Callable):
+        self.places, self.match, self.move = places, match, move
+
+    def __missing__(self, char: str) -> _State:
+        return self.setdefault(char, self.move(self.places, char))
 
 
 class Lexicon:
     """The intersection of a trie of terms with a Levenshtein automaton.
 
     One pass over a word compares it with all terms, and leaves a branch as soon as no term below
-    allows the edits made so far. The automaton is made deterministic as words arrive, so most
-    characters cost one lookup. A term that ends in ``-`` is a stem and matches the words that
-    begin with exactly its letters.
+    allows the edits made so far. The automaton is made deterministic as words arrive, so nearly
+    every character costs one lookup. A term that ends in ``-`` is a stem and matches the words that
+    begin with its letters.
     """
 
     def __init__(self, terms: Iterable[str]):
         self._children: list[dict[str, int]] = [{}]
         self._allowance = [0]
         self._term_at: dict[int, str] = {}
+        self._stem_ends: set[int] = set()
         for term in terms:
             self._add(term)
+        self._restart()
 
     def match(self, word: str) -> tuple[int, str] | None:
-        """The fewest edits that make ``word`` a term, and the first such term in the alphabet."""
-        stem = self._stem_of(word)
-        found = [(0, stem)] if stem else []
-        state, moves = self._start, self._moves
-        for char in word:
-            if not (state := moves[state, char]):
-                break
-        for node, edits in state:
-            term = self._term_at.get(node, STEM_MARK)
-            if not term.endswith(STEM_MARK) and edits <= allowed_edits(term):
-                found.append((edits, term))
-        return min(found, default=None)
+        """The fewest edits that make ``word`` a term, and the longest, then first, such term."""
+        if self._size > MAX_AUTOMATON_BYTES:
+            self._restart()
+        return reduce(getitem, word, self._start).match
 
     def _add(self, term: str) -> None:
-        edits, path = 0 if term.endswith(STEM_MARK) else allowed_edits(term), [0]
+        path = [0]
         for char in term:
             path.append(self._children[path[-1]].setdefault(char, len(self._children)))
             if path[-1] == len(self._children):
                 self._children.append({})
                 self._allowance.append(0)
         for node in path:
-            self._allowance[node] = max(self._allowance[node], edits)
+            self._allowance[node] = max(self._allowance[node], allowed_edits(term))
         self._term_at[path[-1]] = term
+        if term.endswith(STEM_MARK):
+            self._stem_ends.add(path[-1])
+
+    def _restart(self) -> None:
+        self._states, self._size = {}, 0
+        self._reach(reached := {}, 0, 0)
+        self._start = self._state(reached)
 
-    def _stem_of(self, word: str) -> str | None:
-        node, longest = 0, None
-        for char in word:
-            if (node := self._children[node].get(char)) is None:
-                break
-            longest = self._term_at.get(self._children[node].get(STEM_MARK), longest)
-        return longest
-
-    def _move(self, step: tuple[State, str]) -> State:
-        (state, char), reached = step, {}
-        for node, edits in state:
-            self._reach(reached, node, edits + 1)
+    def _move(self, places: bytes, char: str) -> _State:
+        numbers, reached = array("i", places), {}
+        for node, edits in zip(numbers[0::2], numbers[1::2]):
+            self._reach(reached, node, 0 if node in self._stem_ends else edits + 1)
             for letter, child in self._children[node].items():
                 self._reach(reached, child, edits + (letter != char))
-        return frozenset(reached.items())
+        self._size += _MOVE_BYTES
+        return self._state(reached)
 
     def _reach(self, reached: dict[int, int], node: int, edits: int) -> None:
         """Note a node, and those below it that the word reaches by leaving letters out."""
         if edits <= self._allowance[node] and edits < reached.get(node, edits + 1):
             reached[node] = edits
             for child in self._children[node].values():
-                self._reach(reached, child, edits + 1)
-
-    @cached_property
-    def _start(self) -> State:
-        self._reach(reached := {}, 0, 0)
-        return frozenset(reached.items())
-
-    @cached_property
-    def _moves(self) -> Memo:
-        # States are largest near the root, so the first one says how many fit in memory.
-        return Memo(self._move, capacity=2_000_000 // (len(self._start) + 16))
+                self._reach(reached, child, edits + (child not in self._stem_ends))
+
+    def _state(self, reached: dict[int, int]) -> _State:
+        places = array("i", chain(*sorted(reached.items()))).tobytes()
+        if places not in self._states:
+            ends = ((reached[at], self._term_at[at]) for at in reached if at in self._term_at)
+            allowed = [(edits, term) for edits, term in ends if edits <= allowed_edits(term)]
+            match = min(allowed, key=lambda end: (end[0], -len(end[1]), end[1]), default=None)
+            self._states[places] = _State(places, match, self._move)
+            self._size += _STATE_BYTES + len(places)
+        return self._states[places]

@@ -24,7 +24,8 @@ def test_the_automaton_finds_the_nearest_term(terms, words):
     for word in [*words, *(term[1:] + "a" for term in terms)]:
         near = [(edit_distance(word, term), term) for term in terms]
         allowed = [(edits, term) for edits, term in near if edits <= allowed_edits(term)]
-        assert lexicon.match(word) == min(allowed, default=None)
+        ranked = sorted(allowed, key=lambda match: (match[0], -len(match[1]), match[1]))
+        assert lexicon.match(word) == next(iter(ranked), None)
 
 
 def test_stems_match_the_start_of_a_word_exactly():
