@@ -7,6 +7,7 @@ HDFS, S3, GCS and Azure), and an error becomes a value in that file's row. Pytho
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
@@ -25,6 +26,7 @@ from feedhouse.workers import prepare_workers
 CHUNK_BYTES = 4 * 1024 * 1024
 SEARCH_BYTES = 64 * 1024
 MAX_SPLITS_PER_FILE = 10_000
+FOLDERS_PER_STEP = 64
 
 # Spark cannot hold a longer value, whichever way it is read.
 MAX_VALUE_BYTES = 2**31 - 2**20
@@ -36,13 +38,14 @@ Step = Callable[..., Iterable[dict]]
 def list_files(spark: SparkSession, root: str, staging: Staging) -> DataFrame:
     """The relative ``path``, ``size_bytes`` and ``modified`` epoch millis of all files in ``root``.
 
-    The folders of each level are shared out among the tasks. A missing folder is empty. One that
-    cannot be listed is returned like a file, so that reading it fails and is recorded.
+    A task walks a few folders and hands back those it has not reached, which the next pass shares
+    out. A missing folder is empty. One that cannot be listed is returned like a file, so that
+    reading it fails and is recorded.
     """
     schema = "path string, size_bytes bigint, modified bigint, is_folder boolean"
     folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS prefix"), []
     while True:
-        entries = staging.keep(_each_row(folders, root, _list_folder, schema))
+        entries = staging.keep(_each_row(folders, root, _walk, schema))
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
         folders = entries.where("is_folder").selectExpr("path || '/' AS prefix")
         if folders.isEmpty():
@@ -51,20 +54,28 @@ def list_files(spark: SparkSession, root: str, staging: Staging) -> DataFrame:
 
 
 def read_records(files: DataFrame, root: str, record_end: str) -> DataFrame:
-    """Cut ``files`` (file_id, path) into splits, and the splits into records.
+    """Cut ``files`` (file_id, path and, if known, size_bytes) into splits, and those into records.
 
     A record has its ``file_id``, ``split``, ``number`` in the split from 1, and ``bytes``. Each
     split closes with a row that has the file's number of ``splits``, its own ``number`` of records,
     its ``checksum``, whether it ``is_utf8``, and its ``error`` if reading failed.
     """
-    plan = partial(_plan_splits, split_bytes=files.sparkSession._jconf.filesMaxPartitionBytes())
-    ranges = "path string, size bigint, start bigint, stop bigint"
-    split = "file_id bigint, split int, splits int, error string"
-    paths = _dealt_out(files.select("file_id", "path"))
-    splits = _each_row(paths, root, plan, f"{split}, {ranges}")
-    read = partial(_read_split, mark=record_end.encode())
-    schema = f"{split}, number bigint, bytes binary, checksum bigint, is_utf8 boolean"
-    return _each_row(_dealt_out(splits), root, read, schema)
+    if "size_bytes" not in files.columns:
+        paths = _dealt_out(files.select("file_id", "path"))
+        files = _each_row(paths, root, _measure, "file_id bigint, path string, size_bytes bigint")
+    usual = files.sparkSession._jconf.filesMaxPartitionBytes()
+    starts = files.selectExpr(
+        "*",
+        f"greatest({usual}, size_bytes div {MAX_SPLITS_PER_FILE} + 1) AS length",
+        "sequence(0, greatest(size_bytes - 1, 0), length) AS starts",
+    )
+    splits = starts.selectExpr(
+        "file_id", "posexplode(starts) AS (split, start)", "size(starts) AS splits",
+        "path", "size_bytes", "length",
+    )
+    schema = """file_id bigint, split int, number bigint, bytes binary,
+                splits int, checksum bigint, is_utf8 boolean, error string"""
+    return _each_row(_dealt_out(splits), root, partial(_read_split, record_end.encode()), schema)
 
 
 def read_contents(files: DataFrame, root: str) -> DataFrame:
@@ -92,7 +103,7 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
 
 
 def _each_row(rows: DataFrame, root: str, step: Step, schema: StructType | str) -> DataFrame:
-    """Run ``step`` on every row. The columns that it leaves out of a result are null."""
+    """Run ``step`` on every row. The columns of ``schema`` that it leaves out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     uri, fields = folder_uri(rows.sparkSession, root), to_arrow_schema(schema)
 
@@ -108,20 +119,28 @@ def _each_row(rows: DataFrame, root: str, step: Step, schema: StructType | str)
     return rows.mapInArrow(run, schema)
 
 
-def _list_folder(storage: FileSystem, base: str, prefix: str) -> Iterator[dict]:
-    try:
-        entries = storage.get_file_info(FileSelector(f"{base}/{prefix}", allow_not_found=True))
-    except OSError:
-        if not prefix:
-            raise
-        yield {"path": [prefix[:-1]], "size_bytes": [0], "modified": [0], "is_folder": [False]}
-        return
-    yield {
-        "path": [prefix + _name_of(entry) for entry in entries],
-        "size_bytes": [entry.size or 0 for entry in entries],
-        "modified": [(entry.mtime_ns or 0) // 10**6 for entry in entries],
-        "is_folder": [entry.type == FileType.Directory for entry in entries],
-    }
+def _walk(storage: FileSystem, base: str, prefix: str) -> Iterator[dict]:
+    waiting, found = deque([prefix]), []
+    for _ in range(FOLDERS_PER_STEP):
+        if not waiting:
+            break
+        folder = waiting.popleft()
+        try:
+            entries = storage.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
+        except OSError:
+            if not folder:
+                raise
+            found.append((folder[:-1], 0, 0, False))
+            continue
+        for entry in entries:
+            path = folder + _name_of(entry)
+            if entry.type == FileType.Directory:
+                waiting.append(f"{path}/")
+            else:
+                found.append((path, entry.size or 0, (entry.mtime_ns or 0) // 10**6, False))
+    found += [(folder[:-1], 0, 0, True) for folder in waiting]
+    if found:
+        yield dict(zip(("path", "size_bytes", "modified", "is_folder"), map(list, zip(*found))))
 
 
 def _name_of(entry: pa.fs.FileInfo) -> str:
@@ -131,48 +150,36 @@ def _name_of(entry: pa.fs.FileInfo) -> str:
         return error.object.decode("utf-8", "backslashreplace")
 
 
-def _plan_splits(
-    storage: FileSystem, base: str, file_id: int, path: str, split_bytes: int
-) -> Iterator[dict]:
-    size, error = 0, None
+def _measure(storage: FileSystem, base: str, file_id: int, path: str) -> Iterator[dict]:
+    """A file that cannot be measured gets a size that no file has, so reading it fails too."""
     try:
         size = _size_of(storage, f"{base}/{path}")
-    except OSError as failure:
-        error = _cause(failure)
-    starts = range(0, max(size, 1), max(split_bytes, -(-size // MAX_SPLITS_PER_FILE)))
-    same = {"file_id": file_id, "path": path, "size": size, "splits": len(starts), "error": error}
-    yield {"split": range(len(starts)), "start": starts, "stop": [*starts[1:], size]} | {
-        name: [value] * len(starts) for name, value in same.items()
-    }
-
-
-def _read_split(
-    storage: FileSystem,
-    base: str,
-    path: str,
-    size: int,
-    start: int,
-    stop: int,
-    mark: bytes,
-    **split,
-) -> Iterator[dict]:
+    except OSError:
+        size = -1
+    yield {"file_id": [file_id], "path": [path], "size_bytes": [size]}
+
+
+def _read_split(mark: bytes, storage: FileSystem, base: str, **split) -> Iterator[dict]:
     closing = split | {"number": 0, "checksum": 0, "is_utf8": True}
+    location, start, size = f"{base}/{split['path']}", split["start"], split["size_bytes"]
     try:
-        if not split["error"]:
-            with storage.open_input_file(f"{base}/{path}") as file:
-                if file.size() != size:
-                    raise OSError("the file changed while it was read")
-                for offset, chunk in _chunks(file, start, stop, mark):
-                    records = pc.split_pattern(pa.array([chunk.removesuffix(mark)]), mark).values
-                    yield {
-                        "bytes": records,
-                        "number": closing["number"] + 1 + np.arange(len(records)),
-                        "file_id": np.full(len(records), split["file_id"]),
-                        "split": np.full(len(records), split["split"], np.int32),
-                    }
-                    closing["number"] += len(records)
-                    closing["checksum"] = (closing["checksum"] + checksum(chunk, offset)) % 2**63
-                    closing["is_utf8"] &= chunk.decode(errors="ignore").encode() == chunk
+        if _size_of(storage, location) != size:
+            raise OSError("the file changed after it was listed")
+        with storage.open_input_file(location) as file:
+            for offset, chunk in _chunks(file, start, min(start + split["length"], size), mark):
+                records = pc.split_pattern(pa.array([chunk]), mark).values
+                # What follows the last end is a record only if it is more than that end's break.
+                if records[-1].as_py() in (b"", b"\n", b"\r\n") and (offset or len(records) > 1):
+                    records = records[:-1]
+                yield {
+                    "bytes": records,
+                    "number": closing["number"] + 1 + np.arange(len(records)),
+                    "file_id": np.full(len(records), split["file_id"]),
+                    "split": np.full(len(records), split["split"], np.int32),
+                }
+                closing["number"] += len(records)
+                closing["checksum"] = (closing["checksum"] + checksum(chunk, offset)) % 2**63
+                closing["is_utf8"] &= chunk.decode(errors="ignore").encode() == chunk
     except OSError as failure:
         closing["error"] = _cause(failure)
     yield {name: [value] for name, value in closing.items()}

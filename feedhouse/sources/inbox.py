@@ -27,7 +27,7 @@ from feedhouse.operators.sizes import spread
 from feedhouse.sources.feed import FOLDER_ORDER, MANIFEST_COLUMNS, Feed
 from feedhouse.sources.folders import list_files, read_contents, read_records
 from feedhouse.sources.uploads import UploadFeed, open_uploads
-from feedhouse.storage import Staging, list_names, materialize, unglobbed
+from feedhouse.storage import Staging, list_names, unglobbed
 
 _RECORD_TEXT = f"""string(substr(
     bytes, 1 + if(split = 0 AND number = 1, 0, {line_break_length("string(bytes)")})))"""
@@ -61,15 +61,14 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     ``file_id`` changes with a file's size or time. Whether it is then really another file, the
     ledger decides by its content.
     """
-    with Staging(spark) as staging:
-        return materialize(list_files(spark, root, staging).selectExpr(
-            "xxhash64(path, size_bytes, modified) AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "path",
-            "try_cast(regexp_substr(path, '^-?[0-9]+(?=/)') AS bigint) AS delivery_id",
-            "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL '0.001' SECOND AS arrived_at",
-            "size_bytes",
-        ))
+    return list_files(spark, root, Staging(spark)).selectExpr(
+        "xxhash64(path, size_bytes, modified) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "path",
+        "try_cast(regexp_substr(path, '^-?[0-9]+(?=/)') AS bigint) AS delivery_id",
+        "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL '0.001' SECOND AS arrived_at",
+        "size_bytes",
+    )
 
 
 def watch_inbox(spark: SparkSession, root: str, notices: str) -> DataFrame:
