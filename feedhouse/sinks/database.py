@@ -90,26 +90,25 @@ class Database:
             self._execute(self._flavor.merge(quote(name), staged, values, key, update))
 
     def read(self, name: str, layout: Layout) -> DataFrame:
-        """A table's rows, fetched in parallel ranges if its key starts with an integer."""
+        """A table's rows, fetched in parallel. The database cuts its key into even ranges."""
         quote = self._flavor.quote
         picked = [f"{quote(n)} AS {quote(alias)}" for n, alias in zip(layout.names, layout.aliases)]
-        types = {alias: c.spark_type for alias, c in zip(layout.aliases, layout.columns)}
-        reader = self._spark.read.format("jdbc").options(
-            url=self._url,
-            dbtable=f"(SELECT {', '.join(picked)} FROM {quote(name)}) AS picked",
-            customSchema=", ".join(f"{alias} {kind}" for alias, kind in types.items()),
-            fetchsize=self._batch_size,
-            **self._properties,
-        )
-        if types[layout.key_aliases[0]].endswith("int"):
-            leading = quote(layout.key[0])
-            reader = reader.options(
-                partitionColumn=layout.key_aliases[0],
-                lowerBound=self._number(f"SELECT MIN({leading}) FROM {quote(name)}"),
-                upperBound=self._number(f"SELECT MAX({leading}) FROM {quote(name)}"),
-                numPartitions=self._max_connections,
-            )
-        return reader.load().toDF(*layout.names)
+        types = [f"{alias} {c.spark_type}" for alias, c in zip(layout.aliases, layout.columns)]
+        size = self._number(f"SELECT COUNT(*) FROM {quote(name)}")
+        step = max(self._batch_size, -(-size // self._max_connections))
+        cuts = [
+            self._flavor.value_at(quote(name), quote(layout.key[0]), place)
+            for place in range(step, size, step)
+        ]
+        leading = quote(layout.key_aliases[0])
+        lower, upper = ([f"{leading} {side} {cut}" for cut in cuts] for side in (">=", "<"))
+        options = {"customSchema": ", ".join(types), "fetchsize": str(self._batch_size)}
+        return self._spark.read.jdbc(
+            self._url,
+            f"(SELECT {', '.join(picked)} FROM {quote(name)}) AS picked",
+            predicates=[" AND ".join(ends) for ends in zip(["1 = 1", *lower], [*upper, "1 = 1"])],
+            properties=self._properties | options,
+        ).toDF(*layout.names)
 
     def tables(self) -> list[str]:
         with self._connection() as connection:

@@ -12,6 +12,7 @@ class SqlFlavor:
 
     quote_mark = '"'
     long_text = "CLOB"
+    one_row_after = "OFFSET {} ROWS FETCH NEXT ROW ONLY"
     longest_varchar = 32672
     # Derby measures text in UTF-16 units, of which a character takes up to two.
     units_per_character = 2
@@ -43,6 +44,11 @@ class SqlFlavor:
         """Bring a staged value to its column's type."""
         return f"CAST({value} AS {column_type})"
 
+    def value_at(self, table: str, column: str, place: int) -> str:
+        """A subquery for the column's value that so many rows come before."""
+        one_row = self.one_row_after.format(place)
+        return f"(SELECT {column} FROM {table} ORDER BY {column} {one_row})"
+
     def swap(self, table: str, successor: str, retired: str) -> list[str]:
         """Put ``successor`` in the place of ``table``, with no moment in between."""
         return [f"DROP TABLE {table}", f"RENAME TABLE {successor} TO {table}"]
@@ -65,6 +71,7 @@ class MySqlFlavor(SqlFlavor):
 
     quote_mark = "`"
     long_text = "LONGTEXT"
+    one_row_after = "LIMIT 1 OFFSET {}"
     longest_varchar = 4000
     units_per_character = 1
     column_types = {"timestamp_ntz": "DATETIME", "binary": "LONGBLOB"}

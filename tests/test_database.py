@@ -109,8 +109,9 @@ def test_a_failed_write_fails_only_its_table(spark, tmp_path, warehouse, databas
     send = Database._send
 
     def send_a_null_key(self, rows, name):
-        nulled = rows.withColumn("id", rows.id + None)
-        send(self, nulled if "cursed" in rows.columns else rows, name)
+        if "cursed" in rows.columns:
+            rows = rows.withColumn("id", rows.id + None)
+        send(self, rows, name)
 
     monkeypatch.setattr(Database, "_send", send_a_null_key)
     files = {"1/t": feed_text("1|a"), "1/u": feed_text("1|1", columns="id|cursed", types="INT|INT")}
