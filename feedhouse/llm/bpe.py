@@ -32,8 +32,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Letters and digits added after Unicode 16. The tokenizers library takes them for symbols.
 _TOO_NEW = (
-    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    r"꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
     r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f"
     r"\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
     r"\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
@@ -41,7 +41,7 @@ _TOO_NEW = (
     r"\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff"
 )
 _LETTER, _DIGIT = rf"[\p{{L}}--[{_TOO_NEW}]]", rf"[\p{{N}}--[{_TOO_NEW}]]"
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # The byte-level pre-tokenizer's pattern. No token crosses the border between two of its pieces.
 _PIECE = regex.compile(
