@@ -8,7 +8,8 @@ Lengths and edits count code points.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from feedhouse.storage import Staging
 CROWD = 1024
 MAX_EDITS = 30
 
+# Makes an array element from a segment's number, its start from 0 and its size.
+Describe = Callable[[int, Column, Column], Column]
+
 
 def similar_lines(
     staging: Staging, lines: DataFrame, max_edits: int, crowd: int = CROWD
@@ -55,9 +59,11 @@ def similar_lines(
     return with_texts.select("earlier", "later", F.explode(edits).alias("edits"))
 
 
-def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """A few hashes of a line, of which any two lines within ``max_edits`` share at least one."""
-    return _probes(F.lit(0).cast("long"), line, length, max_edits)["bucket"]
+def with_probe_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Add to each ``line`` and ``length`` a few ``keys``. Lines within ``max_edits`` share one."""
+    sized = _with_segment_sizes(lines, F.col("length"), max_edits)
+    keys = _probes(F.col("length"), max_edits, partial(_key, F.lit(0), F.col("line")))
+    return sized.select(*lines.columns, keys.alias("keys"))
 
 
 def banded_distance(a: str, b: str, band: int) -> Column:
@@ -109,11 +115,13 @@ def _bucket_entries(staging: Staging, lines: DataFrame, max_edits: int, crowd: i
     carried = ["line_id", "length", "sketch", "probing"]
     pending = lines.selectExpr("*", "explode(array(false, true)) AS probing")
     pending = pending.selectExpr(*carried, "0L AS bucket", "line AS rest", "length AS rest_length")
-    cut = (F.col("bucket"), F.col("rest"), F.col("rest_length"), max_edits)
-    segments = F.when(F.col("probing"), _probes(*cut)).otherwise(_indexed(*cut))
+    length = F.col("rest_length")
+    indexed = _segments(length, F.col("own_size"), max_edits, _entry)
+    segments = F.when(F.col("probing"), _probes(length, max_edits, _entry)).otherwise(indexed)
     settled = []
     while True:
-        entries = pending.select(*carried, "rest", F.inline(segments))
+        sized = _with_segment_sizes(pending, length, max_edits)
+        entries = sized.select(*carried, "rest", F.inline(segments))
         sides = entries.where("size > 0").groupBy("bucket").agg(
             F.expr("least(count_if(probing), count_if(NOT probing)) AS fewest")
         )
@@ -149,27 +157,36 @@ def _without_shared_ends(remains: DataFrame, carried: list[str]) -> DataFrame:
     )
 
 
-def _segment_size(length: Column, max_edits: int) -> Column:
-    """Long segments are rounded down, so that lines of nearly one length probe a single index."""
-    size = F.floor(F.greatest(length, F.lit(0)) / (max_edits + 1)).cast("int")
-    return F.when(size < 16, size).otherwise(size - size % 4)
+def _with_segment_sizes(rows: DataFrame, length: Column, max_edits: int) -> DataFrame:
+    """Add the segments' ``own_size``, and the ``least_size`` in a text ``max_edits`` shorter.
+
+    Long segments are rounded down, so that texts of nearly one length probe a single index.
+    """
+    sizes = [F.floor(F.greatest(length - n, F.lit(0)) / (max_edits + 1)) for n in (0, max_edits)]
+    own, least = (F.when(size < 16, size).otherwise(size - size % 4).cast("int") for size in sizes)
+    return rows.withColumns({"own_size": own, "least_size": least})
+
+
+def _key(bucket: Column, text: Column, number: int, start: Column, size: Column) -> Column:
+    return F.xxhash64(bucket, F.lit(number), size, F.substr(text, start + 1, size))
 
 
-def _indexed(bucket: Column, text: Column, length: Column, max_edits: int) -> Column:
-    return _segments(bucket, text, length, _segment_size(length, max_edits), max_edits, False)
+def _entry(number: int, start: Column, size: Column) -> Column:
+    key = _key(F.col("bucket"), F.col("rest"), number, start, size)
+    return F.struct(key.alias("bucket"), start.alias("start"), size.alias("size"))
 
 
-def _probes(bucket: Column, text: Column, length: Column, max_edits: int) -> Column:
-    """Where the segments of a line that is as long, or up to ``max_edits`` shorter, could lie."""
-    sizes = [_segment_size(length - shorter, max_edits) for shorter in (0, max_edits)]
-    own, smaller = (_segments(bucket, text, length, size, max_edits, True) for size in sizes)
-    return F.concat(own, F.when(sizes[0] != sizes[1], smaller).otherwise(F.array()))
+def _probes(length: Column, max_edits: int, describe: Describe) -> Column:
+    """Where the segments of a text that is as long, or up to ``max_edits`` shorter, could lie."""
+    sizes = F.col("own_size"), F.col("least_size")
+    own, least = (_segments(length, size, max_edits, describe, shifted=True) for size in sizes)
+    return F.concat(own, F.when(sizes[0] != sizes[1], least).otherwise(F.array()))
 
 
 def _segments(
-    bucket: Column, text: Column, length: Column, size: Column, max_edits: int, shifted: bool
+    length: Column, size: Column, max_edits: int, describe: Describe, shifted: bool = False
 ) -> Column:
-    """Segments as (``bucket``, ``start``, ``size``), each placed from the nearer end of the text.
+    """An array of a text's segments, each placed from the nearer end.
 
     Some unchanged segment has no more edits on either side than it has segments there. So it has
     moved by no more than its number, counted from that end.
@@ -180,7 +197,6 @@ def _segments(
         place = size * number if number <= after else length - size * (after + 1)
         slack = min(number, after) if shifted else 0
         for shift in range(-slack, slack + 1):
-            start = F.greatest(F.least(place + shift, length - size), F.lit(0))
-            key = F.xxhash64(bucket, F.lit(number), size, F.substr(text, start + 1, size))
-            segments.append(F.struct(key.alias("bucket"), start.alias("start"), size.alias("size")))
+            start = F.greatest(F.least(place + shift, length - size), F.lit(0)) if shift else place
+            segments.append(describe(number, start, size))
     return F.array(*segments)

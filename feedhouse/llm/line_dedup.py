@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm import edit_join
 from feedhouse.llm.documents import WORD, document_key, let, pack, unpack, workspace
-from feedhouse.operators.joins import join_summary
 from feedhouse.storage import Staging, materialize
 
 MAX_EDITS = 2
@@ -73,32 +72,33 @@ def _repeats(
     """The ``place`` of each line to remove, that of its ``origin``, and the ``edits`` between."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(WORD)).withColumn("length", F.length("line"))
-    keys = edit_join.probe_keys(F.col("line"), F.col("length"), max_edits)
     # Two hashes, since among billions of lines 64 bits would take some different ones for equal.
-    digests = staging.keep(lines.select(
+    digests = staging.keep(edit_join.with_probe_keys(lines, max_edits).select(
         F.xxhash64("line").alias("hash"),
         F.xxhash64("length", "line").alias("check"),
         F.struct("document", "line_no").alias("place"),
-        F.when(F.col("length") >= min_length, keys).alias("keys"),
+        F.when(F.col("length") >= min_length, F.col("keys")).alias("keys"),
     ))
     distinct = staging.keep(
         digests.groupBy("hash", "check")
         .agg(F.min("place").alias("origin"), F.count("*").alias("n"))
     )
     copies = digests.drop("keys").join(distinct.where("n > 1"), ["hash", "check"])
-    exact = copies.where("place != origin").selectExpr("place", "origin", "0 AS edits")
+    # Written at once: adaptive execution would not split a common line's join under a union.
+    exact = staging.keep(copies.where("place != origin").selectExpr("place", "origin", "0 edits"))
 
-    suspects = distinct.join(staging.keep(_sharing_a_key(digests)), "hash", "left_semi")
+    suspects = distinct.join(staging.keep(_sharing_a_key(staging, digests)), "hash", "left_semi")
     pairs = edit_join.similar_lines(staging, _lines_at(texts, suspects), max_edits, crowd)
     earliest = pairs.groupBy("later").agg(F.min(F.struct("earlier", "edits")).alias("match"))
     return exact.union(earliest.select("later", "match.earlier", "match.edits"))
 
 
-def _sharing_a_key(digests: DataFrame) -> DataFrame:
+def _sharing_a_key(staging: Staging, digests: DataFrame) -> DataFrame:
     """The ``hash`` of each line that has a probe key in common with a different line."""
     probes = digests.select("hash", F.explode("keys").alias("key"))
     keys = probes.groupBy("key").agg((F.min("hash") != F.max("hash")).alias("shared"))
-    return join_summary(probes, keys.where("shared"), ["key"], "left_semi").select("hash")
+    shared = staging.keep(keys.where("shared").select("key"))
+    return probes.join(shared, "key", "left_semi").select("hash")
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
