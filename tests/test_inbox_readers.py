@@ -19,6 +19,7 @@ from feedhouse import (
 )
 from feedhouse.cli import main
 from feedhouse.loading.ledger import REJECTS
+from feedhouse.sources.folders import FOLDERS_PER_STEP
 from feedhouse.sources.tables import read_tables
 from tests.support.awkward import START, write_tables
 from tests.support.checks import assert_rows, rows_of, settings
@@ -42,6 +43,11 @@ def test_all_modes_record_the_same_files(spark, tmp_path):
         assert_rows(ledger, rows_of(ledgers[0]))
 
 
+def test_more_folders_than_one_task_walks_are_all_listed(spark, tmp_path):
+    files = {f"{number}/deep/t": b"" for number in range(FOLDERS_PER_STEP + 5)}
+    assert_rows(list_inbox(spark, deliver(tmp_path, files)).select("path"), zip(files))
+
+
 def test_a_header_may_have_any_length(spark, tmp_path, warehouse):
     ingest_inbox(spark, deliver(tmp_path / "in", {"1/t": b"#" * 17 * 2**20 + BASE}), warehouse)
     assert_rows(warehouse.read("t"), [(1, "old")])
