@@ -48,7 +48,7 @@ def judge_quality(
 
     ``quality`` is the probability that the text is good, given the votes and the accuracy that
     the corpus shows each rule to have. A text is kept if that reaches ``threshold`` and it has not
-    failed the base test. A null or empty text measures 0 throughout and fails it.
+    failed the base test. A null or empty text measures 0 throughout, gets no good vote and fails.
     """
     voted = materialize(cast_votes(docs, rules))
     quality = fit_rules(voted, rules).posterior(F.col("votes"))
@@ -60,7 +60,8 @@ def cast_votes(docs: DataFrame, rules: Mapping[str, tuple[str, str]] = RULES) ->
     """Each row's ``doc_id``, its ``MEASURES``, and the ``votes`` of the rules in their order."""
     returns = ", ".join(f"{name} bigint" for name in MEASURES)
     measures = per_text(docs.sparkSession, measure, returns, F.col("text"))
-    votes = F.array(*(vote(F.expr(bad), F.expr(good)) for bad, good in rules.values()))
+    has_words = F.col("n_words") > 0
+    votes = F.array(*(vote(F.expr(bad), has_words & F.expr(good)) for bad, good in rules.values()))
     measured = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
     return measured.withColumn("votes", votes)
 

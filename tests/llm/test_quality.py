@@ -63,6 +63,7 @@ def test_odd_rows_are_judged(odd_docs, no_docs):
         judged.select("doc_id", *MEASURES[:5], "kept"),
         [(doc_id, *(m := base_measures(text or "")), m[0] >= 50) for doc_id, text, _ in ODD_ROWS],
     )
+    assert judged.where("n_words = 0 AND array_max(votes) > 0").isEmpty()
     assert judge_quality(no_docs).isEmpty()
 
 
