@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations
 
 import numpy as np
@@ -30,6 +30,10 @@ MAX_DIFFERENCE = 300
 _BUCKETS = 2**BUCKET_BITS
 _BYTES_AT_ONCE = 2**16
 
+# Where a digest's numbers stand, from 1, and how many hex digits they have.
+_HEADER_FIELDS = [(3, 2), (5, 1), (6, 1)]
+_BUCKET_FIELDS = [(start, 8) for start in range(7, 7 + _BUCKETS // 2, 8)]
+
 # A triplet is a window's newest byte and two of the others, given here by their age.
 _FIRST, _SECOND = np.array(list(combinations(range(1, WINDOW), 2))).T
 _SALTS = np.arange(1, len(_FIRST) + 1, dtype=np.uint32)[:, None] << 24
@@ -76,22 +80,31 @@ def difference(a: Column, b: Column) -> Column:
     field adds 1 for a single step, and 12 for each further one.
     """
 
-    def numbers(start: int, digits: int) -> list[Column]:
-        return [F.conv(F.substring(side, start, digits), 16, 10).cast("long") for side in (a, b)]
+    def total(fields: list[tuple[int, int]], distance: Callable) -> Column:
+        numbers = (
+            F.array(*(F.conv(F.substring(side, *field), 16, 10).cast("long") for field in fields))
+            for side in (a, b)
+        )
+        return F.aggregate(F.zip_with(*numbers, distance), F.expr("0L"), lambda x, y: x + y)
 
-    total = (F.left(a, F.lit(2)) != F.left(b, F.lit(2))).cast("long")
-    for x, y in (numbers(3, 2), numbers(5, 1), numbers(6, 1)):
-        total += F.greatest(F.abs(x - y), 12 * F.abs(x - y) - 11)
-    for x, y in (numbers(start, 8) for start in range(7, 7 + _BUCKETS // 2, 8)):
-        changed = x.bitwiseXOR(y)
-        low, high = (F.shiftright(changed, bit).bitwiseAND(0x55555555) for bit in (0, 1))
-        outermost = F.bitwise_not(x.bitwiseXOR(F.shiftright(x, 1)))
-        two_apart = high.bitwiseAND(F.bitwise_not(low))
-        opposite = high.bitwiseAND(low).bitwiseAND(outermost)
-        total += F.bit_count(low) + 2 * F.bit_count(two_apart) + 5 * F.bit_count(opposite)
-    return F.when(F.isnotnull(a) & F.isnotnull(b), F.least(total, F.lit(MAX_DIFFERENCE)))
+    checksums = (F.substring(a, 1, 2) != F.substring(b, 1, 2)).cast("long")
+    score = checksums + total(_HEADER_FIELDS, _steps) + total(_BUCKET_FIELDS, _quartile_distances)
+    return F.when(F.isnotnull(a) & F.isnotnull(b), F.least(score, F.lit(MAX_DIFFERENCE)))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The ``difference`` turned round and scaled: 1 for equal digests, 0 for the most distant."""
     return 1 - difference(a, b) / MAX_DIFFERENCE
+
+
+def _steps(x: Column, y: Column) -> Column:
+    return F.greatest(F.abs(x - y), 12 * F.abs(x - y) - 11)
+
+
+def _quartile_distances(x: Column, y: Column) -> Column:
+    """The summed distances of sixteen buckets, two bits each."""
+    low, high = (F.shiftright(x.bitwiseXOR(y), bit).bitwiseAND(0x55555555) for bit in (0, 1))
+    outermost = F.bitwise_not(x.bitwiseXOR(F.shiftright(x, 1)))
+    two_apart = high.bitwiseAND(F.bitwise_not(low))
+    opposite = high.bitwiseAND(low).bitwiseAND(outermost)
+    return F.bit_count(low) + 2 * F.bit_count(two_apart) + 5 * F.bit_count(opposite)
