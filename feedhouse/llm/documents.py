@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ SCHEMAS = {
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_HASH_TABLE_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -73,10 +75,23 @@ def workspace(spark: SparkSession) -> Iterator[Staging]:
     A written table stands in for the shuffles that led to it, so within the block their files are
     freed as each step ends, and the disk in use is that of the largest step, not of all together.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _setting(spark, _FREE_SHUFFLES, "true"), Staging(spark) as staging:
+        yield staging
+
+
+def hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a shuffled join skips its sorts if one side is small in every partition.
+
+    Adaptive execution decides from the measured sizes, and sorts as usual if one is too large.
+    """
+    return _setting(spark, _HASH_TABLE_BYTES, spark.conf.get(_PARTITION_BYTES, "64m"))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        with Staging(spark) as staging:
-            yield staging
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(name, before)

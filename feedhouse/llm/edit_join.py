@@ -9,7 +9,7 @@ Lengths and edits count code points.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,14 +56,26 @@ def similar_lines(
     )
     # As a generator, the distance is computed once. In a filter it would be computed twice.
     edits = F.filter(F.array(banded_distance("a", "b", max_edits)), lambda d: d <= max_edits)
-    return with_texts.select("earlier", "later", F.explode(edits).alias("edits"))
+    return _differing_parts(with_texts).select("earlier", "later", F.explode(edits).alias("edits"))
 
 
 def with_probe_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Add to each ``line`` and ``length`` a few ``keys``. Lines within ``max_edits`` share one."""
-    sized = _with_segment_sizes(lines, F.col("length"), max_edits)
-    keys = _probes(F.col("length"), max_edits, partial(_key, F.lit(0), F.col("line")))
-    return sized.select(*lines.columns, keys.alias("keys"))
+    """Add to each ``line`` and ``length`` a few ``keys``. Lines within ``max_edits`` share one.
+
+    Finding a code point takes a walk through the line. So a key covers as many bytes as its segment
+    has code points, which lie within the segment and can mostly be found without that walk.
+    """
+    line, length, n_bytes = F.col("line"), F.col("length"), F.octet_length("line")
+
+    def key(number: int, start: Column, size: Column) -> Column:
+        if number == max_edits:
+            offset = n_bytes - size
+        else:
+            offset = F.when(n_bytes == length, start).otherwise(F.octet_length(F.left(line, start)))
+        return F.xxhash64(F.lit(number), size, F.substr(line.cast("binary"), offset + 1, size))
+
+    sized = _with_segment_sizes(lines, length, max_edits)
+    return sized.select(*lines.columns, _probes(length, max_edits, key).alias("keys"))
 
 
 def banded_distance(a: str, b: str, band: int) -> Column:
@@ -92,6 +104,23 @@ def banded_distance(a: str, b: str, band: int) -> Column:
         aggregate(transform(s.b, (c, j) -> {matches}), {start}, (v, same) -> {step}).edits))[0]""")
 
 
+def _differing_parts(pairs: DataFrame) -> DataFrame:
+    """Trim what ``a`` and ``b`` both begin and end with, which leaves their distance alone."""
+
+    def shared(end: str) -> Column:
+        """The length of the common ``left`` or ``right`` end, by bisection."""
+        most, more = "least(length(a), length(b))", "n + shiftleft(1, bit)"
+        return F.expr(f"""aggregate(sequence(int(log2({most} + 1)), 0, -1), 0, (n, bit) ->
+            if({more} <= {most} AND {end}(a, {more}) = {end}(b, {more}), {more}, n))""")
+
+    return (
+        pairs.withColumn("head", shared("left"))
+        .withColumns({side: F.expr(f"substr({side}, head + 1)") for side in "ab"})
+        .withColumn("tail", shared("right"))
+        .withColumns({side: F.expr(f"left({side}, length({side}) - tail)") for side in "ab"})
+    )
+
+
 def _sketch(line: Column) -> Column:
     """The parities of 64 classes of character pairs. One edit flips at most four of them."""
 
@@ -167,12 +196,8 @@ def _with_segment_sizes(rows: DataFrame, length: Column, max_edits: int) -> Data
     return rows.withColumns({"own_size": own, "least_size": least})
 
 
-def _key(bucket: Column, text: Column, number: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(bucket, F.lit(number), size, F.substr(text, start + 1, size))
-
-
 def _entry(number: int, start: Column, size: Column) -> Column:
-    key = _key(F.col("bucket"), F.col("rest"), number, start, size)
+    key = F.xxhash64("bucket", F.lit(number), size, F.substr(F.col("rest"), start + 1, size))
     return F.struct(key.alias("bucket"), start.alias("start"), size.alias("size"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm import edit_join
-from feedhouse.llm.documents import WORD, document_key, let, pack, unpack, workspace
+from feedhouse.llm.documents import WORD, document_key, hash_joins, let, pack, unpack, workspace
 from feedhouse.storage import Staging, materialize
 
 MAX_EDITS = 2
@@ -39,7 +39,7 @@ def dedup_lines(
     repeating each other's lines.
     """
     rows = pack(docs, document_key())
-    with workspace(docs.sparkSession) as staging:
+    with workspace(docs.sparkSession) as staging, hash_joins(docs.sparkSession):
         texts = rows.select("document", "row.text")
         repeats = _repeats(staging, texts, max_edits, min_length, crowd)
         entry = F.struct(
@@ -79,20 +79,31 @@ def _repeats(
         F.struct("document", "line_no").alias("place"),
         F.when(F.col("length") >= min_length, F.col("keys")).alias("keys"),
     ))
+    uses = staging.keep(digests.drop("keys").join(_not_unique(staging, digests), "hash"))
     distinct = staging.keep(
-        digests.groupBy("hash", "check")
-        .agg(F.min("place").alias("origin"), F.count("*").alias("n"))
+        uses.groupBy("hash", "check", "suspect").agg(F.min("place").alias("origin"))
     )
-    copies = digests.drop("keys").join(distinct.where("n > 1"), ["hash", "check"])
+    copies = uses.join(distinct, ["hash", "check"]).where("place != origin")
     # Written at once: adaptive execution would not split a common line's join under a union.
-    exact = staging.keep(copies.where("place != origin").selectExpr("place", "origin", "0 edits"))
+    exact = staging.keep(copies.selectExpr("place", "origin", "0 AS edits"))
 
-    suspects = distinct.join(staging.keep(_sharing_a_key(staging, digests)), "hash", "left_semi")
-    pairs = edit_join.similar_lines(staging, _lines_at(texts, suspects), max_edits, crowd)
+    suspects = _lines_at(texts, distinct.where("suspect"))
+    pairs = edit_join.similar_lines(staging, suspects, max_edits, crowd)
     earliest = pairs.groupBy("later").agg(F.min(F.struct("earlier", "edits")).alias("match"))
     return exact.union(earliest.select("later", "match.earlier", "match.edits"))
 
 
+def _not_unique(staging: Staging, digests: DataFrame) -> DataFrame:
+    """The ``hash`` of each line that occurs twice, or is a ``suspect``: it may be near another.
+
+    Most lines are neither. They are ruled out by counting bare hashes, and are never sorted.
+    """
+    suspects = staging.keep(_sharing_a_key(staging, digests)).withColumn("suspect", F.lit(True))
+    sightings = digests.select("hash", F.lit(False).alias("suspect")).union(suspects)
+    seen = sightings.groupBy("hash").agg(F.max("suspect").alias("suspect"), F.count("*").alias("n"))
+    return staging.keep(seen.where("n > 1").drop("n"))
+
+
 def _sharing_a_key(staging: Staging, digests: DataFrame) -> DataFrame:
     """The ``hash`` of each line that has a probe key in common with a different line."""
     probes = digests.select("hash", F.explode("keys").alias("key"))

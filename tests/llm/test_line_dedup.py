@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm import edit_join, jobs
 from feedhouse.llm.documents import workspace
-from feedhouse.llm.edit_join import banded_distance, similar_lines
+from feedhouse.llm.edit_join import banded_distance, similar_lines, with_probe_keys
 from feedhouse.llm.line_dedup import dedup_lines
 from tests.llm.corpora import ODD_ROWS, documents, edit_distance, prose
 from tests.support.checks import assert_rows, final_plan
@@ -52,6 +52,18 @@ def test_the_edit_join_finds_all_close_pairs(spark, max_edits):
         assert_rows(similar_lines(staging, rows, max_edits), close_pairs(lines, max_edits))
 
 
+@pytest.mark.parametrize("max_edits", [1, 2, 4])
+def test_close_lines_share_a_probe_key_whatever_their_bytes(spark, max_edits):
+    chance = random.Random(max_edits)
+    alphabets = ["abcdef", "abcdé", "aé語😀"] * 700
+    texts = ["".join(chance.choices(letters, k=chance.randint(0, 120))) for letters in alphabets]
+    pairs = [(text, edited(chance, text, max_edits, "aé語😀")) for text in texts]
+    lines = [(line, len(line)) for pair in pairs for line in pair]
+    keyed = with_probe_keys(spark.createDataFrame(lines, "line string, length int"), max_edits)
+    keys = {row.line: set(row["keys"]) for row in keyed.collect()}
+    assert [pair for pair in pairs if keys[pair[0]].isdisjoint(keys[pair[1]])] == []
+
+
 def test_crowded_buckets_are_cut_again_and_lose_no_pair(spark, monkeypatch):
     chance, cuts = random.Random(0), []
     fields = {edited(chance, field, 1) for field in families(0, [12] * 30, 4)}
