@@ -1,7 +1,7 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
-A licence may be a whole document or a notice within one, so every line, every paragraph and the
-whole text are compared with the templates. Bigrams meet an inverted index of the templates, and
+A licence may be a whole document or a notice within one, so every sentence, line and paragraph and
+the whole text are compared with the templates. Bigrams meet an inverted index of the templates, and
 only the passages that share one with a template of a possible size are ever shuffled.
 """
 
@@ -24,6 +24,9 @@ MAX_BROADCAST_INDEX_BYTES = 16 * 1024 * 1024
 # Keeps rounding from pruning a template whose size is exactly at the bound.
 _SLACK = 1e-9
 
+# Sentences end at these marks, and so do the parts of a footer such as "Home | Terms".
+_SENTENCE_END = r"[.!?|·•]\s"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None, min_dice: float = MIN_DICE
@@ -32,8 +35,8 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and a wording. Case, punctuation, spacing and the British
     spelling of "licence" are ignored. Each passage matches the template nearest to it, if that
-    reaches ``min_dice``. A match gives the passage's ``scope`` (line, paragraph or text) and its
-    ``number`` in that scope, from 0. Ties go to the licence that sorts first.
+    reaches ``min_dice``. A match gives the passage's ``scope`` (sentence, line, paragraph or text)
+    and its ``number`` in that scope, from 0. Ties go to the licence that sorts first.
 
     With no match, as for a null or empty text, ``license`` and ``dice`` are null and the list is
     empty.
@@ -80,7 +83,10 @@ def _index(docs: DataFrame, templates: Iterable[tuple[str, str]]) -> DataFrame:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """The ``words`` of each line, and of each paragraph and text that has more than one part."""
+    """The ``words`` of each line, and of each sentence, paragraph and text that differs from those.
+
+    A text of one paragraph is compared as that paragraph only.
+    """
 
     def numbered(scope: str, passages: Column) -> Column:
         return F.transform(passages, lambda words, number: F.struct(
@@ -98,15 +104,26 @@ def _passages(texts: DataFrame) -> DataFrame:
         runs = F.zip_with(starts, ends, lambda gap, end: F.slice(lines, gap + 2, end - gap - 1))
         return F.filter(runs, lambda run: F.size(run) > 0)
 
-    def all_scopes(lines: Column) -> Column:
+    def lines_and_larger(lines: Column) -> Column:
         return let(paragraphs_of(lines), lambda paragraphs: F.concat(
             numbered("line", lines),
             numbered("paragraph", F.transform(paragraphs, joined)),
             numbered("text", F.array(F.flatten(joined(paragraphs)))),
         ))
 
-    lines = F.transform(F.split("text", "\n"), _words)
-    return texts.select("document", F.inline(let(lines, all_scopes)))
+    def unless_alone(sentences: Column) -> Column:
+        return F.transform(sentences, lambda words: F.when(F.size(sentences) > 1, words))
+
+    def all_scopes(by_line: Column) -> Column:
+        return F.concat(
+            numbered("sentence", F.flatten(F.transform(by_line, unless_alone))),
+            let(F.transform(by_line, lambda sentences: F.flatten(sentences)), lines_and_larger),
+        )
+
+    by_line = F.transform(
+        F.split("text", "\n"), lambda line: F.transform(F.split(line, _SENTENCE_END), _words)
+    )
+    return texts.select("document", F.inline(let(by_line, all_scopes)))
 
 
 def _matches(texts: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:

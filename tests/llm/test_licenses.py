@@ -42,6 +42,9 @@ def test_licences_are_found_however_they_are_set(spark):
         ("BSD-3-Clause", "paragraph", f"{prose(1, 900)}\n\n{TEXTS['BSD-3-Clause']}"),
         ("GPL-2.0", "paragraph", f"#!/bin/sh\n#\n{commented}\n#\n{prose(2, 200)}"),
         ("Apache-2.0", "line", f"{prose(3, 50)}\r\nLicenced under the Apache Licence version 2.0"),
+        ("MIT", "sentence", f"{prose(4, 20)} Released under the MIT License. {prose(5, 20)}"),
+        ("CC-BY-NC-4.0", "sentence", "Home | About us | Licensed under CC BY-NC 4.0 | Contact"),
+        ("LicenseRef-All-Rights-Reserved", "sentence", "© 2020 A. Person. All rights reserved."),
         (None, None, "She drove under the bridge without a license."),
     ]
     found = scan_licenses(documents(spark, enumerate(text for *_, text in cases)))
