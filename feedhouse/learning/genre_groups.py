@@ -9,7 +9,7 @@ from feedhouse.catalog.affinity import sound_links
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.names import fold_name
 from feedhouse.operators.components import connected_components
-from feedhouse.operators.cooccurrence import cooccurring
+from feedhouse.operators.cooccurrence import HUB_ITEMS, Cooccurrence, cooccurring
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordering import top_per_group
 from feedhouse.storage import materialize
@@ -18,52 +18,111 @@ from feedhouse.storage import materialize
 SIGNIFICANT = 10.83
 
 
-def group_genres(genre: DataFrame, links: DataFrame) -> DataFrame:
+def group_genres(genre: DataFrame, links: DataFrame, hub_items: int = HUB_ITEMS) -> DataFrame:
     """One row per genre with its ``group_id``, the group's lowest id, and hints for curators.
 
     ``affinity`` is the G statistic of two genres' shared artists against the number expected by
     chance, so a catch-all genre is close to nothing. Every genre starts as a group of its own. A
     group joins the one it has most affinity with, unless it has more with itself, and this repeats
     until no group moves. The number of groups need not be chosen, and stray links between scenes
-    cannot chain them together. Artists with hundreds of genres cannot tie two of them alone.
+    cannot chain them together. Every artist counts; ``hub_items`` changes only the cost.
 
     ``repeats_name`` marks a genre whose name another in its group has too, a likely duplicate.
     ``suggested_parent_id`` is set if most of the group lies under a parent that this genre does
     not, so it may be misplaced.
     """
-    affinities = materialize(_affinities(genre, links))
+    affinities = _affinities(genre, links, hub_items)
     groups = genre.selectExpr("genre_id", "genre_id AS group_id")
-    while not (moves := materialize(_moves(groups, affinities))).isEmpty():
+    nearest = materialize(_nearest(groups, affinities))
+    closest = nearest.selectExpr(
+        "a AS genre_id", "b AS closest_genre_id", "double(affinity) AS affinity"
+    )
+    while not (moves := nearest.where("a != b")).isEmpty():
         joined = connected_components(moves).withColumnRenamed("node", "group_id")
         regrouped = groups.join(joined, "group_id", "left")
         groups = materialize(
             regrouped.selectExpr("genre_id", "coalesce(component, group_id) AS group_id")
         )
-    closest = top_per_group(affinities, ["item"], [F.desc("affinity"), "other"], 1).selectExpr(
-        "item AS genre_id", "other AS closest_genre_id", "double(affinity) AS affinity"
-    )
+        nearest = materialize(_nearest(groups, affinities))
     return _with_hints(genre.join(groups, "genre_id")).join(closest, "genre_id", "left")
 
 
-def _affinities(genre: DataFrame, links: DataFrame) -> DataFrame:
-    pairs = materialize(sound_links(links, genre)).toDF("owner", "item")
-    artists = pairs.select("owner").distinct().count()
-    neighbours = define(cooccurring(pairs), expected=f"owners / {artists} * other_owners")
-    statistic = "2 * (shared * ln(shared / expected) - shared + expected)"
-    scored = neighbours.where("shared > expected").selectExpr(
-        "item", "other", f"CAST({statistic} AS decimal(18, 3)) AS affinity"
-    )
-    return scored.where(f"affinity > {SIGNIFICANT}")
+def _affinities(genre: DataFrame, links: DataFrame, hub_items: int) -> Cooccurrence:
+    """Two genres' ``affinity`` in two parts: that of their kinds, and what their pair adds."""
+    owned = materialize(sound_links(links, genre)).toDF("owner", "item")
+    artists = owned.select("owner").distinct().count()
+
+    def significant(shared: str) -> str:
+        statistic = f"2 * ({shared} * ln({shared} / expected) - {shared} + expected)"
+        rounded = f"CAST({statistic} AS decimal(18, 3))"
+        return f"if({shared} > expected AND {rounded} > {SIGNIFICANT}, {rounded}, 0)"
 
+    def scored(pairs: DataFrame, affinity: str, *keys: str) -> DataFrame:
+        pairs = define(pairs, expected=f"owners / {artists} * other_owners")
+        return materialize(pairs.selectExpr(*keys, f"{affinity} AS affinity").where("affinity > 0"))
 
-def _moves(groups: DataFrame, affinities: DataFrame) -> DataFrame:
+    pairs, kinds, kind_pairs = cooccurring(owned, hub_items)
+    through_hubs = significant("shared_hubs")
+    added = scored(pairs, f"{significant('shared')} - {through_hubs}", "item", "other")
+    if kinds is None:
+        return Cooccurrence(added)
+    between_kinds = scored(kind_pairs, through_hubs, "kind", "other_kind")
+    return Cooccurrence(added, materialize(kinds), between_kinds)
+
+
+def _nearest(groups: DataFrame, affinities: Cooccurrence) -> DataFrame:
+    """For each group ``a``, the group ``b`` that it has most ``affinity`` with, maybe itself."""
     between = (
-        affinities.join(groups.toDF("item", "a"), "item")
+        affinities.pairs.join(groups.toDF("item", "a"), "item")
         .join(groups.toDF("other", "b"), "other")
         .groupBy("a", "b")
         .agg(F.sum("affinity").alias("affinity"))
     )
-    return top_per_group(between, ["a"], [F.desc("affinity"), "b"], 1).where("a != b")
+    if affinities.kinds is not None:
+        between = _with_hubs(between, groups, affinities)
+    return top_per_group(between, ["a"], [F.desc("affinity"), "b"], 1)
+
+
+def _with_hubs(between: DataFrame, groups: DataFrame, affinities: Cooccurrence) -> DataFrame:
+    """The full ``affinity`` of each group with those ``between`` lists, itself and its best by hubs.
+
+    No other group can be nearer, since further shared artists never lower an affinity. Groups with
+    equally many genres of each kind have the same ``blend`` and are interchangeable for hubs, so
+    blends are compared instead of groups, each standing in for its lowest ids.
+    """
+    held = affinities.kinds.join(groups.toDF("item", "a"), "item").groupBy("a", "kind").count()
+    contents = held.groupBy("a").agg(F.expr("sort_array(collect_list((kind, count))) AS content"))
+    lowest = contents.groupBy("content").agg(F.min("a").alias("blend"))
+    placed = materialize(join_summary(contents, lowest, ["content"]))
+    blends = placed.select("a", "blend")
+    parts = placed.where("a = blend").select("blend", F.inline("content"))
+    # Within a group the sum over kinds also pairs each genre with itself. That is its ``echo``.
+    pulls = affinities.kind_pairs.join(parts, "kind").groupBy("blend", "other_kind").agg(
+        F.expr("sum(count * affinity) AS pull"),
+        F.expr("sum(if(kind = other_kind, count * affinity, 0)) AS echo"),
+    )
+    ties = materialize(
+        pulls.join(parts.toDF("other_blend", "other_kind", "count"), "other_kind")
+        .groupBy("blend", "other_blend")
+        .agg(F.expr("sum(count * pull) AS pull"), F.sum("echo").alias("echo"))
+    )
+    # Two of each, since a group may find itself the best.
+    delegates = top_per_group(blends, ["blend"], ["a"], 2).select("blend", "a")
+    offers = ties.join(delegates.toDF("other_blend", "b"), "other_blend")
+    best = top_per_group(offers, ["blend"], [F.desc("pull"), "b"], 2)
+    candidates = (
+        between.union(blends.join(best, "blend").selectExpr("a", "b", "0"))
+        .union(blends.selectExpr("a", "a AS b", "0"))
+        .groupBy("a", "b")
+        .agg(F.max("affinity").alias("added"))
+    )
+    tied = (
+        candidates.join(blends, "a", "left")
+        .join(blends.toDF("b", "other_blend"), "b", "left")
+        .join(ties, ["blend", "other_blend"], "left")
+    )
+    affinity = "added + coalesce(pull - if(a = b, echo, 0), 0) AS affinity"
+    return tied.selectExpr("a", "b", affinity).where("affinity > 0")
 
 
 def _with_hints(members: DataFrame) -> DataFrame:

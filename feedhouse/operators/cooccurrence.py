@@ -12,6 +12,8 @@ Each gets one bit, and an item's hubs form a mask:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,21 @@ CHAMPIONS = 32
 _SHARED = "ordinary + bit_count(mask & other_mask)"
 
 
+class Cooccurrence(NamedTuple):
+    """All pairs of items that share an owner, without expanding a hub into pairs of items.
+
+    ``pairs`` lists each ``item`` and ``other`` that share an owner other than a hub, with all their
+    ``shared`` owners and the ``shared_hubs`` among those. ``kinds`` gives each ``item`` of a hub a
+    ``kind``, the same for equal hubs and equally many owners. ``kind_pairs`` has the
+    ``shared_hubs`` of each ``kind`` and ``other_kind``, which is all that the unlisted pairs share.
+    Both tables of pairs have ``owners`` and ``other_owners``. Without hubs there are no kinds.
+    """
+
+    pairs: DataFrame
+    kinds: DataFrame | None = None
+    kind_pairs: DataFrame | None = None
+
+
 def top_cooccurring(links: DataFrame, count: int, hub_items: int = HUB_ITEMS) -> DataFrame:
     """Rank, for each ``item`` of the distinct ``links`` (owner, item), the ``other`` items.
 
@@ -49,14 +66,39 @@ def top_cooccurring(links: DataFrame, count: int, hub_items: int = HUB_ITEMS) ->
     return ranked.select("item", "place", "other", "shared", "owners", "other_owners")
 
 
-def cooccurring(links: DataFrame, hub_items: int = HUB_ITEMS) -> DataFrame:
-    """Like :func:`top_cooccurring`, but unranked: all pairs that share an owner other than a hub.
+def cooccurring(links: DataFrame, hub_items: int = HUB_ITEMS) -> Cooccurrence:
+    """Like :func:`top_cooccurring`, but unranked: all pairs that share an owner."""
+    hubs, items, counted = _count_ordinary(links, hub_items)
+    if hubs:
+        items = materialize(items)
+    sizes = "bit_count(mask & other_mask) AS shared_hubs", "owners", "other_owners"
+    pairs = _describe(counted, items).selectExpr("item", "other", f"{_SHARED} AS shared", *sizes)
+    if not hubs:
+        return Cooccurrence(pairs)
+    members = items.where("mask != 0")
+    kinds = materialize(members.groupBy("mask", "owners").agg(F.min("item").alias("kind")))
+    return Cooccurrence(
+        pairs,
+        join_summary(members, kinds, ["mask", "owners"]).select("item", "kind"),
+        _pair_kinds(kinds, hubs, hub_items).selectExpr("kind", "other_kind", *sizes),
+    )
 
-    ``shared`` counts their hubs too.
-    """
-    _, items, counted = _count_ordinary(links, hub_items)
-    pairs = define(_describe(counted, items), shared=_SHARED)
-    return pairs.select("item", "other", "shared", "owners", "other_owners")
+
+def _pair_kinds(kinds: DataFrame, hub_count: int, tile: int) -> DataFrame:
+    """Each two kinds that share a hub, and each with itself, met in a tile of their largest hub."""
+    members = kinds.selectExpr(
+        "kind", "mask", "owners", f"explode(sequence(0, {hub_count - 1})) AS hub"
+    ).where("bit_get(mask, hub) = 1")
+    grid = members.groupBy("hub").agg(F.expr(f"count(*) div {tile} + 1 AS blocks"))
+    members = members.join(F.broadcast(grid), "hub")
+    own, every = "pmod(xxhash64(kind), blocks)", "explode(sequence(0, blocks - 1))"
+    left = members.selectExpr("*", f"{own} AS across", f"{every} AS down")
+    renamed = (f"{name} AS other_{name}" for name in kinds.columns)
+    right = members.selectExpr(*renamed, "hub", f"{every} AS across", f"{own} AS down")
+    # The inputs are tiny beside their pairs, so adaptive execution must not merge their tasks.
+    tasks, on = kinds.sparkSession.sparkContext.defaultParallelism, ["hub", "across", "down"]
+    met = left.repartition(tasks, *on).join(right.repartition(tasks, *on), on)
+    return met.where("(mask & other_mask & ~shiftleft(-1L, hub)) = 0")
 
 
 def _count_ordinary(links: DataFrame, hub_items: int) -> tuple[int, DataFrame, DataFrame]:
