@@ -2,7 +2,8 @@
 
 A licence may be a whole document or a notice within one, so every sentence, line and paragraph and
 the whole text are compared with the templates. Bigrams meet an inverted index of the templates, and
-only the passages that share one with a template of a possible size are ever shuffled.
+only the passages that share one with a template that fits into them are ever shuffled. Where a text
+has enough of a template's bigrams, every run of neighbouring lines is compared with it too.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from feedhouse.llm.documents import document_key, let, workspace
 from feedhouse.llm.license_templates import standard_templates
 from feedhouse.operators.sizes import fits_broadcast
-from feedhouse.storage import materialize
+from feedhouse.storage import Staging, materialize
 
 MIN_DICE = 0.8
 MAX_BROADCAST_INDEX_BYTES = 16 * 1024 * 1024
@@ -27,6 +28,11 @@ _SLACK = 1e-9
 # Sentences end at these marks, and so do the parts of a footer such as "Home | Terms".
 _SENTENCE_END = r"[.!?|·•]\s"
 
+_ENTRY = "struct<bigram: bigint, first: int>"
+
+# A run's misfit is the number of bigrams that only it or its template has, less the shared ones.
+_RUN = "struct<distance: double, license: string, misfit: int, first: int, last: int>"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None, min_dice: float = MIN_DICE
@@ -38,6 +44,11 @@ def scan_licenses(
     reaches ``min_dice``. A match gives the passage's ``scope`` (sentence, line, paragraph or text)
     and its ``number`` in that scope, from 0. Ties go to the licence that sorts first.
 
+    The scope "run" is for neighbouring lines, also across paragraphs, and has the number of its
+    first line. Of overlapping runs, the one counts that has most shared bigrams less unshared ones,
+    so a part of a licence is not taken for a shorter licence. It is not listed again if the
+    paragraph or text around it matches the same licence.
+
     With no match, as for a null or empty text, ``license`` and ``dice`` are null and the list is
     empty.
     """
@@ -46,7 +57,7 @@ def scan_licenses(
     texts = docs.select(document_key(), "text")
     with workspace(docs.sparkSession) as staging:
         index = staging.keep(_index(docs, standard_templates() if templates is None else templates))
-        found = materialize(_matches(texts, index, min_dice))
+        found = materialize(_matches(staging, texts, index, min_dice))
     best = F.get("matches", 0)
     return texts.select("document").join(found, "document", "left").select(
         "document.doc_id",
@@ -126,28 +137,163 @@ def _passages(texts: DataFrame) -> DataFrame:
     return texts.select("document", F.inline(let(by_line, all_scopes)))
 
 
-def _matches(texts: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
+def _size_ratio(min_dice: float) -> float:
+    """How many times as large as the other, or as their overlap, either of two close sets can be."""
+    return (2 - min_dice) / min_dice + _SLACK
+
+
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table, MAX_BROADCAST_INDEX_BYTES) else table
+
+
+def _worded_lines(text: Column) -> Column:
+    """Each line with words: its ``number``, whether it ``opens`` a paragraph, and its ``entries``.
+
+    An entry is a ``bigram`` that ends in the line, with the ``first`` line a run needs to hold it.
+    """
+
+    def described(line: Column, before: Column) -> Column:
+        bridge = F.xxhash64(F.element_at(before["words"], -1), line["words"][0])
+        bridges = F.array_compact(F.array(F.when(before.isNotNull(), bridge)))
+
+        def entry(is_own: Column, bigram: Column) -> Column:
+            first = F.when(is_own, line["number"]).otherwise(before["number"])
+            return F.struct(bigram.alias("bigram"), first.alias("first"))
+
+        entries = let(_bigrams(line["words"]), lambda own: F.transform(
+            F.array_union(own, bridges), lambda bigram, at: entry(at < F.size(own), bigram)
+        ))
+        opens = ~before["number"].eqNullSafe(line["number"] - 1)
+        return F.struct(
+            line["number"].alias("number"), opens.alias("opens"), entries.alias("entries")
+        )
+
+    lines = F.transform(F.split(text, "\n"), lambda line, number: F.struct(
+        number.alias("number"), _words(line).alias("words")
+    ))
+    return let(F.filter(lines, lambda line: F.size(line["words"]) > 0), lambda worded: F.transform(
+        worded, lambda line, at: described(line, F.get(worded, at - 1))
+    ))
+
+
+def _close_runs(lines: Column, wordings: Column, min_dice: float) -> Column:
+    """The runs of one or more ``lines`` that reach ``min_dice``, each with its nearest wording.
+
+    One pass keeps the distinct bigrams seen last, newest first, and one more of them than a match
+    can have. Each run that ends at the current line is a beginning of that list.
+    """
+    ratio = _size_ratio(min_dice)
+    largest = F.array_max(F.transform(wordings, lambda wording: F.size(wording["bigrams"])))
+
+    def overlap(entries: Column, wording: Column) -> Column:
+        return F.size(F.array_intersect(entries["bigram"], wording["bigrams"]))
+
+    def compared(run: Column, wording: Column, first: Column, last: Column) -> Column:
+        sizes = F.size(run) + F.size(wording["bigrams"])
+        return let(overlap(run, wording), lambda shared: F.struct(
+            -2 * shared / sizes, wording["license"], sizes - 3 * shared, first, last
+        ).cast(_RUN))
+
+    def ending_at(last: Column, recent: Column) -> Column:
+        def nearest(near: Column, first: Column) -> Column:
+            return let(F.filter(recent, lambda e: e["first"] >= first), lambda run: F.array_min(
+                F.transform(near, lambda wording: compared(run, wording, first, last))
+            ))
+
+        in_reach = F.filter(wordings, lambda w: overlap(recent, w) * ratio >= F.size(w["bigrams"]))
+        runs = let(in_reach, lambda near: F.when(F.size(near) > 0, F.transform(
+            F.array_distinct(recent["first"]), lambda first: nearest(near, first)
+        )))
+        return F.filter(runs, lambda run: -run["distance"] >= min_dice)
+
+    def advance(state: Column, line: Column) -> Column:
+        def newest(entries: Column) -> Column:
+            return F.slice(entries, 1, F.least(F.size(entries), largest * ratio + 1).cast("int"))
+
+        renewed = let(newest(line["entries"]), lambda fresh: newest(F.concat(fresh, F.filter(
+            state["recent"], lambda old: ~F.array_contains(fresh["bigram"], old["bigram"])
+        ))))
+        return let(renewed, lambda recent: F.struct(
+            recent.alias("recent"),
+            F.coalesce(
+                F.concat(state["runs"], ending_at(line["number"], recent)), state["runs"]
+            ).alias("runs"),
+        ))
+
+    start = F.struct(_empty(_ENTRY).alias("recent"), _empty(_RUN).alias("runs"))
+    return F.aggregate(lines, start, advance)["runs"]
+
+
+def _empty(element: str) -> Column:
+    return F.array().cast(f"array<{element}>")
+
+
+def _runs(suspects: DataFrame, min_dice: float) -> DataFrame:
+    """The best separate runs of several lines in each ``text`` that match one of its ``wordings``.
+
+    A run that lies within one ``paragraph`` has its number.
+    """
+
+    def unless_overlapping(taken: Column, run: Column) -> Column:
+        first, last = run["first"], run["last"]
+        overlaps = F.exists(taken, lambda old: (old["first"] <= last) & (first <= old["last"]))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, run))
+
+    lined = suspects.select("document", "wordings", _worded_lines(F.col("text")).alias("lines"))
+    close = _close_runs(F.col("lines"), F.col("wordings"), min_dice)
+    ranked = F.sort_array(F.transform(close, lambda run: F.struct(
+        run["misfit"], run["last"] - run["first"], run["first"], run.alias("run")
+    )))["run"]
+    runs = lined.select(
+        "document",
+        F.expr("filter(lines, line -> line.opens).number AS openings"),
+        F.inline_outer(F.aggregate(ranked, _empty(_RUN), unless_overlapping)),
+    )
+    start, end = (f"size(filter(openings, n -> n <= `{edge}`)) - 1" for edge in ("first", "last"))
+    return runs.where("`first` < `last`").selectExpr(
+        "document", "distance", "license", "'run' AS scope", "`first` AS number",
+        f"if({start} = {end}, {start}, NULL) AS paragraph",
+    )
+
+
+def _matches(staging: Staging, texts: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
     """Each ``document`` that has ``matches``, with the best one first.
 
-    The overlap of two sets is at most the smaller one. So they can only reach ``min_dice`` if
-    neither is more than ``(2 - min_dice) / min_dice`` times as large as the other.
+    A paragraph or text that is too large for a template may still hold a run that matches it.
     """
-    ratio = (2 - min_dice) / min_dice + _SLACK
+    ratio = _size_ratio(min_dice)
     size, template_size = F.col("size"), F.col("template_size")
+    holds_runs = F.col("scope").isin("paragraph", "text")
     passages = _passages(texts).withColumn("bigrams", _bigrams(F.col("words")))
     place = ["document", "scope", "number"]
     bigrams = passages.select(*place, F.size("bigrams").alias("size"), "bigrams").select(
         *place, "size", F.explode_outer("bigrams").alias("bigram")
     )
-    shared = bigrams.join(
-        F.broadcast(index) if fits_broadcast(index, MAX_BROADCAST_INDEX_BYTES) else index, "bigram"
-    ).where((size <= template_size * ratio) & (template_size <= size * ratio))
-    scored = shared.groupBy(*place, "size", "template", "license", "template_size").agg(
-        (2 * F.size(F.collect_set("bigram")) / (size + template_size)).alias("dice")
+    shared = bigrams.join(_broadcast_if_small(index), "bigram").where(
+        (holds_runs | (size <= template_size * ratio)) & (template_size <= size * ratio)
+    )
+    scored = staging.keep(
+        shared.groupBy(*place, "size", "template", "license", "template_size")
+        .agg(F.size(F.collect_set("bigram")).alias("overlap"))
+        .where(template_size <= F.col("overlap") * ratio)
+        .withColumn("distance", -2 * F.col("overlap") / (size + template_size))
+    )
+    close = scored.where(-F.col("distance") >= min_dice)
+    rank = F.struct("distance", "license", "scope", "number")
+    whole = close.groupBy(*place).agg(F.min(rank).alias("match")).select("document", "match")
+    wordings = index.groupBy("template", "license").agg(F.collect_list("bigram").alias("bigrams"))
+    possible = staging.keep(
+        scored.where(holds_runs).select("document", "template").distinct()
+        .join(wordings, "template")
+        .groupBy("document")
+        .agg(F.collect_list(F.struct("license", "bigrams")).alias("wordings"))
     )
-    rank = F.struct((-F.col("dice")).alias("distance"), "license", "scope", "number")
-    close = scored.where(F.col("dice") >= min_dice)
-    nearest = close.groupBy(*place).agg(F.min(rank).alias("match"))
+    suspects = texts.join(_broadcast_if_small(possible), "document")
+    runs = staging.keep(_runs(suspects, min_dice)).distinct()
+    listed = F.expr("""document = holder AND license = match.license
+        AND (match.scope = 'text' OR match.scope = 'paragraph' AND match.number = paragraph)""")
+    further = runs.join(whole.toDF("holder", "match"), listed, "left_anti")
+    nearest = whole.union(further.select("document", rank))
     return nearest.groupBy("document").agg(F.expr("""
         transform(sort_array(collect_list(match)), m -> named_struct(
             'license', m.license, 'dice', -m.distance, 'scope', m.scope, 'number', m.number))

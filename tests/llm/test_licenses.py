@@ -1,6 +1,7 @@
 import random
 import re
 import textwrap
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -16,6 +17,31 @@ def dice(a, b):
     return 2 * len(first & second) / max(len(first) + len(second), 1)
 
 
+def further_runs(text, templates, min_dice):
+    """The best separate runs of several lines whose licence no passage around them has."""
+
+    def nearest(passage):
+        def misfit(template):
+            a, b = (set(zip(words, words[1:])) for words in (passage.split(), template.split()))
+            return len(a ^ b) - len(a & b)
+
+        distance, name, cost = min((-dice(passage, t), name, misfit(t)) for name, t in templates)
+        return (name if -distance >= min_dice else None), cost
+
+    lines = text.split("\n")
+    spans = combinations_with_replacement([at for at, line in enumerate(lines) if line], 2)
+    runs = {(a, b): "\n".join(lines[a : b + 1]) for a, b in spans}
+    taken = set()
+    for a, b in sorted(runs, key=lambda span: (nearest(runs[span])[1], span[1] - span[0], span)):
+        name, _ = nearest(runs[a, b])
+        if name and taken.isdisjoint(range(a, b + 1)):
+            taken.update(range(a, b + 1))
+            around = [run for (x, y), run in runs.items() if x <= a <= b <= y and "\n\n" not in run]
+            paragraph = max(around, key=len, default="")
+            if a < b and name not in (nearest(paragraph)[0], nearest(text)[0]):
+                yield runs[a, b]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_pruning_by_size_loses_no_match(spark, min_dice):
     chance = random.Random(0)
@@ -28,6 +54,7 @@ def test_pruning_by_size_loses_no_match(spark, min_dice):
 
     def best(text):
         passages = [*text.split("\n"), *re.split("\n\n+", text), text]
+        passages += further_runs(text, templates, min_dice)
         distance, name = min((-dice(p, t), name) for p in passages for name, t in templates)
         return (name, -distance) if -distance >= min_dice else (None, None)
 
@@ -54,6 +81,23 @@ def test_licences_are_found_however_they_are_set(spark):
     )
 
 
+def test_a_licence_of_several_paragraphs_or_lines_is_found_inside_a_long_text(spark):
+    two, three = (re.sub(r"\n(?=\d\.)", "\n\n", TEXTS[f"BSD-{n}-Clause"]) for n in (2, 3))
+    cases = [
+        (f"\n{two}\n", [("BSD-2-Clause", 37)]),
+        (f"\n{three}\n", [("BSD-3-Clause", 37)]),
+        (three, [("BSD-3-Clause", 36)]),
+        (three.replace("the copyright holder nor", "the project nor"), [("BSD-3-Clause", 36)]),
+        (f"Released under\nthe MIT\nLicense.\n{two}", [("BSD-2-Clause", 39), ("MIT", 36)]),
+        (two.replace("\n\n", f"\n{prose(3, 400)}\n"), []),
+    ]
+    texts = (f"{prose(1, 900)}\n{middle}\n{prose(2, 900)}" for middle, _ in cases)
+    found = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [[(m.license, m.number) for m in row.matches] for row in found] == [m for _, m in cases]
+    assert [row.dice for row in found[:3]] == [1, 1, 1]
+    assert {m.scope for row in found for m in row.matches} == {"run"}
+
+
 def test_odd_rows_and_ties(spark, no_docs):
     tied = "Released under the MIT License.\nReleased under the ISC License."
     rows = [(1, tied, "a"), (1, tied, "a"), (None, tied, None)]
