@@ -18,11 +18,12 @@ from itertools import compress, count
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from feedhouse.llm.batches import Memo, per_text
 from feedhouse.llm.documents import pack, unpack, workspace
 from feedhouse.llm.lexicon import STEM_MARK, Lexicon
-from feedhouse.operators.ordering import top_per_group
+from feedhouse.operators.components import connected_components, star_edges
 from feedhouse.operators.sizes import fits_broadcast
 from feedhouse.storage import Staging
 
@@ -48,10 +49,12 @@ BARE, QUOTED, REPORTED, DENIED, ADDRESSED = 2.0, -3.0, -2.5, -2.5, 1.5
 STEM_LENGTHS = range(4, 9)
 MIN_STEM_FORMS = 3
 MIN_PRECISION = 0.8
-NOMINEES = 3
 
-# These bound the size of the model, which is sent to every executor.
-MAX_TERMS = 20_000
+# Texts are near copies if a band of their MinHashes agrees. That links 95% of the pairs that have
+# 80% of their word triples in common, and 0.1% of those with 30%.
+BANDS, BAND_HASHES = 16, 8
+
+# This bounds the harmless words of the model, which is sent to every executor.
 MAX_HARMLESS = 200_000
 
 # Up to a few million labels go to the texts. For more, the texts are shuffled to the labels.
@@ -61,6 +64,9 @@ _WORD = re.compile(r"[^\W_]+(?:[@$*!][^\W_]+)*")
 _QUOTATION = re.compile(r'("[^"\n]{1,400}"|[“„][^“”\n]{1,400}[“”]|«[^»\n]{1,400}»|\n>[^\n]*)')
 _SENTENCE_END = re.compile(r"\n|[.!?] ")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+_MIXERS = np.frombuffer(
+    b"".join(xxh64_digest(b"", seed) for seed in range(BANDS * BAND_HASHES)), "<u8"
+) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -130,7 +136,8 @@ def fit_toxicity(
     """Learn a model from all documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Other labels are ignored. A text counts once however often it occurs, and is toxic if any of
-    its labels says so. Without labels, the model has only ``seed_terms`` and the default curve.
+    its labels says so. Near copies with the same label count as one use of each of their words.
+    Without labels, the model has only ``seed_terms`` and the default curve.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with workspace(docs.sparkSession) as staging:
@@ -141,8 +148,8 @@ def fit_toxicity(
         labelled = staging.keep(texts.join(known, "doc_id"))
         examples = staging.keep(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         counts = F.count("*").alias("uses"), F.sum("toxic").alias("toxic_uses")
-        vocabulary = staging.keep(_word_uses(examples).groupBy("word").agg(*counts))
-        learned = _learn_terms(staging, vocabulary, _word_uses(examples.where("toxic = 1")))
+        vocabulary = staging.keep(_word_uses(staging, examples).groupBy("word").agg(*counts))
+        learned = _learn_terms(vocabulary)
         model = ToxicityModel(dict.fromkeys(seed_terms, SEED_WEIGHT) | learned)
         model = replace(model, harmless=_harmless_lookalikes(vocabulary, model))
         return replace(model, curve=_fit_curve(examples, model))
@@ -152,17 +159,37 @@ def _lowered(data: bytes) -> str:
     return "\n" + data.decode("utf-8", "replace").lower()
 
 
-def _word_uses(examples: DataFrame) -> DataFrame:
-    """Each ``example``, ``toxic`` or not, with each distinct ``word`` outside its quotations."""
+def _bands(data: bytes) -> list[int]:
+    """A hash of each band of the MinHashes of a text's word triples, or of its few words."""
+    words = data.lower().split()
+    triples = set(map(b" ".join, zip(words, words[1:], words[2:]))) or {b" ".join(words)}
+    hashes = np.frombuffer(b"".join(map(xxh64_digest, triples)), "<u8")
+    blocks = (hashes[at : at + 1024, None] * _MIXERS for at in range(0, len(hashes), 1024))
+    lowest = np.min([block.min(axis=0) for block in blocks], axis=0).reshape(BANDS, BAND_HASHES)
+    return np.frombuffer(b"".join(xxh64_digest(band.tobytes()) for band in lowest), "<i8").tolist()
+
+
+def _word_uses(staging: Staging, examples: DataFrame) -> DataFrame:
+    """Each ``word`` outside quotations, once for each group of near copies, ``toxic`` or not."""
 
     def unquoted(data: bytes) -> list[str]:
         return list(dict.fromkeys(_WORD.findall(_QUOTATION.sub(" ", _lowered(data)))))
 
-    words = per_text(examples.sparkSession, unquoted, "array<string>", F.col("text"))
-    example = F.xxhash64("text").alias("example")
-    return examples.select(example, "toxic", words.alias("words")).selectExpr(
-        "example", "toxic", "explode(words) AS word"
+    spark, text = examples.sparkSession, F.col("text")
+    examples = examples.withColumn("node", F.xxhash64(text))
+    banded = examples.select("node", per_text(spark, _bands, "array<bigint>", text).alias("bands"))
+    ties = staging.keep(banded).selectExpr("node", "explode(bands) AS tie")
+    copies = staging.keep(connected_components(star_edges(ties).distinct())["node", "component"])
+    if fits_broadcast(copies, MAX_BROADCAST_LABEL_BYTES):
+        copies = F.broadcast(copies)
+    grouped = examples.join(copies, "node", "left")
+    words = per_text(spark, unquoted, "array<string>", text).alias("words")
+    alone, copied = (
+        grouped.where(condition).select("component", "toxic", words)
+        .selectExpr("component", "toxic", "explode(words) AS word")
+        for condition in ("component IS NULL", "component IS NOT NULL")
     )
+    return alone.union(copied.distinct())
 
 
 def _abuse(text: str, words: list[str], places: list[int]) -> Iterator[float]:
@@ -201,12 +228,11 @@ def _features() -> list[Column]:
     return [F.log1p("evidence"), F.log1p(density)]
 
 
-def _learn_terms(staging: Staging, vocabulary: DataFrame, toxic_uses: DataFrame) -> dict:
+def _learn_terms(vocabulary: DataFrame) -> dict:
     """The words and stems that mark toxic texts, weighted by the share of their uses in those.
 
-    A candidate is nearly always toxic, and more often than chance explains in a vocabulary of this
-    size. That also holds for any rare word of a much-copied toxic text, so each toxic text then
-    nominates only the few of its words with the strongest evidence.
+    A term is nearly always toxic, and more often than chance explains in a vocabulary of this size.
+    The rare words of a much-copied toxic text are not, since its copies count as one use.
     """
     size, uses, toxic = vocabulary.agg(F.count("*"), F.sum("uses"), F.sum("toxic_uses")).first()
     if not toxic or toxic == uses:
@@ -220,19 +246,12 @@ def _learn_terms(staging: Staging, vocabulary: DataFrame, toxic_uses: DataFrame)
     )
     chance = toxic / uses
     evidence = f"t * ln(t / n / {chance}D) + (n - t) * coalesce(ln((1 - t / n) / {1 - chance}D), 0)"
-    candidates = staging.keep(
+    terms = (
         counts.where(f"forms >= {MIN_STEM_FORMS} OR NOT endswith(term, '{STEM_MARK}')")
         .where(f"t >= {MIN_PRECISION} * n AND {evidence} > {math.log(size)}D")
-        .selectExpr("term", "t / (n + 1) AS weight", f"{evidence} AS evidence")
-    )
-    kept = candidates.columns
-    explained = (
-        toxic_uses.selectExpr("*", forms).join(candidates, "term").groupBy("example", "word")
-        .agg(F.max("evidence").alias("best"), F.collect_list(F.struct(*kept)).alias("terms"))
+        .selectExpr("term", "t / (n + 1) AS weight")
     )
-    nominated = top_per_group(explained, ["example"], [F.desc("best"), "word"], NOMINEES)
-    terms = nominated.select(F.inline("terms")).distinct().orderBy(F.desc("evidence"), "term")
-    return {row.term: row.weight for row in terms.limit(MAX_TERMS).collect()}
+    return dict(sorted(terms.collect()))
 
 
 def _harmless_lookalikes(vocabulary: DataFrame, model: ToxicityModel) -> frozenset[str]:

@@ -65,6 +65,19 @@ def test_terms_stems_and_harmless_words_are_learned(spark):
     assert [row.toxic for row in scored] == [True, True, False, False]
 
 
+def test_an_insult_beside_stronger_ones_is_learned_but_no_word_of_a_copied_text(spark):
+    strong = "snorkwit blathog gruxal"
+    toxic = [f"{prose(n, 60)} {strong} {'plonkert' * (n < 15)}" for n in range(40)]
+    toxic += [f"{prose(500, 150)} lighthouse snorkwit {prose(n, 2)}" for n in range(30)]
+    texts = [*toxic, *(prose(n, 60) for n in range(40, 400))]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, enumerate(texts)), labelled, seed_terms=[])
+    assert set(model.terms) == {*strong.split(), "plonkert"}
+    scored = scores(spark, model, "What a plonkert.", "What a lighthouse.")
+    assert [len(row.hits) for row in scored] == [1, 0]
+
+
 def test_odd_rows_are_scored_and_kept(spark, odd_docs, no_docs):
     no_labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert fit_toxicity(no_docs, no_labels) == ToxicityModel()
