@@ -61,7 +61,15 @@ MAX_HARMLESS = 200_000
 MAX_BROADCAST_LABEL_BYTES = 16 * 1024 * 1024
 
 _WORD = re.compile(r"[^\W_]+(?:[@$*!][^\W_]+)*")
-_QUOTATION = re.compile(r'("[^"\n]{1,400}"|[“„][^“”\n]{1,400}[“”]|«[^»\n]{1,400}»|\n>[^\n]*)')
+_OPENING = re.compile(r'"|“|„|«|\n>')
+# What follows each opening mark. The group is the closing mark, if the line has one.
+_QUOTED = {
+    '"': re.compile(r'[^"\n]*(")?'),
+    "“": re.compile(r"[^“”\n]*([“”])?"),
+    "„": re.compile(r"[^“”\n]*([“”])?"),
+    "«": re.compile(r"[^»\n]*(»)?"),
+    "\n>": re.compile(r"[^\n]*()"),
+}
 _SENTENCE_END = re.compile(r"\n|[.!?] ")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _MIXERS = np.frombuffer(
@@ -159,6 +167,21 @@ def _lowered(data: bytes) -> str:
     return "\n" + data.decode("utf-8", "replace").lower()
 
 
+def _quote_edges(text: str) -> list[int]:
+    """Where each quotation starts and ends. Marks pair up over a whole line, in linear time."""
+    edges, unclosed_until, at = [], {}, 0
+    while opening := _OPENING.search(text, at):
+        mark, at = opening[0], opening.end()
+        if at > unclosed_until.get(mark, 0):
+            quoted = _QUOTED[mark].match(text, at)
+            if quoted[1] is None:
+                unclosed_until[mark] = quoted.end()
+            else:
+                at = quoted.end()
+                edges += opening.start(), at
+    return edges
+
+
 def _bands(data: bytes) -> list[int]:
     """A hash of each band of the MinHashes of a text's word triples, or of its few words."""
     words = data.lower().split()
@@ -173,7 +196,10 @@ def _word_uses(staging: Staging, examples: DataFrame) -> DataFrame:
     """Each ``word`` outside quotations, once for each group of near copies, ``toxic`` or not."""
 
     def unquoted(data: bytes) -> list[str]:
-        return list(dict.fromkeys(_WORD.findall(_QUOTATION.sub(" ", _lowered(data)))))
+        lowered = _lowered(data)
+        edges = [0, *_quote_edges(lowered), len(lowered)]
+        outside = " ".join(lowered[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        return list(dict.fromkeys(_WORD.findall(outside)))
 
     spark, text = examples.sparkSession, F.col("text")
     examples = examples.withColumn("node", F.xxhash64(text))
@@ -195,7 +221,7 @@ def _word_uses(staging: Staging, examples: DataFrame) -> DataFrame:
 def _abuse(text: str, words: list[str], places: list[int]) -> Iterator[float]:
     """For the word at each place, how likely it is abuse. A window stays within its sentence."""
     starts = [match.start() for match in _WORD.finditer(text)]
-    quote_edges = [edge for match in _QUOTATION.finditer(text) for edge in match.span()]
+    quote_edges = _quote_edges(text)
     breaks = [*(bisect(starts, end.start()) for end in _SENTENCE_END.finditer(text)), len(words)]
     for at in places:
         sentence = bisect(breaks, at)

@@ -49,6 +49,16 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert found == [(1, "stuupid", "stupid", 1), (2, "idoot", "idiot", 1)]
 
 
+def test_quotation_marks_pair_up_over_a_whole_line(spark):
+    long = f"{prose(1, 300, per_line=300)} Stupid idiot moron."
+    quoted = [f"{opening}{long}{closing}" for opening, closing in ('""', "“”", "„“", "«»")]
+    quoted += [f'"" and "{long}"', f'{"«" * 200_000} "{long}"', f"« open\n«{long}»"]
+    bare = [f'"{long}\n"', f'"{prose(2, 300, per_line=300)}" Stupid idiot moron. "Fine"']
+    scored = scores(spark, ToxicityModel(), *quoted, *bare)
+    abuse = [[round(hit.abuse, 2) for hit in row.hits] for row in scored]
+    assert abuse == [[0.27] * 3] * len(quoted) + [[0.88] * 3] * len(bare)
+
+
 def test_terms_stems_and_harmless_words_are_learned(spark):
     insults = ["snorkwit", "blathog", *(f"grux{ending}" for ending in "al en ix or ut ys".split())]
     rows, labels = [], [(0, None), (1, 7), (None, 1)]
