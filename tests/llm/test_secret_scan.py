@@ -18,9 +18,9 @@ FRAGMENTS = [
 ]
 
 
-def base_spans(text):
+def base_spans(text, whole=False):
     found = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole else group), order, kind, match.end(group))
         for order, (kind, pattern, group, length) in enumerate(BASE)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -67,7 +67,7 @@ def test_odd_rows_are_scanned_whole(spark, no_docs):
 
 def test_the_job_lists_all_base_spans(spark, sample_data):
     def expected(doc):
-        spans = base_spans(doc.text)
+        spans = base_spans(doc.text, whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in BASE)
         return doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -75,3 +75,17 @@ def test_the_job_lists_all_base_spans(spark, sample_data):
     docs = spark.read.parquet(f"{sample_data}/documents.parquet").collect()
     found = jobs.secret_spans(spark, sample_data).drop("live_spans", "example_spans")
     assert_rows(found, map(expected, docs))
+
+
+def test_the_job_spans_an_assignment_from_its_name(spark, tmp_path):
+    rows = [
+        (1, f'😀 Token = "{"0123abcd" * 3}"', "a"),
+        (2, "secret=short API_KEY: AKIA" + "Q7R2M9XW4T1B6ZKD", "a"),
+        (3, None, "a"),
+    ]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {1: "assign:2:35,hex:11:35", 2: "assign:13:42,access:22:42", 3: ""}
+    assert_rows(
+        jobs.secret_spans(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256"),
+        [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in expected.items()],
+    )
