@@ -33,22 +33,28 @@ def group_genres(genre: DataFrame, links: DataFrame, hub_items: int = HUB_ITEMS)
     """
     affinities = _affinities(genre, links, hub_items)
     groups = genre.selectExpr("genre_id", "genre_id AS group_id")
-    nearest = materialize(_nearest(groups, affinities))
+    bonds = affinities.pairs.selectExpr("item AS a", "other AS b", "affinity", "true AS is_new")
+    nearest = materialize(_nearest(bonds, groups, affinities))
     closest = nearest.selectExpr(
         "a AS genre_id", "b AS closest_genre_id", "double(affinity) AS affinity"
     )
     while not (moves := nearest.where("a != b")).isEmpty():
-        joined = connected_components(moves).withColumnRenamed("node", "group_id")
+        components = connected_components(moves)
+        joined = materialize(components.selectExpr("node AS group_id", "component"))
         regrouped = groups.join(joined, "group_id", "left")
         groups = materialize(
             regrouped.selectExpr("genre_id", "coalesce(component, group_id) AS group_id")
         )
-        nearest = materialize(_nearest(groups, affinities))
+        bonds = materialize(_merged(bonds, joined))
+        nearest = materialize(_nearest(bonds, groups, affinities))
     return _with_hints(genre.join(groups, "genre_id")).join(closest, "genre_id", "left")
 
 
 def _affinities(genre: DataFrame, links: DataFrame, hub_items: int) -> Cooccurrence:
-    """Two genres' ``affinity`` in two parts: that of their kinds, and what their pair adds."""
+    """Two genres' ``affinity`` in two parts: that of their kinds, and what their pair adds.
+
+    A pair of genres is listed once, the lower id first.
+    """
     owned = materialize(sound_links(links, genre)).toDF("owner", "item")
     artists = owned.select("owner").distinct().count()
 
@@ -62,7 +68,7 @@ def _affinities(genre: DataFrame, links: DataFrame, hub_items: int) -> Cooccurre
         return materialize(pairs.selectExpr(*keys, f"{affinity} AS affinity").where("affinity > 0"))
 
     pairs, kinds, kind_pairs = cooccurring(owned, hub_items)
-    through_hubs = significant("shared_hubs")
+    pairs, through_hubs = pairs.where("item < other"), significant("shared_hubs")
     added = scored(pairs, f"{significant('shared')} - {through_hubs}", "item", "other")
     if kinds is None:
         return Cooccurrence(added)
@@ -70,23 +76,46 @@ def _affinities(genre: DataFrame, links: DataFrame, hub_items: int) -> Cooccurre
     return Cooccurrence(added, materialize(kinds), between_kinds)
 
 
-def _nearest(groups: DataFrame, affinities: Cooccurrence) -> DataFrame:
-    """For each group ``a``, the group ``b`` that it has most ``affinity`` with, maybe itself."""
-    between = (
-        affinities.pairs.join(groups.toDF("item", "a"), "item")
-        .join(groups.toDF("other", "b"), "other")
-        .groupBy("a", "b")
-        .agg(F.sum("affinity").alias("affinity"))
+def _merged(bonds: DataFrame, joined: DataFrame) -> DataFrame:
+    """The bonds once each group of ``joined`` has become its component.
+
+    A bond is the ``affinity`` that pairs of genres add between groups ``a <= b``. Within a group a
+    pair counts from both ends. Only the bonds of merging groups are summed again, as ``is_new``.
+    """
+    ends = bonds.join(joined.toDF("a", "new_a"), "a", "left").join(
+        joined.toDF("b", "new_b"), "b", "left"
+    )
+    places = "coalesce(new_a, a), coalesce(new_b, b)"
+    redrawn = ends.selectExpr(
+        f"least({places}) AS a",
+        f"greatest({places}) AS b",
+        "if(a != b AND new_a = new_b, affinity + affinity, affinity) AS affinity",
+        "coalesce(new_a, new_b) IS NOT NULL AS is_new",
     )
+    changed = redrawn.where("is_new").groupBy("a", "b", "is_new")
+    return redrawn.where("NOT is_new").unionByName(changed.agg(F.sum("affinity").alias("affinity")))
+
+
+def _both_ways(bonds: DataFrame) -> DataFrame:
+    ends = bonds.selectExpr("*", "explode(if(a = b, array(a), array(a, b))) AS end")
+    return ends.selectExpr("end", "if(end = a, b, a)", "affinity").toDF("a", "b", "affinity")
+
+
+def _nearest(bonds: DataFrame, groups: DataFrame, affinities: Cooccurrence) -> DataFrame:
+    """For each group ``a``, the group ``b`` that it has most ``affinity`` with, maybe itself.
+
+    An old bond lies between groups that both chose themselves over it, so it cannot win now.
+    """
+    between = _both_ways(bonds.where("is_new OR a = b"))
     if affinities.kinds is not None:
-        between = _with_hubs(between, groups, affinities)
+        between = between.union(_with_hubs(bonds, groups, affinities))
     return top_per_group(between, ["a"], [F.desc("affinity"), "b"], 1)
 
 
-def _with_hubs(between: DataFrame, groups: DataFrame, affinities: Cooccurrence) -> DataFrame:
-    """The full ``affinity`` of each group with those ``between`` lists, itself and its best by hubs.
+def _with_hubs(bonds: DataFrame, groups: DataFrame, affinities: Cooccurrence) -> DataFrame:
+    """Among groups with hubs, each one's full ``affinity`` with its bonded, itself and its best.
 
-    No other group can be nearer, since further shared artists never lower an affinity. Groups with
+    No other of them is nearer, since further shared artists never lower an affinity. Groups with
     equally many genres of each kind have the same ``blend`` and are interchangeable for hubs, so
     blends are compared instead of groups, each standing in for its lowest ids.
     """
@@ -110,6 +139,10 @@ def _with_hubs(between: DataFrame, groups: DataFrame, affinities: Cooccurrence)
     delegates = top_per_group(blends, ["blend"], ["a"], 2).select("blend", "a")
     offers = ties.join(delegates.toDF("other_blend", "b"), "other_blend")
     best = top_per_group(offers, ["blend"], [F.desc("pull"), "b"], 2)
+    holders = blends.select("a")
+    between = _both_ways(
+        bonds.join(holders, "a", "left_semi").join(holders.toDF("b"), "b", "left_semi")
+    )
     candidates = (
         between.union(blends.join(best, "blend").selectExpr("a", "b", "0"))
         .union(blends.selectExpr("a", "a AS b", "0"))
