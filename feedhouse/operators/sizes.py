@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this many bytes of input per core, files and row groups are too few to share out evenly.
 SMALL_INPUT_PER_CORE = 32 * 1024 * 1024
 MIN_INPUT_PER_TASK = 32 * 1024
 
+# Narrow rows take ten to twenty times their compressed size in a hash table or a sort.
+TASK_BYTES = 8 * 1024 * 1024
+ROW_GROUP_BYTES = 2 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+# Rows take about this many times more room in a shuffle than in Parquet.
+SHUFFLE_GROWTH = 3
+
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and tables that ``rows`` is computed from. Unknown counts as huge."""
@@ -22,6 +34,34 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, shuffle_bytes: int = 0) -> Iterator[None]:
+    """Give each task of the actions in this block about ``TASK_BYTES`` of compressed input at most.
+
+    More data then means more tasks instead of larger ones. ``shuffle_bytes`` is a rough size of the
+    largest shuffle. Tables are written in row groups small enough to be read in such tasks. Finer
+    settings of the session are kept, and all are restored at the end.
+    """
+    limits, known = spark._jconf, getattr(spark._jvm, "org.apache.spark.sql.internal.SQLConf")
+    wanted = {"parquet.block.size": ROW_GROUP_BYTES}
+    for entry in (known.FILES_MAX_PARTITION_BYTES(), known.ADVISORY_PARTITION_SIZE_IN_BYTES()):
+        wanted[entry.key()] = min(limits.getConf(entry), TASK_BYTES)
+    if shuffle_bytes < _UNKNOWN_BYTES:
+        needed = min(shuffle_bytes // TASK_BYTES, MAX_PARTITIONS)
+        wanted["spark.sql.shuffle.partitions"] = max(limits.defaultNumShufflePartitions(), needed)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def spread(rows: DataFrame, *varied_columns: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is not shuffled."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)

@@ -23,7 +23,7 @@ from feedhouse.functions.records import (
     ReadOptions,
     line_break_length,
 )
-from feedhouse.operators.sizes import spread
+from feedhouse.operators.sizes import small_tasks, spread
 from feedhouse.sources.feed import FOLDER_ORDER, MANIFEST_COLUMNS, Feed
 from feedhouse.sources.folders import list_files, read_contents, read_records
 from feedhouse.sources.uploads import UploadFeed, open_uploads
@@ -92,7 +92,8 @@ def open_inbox(
 ) -> InboxFeed:
     """Open the files of ``manifest``, whose paths are relative to ``root``."""
     staging = Staging(manifest.sparkSession)
-    read = staging.keep(read_records(manifest, root, dialect.record_end))
+    with small_tasks(manifest.sparkSession):
+        read = staging.keep(read_records(manifest, root, dialect.record_end))
     pieces = read.where("splits IS NULL")
     earlier = Window.partitionBy("file_id").orderBy("split")
     splits = read.where("splits IS NOT NULL").withColumn(
