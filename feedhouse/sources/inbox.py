@@ -23,7 +23,7 @@ from feedhouse.functions.records import (
     ReadOptions,
     line_break_length,
 )
-from feedhouse.operators.sizes import small_tasks, spread
+from feedhouse.operators.sizes import ROW_GROUP_BYTES, input_bytes, small_tasks, spread
 from feedhouse.sources.feed import FOLDER_ORDER, MANIFEST_COLUMNS, Feed
 from feedhouse.sources.folders import list_files, read_contents, read_records
 from feedhouse.sources.uploads import UploadFeed, open_uploads
@@ -45,7 +45,11 @@ class InboxFeed(Feed):
     def _scan(self, files: DataFrame) -> DataFrame:
         text = f"{_RECORD_TEXT} AS record_text"
         records = self.pieces.selectExpr("file_id", "split", "number", text)
-        attached = self.attach(files, spread(records, "file_id", "number"))
+        # With a row group for every core, the scan itself shares the records out.
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        if input_bytes(records) < cores * ROW_GROUP_BYTES:
+            records = spread(records, "file_id", "number")
+        attached = self.attach(files, records)
         numbered = define(attached, record_id="records_before[split] + number")
         body = numbered.where(f"record_id > {HEADER_RECORDS}")
         return body.drop("split", "number", "records_before")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 import feedhouse
 from feedhouse.loading import loader
+from feedhouse.sources.inbox import watch_inbox
+from feedhouse.streaming.files import load_arrivals
 from tests.support.checks import final_plan
 from tests.support.feed_files import deliver, feed_text, outcomes
 
@@ -55,3 +57,11 @@ def test_no_task_reads_a_whole_large_file(spark, tmp_path, warehouse, artists, r
     assert outcomes(warehouse) == {"1/artist": (None, row_count, 0)}
     assert scans[0].largest_share < 0.5
     assert [spark.conf.get(f"spark.sql.{name}") for name in names] == before
+
+
+def test_a_stream_checks_records_in_place(spark, tmp_path, warehouse, artists, row_count, scans):
+    inbox = deliver(tmp_path / "in", {"1/artist": artists})
+    arrivals = watch_inbox(spark, inbox, f"{tmp_path}/notices")
+    load_arrivals(arrivals, lambda files: feedhouse.open_inbox(files, inbox), warehouse)
+    assert outcomes(warehouse) == {"1/artist": (None, row_count, 0)}
+    assert [scan.is_shuffled for scan in scans] == [False]
