@@ -65,3 +65,10 @@ def test_a_stream_checks_records_in_place(spark, tmp_path, warehouse, artists, r
     load_arrivals(arrivals, lambda files: feedhouse.open_inbox(files, inbox), warehouse)
     assert outcomes(warehouse) == {"1/artist": (None, row_count, 0)}
     assert [scan.is_shuffled for scan in scans] == [False]
+
+
+def test_each_step_of_a_backlog_is_shared_out(spark, tmp_path, warehouse, artists, scans):
+    inbox = deliver(tmp_path / "in", {"1/artist": artists, "2/artist": artists})
+    policy = feedhouse.LoadPolicy(deliveries_per_commit=1)
+    feedhouse.ingest_inbox(spark, inbox, warehouse, policy=policy)
+    assert [scan.largest_share < 0.5 and not scan.is_shuffled for scan in scans] == [True, True]
