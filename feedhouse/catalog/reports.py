@@ -9,10 +9,15 @@ from feedhouse.functions.names import fold_name
 from feedhouse.operators.duplicates import list_duplicates
 from feedhouse.operators.hierarchy import closure, walk_up, with_parentage
 from feedhouse.operators.joins import join_summary
+from feedhouse.operators.sizes import input_bytes, small_tasks
+from feedhouse.storage import materialize
 
 # 2^13 HyperLogLog registers give a standard error of about 1.1%.
 HLL_PRECISION = 13
 
+# Roughly the bytes shuffled per stored byte of links, once each is repeated for its ancestors.
+ANCESTOR_GROWTH = 16
+
 
 def real_artists(artist: DataFrame) -> DataFrame:
     return artist.where("int(is_actual_artist) = 1")
@@ -168,9 +173,20 @@ def genre_parentage(genre: DataFrame) -> DataFrame:
 
 def subtree_artists(genre: DataFrame, links: DataFrame) -> DataFrame:
     """Per genre, the size of its subtree and the distinct artists of itself and of the subtree."""
-    walks = genre_walks(genre)
+    with small_tasks(links.sparkSession, ANCESTOR_GROWTH * sum(map(input_bytes, (genre, links)))):
+        return materialize(_count_subtrees(genre_walks(genre), links))
+
+
+def _count_subtrees(walks: DataFrame, links: DataFrame) -> DataFrame:
+    """Paths are shared out by size before they are unfolded, however the links are stored.
+
+    An artist's paths mostly meet in one task, where their common ancestors merge. They are dealt
+    by a hash that no later step relies on, so adaptive execution may split a huge artist.
+    """
     reach = (
         links.join(walks.selectExpr("node AS genre_id", "path"), "genre_id")
+        .selectExpr("artist_id", "path", "hash(artist_id) AS lot")
+        .hint("rebalance", "lot")
         .selectExpr("artist_id", "posexplode(path) AS (step, ancestor)")
         .groupBy("ancestor", "artist_id")
         .agg(F.min("step").alias("step"))

@@ -114,6 +114,14 @@ def test_joins_on_hot_keys_are_split(spark, lopsided, job, hot_joins):
         assert final_plan(job(*lopsided)).count("skew=true") >= hot_joins
 
 
+def test_paths_are_shared_out_before_they_are_unfolded(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(reports, "materialize", lambda rows: rows, raising=False)
+    _, links, genre = lopsided
+    with settings(spark, TINY_SKEW):
+        plan = final_plan(reports.subtree_artists(genre.where("genre_id < 3000"), links))
+    assert re.search(r"Generate posexplode.*AQEShuffleRead skewed.*REBALANCE", plan, re.DOTALL)
+
+
 def test_hub_artists_bring_in_no_cross_join(spark, awkward_data):
     plan = final_plan(related_genres(spark, awkward_data))
     assert "bit_count" in plan
