@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.cooccurrence import top_cooccurring
 from feedhouse.operators.ordering import scan_in_order, top_per_group
+from feedhouse.operators.sizes import input_bytes, small_tasks
 from feedhouse.storage import materialize
 
 # How far into a genre's list of neighbours the votes go at first, and how much further each time.
@@ -18,6 +19,8 @@ DEEPER = 8
 VOTE_SCALE = 1_000_000
 # An artist with very many genres needs very many offers. They are made in blocks of this size.
 OFFERS_PER_BLOCK = 10_000
+# Roughly the bytes of votes that are shuffled per stored byte of links.
+VOTE_GROWTH = 4 * NEIGHBOURS
 
 
 def suggest_genres(pairs: DataFrame, genre: DataFrame, count: int = 5) -> DataFrame:
@@ -29,7 +32,12 @@ def suggest_genres(pairs: DataFrame, genre: DataFrame, count: int = 5) -> DataFr
     end. Only then do the most linked genres follow, so an artist gets fewer than ``count`` only if
     no more exist.
     """
-    learned = _learned(pairs, count)
+    with small_tasks(pairs.sparkSession, VOTE_GROWTH * input_bytes(pairs)):
+        return materialize(_filled_up(_learned(pairs, count), pairs, genre, count))
+
+
+def _filled_up(learned: DataFrame, pairs: DataFrame, genre: DataFrame, count: int) -> DataFrame:
+    """The learned suggestions, followed by popular genres where they are too few."""
     taken = pairs.union(learned.select(*pairs.columns))
     fillers = _popular_offers(pairs, learned, genre, count).join(taken, pairs.columns, "left_anti")
     return learned.select("artist_id", "place", "genre_id").union(
@@ -47,9 +55,11 @@ def _learned(pairs: DataFrame, count: int) -> DataFrame:
             "item AS genre_id", "other", "place", f"shared * {VOTE_SCALE} div owners AS score"
         ))
         votes = asking.join(neighbours, "genre_id").select("artist_id", "other", "score")
+        # Votes are many times their links, so they are shared out before any task sums them.
         offers = (
             asking.selectExpr("artist_id", "genre_id", "NULL AS score")
             .union(votes)
+            .repartition("artist_id", "genre_id")
             .groupBy("artist_id", "genre_id")
             .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_linked"))
         )

@@ -10,6 +10,7 @@ from feedhouse.learning.holdout import IS_HELD_OUT, mark_hidden_links, without_h
 from feedhouse.learning.main_genres import predict_main_genres
 from feedhouse.learning.placeholders import placeholder_scores
 from feedhouse.learning.suggestions import suggest_genres
+from feedhouse.operators.sizes import SHUFFLE_GROWTH, input_bytes, small_tasks
 from feedhouse.sources.tables import read_table, read_tables
 from feedhouse.storage import materialize, tidy
 
@@ -35,8 +36,10 @@ def learn_primary_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_genre_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five further genres for each real artist."""
     links, genre, artist = read_tables(spark, data_dir, "genre_artist", "genre", "artist")
-    pairs = mark_hidden_links(materialize(sound_links(links, genre, artist)))
-    return suggest_genres(materialize(pairs.where("NOT is_hidden").drop("is_hidden")), genre)
+    with small_tasks(spark, SHUFFLE_GROWTH * input_bytes(links)):
+        pairs = mark_hidden_links(materialize(sound_links(links, genre, artist)))
+        visible = materialize(pairs.where("NOT is_hidden").drop("is_hidden"))
+    return suggest_genres(visible, genre)
 
 
 @tidy

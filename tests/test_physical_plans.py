@@ -5,6 +5,7 @@ import re
 import pytest
 
 from feedhouse.catalog import affinity, audits, reports
+from feedhouse.learning import suggestions
 from feedhouse.loading.folding import fold_files
 from feedhouse.loading.validation import judge_uploads, rejected_records
 from feedhouse.operators import sizes
@@ -150,3 +151,16 @@ def test_a_fold_has_the_same_aggregates_for_tables_of_any_width(spark, sample_da
 
     opened = archived_feed(spark, sample_data, "genre")
     assert aggregates(0) == aggregates(600) == ["partial_min", "partial_collect_list"]
+
+
+def test_votes_are_shared_out_before_they_are_summed(spark, monkeypatch):
+    plans, best = [], suggestions._best
+
+    def observed(offers, count):
+        plans.append(final_plan(offers))
+        return best(offers, count)
+
+    monkeypatch.setattr(suggestions, "_best", observed)
+    pairs = materialize(spark.range(40).selectExpr("id div 2 AS artist_id", "id % 7 AS genre_id"))
+    assert suggestions.suggest_genres(pairs, spark.range(7).toDF("genre_id")).count() == 100
+    assert re.search(r"partial_sum\(score.*ShuffleQueryStage.*Union", plans[0], re.DOTALL)
