@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import feedhouse
 from feedhouse.loading import loader
+from feedhouse.plans.inbox import parent_genre_report
 from feedhouse.sources.inbox import watch_inbox
 from feedhouse.streaming.files import load_arrivals
 from tests.support.checks import final_plan
@@ -72,3 +73,18 @@ def test_each_step_of_a_backlog_is_shared_out(spark, tmp_path, warehouse, artist
     policy = feedhouse.LoadPolicy(deliveries_per_commit=1)
     feedhouse.ingest_inbox(spark, inbox, warehouse, policy=policy)
     assert [scan.largest_share < 0.5 and not scan.is_shuffled for scan in scans] == [True, True]
+
+
+def test_the_report_loads_a_large_file_in_parts(spark, tmp_path, warehouse, artists, scans):
+    genres = feed_text(
+        "1||Music", "2|1|Rock",
+        columns="genre_id|parent_id|name", types="BIGINT|BIGINT|VARCHAR(9)", key="genre_id",
+    )
+    links = feed_text(
+        "2|7|1",
+        columns="genre_id|artist_id|is_primary", types="BIGINT|BIGINT|INTEGER", key="artist_id",
+    )
+    files = {"1/artist": artists, "1/genre": genres, "1/genre_artist": links}
+    report = parent_genre_report(spark, deliver(tmp_path / "in", files), warehouse)
+    assert report.drop("url").collect() == [("Music", "Rock", "a7")]
+    assert scans[0].largest_share < 0.5
