@@ -15,6 +15,9 @@ _FLOATING = _DECIMAL + "(?:[eE][+-]?[0-9]+)?"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MOMENT = _DAY + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# Spark interprets lambdas but compiles other expressions. Keys this short are built without one.
+_SHORT_KEY = 3
+
 
 def _spelled(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^{pattern}\z'"
@@ -91,6 +94,14 @@ def row_key(fields: str) -> str:
     The parts are joined by commas. Commas and backslashes inside them are escaped, and a null
     part is empty, which no value can be.
     """
-    part = canonical(field_at(fields, "k"), "types[k]")
-    escaped = rf"replace(replace({part}, '\\', '\\\\'), ',', '\\,')"
-    return f"array_join(transform(key_positions, k -> {escaped}), ',', '')"
+    parts = ", ".join(
+        f"if(size(key_positions) > {i}, {_key_part(fields, f'key_positions[{i}]')}, NULL)"
+        for i in range(_SHORT_KEY)
+    )
+    return f"""if(size(key_positions) <= {_SHORT_KEY}, concat_ws(',', {parts}),
+                  array_join(transform(key_positions, k -> {_key_part(fields, "k")}), ','))"""
+
+
+def _key_part(fields: str, position: str) -> str:
+    part = canonical(field_at(fields, position), f"types[{position}]")
+    return rf"coalesce(replace(replace({part}, '\\', '\\\\'), ',', '\\,'), '')"

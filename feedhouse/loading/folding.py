@@ -41,10 +41,13 @@ def fold_files(feed: Feed, chosen: DataFrame, on_match: OnMatch = OnMatch.UPDATE
     files = define(
         with_sources(feed.narrowed(chosen)),
         shape="array_join(transform(sources, s -> int(s >= 0)), '')",
-        is_aligned="wanted = column_names",
+        is_aligned="wanted = slice(column_names, 1, size(wanted))",
     )
-    cells = """if(is_aligned AND size(fields) = size(sources), fields,
-                  transform(sources, s -> if(s >= 0, coalesce(get(fields, s), ''), NULL)))"""
+    cells = """CASE
+        WHEN is_aligned AND size(fields) = size(sources) THEN fields
+        WHEN is_aligned AND size(fields) > size(sources) THEN slice(fields, 1, size(sources))
+        ELSE transform(sources, s -> if(s >= 0, coalesce(get(fields, s), ''), NULL))
+    END"""
     rows = feed.rows(files).selectExpr(
         "series",
         f"{row_key('fields')} AS key",

@@ -79,14 +79,14 @@ def load(feed: Feed, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()) ->
         writes.append(partial(transaction.append, REJECTS, rejects))
 
         def record(refused: Mapping[str, str]) -> None:
-            outcomes = builder.outcomes(refused, policy.count_history)
+            outcomes = builder.outcomes(transaction, refused, policy.count_history)
             ledger.record(transaction, outcomes, F.expr(policy.processed_at))
 
-        if policy.database is None:
+        if policy.database is None and not builder.counts_written_rows:
             concurrently(spark, [partial(record, refused={}), *writes])
         else:
             concurrently(spark, writes)
-            record(refused=_mirror(builder, transaction, policy.database))
+            record(_mirror(builder, transaction, policy.database) if policy.database else {})
     log.info("committed version %d of %s", warehouse.version, warehouse.root)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from feedhouse.functions.records import literal
 from feedhouse.layout import Layout
-from feedhouse.sinks.warehouse import Warehouse
+from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.sources.tables import empty_table
 
 ORIGINS = """first struct<file_id: bigint, record_id: bigint>,
@@ -19,7 +19,7 @@ _DESCRIPTION = """table_name string, column_name string, ordinal int, spark_type
                   is_key boolean, row_count bigint, null_count bigint, distinct_count bigint"""
 
 
-def read_traced(warehouse: Warehouse, name: str, layout: Layout) -> DataFrame:
+def read_traced(warehouse: Warehouse | Transaction, name: str, layout: Layout) -> DataFrame:
     """A loaded table under its layout's aliases, with each row's ``first`` and ``last`` record."""
     stored = warehouse.read(name, undeclared=True).toDF(*layout.aliases, "origin")
     return stored.select(*layout.aliases, "origin.*")

@@ -19,19 +19,27 @@ from feedhouse.functions.values import typed
 from feedhouse.layout import Layout
 from feedhouse.loading.folding import OnMatch, first_files, fold_files
 from feedhouse.loading.stored import ORIGINS, read_traced
-from feedhouse.operators.merge import HINT, new_rows, upsert
+from feedhouse.operators.merge import HINT, insert_new, new_rows, upsert
 from feedhouse.sinks.database import Database
 from feedhouse.sinks.warehouse import Transaction, Warehouse
 from feedhouse.sources.feed import Feed
 from feedhouse.storage import Staging
 
-# A full export that nothing is merged into needs no shuffle, but it needs a scan of its own. That
-# pays if it holds at least this share of the rows being loaded.
+# A full export has one row per key already. It needs no fold, but then a scan of its own. That pays
+# if its table gets at least this share of the rows being loaded.
 DIRECT_SHARE = 0.1
+# If increments follow, it needs a join of its own too. That pays from about this many rows.
+MIN_JOINED_ROWS = 100_000
 
 _SERIES_ID = "xxhash64(file_name, base_id IS NULL)"
 # An increment upon an export that a later export of the same run supersedes. It is only counted.
 _IS_HISTORY = "NOT is_full AND superseded AND base_id IS NOT NULL"
+# Increments to a stored table that the same run replaces are only counted too. They need no
+# column after the last of the key.
+_WANTED = """slice(base_layout.columns.name, 1, int(if(
+    superseded,
+    array_max(transform(base_layout.key, k -> array_position(base_layout.columns.name, k))),
+    size(base_layout.columns))))"""
 
 
 @dataclass(frozen=True)
@@ -47,14 +55,15 @@ class TableChange:
     """What one run does to one table.
 
     ``increments`` go into the table as it was stored before the run. The ``replacement`` is the
-    run's last full export with the increments after it; ``direct_file`` is that export if it is
-    written as it is.
+    run's last full export with the increments after it. ``direct_file`` is that export if it is
+    read by itself, and ``is_joined`` says that those increments are then folded and joined to it.
     """
 
     name: str
     increments: Series | None
     replacement: Series | None
     direct_file: int | None
+    is_joined: bool
     has_history: bool
 
     @property
@@ -63,7 +72,7 @@ class TableChange:
 
     @property
     def to_fold(self) -> list[Series]:
-        replacement = self.replacement if self.direct_file is None else None
+        replacement = self.replacement if self.direct_file is None or self.is_joined else None
         return [series for series in (self.increments, replacement) if series]
 
 
@@ -86,7 +95,7 @@ class TableBuilder:
         direct = [change.direct_file for change in self.changes if change.direct_file is not None]
         files = self._finished.where("base_id IS NULL OR NOT superseded")
         chosen = files.where(~F.col("file_id").isin(direct)).selectExpr(
-            "file_id", "turn", f"{_SERIES_ID} AS series", "base_layout.columns.name AS wanted"
+            "file_id", "turn", f"{_SERIES_ID} AS series", f"{_WANTED} AS wanted"
         )
         self._folder = staging.new_path()
         folded = fold_files(self._feed, chosen, self._on_match)
@@ -96,11 +105,12 @@ class TableBuilder:
         layout, key = change.layout, change.layout.key_aliases
         if change.direct_file is not None:
             rows = self._exported(change.direct_file, layout)
+            if change.is_joined:
+                rows = self._merged(rows, self._folded(change.replacement), layout)
         elif change.replacement:
             rows = self._folded(change.replacement)
         elif self._on_match == OnMatch.UPDATE:
-            carried = {alias: f"{HINT}[{i}]" for i, alias in enumerate(layout.aliases)}
-            rows = upsert(*self._stored_and_increments(change), key, carried | {"first": "false"})
+            rows = self._merged(*self._stored_and_increments(change), layout)
         else:
             inserted = new_rows(*self._stored_and_increments(change), key)
             transaction.append(change.name, _packed(inserted, layout))
@@ -117,12 +127,19 @@ class TableBuilder:
             touched = rows.join(self._folded(change.increments), layout.key_aliases, "left_semi")
             database.merge(change.name, touched.select(*layout.aliases), layout)
 
-    def outcomes(self, refused: Mapping[str, str], count_history: bool) -> DataFrame:
+    @property
+    def counts_written_rows(self) -> bool:
+        """Whether :meth:`outcomes` reads the new tables, and so has to wait for them."""
+        return any(change.is_joined for change in self.changes)
+
+    def outcomes(
+        self, transaction: Transaction, refused: Mapping[str, str], count_history: bool
+    ) -> DataFrame:
         """The plan with ``rows_inserted`` and ``rows_matched``.
 
         The files of the tables in ``refused`` fail, each with its table's cause.
         """
-        if credits := list(self._credits(count_history)):
+        if credits := [*self._credits(count_history), *self._written_credits(transaction, refused)]:
             by_file = reduce(DataFrame.union, credits).groupBy("file_id")
             new_keys = by_file.agg(F.sum("credit").alias("new_keys"))
             counted = self._plan.join(new_keys, "file_id", "left")
@@ -147,7 +164,9 @@ class TableBuilder:
     def _credits(self, count_history: bool) -> Iterator[DataFrame]:
         """One for each key that a file was the first to bring, and minus one if it was stored."""
         if self._folder:
-            yield self._staged(self._folder).selectExpr("first.file_id", "1 AS credit")
+            joined = [change.replacement.id for change in self.changes if change.is_joined]
+            others = self._staged(self._folder).where(~F.col("series").isin(joined))
+            yield others.selectExpr("first.file_id", "1 AS credit")
         if count_history and any(change.has_history for change in self.changes):
             with_bases = self._finished.where(_IS_HISTORY).selectExpr(
                 "base_id AS series", "stack(2, file_id, turn, base_id, 0L) AS (file_id, turn)"
@@ -161,6 +180,21 @@ class TableBuilder:
                 known = stored.select(*key).join(increments, key)
                 yield known.selectExpr("first.file_id", "-1 AS credit")
 
+    def _written_credits(
+        self, transaction: Transaction, refused: Mapping[str, str]
+    ) -> Iterator[DataFrame]:
+        """The same for joined tables, whose written rows say which file brought them."""
+        for change in self.changes:
+            if change.is_joined and change.name not in refused:
+                written = read_traced(transaction, change.name, change.layout)
+                yield written.selectExpr("first.file_id", "1 AS credit")
+
+    def _merged(self, rows: DataFrame, increments: DataFrame, layout: Layout) -> DataFrame:
+        if self._on_match == OnMatch.KEEP:
+            return insert_new(rows, increments.drop(HINT), layout.key_aliases)
+        carried = {alias: f"{HINT}[{i}]" for i, alias in enumerate(layout.aliases)}
+        return upsert(rows, increments, layout.key_aliases, carried | {"first": "false"})
+
     def _stored_and_increments(self, change: TableChange) -> tuple[DataFrame, DataFrame]:
         stored = read_traced(self._warehouse, change.name, change.increments.layout)
         return stored, self._folded(change.increments)
@@ -178,29 +212,39 @@ class TableBuilder:
         )
 
     def _staged(self, path: str) -> DataFrame:
-        return self._warehouse.spark.read.schema(f"cells array<string>, {ORIGINS}").parquet(path)
+        schema = f"cells array<string>, {ORIGINS}, series bigint"
+        return self._warehouse.spark.read.schema(schema).parquet(path)
 
 
 def _table_changes(finished: DataFrame) -> list[TableChange]:
     series = f"struct({_SERIES_ID} AS id, base_layout AS layout)"
+    export = "struct(file_id, rows_parsed)"
     tables = finished.groupBy("file_name").agg(
         F.expr(f"max_by({series}, if(base_id IS NULL, turn, NULL)) AS increments"),
         F.expr(f"max_by({series}, if(is_full, turn, NULL)) AS replacement"),
-        F.expr("max_by(if(is_full, file_id, NULL), turn) AS closing_export"),
+        F.expr(f"max_by({export}, if(is_full, turn, NULL)) AS export"),
+        F.expr("max_by(is_full, turn) AS ends_with_export"),
         F.expr("sum(if(superseded, 0, rows_parsed)) AS live_rows"),
         F.expr(f"any({_IS_HISTORY}) AS has_history"),
     ).collect()
     enough_rows = DIRECT_SHARE * sum(table.live_rows for table in tables)
-    return [
-        TableChange(
-            name=table.file_name,
-            increments=_series(table.increments),
-            replacement=_series(table.replacement),
-            direct_file=table.closing_export if table.live_rows >= enough_rows else None,
-            has_history=table.has_history,
-        )
-        for table in tables
-    ]
+    return [_table_change(table, enough_rows) for table in tables]
+
+
+def _table_change(table: Row, enough_rows: float) -> TableChange:
+    is_direct = (
+        table.export is not None
+        and table.live_rows >= enough_rows
+        and (table.ends_with_export or table.export.rows_parsed >= MIN_JOINED_ROWS)
+    )
+    return TableChange(
+        name=table.file_name,
+        increments=_series(table.increments),
+        replacement=_series(table.replacement),
+        direct_file=table.export.file_id if is_direct else None,
+        is_joined=is_direct and not table.ends_with_export,
+        has_history=table.has_history,
+    )
 
 
 def _series(row: Row | None) -> Series | None:

@@ -162,12 +162,16 @@ def _check(record_id: str, text: str, quick_key: str, feed: Feed) -> str:
                   {let("fields", fields_of(text, feed.options), judged)})"""
 
 
-def _checked_records(feed: Feed, files: DataFrame | None = None) -> DataFrame:
-    """Data records with their ``reject``, and with a ``key`` if they are good and have one."""
+def _screened_records(feed: Feed, files: DataFrame | None = None) -> DataFrame:
     records = feed.records(files).where(
         f"{is_data('record_text')} OR NOT is_valid_utf8(record_text)"
     )
-    screened = define(records, plain_key=plain_key("record_text", feed.options))
+    return define(records, plain_key=plain_key("record_text", feed.options))
+
+
+def _checked_records(feed: Feed, files: DataFrame | None = None) -> DataFrame:
+    """Data records with their ``reject``, and with a ``key`` if they are good and have one."""
+    screened = _screened_records(feed, files)
     checked = define_once(screened, check=_check("record_id", "record_text", "plain_key", feed))
     return checked.select("*", "check.*")
 
@@ -176,11 +180,13 @@ def _findings(feed: Feed) -> DataFrame:
     """One row per rejected record, and one per file for all its good rows.
 
     Good rows are shuffled as their bare key and by that key, so a huge file is spread over all
-    tasks and a key that it repeats is counted before the shuffle.
+    tasks and a key that it repeats is counted before the shuffle. Nothing filters on the check
+    here, so it can be an ordinary column, which Spark compiles.
     """
+    check = _check("record_id", "record_text", "plain_key", feed)
     return (
-        _checked_records(feed)
-        .groupBy("file_id", "key", "reject")
+        define(_screened_records(feed), check=check)
+        .groupBy("file_id", "check.key", "check.reject")
         .agg(F.count("*").alias("copies"))
         .groupBy("file_id", "reject")
         .agg(

@@ -14,6 +14,9 @@ MIN_INPUT_PER_TASK = 32 * 1024
 # Narrow rows take ten to twenty times their compressed size in a hash table or a sort.
 TASK_BYTES = 8 * 1024 * 1024
 ROW_GROUP_BYTES = 2 * 1024 * 1024
+# Every row group tries a dictionary for each column until it is this large. At Parquet's default of
+# 1 MB, small row groups would hash nearly all values of columns that never repeat.
+DICTIONARY_BYTES = ROW_GROUP_BYTES // 128
 MAX_PARTITIONS = 100_000
 # Rows take about this many times more room in a shuffle than in Parquet.
 SHUFFLE_GROWTH = 3
@@ -43,7 +46,10 @@ def small_tasks(spark: SparkSession, shuffle_bytes: int = 0) -> Iterator[None]:
     settings of the session are kept, and all are restored at the end.
     """
     limits, known = spark._jconf, getattr(spark._jvm, "org.apache.spark.sql.internal.SQLConf")
-    wanted = {"parquet.block.size": ROW_GROUP_BYTES}
+    wanted = {
+        "parquet.block.size": ROW_GROUP_BYTES,
+        "parquet.dictionary.page.size": DICTIONARY_BYTES,
+    }
     for entry in (known.FILES_MAX_PARTITION_BYTES(), known.ADVISORY_PARTITION_SIZE_IN_BYTES()):
         wanted[entry.key()] = min(limits.getConf(entry), TASK_BYTES)
     if shuffle_bytes < _UNKNOWN_BYTES:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions import checksums
-from feedhouse.functions.evaluation import define
+from feedhouse.functions.evaluation import define, define_once
 from feedhouse.functions.header import parse_headers
 from feedhouse.functions.records import (
     HEADER_RECORDS,
@@ -43,8 +43,7 @@ class InboxFeed(Feed):
     pieces: DataFrame
 
     def _scan(self, files: DataFrame) -> DataFrame:
-        text = f"{_RECORD_TEXT} AS record_text"
-        records = self.pieces.selectExpr("file_id", "split", "number", text)
+        records = self.pieces.select("file_id", "split", "number", "bytes")
         # With a row group for every core, the scan itself shares the records out.
         cores = records.sparkSession.sparkContext.defaultParallelism
         if input_bytes(records) < cores * ROW_GROUP_BYTES:
@@ -52,7 +51,8 @@ class InboxFeed(Feed):
         attached = self.attach(files, records)
         numbered = define(attached, record_id="records_before[split] + number")
         body = numbered.where(f"record_id > {HEADER_RECORDS}")
-        return body.drop("split", "number", "records_before")
+        decoded = define_once(body, record_text=_RECORD_TEXT)
+        return decoded.drop("split", "number", "bytes", "records_before")
 
 
 def list_inbox(spark: SparkSession, root: str) -> DataFrame:
