@@ -9,7 +9,7 @@ from feedhouse.functions.names import fold_name
 from feedhouse.operators.duplicates import list_duplicates
 from feedhouse.operators.hierarchy import closure, walk_up, with_parentage
 from feedhouse.operators.joins import join_summary
-from feedhouse.operators.sizes import input_bytes, small_tasks
+from feedhouse.operators.sizes import input_bytes, small_tasks, sorted_in_small_tasks
 from feedhouse.storage import materialize
 
 # 2^13 HyperLogLog registers give a standard error of about 1.1%.
@@ -47,14 +47,14 @@ def artists_by_parent_genre(artist: DataFrame, links: DataFrame, genre: DataFram
         "genre_id", "parent_genre", "name AS primary_genre"
     )
     acts = real_artists(artist).selectExpr("artist_id", "name AS artist_name", "view_url AS url")
-    return (
+    listed = (
         main_links(links)
         .select("genre_id", "artist_id")
         .join(acts, "artist_id")
         .join(placed, "genre_id")
         .select("parent_genre", "primary_genre", "artist_name", "url")
-        .orderBy("parent_genre", "primary_genre", "artist_name", "url")
     )
+    return sorted_in_small_tasks(listed, *listed.columns)
 
 
 def artists_per_genre(genre: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse.storage import materialize
+
 # Below this many bytes of input per core, files and row groups are too few to share out evenly.
 SMALL_INPUT_PER_CORE = 32 * 1024 * 1024
 MIN_INPUT_PER_TASK = 32 * 1024
 
 # Narrow rows take ten to twenty times their compressed size in a hash table or a sort.
 TASK_BYTES = 8 * 1024 * 1024
+# A hot key's side of a join is split above this size. Spark's default lets it reach 256 MB.
+SKEWED_TASK_BYTES = 2 * TASK_BYTES
 ROW_GROUP_BYTES = 2 * 1024 * 1024
 # Every row group tries a dictionary for each column until it is this large. At Parquet's default of
 # 1 MB, small row groups would hash nearly all values of columns that never repeat.
@@ -50,8 +54,12 @@ def small_tasks(spark: SparkSession, shuffle_bytes: int = 0) -> Iterator[None]:
         "parquet.block.size": ROW_GROUP_BYTES,
         "parquet.dictionary.page.size": DICTIONARY_BYTES,
     }
-    for entry in (known.FILES_MAX_PARTITION_BYTES(), known.ADVISORY_PARTITION_SIZE_IN_BYTES()):
-        wanted[entry.key()] = min(limits.getConf(entry), TASK_BYTES)
+    for entry, most in (
+        (known.FILES_MAX_PARTITION_BYTES(), TASK_BYTES),
+        (known.ADVISORY_PARTITION_SIZE_IN_BYTES(), TASK_BYTES),
+        (known.SKEW_JOIN_SKEWED_PARTITION_THRESHOLD(), SKEWED_TASK_BYTES),
+    ):
+        wanted[entry.key()] = min(limits.getConf(entry), most)
     if shuffle_bytes < _UNKNOWN_BYTES:
         needed = min(shuffle_bytes // TASK_BYTES, MAX_PARTITIONS)
         wanted["spark.sql.shuffle.partitions"] = max(limits.defaultNumShufflePartitions(), needed)
@@ -68,6 +76,22 @@ def small_tasks(spark: SparkSession, shuffle_bytes: int = 0) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def sorted_in_small_tasks(rows: DataFrame, *order: str) -> DataFrame:
+    """Like ``orderBy``, but neither the tasks that compute ``rows`` nor those that sort them grow.
+
+    A result runs later, with the session's fixed number of partitions. So unless one small task a
+    core is enough, the rows are written now, and their size sets the number of sorted ranges.
+    """
+    spark, shuffled = rows.sparkSession, SHUFFLE_GROWTH * input_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    if shuffled <= cores * TASK_BYTES:
+        return rows.orderBy(*order)
+    with small_tasks(spark, shuffled):
+        written = materialize(rows)
+    needed = min(SHUFFLE_GROWTH * input_bytes(written) // TASK_BYTES, MAX_PARTITIONS)
+    return written.repartitionByRange(max(cores, needed), *order).sortWithinPartitions(*order)
+
+
 def spread(rows: DataFrame, *varied_columns: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is not shuffled."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)

@@ -100,9 +100,10 @@ def open_inbox(
         read = staging.keep(read_records(manifest, root, dialect.record_end))
     pieces = read.where("splits IS NULL")
     earlier = Window.partitionBy("file_id").orderBy("split")
-    splits = read.where("splits IS NOT NULL").withColumn(
-        "before", F.sum("number").over(earlier) - F.col("number")
-    )
+    before = F.sum("number").over(earlier) - F.col("number")
+    closing = read.where("splits IS NOT NULL").drop("bytes")
+    # Unless written, these few rows count as large as all records, and each join sorts them.
+    splits = staging.keep(closing.withColumn("before", before))
     files = (
         manifest.select(*MANIFEST_COLUMNS)
         .join(_summaries(splits), "file_id")

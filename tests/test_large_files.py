@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 import feedhouse
 from feedhouse.loading import loader
 from feedhouse.plans.inbox import parent_genre_report
+from feedhouse.sources import inbox as inbox_source
 from feedhouse.sources.inbox import watch_inbox
 from feedhouse.streaming.files import load_arrivals
-from tests.support.checks import final_plan
+from tests.support.checks import final_plan, settings
 from tests.support.feed_files import deliver, feed_text, outcomes
 
 
@@ -75,6 +76,21 @@ def test_each_step_of_a_backlog_is_shared_out(spark, tmp_path, warehouse, artist
     assert [scan.largest_share < 0.5 and not scan.is_shuffled for scan in scans] == [True, True]
 
 
+def test_finding_headers_does_not_sort_the_splits_again(spark, tmp_path, artists, monkeypatch):
+    plans, parse_headers = [], inbox_source.parse_headers
+
+    def observed(files):
+        plans.append(final_plan(files))
+        return parse_headers(files)
+
+    monkeypatch.setattr(inbox_source, "parse_headers", observed)
+    inbox = deliver(tmp_path / "in", {"1/artist": artists})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        with feedhouse.open_inbox(feedhouse.list_inbox(spark, inbox), inbox) as feed:
+            assert feed.readable.select("key_columns").collect() == [(["artist_id"],)]
+    assert "Window" not in plans[0] and plans[0].count("SortMergeJoin") <= 1
+
+
 def test_the_report_loads_a_large_file_in_parts(spark, tmp_path, warehouse, artists, scans):
     genres = feed_text(
         "1||Music", "2|1|Rock",

@@ -19,7 +19,7 @@ from feedhouse.sources import archive, feed
 from feedhouse.sources.tables import read_tables
 from feedhouse.storage import materialize
 from tests.support import expected_deliveries
-from tests.support.checks import NO_BROADCAST, assert_rows, final_plan, settings
+from tests.support.checks import NO_BROADCAST, assert_rows, final_plan, rows_of, settings
 from tests.support.sequential import delivered_files
 
 # The thresholds of adaptive skew handling, scaled down to the size of a test.
@@ -115,6 +115,26 @@ def test_joins_on_hot_keys_are_split(spark, lopsided, job, hot_joins):
         assert final_plan(job(*lopsided)).count("skew=true") >= hot_joins
 
 
+def test_a_large_report_is_joined_and_sorted_in_small_tasks(spark, lopsided, monkeypatch):
+    def largest_share(rows):
+        tasks = rows.selectExpr("spark_partition_id()").toArrow()[0].value_counts()
+        return max(tasks.field("counts").to_pylist()) / len(expected)
+
+    def observed(rows):
+        joins.append(final_plan(rows))
+        return materialize(rows)
+
+    expected, joins = rows_of(reports.artists_by_parent_genre(*lopsided)), []
+    monkeypatch.setattr(sizes, "TASK_BYTES", 128 * 1024 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(sizes, "SKEWED_TASK_BYTES", 1024, raising=False)
+    monkeypatch.setattr(sizes, "materialize", observed, raising=False)
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "1"}):
+        report = reports.artists_by_parent_genre(*lopsided)
+        assert rows_of(report) == expected
+        assert largest_share(report) < 0.2
+    assert "skew=true" in joins[0]
+
+
 def test_paths_are_shared_out_before_they_are_unfolded(spark, lopsided, monkeypatch):
     monkeypatch.setattr(reports, "materialize", lambda rows: rows, raising=False)
     _, links, genre = lopsided
