@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedhouse.functions.checksums import checksum
+from feedhouse.functions.records import HEADER_RECORDS
 from feedhouse.storage import Staging, resolve
 from feedhouse.workers import prepare_workers
 
@@ -58,7 +59,8 @@ def read_records(files: DataFrame, root: str, record_end: str) -> DataFrame:
 
     A record has its ``file_id``, ``split``, ``number`` in the split from 1, and ``bytes``. Each
     split closes with a row that has the file's number of ``splits``, its own ``number`` of records,
-    its ``checksum``, whether it ``is_utf8``, and its ``error`` if reading failed.
+    its ``checksum``, whether it ``is_utf8``, and its ``error`` if reading failed. That of a file's
+    first split also has the ``head``: the header records, however far they reach into the file.
     """
     if "size_bytes" not in files.columns:
         paths = _dealt_out(files.select("file_id", "path"))
@@ -74,7 +76,7 @@ def read_records(files: DataFrame, root: str, record_end: str) -> DataFrame:
         "path", "size_bytes", "length",
     )
     schema = """file_id bigint, split int, number bigint, bytes binary,
-                splits int, checksum bigint, is_utf8 boolean, error string"""
+                splits int, checksum bigint, is_utf8 boolean, error string, head array<binary>"""
     return _each_row(_dealt_out(splits), root, partial(_read_split, record_end.encode()), schema)
 
 
@@ -166,11 +168,10 @@ def _read_split(mark: bytes, storage: FileSystem, base: str, **split) -> Iterato
         if _size_of(storage, location) != size:
             raise OSError("the file changed after it was listed")
         with storage.open_input_file(location) as file:
+            if start == 0:
+                closing["head"] = _head(file, mark)
             for offset, chunk in _chunks(file, start, min(start + split["length"], size), mark):
-                records = pc.split_pattern(pa.array([chunk]), mark).values
-                # What follows the last end is a record only if it is more than that end's break.
-                if records[-1].as_py() in (b"", b"\n", b"\r\n") and (offset or len(records) > 1):
-                    records = records[:-1]
+                records = _cut(chunk, offset, mark)
                 yield {
                     "bytes": records,
                     "number": closing["number"] + 1 + np.arange(len(records)),
@@ -185,6 +186,21 @@ def _read_split(mark: bytes, storage: FileSystem, base: str, **split) -> Iterato
     yield {name: [value] for name, value in closing.items()}
 
 
+def _head(file: pa.NativeFile, mark: bytes) -> list[bytes]:
+    end, reach = 0, min(file.size(), MAX_VALUE_BYTES + 1)
+    for _ in range(HEADER_RECORDS):
+        end = _next_record(file, end + len(mark), reach, mark)
+    return _cut(_read_exactly(file, 0, end), 0, mark).to_pylist() if end else []
+
+
+def _cut(chunk: bytes, offset: int, mark: bytes) -> pa.Array:
+    records = pc.split_pattern(pa.array([chunk]), mark).values
+    # What follows the last end is a record only if it is more than that end's break.
+    if records[-1].as_py() in (b"", b"\n", b"\r\n") and (offset or len(records) > 1):
+        return records[:-1]
+    return records
+
+
 def _chunks(file: pa.NativeFile, start: int, stop: int, mark: bytes) -> Iterator[tuple[int, bytes]]:
     """Runs of the whole records that begin from ``start`` and before ``stop``, with offsets."""
     offset = start and _next_record(file, start, stop, mark)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.functions import checksums
@@ -29,9 +29,6 @@ from feedhouse.sources.folders import list_files, read_contents, read_records
 from feedhouse.sources.uploads import UploadFeed, open_uploads
 from feedhouse.storage import Staging, list_names, unglobbed
 
-_RECORD_TEXT = f"""string(substr(
-    bytes, 1 + if(split = 0 AND number = 1, 0, {line_break_length("string(bytes)")})))"""
-
 
 @dataclass(frozen=True, kw_only=True)
 class InboxFeed(Feed):
@@ -51,7 +48,7 @@ class InboxFeed(Feed):
         attached = self.attach(files, records)
         numbered = define(attached, record_id="records_before[split] + number")
         body = numbered.where(f"record_id > {HEADER_RECORDS}")
-        decoded = define_once(body, record_text=_RECORD_TEXT)
+        decoded = define_once(body, record_text=_record_text("split = 0 AND number = 1"))
         return decoded.drop("split", "number", "bytes", "records_before")
 
 
@@ -97,22 +94,17 @@ def open_inbox(
     """Open the files of ``manifest``, whose paths are relative to ``root``."""
     staging = Staging(manifest.sparkSession)
     with small_tasks(manifest.sparkSession):
-        read = staging.keep(read_records(manifest, root, dialect.record_end))
-    pieces = read.where("splits IS NULL")
-    earlier = Window.partitionBy("file_id").orderBy("split")
-    before = F.sum("number").over(earlier) - F.col("number")
-    closing = read.where("splits IS NOT NULL").drop("bytes")
-    # Unless written, these few rows count as large as all records, and each join sorts them.
-    splits = staging.keep(closing.withColumn("before", before))
+        cut = read_records(manifest, root, dialect.record_end)
+        # The few rows that describe the files are kept apart, to be read without the records.
+        read = staging.keep_apart(define(cut, is_closing="splits IS NOT NULL"), "is_closing", 2)
     files = (
         manifest.select(*MANIFEST_COLUMNS)
-        .join(_summaries(splits), "file_id")
-        .join(_headers(pieces, splits), "file_id", "left")
+        .join(_summaries(read.where("is_closing")), "file_id")
         .withColumns(dialect.columns())
     )
     return InboxFeed(
-        files=staging.keep(parse_headers(define(files, head="coalesce(head, array())"))),
-        pieces=pieces,
+        files=staging.keep(parse_headers(files)),
+        pieces=read.where("NOT is_closing"),
         staging=staging,
         order=FOLDER_ORDER,
         options=options,
@@ -131,24 +123,26 @@ def open_small_files(
     return replace(open_uploads(contents, dialect, options), staging=staging)
 
 
-def _summaries(splits: DataFrame) -> DataFrame:
+def _summaries(closing: DataFrame) -> DataFrame:
     """A split can only be missing if a retried task found the file changed."""
     incomplete = "if(count(*) = max(splits), NULL, 'OSError: the file changed while it was read')"
-    return splits.groupBy("file_id").agg(
-        F.expr("sort_array(collect_list(before)) AS records_before"),
+    files = closing.groupBy("file_id").agg(
+        F.expr("sort_array(collect_list(struct(split, number))).number AS counts"),
         F.expr("every(is_utf8) AS is_utf8"),
         F.expr(f"coalesce(min(error), {incomplete}) AS read_error"),
         F.expr(f"{checksums.COMBINED} AS checksum"),
+        F.first("head", ignorenulls=True).alias("head"),
     )
-
-
-def _headers(pieces: DataFrame, splits: DataFrame) -> DataFrame:
-    leading = pieces.where(f"number <= {HEADER_RECORDS}").join(
-        splits.select("file_id", "split", "before"), ["file_id", "split"]
-    )
-    record = f"struct(split, number, make_valid_utf8({_RECORD_TEXT}) AS text)"
-    return (
-        leading.where(f"before + number <= {HEADER_RECORDS}")
-        .groupBy("file_id")
-        .agg(F.expr(f"sort_array(collect_list({record})).text AS head"))
-    )
+    return define(
+        files,
+        records_before="""aggregate(
+            slice(counts, 1, size(counts) - 1), array(0L),
+            (sums, n) -> array_append(sums, element_at(sums, -1) + n))""",
+        head=f"""transform(
+            coalesce(head, array()), (bytes, n) -> make_valid_utf8({_record_text("n = 0")}))""",
+    ).drop("counts")
+
+
+def _record_text(is_first: str) -> str:
+    """SQL for ``bytes`` as text, without the line break that belongs to the record end before."""
+    return f"string(substr(bytes, 1 + if({is_first}, 0, {line_break_length('string(bytes)')})))"

@@ -18,6 +18,8 @@ from functools import wraps
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 # The staging folders that the running job has made and not yet removed.
 _open_stagings: ContextVar[set[Staging] | None] = ContextVar("open_stagings", default=None)
 
@@ -77,6 +79,22 @@ class Staging:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_apart(self, rows: DataFrame, by: str, parts: int) -> DataFrame:
+        """Like :meth:`keep`, in a folder per value of ``by``, so a filter on it reads no other.
+
+        The column must have few values, ``parts`` at most. A task then keeps a file open for each,
+        and does not have to sort its rows.
+        """
+        path, settings = self.new_path(), rows.sparkSession.conf
+        before = settings.get(_OPEN_WRITERS)
+        # Spark starts to sort as soon as it reaches the limit.
+        settings.set(_OPEN_WRITERS, str(parts + 1))
+        try:
+            rows.write.partitionBy(by).parquet(path)
+        finally:
+            settings.set(_OPEN_WRITERS, before)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def remove(self) -> None:
         file_system, root = resolve(self._spark, self._root)
         file_system.delete(root, True)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 
 import duckdb
@@ -42,6 +43,21 @@ def final_plan(result: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's counters for each stage that ``action`` runs, such as ``inputRecords()``."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    stages = sorted({stage for job in jobs for stage in job.stageIds()})
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in values}
