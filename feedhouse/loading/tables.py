ingest_inbox: let folding and counting skip other files

Symptom: Folding the current files and counting the superseded ones each read nearly all staged records, though they need different files.
Evidence: Of 3.0 million records, the fold's scan read 2,503,105 rows and the count's scan 2,988,909. A join dropped the other files only after they were read.
Fix: The ids of the needed files go to each scan as a filter, so Parquet skips the other row groups. With more than 1,000 needed files the join selects them as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 991 -> 937 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.88 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3511 -> 3452 s, shuffle 14.52 -> 14.52 GB, spill 0.00 -> 0.00 GB, read 26.33 -> 18.16 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 185 -> 218 MB; with hot keys, at 1 GB of input CPU 1000 -> 938 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.86 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -30,6 +30,8 @@ from feedhouse.storage import Staging
 DIRECT_SHARE = 0.1
 # If increments follow, it needs a join of its own too. That pays from about this many rows.
 MIN_JOINED_ROWS = 100_000
+# The longest list of files that is handed to a scan as a filter.
+MAX_FILTER_IDS = 1000
 
 _SERIES_ID = "xxhash64(file_name, base_id IS NULL)"
 # An increment upon an export that a later export of the same run supersedes. It is only counted.
@@ -98,7 +100,7 @@ class TableBuilder:
             "file_id", "turn", f"{_SERIES_ID} AS series", f"{_WANTED} AS wanted"
         )
         self._folder = staging.new_path()
-        folded = fold_files(self._feed, chosen, self._on_match)
+        folded = fold_files(_skipping_others(self._feed, chosen), chosen, self._on_match)
         folded.drop("key").write.partitionBy("series").parquet(self._folder)
 
     def write(self, transaction: Transaction, change: TableChange) -> None:
@@ -170,8 +172,8 @@ class TableBuilder:
         if count_history and any(change.has_history for change in self.changes):
             with_bases = self._finished.where(_IS_HISTORY).selectExpr(
                 "base_id AS series", "stack(2, file_id, turn, base_id, 0L) AS (file_id, turn)"
-            )
-            firsts = first_files(self._feed, with_bases.distinct())
+            ).distinct()
+            firsts = first_files(_skipping_others(self._feed, with_bases), with_bases)
             yield firsts.selectExpr("file_id", "1 AS credit")
         for change in self.changes:
             if change.increments:
@@ -216,6 +218,15 @@ class TableBuilder:
         return self._warehouse.spark.read.schema(schema).parquet(path)
 
 
+def _skipping_others(feed: Feed, chosen: DataFrame) -> Feed:
+    """Tell the scan which files are ``chosen``, so that it skips the row groups of the others.
+
+    A join drops their records only after reading them. If the files are many, it is left to that.
+    """
+    ids = [file.file_id for file in chosen.select("file_id").take(MAX_FILTER_IDS + 1)]
+    return feed.where(F.col("file_id").isin(ids)) if len(ids) <= MAX_FILTER_IDS else feed
+
+
 def _table_changes(finished: DataFrame) -> list[TableChange]:
     series = f"struct({_SERIES_ID} AS id, base_layout AS layout)"
     export = "struct(file_id, rows_parsed)"

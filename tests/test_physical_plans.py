@@ -6,6 +6,7 @@ import pytest
 
 from feedhouse.catalog import affinity, audits, reports
 from feedhouse.learning import suggestions
+from feedhouse.loading import tables
 from feedhouse.loading.folding import fold_files
 from feedhouse.loading.validation import judge_uploads, rejected_records
 from feedhouse.operators import sizes
@@ -82,6 +83,7 @@ def test_a_load_of_very_many_files_gives_the_same_table(spark, awkward_data, mon
     for module in (feed, archive):
         monkeypatch.setattr(module, "FILE_LIST_BROADCAST_BYTES", 0)
     monkeypatch.setattr(archive, "MAX_PUSHED_IDS", 1)
+    monkeypatch.setattr(tables, "MAX_FILTER_IDS", 1)
     expected = expected_deliveries.load_replay(delivered_files(awkward_data))
     assert_rows(loads.load_replay(spark, awkward_data), expected)
 

@@ -2,10 +2,12 @@
 
 import pytest
 
-from feedhouse import Dialect, list_inbox, open_inbox, open_small_files
+from feedhouse import Dialect, ingest_inbox, list_inbox, open_inbox, open_small_files
+from feedhouse.loading import tables
+from feedhouse.operators import sizes
 from feedhouse.storage import Staging
 from tests.support.checks import assert_rows, rows_of, settings, stages_of
-from tests.support.feed_files import deliver, feed_text
+from tests.support.feed_files import deliver, feed_text, increment, outcomes
 
 
 def rows_read(spark, action) -> list[int]:
@@ -59,3 +61,31 @@ def test_a_file_that_is_listed_twice_is_not_read(spark, tmp_path):
     manifest = list_inbox(spark, inbox)
     with open_inbox(manifest.union(manifest), inbox) as feed:
         assert_rows(feed.files.selectExpr("string(faults)"), [("[unreadable]",)] * 2)
+
+
+def test_folding_and_counting_skip_the_other_files(spark, tmp_path, warehouse, monkeypatch):
+    def observed(step):
+        def run(*arguments):
+            reads.append(sum(rows_read(spark, step(*arguments).collect)))
+            return step(*arguments)
+
+        return run
+
+    reads, size = [], tables.MIN_JOINED_ROWS
+    monkeypatch.setattr(sizes, "ROW_GROUP_BYTES", 16 * 1024)
+    for step in (tables.fold_files, tables.first_files):
+        monkeypatch.setattr(tables, step.__name__, observed(step))
+    files = {
+        "1/t": feed_text("1|a", "2|b"),
+        "2/t": increment("02|", "", "3|c", "4|too|wide"),
+        "3/t": increment("4|d", "4|d"),
+        "4/t": increment("|e", "4|d"),
+        "5/t": increment("3", "4|d"),
+        "6/t": feed_text(*(f"{n}|a" for n in range(size))),
+        "7/t": increment("-1|f", "1|g"),
+    }
+    ingest_inbox(spark, deliver(tmp_path / "in", files), warehouse)
+    merged, refused = (None, 1, 1), ("bad_key", 0, 0)
+    expected = [(None, 2, 0), merged, refused, refused, merged, (None, size, 0), merged]
+    assert outcomes(warehouse) == dict(zip(files, expected))
+    assert len(reads) == 2 and max(reads) < size / 4
