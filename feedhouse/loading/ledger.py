@@ -119,6 +119,12 @@ class Ledger:
         failed = manifest.join(staging.keep(attempts.where("NOT finished")), "file_id", "left_semi")
         return failed.withColumn("file_name", unstamped("file_name"))
 
+    def rows_parsed(self) -> tuple[int, int]:
+        """The number of rows in the attempts that failed, and in all attempts."""
+        sums = "sum(if(reason IS NULL, 0, rows_parsed))", "sum(rows_parsed)"
+        failed, total = self.entries().selectExpr(*sums).first()
+        return failed or 0, total or 0
+
     def table_states(self) -> DataFrame:
         """Per ``file_name``, the ``stored_layout`` and the newest ``stored_delivery`` applied."""
         return (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import STANDARD, Dialect, ReadOptions
+from feedhouse.loading.extracts import extract, extract_pays
 from feedhouse.loading.folding import OnMatch
 from feedhouse.loading.ledger import CHECK_LEDGER, REJECTS, Ledger
 from feedhouse.loading.routing import plan_load
@@ -99,7 +100,7 @@ def load_waiting(
     """Load the files that the ledger has not recorded. Return whether there were any."""
     with Staging(warehouse.spark) as staging:
         waiting = Ledger(warehouse).waiting(manifest, staging)
-        return _load_any(waiting, open_feed, warehouse, policy)
+        return _load_any(waiting, open_feed, warehouse, policy, load)
 
 
 def refeed_failed(
@@ -114,7 +115,7 @@ def refeed_failed(
     """
     with Staging(warehouse.spark) as staging:
         failed = Ledger(warehouse).to_refeed(manifest, staging)
-        return _load_any(failed, open_feed, warehouse, replace(policy, refuse_stale=False))
+        return _load_any(failed, open_feed, warehouse, replace(policy, refuse_stale=False), _reload)
 
 
 @tidy
@@ -186,8 +187,23 @@ def _mirror(builder: TableBuilder, transaction: Transaction, database: Database)
     return refused
 
 
+def _reload(feed: Feed, warehouse: Warehouse, policy: LoadPolicy) -> None:
+    """Load failed files. A small part of an archive is fetched once, to be validated and applied.
+
+    Tasks are still sized for the whole feed, since the tables to merge into may be that large.
+    """
+    with _sized_for(feed, warehouse), Staging(warehouse.spark) as staging:
+        if extract_pays(feed, *Ledger(warehouse).rows_parsed()):
+            feed = extract(feed, feed.readable, staging)
+        load(feed, warehouse, policy)
+
+
 def _load_any(
-    manifest: DataFrame, open_feed: FeedOpener, warehouse: Warehouse, policy: LoadPolicy
+    manifest: DataFrame,
+    open_feed: FeedOpener,
+    warehouse: Warehouse,
+    policy: LoadPolicy,
+    apply: Callable[[Feed, Warehouse, LoadPolicy], None],
 ) -> bool:
     if manifest.isEmpty():
         log.info("no files to load into %s", warehouse.root)
@@ -195,7 +211,7 @@ def _load_any(
     for step in _steps(manifest, policy.deliveries_per_commit):
         with open_feed(step) as opened, Staging(warehouse.spark) as staging:
             if feed := Ledger(warehouse).without_touched(opened, staging):
-                load(feed, warehouse, policy)
+                apply(feed, warehouse, policy)
     return True
 
 

@@ -17,6 +17,7 @@ from feedhouse.functions.evaluation import define
 from feedhouse.functions.records import field_at
 from feedhouse.functions.values import typed
 from feedhouse.layout import Layout
+from feedhouse.loading.extracts import Extract, extract, extract_pays
 from feedhouse.loading.folding import OnMatch, first_files, fold_files
 from feedhouse.loading.stored import ORIGINS, read_traced
 from feedhouse.operators.merge import HINT, insert_new, new_rows, upsert
@@ -36,6 +37,8 @@ MAX_FILTER_IDS = 1000
 _SERIES_ID = "xxhash64(file_name, base_id IS NULL)"
 # An increment upon an export that a later export of the same run supersedes. It is only counted.
 _IS_HISTORY = "NOT is_full AND superseded AND base_id IS NOT NULL"
+# A file whose rows are folded or written.
+_IS_NEEDED = "base_id IS NULL OR NOT superseded"
 # Increments to a stored table that the same run replaces are only counted too. They need no
 # column after the last of the key.
 _WANTED = """slice(base_layout.columns.name, 1, int(if(
@@ -59,6 +62,7 @@ class TableChange:
     ``increments`` go into the table as it was stored before the run. The ``replacement`` is the
     run's last full export with the increments after it. ``direct_file`` is that export if it is
     read by itself, and ``is_joined`` says that those increments are then folded and joined to it.
+    Of the ``finished_rows`` in the table's files, the ``needed_rows`` are folded or written.
     """
 
     name: str
@@ -67,6 +71,8 @@ class TableChange:
     direct_file: int | None
     is_joined: bool
     has_history: bool
+    finished_rows: int
+    needed_rows: int
 
     @property
     def layout(self) -> Layout:
@@ -88,19 +94,23 @@ class TableBuilder:
         self._warehouse = warehouse
         self._on_match = on_match
         self._folder: str | None = None
+        self._extract: Extract | None = None
         self.changes = _table_changes(self._finished)
 
     def fold(self, staging: Staging) -> None:
         """Stage one row per series and key. Call this before the other methods."""
-        if not any(change.to_fold for change in self.changes):
-            return
+        has_fold = any(change.to_fold for change in self.changes)
         direct = [change.direct_file for change in self.changes if change.direct_file is not None]
-        files = self._finished.where("base_id IS NULL OR NOT superseded")
+        self._share_scan(direct, len(direct) + has_fold, staging)
+        if not has_fold:
+            return
+        files = self._finished.where(_IS_NEEDED)
         chosen = files.where(~F.col("file_id").isin(direct)).selectExpr(
             "file_id", "turn", f"{_SERIES_ID} AS series", f"{_WANTED} AS wanted"
         )
         self._folder = staging.new_path()
-        folded = fold_files(_skipping_others(self._feed, chosen), chosen, self._on_match)
+        feed = self._extract.part(None) if self._extract else _skipping_others(self._feed, chosen)
+        folded = fold_files(feed, chosen, self._on_match)
         folded.drop("key").write.partitionBy("series").parquet(self._folder)
 
     def write(self, transaction: Transaction, change: TableChange) -> None:
@@ -163,6 +173,15 @@ class TableBuilder:
             rows_matched=f"if(reason IS NULL, rows_parsed - {inserted}, 0)",
         )
 
+    def _share_scan(self, direct: list[int], scans: int, staging: Staging) -> None:
+        """Fetch the records for the fold and the ``direct`` exports together, if that pays."""
+        copied = sum(change.needed_rows for change in self.changes)
+        saved = (scans - 1) * sum(change.finished_rows for change in self.changes)
+        if extract_pays(self._feed, copied, saved):
+            needed = self._finished.where(_IS_NEEDED).select("file_id")
+            feed = _skipping_others(self._feed, needed)
+            self._extract = extract(feed, feed.narrowed(needed), staging, direct)
+
     def _credits(self, count_history: bool) -> Iterator[DataFrame]:
         """One for each key that a file was the first to bring, and minus one if it was stored."""
         if self._folder:
@@ -202,7 +221,8 @@ class TableBuilder:
         return stored, self._folded(change.increments)
 
     def _exported(self, file_id: int, layout: Layout) -> DataFrame:
-        rows = self._feed.where(F.col("file_id") == file_id).rows()
+        feed = self._extract.part(file_id) if self._extract else self._feed
+        rows = feed.where(F.col("file_id") == file_id).rows()
         origins = (f"struct(file_id, record_id) AS {end}" for end in ("first", "last"))
         return rows.selectExpr(*_typed_columns("fields", layout), *origins)
 
@@ -237,6 +257,8 @@ def _table_changes(finished: DataFrame) -> list[TableChange]:
         F.expr("max_by(is_full, turn) AS ends_with_export"),
         F.expr("sum(if(superseded, 0, rows_parsed)) AS live_rows"),
         F.expr(f"any({_IS_HISTORY}) AS has_history"),
+        F.expr("sum(rows_parsed) AS finished_rows"),
+        F.expr(f"sum(if({_IS_NEEDED}, rows_parsed, 0)) AS needed_rows"),
     ).collect()
     enough_rows = DIRECT_SHARE * sum(table.live_rows for table in tables)
     return [_table_change(table, enough_rows) for table in tables]
@@ -255,6 +277,8 @@ def _table_change(table: Row, enough_rows: float) -> TableChange:
         direct_file=table.export.file_id if is_direct else None,
         is_joined=is_direct and not table.ends_with_export,
         has_history=table.has_history,
+        finished_rows=table.finished_rows,
+        needed_rows=table.needed_rows,
     )
 
 

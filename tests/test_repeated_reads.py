@@ -3,11 +3,15 @@
 import pytest
 
 from feedhouse import Dialect, ingest_inbox, list_inbox, open_inbox, open_small_files
-from feedhouse.loading import tables
+from feedhouse.loading import extracts, tables
 from feedhouse.operators import sizes
+from feedhouse.plans import loads
 from feedhouse.storage import Staging
+from tests.support import expected_deliveries
+from tests.support.awkward import START, write_tables
 from tests.support.checks import assert_rows, rows_of, settings, stages_of
 from tests.support.feed_files import deliver, feed_text, increment, outcomes
+from tests.support.sequential import delivered_files
 
 
 def rows_read(spark, action) -> list[int]:
@@ -89,3 +93,40 @@ def test_folding_and_counting_skip_the_other_files(spark, tmp_path, warehouse, m
     expected = [(None, 2, 0), merged, refused, refused, merged, (None, size, 0), merged]
     assert outcomes(warehouse) == dict(zip(files, expected))
     assert len(reads) == 2 and max(reads) < size / 4
+
+
+def test_the_steps_of_a_load_share_their_scans_of_an_archive(spark, tmp_path, warehouse):
+    export = feed_text(*(f"{n}|a" for n in range(200)))
+    files = [
+        ("t", increment("01|", "", "-1", "-2|too|wide")),
+        ("t", increment("7|twice", "7|twice")),
+        ("u", increment("|no key")),
+        ("u", increment()),
+        *[("t", export), ("u", export)] * 4,
+        ("v", feed_text("1|a")),
+    ]
+    texts = [
+        (file_id, text)
+        for file_id, (_, content) in enumerate(files)
+        for text in content.decode().split("\x02\n")
+    ]
+    records = sorted(((n, *text) for n, text in enumerate(texts)), key=lambda record: record[2])
+    manifest = [(n, n, name, START) for n, (name, _) in enumerate(files)]
+    folder = write_tables(tmp_path, feed_files=manifest, feed_records=records)
+    reads = rows_read(spark, lambda: loads.ingest_refeed_failed(spark, folder, warehouse))
+    # Each attempt takes two scans for the headers. The first takes two more, and the second one.
+    assert reads.count(len(records)) == 7
+    again = outcomes(warehouse)
+    assert again["0/t"] == (None, 1, 1)
+    assert [again[path][0] for path in ("1/t", "2/u", "3/u")] == [*["bad_key"] * 2, "no_records"]
+    exported = dict.fromkeys(range(200), "a")
+    assert_rows(warehouse.read("t"), (exported | {1: None, -1: None}).items())
+    assert_rows(warehouse.read("u"), exported.items())
+    assert_rows(warehouse.read("v"), [(1, "a")])
+
+
+def test_odd_files_load_from_a_copy_as_they_do_one_by_one(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(extracts, "COPY_COST", 0)
+    monkeypatch.setattr(tables, "MIN_JOINED_ROWS", 0)
+    expected = expected_deliveries.ingest_refeed_failed(delivered_files(awkward_data))
+    assert_rows(loads.ingest_refeed_failed(spark, awkward_data), expected)
